@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike
 from linemill.functions.lines import canonical_line, fault_of
-from linemill.operators.positions import with_earlier
+from linemill.operators.positions import freeze, with_earlier
 from linemill.operators.records import valid_records
 from linemill.operators.sorting import sort_rows
 from linemill.sources.filesystem import output_location
@@ -36,8 +36,9 @@ def normalize_files(lines: DataFrame, output_path: PathLike) -> DataFrame:
     cleaned = records.selectExpr(
         "file_id", "source_line_no", f"{canonical_line()} AS value", f"raw != {canonical_line()} AS changed"
     )
-    renumbered = with_earlier(sort_rows(cleaned, ["file_id", "source_line_no"]), "above", "sum", "1", ["file_id"])
-    write_lines(renumbered.sortWithinPartitions("file_id", "source_line_no"), output)
+    in_order = freeze(sort_rows(cleaned, ["file_id", "source_line_no"]))
+    write_lines(in_order, output)
+    renumbered = with_earlier(in_order, "above", "sum", "1", ["file_id"])
     return renumbered.selectExpr("file_id", "above + 1 AS line_no", "source_line_no", "value", "changed")
 
 

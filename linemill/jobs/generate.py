@@ -34,7 +34,7 @@ def generate_file(
 
 def generate_shards(
     spark: SparkSession,
-    path: PathLike,
+    output_path: PathLike,
     total: int,
     shards: int = DEFAULT_SHARDS,
     seed: int = DEFAULT_SEED,
@@ -42,7 +42,7 @@ def generate_shards(
 ) -> None:
     """Write the lines of :func:`generate_file` as one folder ``shard=<n>`` per non-empty shard."""
     lines = _file_lines(spark, total, shards, seed, texts)
-    write_lines(lines.sortWithinPartitions("shard", "position"), path, by=["shard"])
+    write_lines(lines.sortWithinPartitions("shard", "position"), output_path, by=["shard"])
 
 
 def generate_then_sort(

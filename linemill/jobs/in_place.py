@@ -23,19 +23,19 @@ _RESTORED_MARKER = "_RESTORED"
 _log = logging.getLogger(__name__)
 
 
-def sort_in_place(spark: SparkSession, path: PathLike) -> None:
-    """Sort the dataset at ``path`` and write the result to the same path.
+def sort_in_place(spark: SparkSession, input_path: PathLike) -> None:
+    """Sort a dataset and write the result to the same path.
 
     The old files stay until the sorted data is complete in ``<path>.sorted-<id>``, and that copy
     stays until the path has been written from it. If a run stops in between, the next one finds
     the copy and finishes from it. It then marks the copy as restored, and leaves removing it to you.
     """
-    target = Location(spark, require_path(path, "input path"))
+    target = Location(spark, require_path(input_path, "input path"))
     left_behind = _unrestored_copy(target)
     if left_behind:
         _restore(left_behind, target)
         return
-    input_location(spark, path)
+    input_location(spark, input_path)
     copy = OwnFolder(spark, f"{target}{_COPY_SUFFIX}{uuid.uuid4().hex}")
     try:
         sort_file(spark, target, copy)

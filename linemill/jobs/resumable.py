@@ -22,11 +22,13 @@ from linemill.operators.estimates import approx_split_keys
 from linemill.operators.generation import random_lines, row_ids
 from linemill.operators.records import RECORD_SCHEMA, valid_records
 from linemill.session import parts_for
-from linemill.sources.filesystem import SUCCESS_MARKER, Location, input_location, output_location
+from linemill.sources.filesystem import SUCCESS_MARKER, Location, input_location, output_location, require_apart
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import scan_lines, write_lines
 from linemill.sources.workspace import scratch_folder
 
+DEFAULT_RANGES = 16
+
 _JOB_NOTE = "_job.json"
 _ATTEMPT_MARKER = "_ATTEMPT_"
 
@@ -102,7 +104,11 @@ def generate_file_resumable(
 
 
 def sort_file_resumable(
-    spark: SparkSession, input_path: PathLike, output_path: PathLike, ranges: int = 16, stop_after: int | None = None
+    spark: SparkSession,
+    input_path: PathLike,
+    output_path: PathLike,
+    ranges: int = DEFAULT_RANGES,
+    stop_after: int | None = None,
 ) -> bool:
     """Sort like ``sort_file``, one key range at a time, sorting only the ranges that are missing.
 
@@ -112,7 +118,7 @@ def sort_file_resumable(
     require_positive(ranges=ranges)
     output = output_location(spark, output_path, [input_path])
     source = input_location(spark, input_path)
-    output_location(spark, f"{output}.partial", [source])
+    require_apart(spark, f"{output}.partial", [source])
     records = valid_records(scan_lines(spark, source))
     extent = source.extent()
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
+from linemill.functions.literals import sql_array
+from linemill.functions.ordering import count_at_most
 from linemill.functions.shards import DEFAULT_SHARDS, shard_at
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import RECORD_SCHEMA, format_records
@@ -14,6 +16,7 @@ from linemill.session import shuffle_partitions
 from linemill.sources.filesystem import Location, output_location
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import write_lines
+from linemill.sources.workspace import checkpoint
 
 MANIFEST = "_manifest"
 
@@ -82,17 +85,23 @@ def split_sorted_by_size(
     require_positive(pieces=pieces, max_piece_bytes=max_piece_bytes)
     spark = records.sparkSession
     output = output_location(spark, output_path)
-    lines = SortedRows(format_records(sort_records(records.select("number", "text"))), byte_offset=LINE_BYTES)
+    sized = format_records(sort_records(records.select("number", "text"))).selectExpr("value", f"{LINE_BYTES} AS size")
+    lines = SortedRows(sized, byte_offset="size")
     byte_count = lines.total("byte_offset")
     budget = max(1, min(-(-byte_count // pieces), max_piece_bytes))
-    placed = lines.with_totals_before().selectExpr(f"byte_offset DIV {budget} AS piece_no", "line_no", "value")
-
-    tasks = max(shuffle_partitions(spark), byte_count // MAX_PIECE_BYTES)
-    by_piece = placed.repartitionById(tasks, F.expr(f"int(piece_no % {tasks})"))
-    write_lines(by_piece.sortWithinPartitions("piece_no", "line_no"), output, by=["piece_no"])
-    manifest = placed.groupBy("piece_no").agg(
-        F.expr("min(line_no) AS first_line"),
-        F.expr("count(*) AS line_count"),
-        F.expr(f"sum({LINE_BYTES}) AS byte_count"),
+    described = ["min(line_no) AS first_line", "count(*) AS line_count", "sum(size) AS byte_count"]
+    by_offset = lines.with_totals_before().groupBy(F.expr(f"byte_offset DIV {budget} AS piece_no"))
+    manifest = checkpoint(by_offset.agg(*map(F.expr, described)))
+
+    # Two numbers per file to be written.
+    starts = sorted(manifest.select("first_line", "piece_no").collect())
+    slot = count_at_most("line_no", sql_array((first_line for first_line, _ in starts), "BIGINT"), len(starts))
+    tasks = max(1, min(len(starts), max(shuffle_partitions(spark), byte_count // MAX_PIECE_BYTES)))
+    by_piece = (
+        lines.numbered()
+        .selectExpr(f"{slot} - 1 AS slot", "line_no", "value")
+        .repartitionById(tasks, "slot")
+        .selectExpr("*", f"{sql_array((piece_no for _, piece_no in starts), 'BIGINT')}[slot] AS piece_no")
     )
+    write_lines(by_piece.sortWithinPartitions("piece_no", "line_no"), output, by=["piece_no"])
     return _store_manifest(manifest, output)

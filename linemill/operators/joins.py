@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.session import shuffle_partitions
+from linemill.sources.workspace import checkpoint
 
 _SAMPLE_FRACTION = 0.01
 
-# Only this many of the most frequent keys are split. Any other holds less than one part in that
-# many of the rows, and is joined whole.
-_MAX_HOT_KEYS = 10_000
-
 
 def is_broadcastable(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -37,6 +33,8 @@ def balanced_join(
         raise ValueError(f"cannot balance a join of kind {how!r}")
     if is_broadcastable(right):
         return left.join(F.broadcast(right), list(on), how)
+    if how in ("semi", "anti"):
+        right = right.select(*on).distinct()
     salts = ["_left_salt"]
     hot_on_right = _hot_keys(right, on) if right_repeats else None
     left, right = _split(left, right, on, _hot_keys(left, on), "_left_salt")
@@ -51,13 +49,14 @@ def _key_hash(on: Sequence[str]) -> str:
 
 
 def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``_key_hash`` of keys too frequent for half a task, and into how many ``_ways`` to split each."""
-    counts = df.selectExpr(_key_hash(on)).sample(_SAMPLE_FRACTION, seed=0).rollup("_key_hash").count()
-    top = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    half_a_task = max(2, top.pop(None, 0) // (2 * shuffle_partitions(df.sparkSession)))
-    ways = {key_hash: -(-count // half_a_task) for key_hash, count in top.items() if count > half_a_task}
-    columns = {"_key_hash": pa.array(list(ways), pa.int64()), "_ways": pa.array(list(ways.values()), pa.int64())}
-    return df.sparkSession.createDataFrame(pa.table(columns))
+    """The ``_key_hash`` of keys too frequent for half a task, and into how many ``_ways`` to split each.
+
+    There can be only about two such keys per shuffle partition, so they are safe to broadcast.
+    """
+    counts = checkpoint(df.selectExpr(_key_hash(on)).sample(_SAMPLE_FRACTION, seed=0).groupBy("_key_hash").count())
+    (sampled,) = counts.selectExpr("coalesce(sum(count), 0)").first()
+    half_a_task = max(2, sampled // (2 * shuffle_partitions(df.sparkSession)))
+    return counts.where(f"count > {half_a_task}").selectExpr("_key_hash", f"ceil(count / {half_a_task}) AS _ways")
 
 
 def _split(

@@ -16,23 +16,24 @@ from pyspark.sql import functions as F
 from linemill.functions.literals import sql_array
 from linemill.sources.workspace import checkpoint
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # How the aggregate of earlier chunks combines with that of earlier rows in the chunk.
 _COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
 
 
-def _freeze(sorted_rows: DataFrame) -> DataFrame:
-    """Checkpoint a sort, because Spark would sample other chunk bounds each time it ran again."""
+def freeze(sorted_rows: DataFrame) -> DataFrame:
+    """Checkpoint a sort, with each row's ``_chunk`` and a counter ``_row``, unless that is already done.
+
+    Spark would sample other chunk bounds each time it ran the sort again.
+    """
+    if "_chunk" in sorted_rows.columns:
+        return sorted_rows
     return checkpoint(
         sorted_rows.selectExpr("*", "spark_partition_id() AS _chunk", "monotonically_increasing_id() AS _row")
     )
 
 
-def _chunk_count(frozen: DataFrame) -> int:
-    return max(1, frozen.rdd.getNumPartitions())
-
-
 class SortedRows:
     """Sorted rows, stored once so that every use sees the same order.
 
@@ -41,7 +42,7 @@ class SortedRows:
     """
 
     def __init__(self, sorted_rows: DataFrame, **weights: str):
-        self.rows = _freeze(sorted_rows)
+        self.rows = freeze(sorted_rows)
         self._weights = weights
         sums = [f"sum({weight}) AS {name}" for name, weight in weights.items()]
         aggregates = map(F.expr, ["min(_row) AS _first", "count(*) AS _count", *sums])
@@ -71,13 +72,13 @@ class SortedRows:
 
     def with_totals_before(self) -> DataFrame:
         """The rows with ``line_no``, ``_chunk`` and, under each weight's name, its sum over all earlier rows."""
-        totals = [
-            f"{self.chunk_start(name)} + "
-            f"coalesce(sum({weight}) OVER (PARTITION BY _chunk ORDER BY _row {_EARLIER_ROWS}), 0) AS {name}"
-            for name, weight in self._weights.items()
-        ]
-        by_chunk = self.rows.repartitionById(self._chunk_count, "_chunk")
-        return by_chunk.selectExpr(f"{self.line_no()} AS line_no", "* EXCEPT (_row)", *totals)
+        weighed = self.rows.selectExpr("*", *(f"{weight} AS {name}" for name, weight in self._weights.items()))
+        earlier = f"PARTITION BY _chunk ORDER BY _row {EARLIER_ROWS}"
+        return weighed.repartitionById(self._chunk_count, "_chunk").selectExpr(
+            f"{self.line_no()} AS line_no",
+            f"* EXCEPT ({', '.join(['_row', *self._weights])})",
+            *(f"{self.chunk_start(name)} + coalesce(sum({name}) OVER ({earlier}), 0) AS {name}" for name in self._weights),
+        )
 
 
 def with_earlier(sorted_rows: DataFrame, name: str, aggregate: str, value: str, by: Sequence[str]) -> DataFrame:
@@ -87,19 +88,19 @@ def with_earlier(sorted_rows: DataFrame, name: str, aggregate: str, value: str,
     most one group reaches into a chunk from the one before, so what is broadcast has at most one
     row per partition of the sort.
     """
-    rows = _freeze(sorted_rows)
+    rows = freeze(sorted_rows)
     group = ", ".join(by)
     carried = (
         rows.groupBy(*by, "_chunk")
         .agg(F.expr(f"{aggregate}({value}) AS _own"))
         .selectExpr(
-            *by, "_chunk", f"{aggregate}(_own) OVER (PARTITION BY {group} ORDER BY _chunk {_EARLIER_ROWS}) AS _carried"
+            *by, "_chunk", f"{aggregate}(_own) OVER (PARTITION BY {group} ORDER BY _chunk {EARLIER_ROWS}) AS _carried"
         )
         .where("_carried IS NOT NULL")
     )
-    in_chunk = f"{aggregate}({value}) OVER (PARTITION BY _chunk, {group} ORDER BY _row {_EARLIER_ROWS})"
+    in_chunk = f"{aggregate}({value}) OVER (PARTITION BY _chunk, {group} ORDER BY _row {EARLIER_ROWS})"
     return (
-        rows.repartitionById(_chunk_count(rows), "_chunk")
+        rows.repartitionById(max(1, rows.rdd.getNumPartitions()), "_chunk")
         .selectExpr("*", f"{in_chunk} AS _in_chunk")
         .join(F.broadcast(carried), [*by, "_chunk"], "left")
         .selectExpr(

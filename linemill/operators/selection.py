@@ -13,6 +13,9 @@ from linemill.functions.ordering import key_text, text_key
 from linemill.operators.positions import SortedRows
 from linemill.operators.sorting import sort_records, sort_rows
 
+# How many tasks may each hand their best rows to the one task that picks the overall best.
+_MAX_SHORTLISTS = 20_000
+
 
 def count_copies(records: DataFrame) -> DataFrame:
     """Each distinct ``number`` and ``text`` with its ``copies``, which are added up before the shuffle."""
@@ -30,7 +33,7 @@ def head_and_tail(records: DataFrame, count: int = 100) -> DataFrame:
     Each task keeps only its own best ``count``, so nothing is sorted in full.
     """
     require_positive(count=count)
-    keyed = records.selectExpr(f"{text_key()} AS key", "number")
+    keyed = records.selectExpr(f"{text_key()} AS key", "number").coalesce(_MAX_SHORTLISTS)
 
     def end(side: str, direction: str) -> DataFrame:
         best = keyed.orderBy(["key", "number"], ascending=direction == "ASC").limit(count)

@@ -1,84 +1,18 @@
-"""How sorted files are, and which of them need merging. No file has to fit in one task."""
+"""How far files are from sorted, and which of them need merging. No file has to fit in one task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.lines import canonical_line, is_valid, number_of, text_of
-from linemill.functions.ordering import key_text, record_key
+from linemill.functions.ordering import record_key
 from linemill.operators.joins import balanced_join
-from linemill.operators.positions import SortedRows, with_earlier
+from linemill.operators.positions import EARLIER_ROWS, SortedRows, with_earlier
 from linemill.operators.sorting import sort_records, sort_rows
 from linemill.sources.workspace import checkpoint
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-# Lines are summarised in blocks of 2**14 line numbers, and summaries in blocks of 2**25, twice.
-# That covers all 64 bits, so no step holds more than 2**25 rows of one file, however it is numbered.
-_BLOCKS = ("shiftright(_at, 14)", "shiftright(_at, 25)", "0L")
-
-
-def measure_order(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Describe each file, given by the columns ``by``, in the order of its unique ``line_no``.
-
-    Gives ``line_count``, ``record_count``, ``descent_count`` (records that sort before the record
-    above them), the ``first_descent``'s line number, and a ``checksum`` that does not depend on
-    order or spelling: the sum of the CRC-32 of every record's canonical line.
-    """
-    record = f"IF({is_valid('value')}, {record_key(text_of('value'), number_of('value'))}, NULL)"
-    blocks = lines.selectExpr(*by, "line_no AS _at", f"{record} AS _record", f"{_BLOCKS[0]} AS _block")
-    crc = f"crc32(binary({canonical_line('_record.number', key_text('_record.key'))}))"
-    spans = blocks.repartition(*by, "_block").selectExpr(
-        *by,
-        "_block",
-        "_at",
-        "1L AS line_count",
-        "bigint(_record IS NOT NULL) AS record_count",
-        "0L AS descent_count",
-        "bigint(NULL) AS first_descent",
-        f"coalesce({crc}, 0) AS checksum",
-        "IF(_record IS NULL, NULL, _at) AS _head_line",
-        "_record AS _head",
-        "_record AS _tail",
-    )
-    spans = _join_spans(spans, by)
-    for block in _BLOCKS[1:]:
-        spans = _join_spans(spans.withColumnRenamed("_block", "_at").selectExpr("*", f"{block} AS _block"), by)
-    return spans.drop("_block", "_head_line", "_head", "_tail")
-
-
-def _join_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join the consecutive spans of each block into one, counting the descents at their seams."""
-    previous = f"last(_tail, true) OVER (PARTITION BY {', '.join([*by, '_block'])} ORDER BY _at {_EARLIER_ROWS})"
-    joined = [
-        "sum(line_count) AS line_count",
-        "sum(record_count) AS record_count",
-        "sum(descent_count) + count(_seam_descent) AS descent_count",
-        "min(least(first_descent, _seam_descent)) AS first_descent",
-        "CAST(sum(checksum) AS DECIMAL(38, 0)) AS checksum",
-        "min(_head_line) AS _head_line",
-        "min_by(_head, _head_line) AS _head",
-        "max_by(_tail, _head_line) AS _tail",
-    ]
-    seams = spans.selectExpr("*", f"IF(_head < {previous}, _head_line, NULL) AS _seam_descent")
-    return seams.groupBy(*by, "_block").agg(*map(F.expr, joined))
-
-
-def check_sorted(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Tell for each file whether its valid lines are in record order, and where they first are not."""
-    return measure_order(lines, by).selectExpr(
-        *by,
-        "line_count",
-        "line_count - record_count AS malformed_count",
-        "descent_count",
-        "first_descent",
-        "descent_count = 0 AS is_sorted",
-    )
-
 
 def presortedness_report(records: DataFrame) -> DataFrame:
     """Measure how far each ``file_id``, in ``line_no`` order, is from sorted.
@@ -116,7 +50,7 @@ def presortedness_report(records: DataFrame) -> DataFrame:
     )
 
     in_file = "PARTITION BY file_id ORDER BY block"
-    carried_start = f"max(coalesce(last_start, seam_start)) OVER ({in_file} {_EARLIER_ROWS})"
+    carried_start = f"max(coalesce(last_start, seam_start)) OVER ({in_file} {EARLIER_ROWS})"
     per_file = [
         "sum(records) AS record_count",
         "sum(starts) + count(seam_start) AS stretch_count",

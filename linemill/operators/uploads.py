@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import balanced_join
+from linemill.operators.positions import EARLIER_ROWS
 
 _WORD_LINES = 60
-_FULL_WORD = (1 << _WORD_LINES) - 1
+
+# Words are summed up in blocks of 2**14, and then twice in blocks of 2**22 of those. That covers
+# all line numbers, so no step holds more than 2**22 rows of one upload.
+_BLOCKS = ("shiftright(_at, 14)", "shiftright(_at, 22)", "0L")
+
+_EXTREMES = ("min(end_line) AS end_line", "max(top_line) AS top_line", "min(first_batch) AS first_batch")
 
 WORD_KEY = ("upload_id", "word")
 WORD_SCHEMA = "upload_id BIGINT, word BIGINT, bits BIGINT, end_line BIGINT, top_line BIGINT, first_batch BIGINT"
@@ -38,13 +43,7 @@ def arrival_words(lines: DataFrame, batch_id: int = 0) -> DataFrame:
 
 def combine_words(words: DataFrame) -> DataFrame:
     """Reduce words to one row per upload and word."""
-    combined = [
-        "bit_or(bits) AS bits",
-        "min(end_line) AS end_line",
-        "max(top_line) AS top_line",
-        "min(first_batch) AS first_batch",
-    ]
-    return words.groupBy(*WORD_KEY).agg(*map(F.expr, combined))
+    return words.groupBy(*WORD_KEY).agg(*map(F.expr, ["bit_or(bits) AS bits", *_EXTREMES]))
 
 
 def upload_status(words: DataFrame) -> DataFrame:
@@ -53,27 +52,43 @@ def upload_status(words: DataFrame) -> DataFrame:
     An upload ends at its first line marked as last. It is ``open`` without such a line,
     ``finished`` once all lines up to there have come, and otherwise ``incomplete``.
     """
-    extents = words.groupBy("upload_id").agg(
-        F.expr("coalesce(min(end_line), max(top_line)) AS due"), F.expr("min(word) AS first_word")
+    before_word = f"word * {_WORD_LINES}"
+    up_to_first_gap = "(bits | (bits - 1)) ^ ((bits | (bits - 1)) + 1)"
+    spans = words.selectExpr(
+        "*",
+        "word AS _at",
+        "bit_count(bits) AS line_count",
+        f"{before_word} + bit_count(bits ^ (bits - 1)) AS first_line",
+        f"IF(bits > ({up_to_first_gap}), {before_word} + bit_count({up_to_first_gap}), NULL) AS first_gap",
+        f"bit_count(bits & (shiftleft(1L, int(end_line - {before_word})) - 1)) AS lines_to_end",
     )
-    # A gap may begin in a word that has no row, so each word also stands in for an empty successor.
-    successors = words.selectExpr("upload_id", "word + 1 AS word", "0L AS bits")
-    padded = combine_words(words.unionByName(successors, allowMissingColumns=True))
-    due_in_word = f"least({_WORD_LINES}, greatest(0, due - try_multiply(word, {_WORD_LINES})))"
-    gaps = balanced_join(padded, extents, ["upload_id"]).selectExpr(
-        "*", f"shiftleft(1L, int({due_in_word})) - 1 AS due_bits", "due_bits & ~bits AS gaps"
-    )
-    first_gap = f"IF(gaps = 0, NULL, word * {_WORD_LINES} + bit_count(gaps ^ (gaps - 1)))"
-    per_upload = [
-        "sum(bit_count(bits)) AS line_count",
-        "min(end_line) AS end_line",
-        "max(due) - sum(bit_count(bits & due_bits)) AS missing_count",
-        f"min(IF(first_word > 0, 1, {first_gap})) AS first_missing",
-        "min(first_batch) AS first_batch",
-    ]
+    for block in _BLOCKS:
+        spans = _join_spans(spans.selectExpr("*", f"{block} AS _block"))
     status = "CASE WHEN end_line IS NULL THEN 'open' WHEN missing_count = 0 THEN 'finished' ELSE 'incomplete' END"
-    return (
-        gaps.groupBy("upload_id")
-        .agg(*map(F.expr, per_upload))
-        .selectExpr("* EXCEPT (first_batch)", f"{status} AS status", "first_batch")
+    return spans.selectExpr(
+        "upload_id",
+        "line_count",
+        "end_line",
+        "coalesce(end_line - lines_to_end, top_line - line_count) AS missing_count",
+        "CASE WHEN missing_count = 0 THEN NULL WHEN first_line > 1 THEN 1 ELSE first_gap END AS first_missing",
+        f"{status} AS status",
+        "first_batch",
     )
+
+
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Join the summaries of each ``_block`` of an upload, in the order of ``_at``, into one."""
+    in_block = "PARTITION BY upload_id, _block ORDER BY _at"
+    seams = spans.selectExpr(
+        "*",
+        f"lag(top_line) OVER ({in_block}) + 1 AS expected",
+        f"coalesce(sum(line_count) OVER ({in_block} {EARLIER_ROWS}), 0) AS lines_above",
+    )
+    joined = [
+        "sum(line_count) AS line_count",
+        "min(first_line) AS first_line",
+        "min(IF(first_line > expected, expected, first_gap)) AS first_gap",
+        "min(lines_above + lines_to_end) AS lines_to_end",
+        *_EXTREMES,
+    ]
+    return seams.groupBy("upload_id", F.expr("_block AS _at")).agg(*map(F.expr, joined))

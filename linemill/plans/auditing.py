@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.operators import comparison, quality, settings, sortedness
+from linemill.operators import comparison, descents, quality, settings, sortedness
 from linemill.plans import duck
 from linemill.plans.inputs import raw_records, run_records
 from linemill.sources.tables import table
@@ -40,7 +40,7 @@ JOB_STATUS_SQL = f"""
 
 def check_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the runs really are sorted, and point to the first line of each that is not."""
-    return sortedness.check_sorted(table(spark, data_dir, "run_lines"), ["merge_id", "run_no"])
+    return descents.check_sorted(table(spark, data_dir, "run_lines"), ["merge_id", "run_no"])
 
 
 RUN_ORDER_SQL = f"""

@@ -23,11 +23,11 @@ BLOB_ID = "bigint(substring_index(file, '.', 1)) AS blob_id"
 
 DELIVERIES = 3
 
+# Files begin with a byte-order mark, so that a U+FEFF at the start of their first line is not taken for one.
 _MARK = sql_string(BYTE_ORDER_MARK)
 
-# A null is an empty line. A leading U+FEFF makes a line malformed, and has to be doubled for the
-# line to stay so if it comes first in a file, where readers drop one as a byte-order mark.
-_AS_LINE = f"IF(startswith(value, {_MARK}), concat({_MARK}, value), coalesce(value, ''))"
+# A file has no nulls; the nearest thing is an empty line, which is just as malformed.
+_AS_LINE = "coalesce(value, '')"
 
 _RUN_LINES_PER_FILE = 1 << 14
 
@@ -41,7 +41,9 @@ def as_text_dataset(lines: DataFrame) -> Iterator[Location]:
 
 
 def write_text_dataset(lines: DataFrame, path: str | Location) -> None:
-    write_lines(lines.selectExpr(f"{_AS_LINE} AS value"), path)
+    """Write the lines, in their present order, so that reading the files gives them back."""
+    opens_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+    write_lines(lines.selectExpr(f"concat(IF({opens_file}, {_MARK}, ''), {_AS_LINE}) AS value"), path)
 
 
 @contextmanager
@@ -56,7 +58,8 @@ def as_files(blobs: DataFrame) -> Iterator[Location]:
 def as_run_folders(run_lines: DataFrame) -> Iterator[Location]:
     """A subfolder per merge with a file per run, or several for a long run, that last for the block."""
     name = f"concat(merge_id, '/run', run_no, '-', line_no DIV {_RUN_LINES_PER_FILE}, '.txt') AS name"
-    content = f"binary(array_join(sort_array(collect_list(struct(line_no, {_AS_LINE} AS line))).line, char(10)))"
+    in_order = f"sort_array(collect_list(struct(line_no, {_AS_LINE} AS line))).line"
+    content = f"binary(concat({_MARK}, array_join({in_order}, char(10)), char(10)))"
     with scratch_folder(run_lines.sparkSession, "runs") as folder:
         write_blobs(run_lines.groupBy(F.expr(name)).agg(F.expr(f"{content} AS content")), folder)
         yield folder

@@ -37,18 +37,25 @@ def folder_columns(by: Mapping[str, str]) -> list[str]:
     return [f"CAST({values[name]} AS {sql_type}) AS {name}" for name, sql_type in by.items()]
 
 
+def listing_settings(spark: SparkSession) -> dict[str, object]:
+    """List files with a task per core. Spark would start one per path, which takes far longer than listing it."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 def load(reader: DataFrameReader, locations: Sequence[Location]) -> DataFrame:
     """Open all files at or below the locations."""
     spark = locations[0].spark
-    cores = spark.sparkContext.defaultParallelism
-    # Spark would start a task for each subfolder, which takes far longer than listing it.
-    with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+    with temporary_settings(spark, listing_settings(spark)):
         return reader.option("recursiveFileLookup", True).load([location.pattern for location in locations])
 
 
 def replacing_writer(df: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces all earlier output and marks its own as complete, whatever the session says."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    options = {
+        "partitionOverwriteMode": "static",
+        "maxRecordsPerFile": 0,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    }
     writer = df.write.mode("overwrite").options(**options)
     return writer.partitionBy(*by) if by else writer
 

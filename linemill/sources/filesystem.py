@@ -50,6 +50,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is a path of the operating system, not of HDFS or an object store."""
+        return self.path.startswith("file:")
+
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which would otherwise expand wildcards in it."""
@@ -83,8 +88,7 @@ class Location:
         return mine.startswith(theirs) or theirs.startswith(mine)
 
     def _real_prefix(self) -> str:
-        is_local = self.path.startswith("file:")
-        real = os.path.realpath(self.path.removeprefix("file:")) if is_local else self.path
+        real = os.path.realpath(self.path.removeprefix("file:")) if self.is_mounted else self.path
         return real.rstrip("/") + "/"
 
     def make_folder(self) -> None:
@@ -129,16 +133,22 @@ def input_location(spark: SparkSession, path: PathLike) -> Location:
     return location
 
 
+def require_apart(spark: SparkSession, path: PathLike, inputs: Iterable[PathLike]) -> Location:
+    """Check that an output path is not blank, and neither holds one of the ``inputs`` nor lies in one."""
+    location = Location(spark, require_path(path, "output path"))
+    for source in inputs:
+        if location.overlaps(Location(spark, require_path(source, "input path"))):
+            raise ValueError(f"output path {os.fspath(path)} overlaps input path {os.fspath(source)}")
+    return location
+
+
 def output_location(spark: SparkSession, path: PathLike, inputs: Iterable[PathLike] = ()) -> Location:
     """Check that writing to a path would replace nothing but an earlier output.
 
     Spark replaces the whole folder. So this refuses a path that overlaps one of the job's
     ``inputs``, and a folder that holds anything Spark did not write.
     """
-    location = Location(spark, require_path(path, "output path"))
-    for source in inputs:
-        if location.overlaps(Location(spark, require_path(source, "input path"))):
-            raise ValueError(f"output path {os.fspath(path)} overlaps input path {os.fspath(source)}")
+    location = require_apart(spark, path, inputs)
     if location.exists() and not location.is_file() and not location.is_complete():
         for entry in location.glob("/*"):
             if not _OUTPUT_ENTRY.fullmatch(entry.rpartition("/")[2]):

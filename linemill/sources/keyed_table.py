@@ -11,10 +11,10 @@ from linemill.arguments import PathLike, require_path
 from linemill.sources.filesystem import Location
 from linemill.sources.versions import Versions
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def latest_wins(key: Sequence[str], precedence: Sequence[str]) -> Combine:
+def latest_wins(key: Sequence[str], precedence: Sequence[str]) -> Transform:
     """Keep the row with the greatest ``precedence`` per key. Tasks reduce their own rows before the shuffle."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ class KeyedTable:
         path: PathLike,
         schema: str,
         key: Sequence[str],
-        combine: Combine,
+        combine: Transform,
         max_changes: int = 16,
     ):
         root = Location(spark, require_path(path, "table path"))
@@ -72,12 +72,12 @@ class KeyedTable:
         """The rows of one set of changes."""
         return self._changes.read(self._schema, [change])
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a change; ``only`` narrows it to some values of key columns."""
+    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a change. ``narrow`` drops keys before their rows are combined."""
         snapshot, changes = self._parts(before)
         settled, changed = self._snapshots.read(self._schema, snapshot), self._changes.read(self._schema, changes)
-        if only is not None:
-            settled, changed = (rows.join(only, only.columns, "semi") for rows in (settled, changed))
+        if narrow:
+            return self._combine(narrow(settled.unionByName(changed)))
         if not changes:
             return settled
         if not snapshot:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linemill.arguments import PathLike, require_path
 from linemill.session import temporary_settings
+from linemill.sources.files import listing_settings
 from linemill.sources.filesystem import Location
 
 # State that never expires belongs on disk, with only each batch's changes uploaded.
@@ -17,6 +18,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A mounted file system renames atomically by itself. Spark's default would start several processes per rename there.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamingJob:
     """A job whose tables and checkpoint lie under ``path``."""
@@ -28,6 +36,9 @@ class StreamingJob:
     def _start(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, take in what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        preferred = {**_STATE_SETTINGS, **listing_settings(self.spark)}
+        if self.root.is_mounted:
+            preferred.update(_MOUNTED_FOLDER_SETTINGS)
+        unset = {name: value for name, value in preferred.items() if self.spark.conf.get(name, None) is None}
         with temporary_settings(self.spark, unset):
             return writer.option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()

@@ -17,13 +17,17 @@ from linemill.operators.uploads import (
     combine_words,
     upload_status,
 )
-from linemill.sources.keyed_table import KeyedTable, latest_wins
+from linemill.sources.keyed_table import KeyedTable, Transform, latest_wins
 from linemill.sources.text import read_outputs
 from linemill.sources.versions import Versions
 from linemill.streaming.ingest import LINE_KEY
 from linemill.streaming.job import StreamingJob
 
 
+def _only_uploads_of(wanted: DataFrame) -> Transform:
+    return lambda rows: balanced_join(rows, wanted.select("upload_id"), ["upload_id"], "semi")
+
+
 class UploadTracker(StreamingJob):
     """Keeps a table of each upload's status. A batch recomputes only the uploads it has lines of."""
 
@@ -39,8 +43,8 @@ class UploadTracker(StreamingJob):
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
         self._words.upsert(arrival_words(lines, batch_id), batch_id)
-        touched = self._words.change(batch_id).select("upload_id")
-        self._status.upsert(upload_status(self._words.read(only=touched)), batch_id)
+        touched = self._words.read(narrow=_only_uploads_of(self._words.change(batch_id)))
+        self._status.upsert(upload_status(touched), batch_id)
 
     def status(self) -> DataFrame:
         """Per upload: its distinct lines, its end, how many lines it lacks, the first of them, and its status."""
@@ -66,7 +70,7 @@ class UploadSorter(UploadTracker):
         super()._take_batch(lines, batch_id)
 
         finished = self._status.change(batch_id).where("status = 'finished'")
-        before = self._status.read(before=batch_id, only=finished.select("upload_id")).where("status = 'finished'")
+        before = self._status.read(before=batch_id, narrow=_only_uploads_of(finished)).where("status = 'finished'")
         due = finished.join(before, "upload_id", "anti")
         (oldest_batch,) = due.selectExpr("min(first_batch)").first()
         if oldest_batch is None:
