@@ -39,8 +39,16 @@ def number_of(line: str) -> str:
 
 
 def text_of(line: str) -> str:
-    """The text of a valid line: what follows the first dot, trimmed."""
-    return f"btrim(substr({line}, instr({line}, '.') + 1), {sql_string(WHITE_SPACE)})"
+    """The text of a valid line: what follows the first dot, trimmed.
+
+    Trimming a set of characters is slow, so it is skipped where one space follows the dot and both
+    ends of the text are visible ASCII.
+    """
+    dot = f"instr({line}, '.')"
+    plain_start = f"substr(binary({line}), {dot} + 1, 2) BETWEEN binary(' !') AND binary(' ~')"
+    plain_end = f"substr(binary({line}), -1) BETWEEN binary('!') AND binary('~')"
+    trimmed = f"btrim(substr({line}, {dot} + 1), {sql_string(WHITE_SPACE)})"
+    return f"IF({plain_start} AND {plain_end}, substr({line}, {dot} + 2), {trimmed})"
 
 
 def _is_well_spelled(line: str) -> str:
@@ -48,8 +56,12 @@ def _is_well_spelled(line: str) -> str:
 
 
 def is_valid(line: str) -> str:
-    """Whether a line is a 64-bit integer, a dot and at least one more character. Never null."""
-    return f"({_is_well_spelled(line)} AND {number_of(line)} IS NOT NULL)"
+    """Whether a line is a 64-bit integer, a dot and at least one more character. Never null.
+
+    The usual spelling is tried first, because up to 18 digits need no check for overflow.
+    """
+    usual = rf"{line} RLIKE r'\A[0-9]{{1,18}}+\. '"
+    return f"coalesce({usual} OR {_is_well_spelled(line)} AND {number_of(line)} IS NOT NULL, false)"
 
 
 def fault_of(line: str) -> str:

@@ -62,15 +62,3 @@ def record_key_array(records: Sequence[tuple[int, str]]) -> str:
     keys = [{"key": base64.b64encode(key_bytes(text)).decode(), "number": number} for number, text in records]
     as_binary = sql_array(keys, "STRUCT<key: BINARY, number: BIGINT>")
     return f"CAST({as_binary} AS ARRAY<STRUCT<key: STRING, number: BIGINT>>)"
-
-
-def count_at_most(value: str, ascending_array: str, length: int) -> str:
-    """How many of an array's ``length`` elements are at most ``value``, found by bisection."""
-    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return f"""aggregate({sql_array(steps, "INT")}, 0, (reached, step) ->
-        IF(get({ascending_array}, reached + step - 1) <= {value}, reached + step, reached))"""
-
-
-def bounds_reached(key: str, bounds: Sequence[tuple[int, str]]) -> str:
-    """How many of the ascending ``(number, text)`` bounds lie at or before a record key."""
-    return count_at_most(key, record_key_array(bounds), len(bounds))

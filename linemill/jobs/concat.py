@@ -12,7 +12,6 @@ from linemill.operators.generation import expand_counts
 from linemill.operators.joins import balanced_join
 from linemill.operators.positions import with_earlier
 from linemill.operators.sorting import sort_rows
-from linemill.session import shuffle_partitions
 from linemill.sources.filesystem import Location, output_location
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import TextFolder, read_output, scan_numbered, write_lines
@@ -49,9 +48,8 @@ def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike)
     spark = lists.sparkSession
     output = output_location(spark, output_path, [input_path])
     folder = TextFolder(spark, input_path)
-    lines = folder.lines()
-    tally = lines.selectExpr("file", "1 AS lines").unionByName(folder.files().selectExpr("file", "0 AS lines"))
-    line_counts = tally.groupBy("file").agg(F.expr("sum(lines) AS line_count"))
+    lines = folder.reusable_lines()
+    line_counts = folder.count_by_file(lines)
     with scratch_folder(spark, "list-entries") as scratch:
         write_table(balanced_join(lists.select("list_id", "list_pos", "file"), line_counts, ["file"], "left"), scratch)
         entries = read_table(spark, scratch, _ENTRY_SCHEMA)
@@ -59,8 +57,7 @@ def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike)
         sound = balanced_join(entries, failed, ["list_id"], "anti")
 
         copied = balanced_join(lines, sound.drop("line_count"), ["file"], right_repeats=True).drop("file")
-        ordered = sort_rows(copied, ["list_id", "list_pos", "place"], shuffle_partitions(spark))
-        write_lines(ordered, output, by=["list_id"])
+        write_lines(sort_rows(copied, ["list_id", "list_pos", "place"]), output, by=["list_id"])
 
         in_list_order = sort_rows(sound, ["list_id", "list_pos"])
         write_table(with_earlier(in_list_order, "lines_before", "sum", "line_count", ["list_id"]), output / SOURCES)

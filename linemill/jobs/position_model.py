@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Row
 
 from linemill.arguments import PathLike
 from linemill.functions.literals import sql_array
-from linemill.functions.ordering import bounds_reached, key_bytes, record_key, record_key_array
+from linemill.functions.ordering import key_bytes, record_key, record_key_array
+from linemill.operators.bisection import among_records
 from linemill.operators.estimates import RANK_SAMPLE_SIZE, bounded_sample
 from linemill.operators.selection import quantile_rows
 from linemill.operators.sorting import sort_records
@@ -34,11 +35,8 @@ _SEGMENT_TYPE = "STRUCT<low: BIGINT, high: BIGINT, shared: INT, start: DOUBLE, s
 
 def _locate(keys: DataFrame, knots: list[tuple[int, str]]) -> DataFrame:
     """Add the ``_segment`` of each key, which is the number of knots up to it, and whether it is ``_on_knot``."""
-    return (
-        keys.selectExpr("*", f"{record_key()} AS _key")
-        .selectExpr("*", f"{bounds_reached('_key', knots)} AS _segment")
-        .selectExpr("*", f"get({record_key_array(knots)}, _segment - 1) <=> _key AS _on_knot")
-    )
+    located = among_records(keys.selectExpr("*", f"{record_key()} AS _key"), "_key", knots, "_segment")
+    return located.selectExpr("*", f"get({record_key_array(knots)}, _segment - 1) <=> _key AS _on_knot")
 
 
 def learn_positions(records: DataFrame, model_path: PathLike, sample_size: int = RANK_SAMPLE_SIZE) -> None:

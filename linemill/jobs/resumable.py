@@ -15,9 +15,10 @@ from pyspark.sql import SparkSession
 
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.draws import DEFAULT_SEED
-from linemill.functions.ordering import bounds_reached, record_key
+from linemill.functions.ordering import record_key
 from linemill.functions.shards import DEFAULT_SHARDS, shard_span
 from linemill.jobs.sort import DEFAULT_PART_BYTES, write_sorted
+from linemill.operators.bisection import among_records
 from linemill.operators.estimates import approx_split_keys
 from linemill.operators.generation import random_lines, row_ids
 from linemill.operators.records import RECORD_SCHEMA, valid_records
@@ -131,7 +132,7 @@ def sort_file_resumable(
     wanted = attempt.missing(ranges)[:stop_after]
     if wanted:
         keyed = records.selectExpr("*", f"{record_key()} AS _key")
-        ranged = keyed.selectExpr("number", "text", f"{bounds_reached('_key', attempt.plan)} AS key_range")
+        ranged = among_records(keyed, "_key", attempt.plan, "key_range").drop("_key")
         parts = parts_for(spark, extent.byte_count // ranges, DEFAULT_PART_BYTES)
         with scratch_folder(spark, "key-ranges") as scratch:
             write_table(ranged.where(ranged["key_range"].isin(wanted)), scratch, by=["key_range"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
 from linemill.operators.records import format_records, valid_records
@@ -86,17 +85,17 @@ def sort_each_file(spark: SparkSession, input_path: PathLike, output_path: PathL
     """
     output = output_location(spark, output_path, [input_path])
     folder = TextFolder(spark, input_path)
-    records = valid_records(folder.lines().select("file", "value"))
+    records = valid_records(folder.reusable_lines().select("file", "value"))
     write_sorted_groups(records, output, "file")
-    tally = records.selectExpr("file", "1 AS lines").unionByName(folder.files().selectExpr("file", "0 AS lines"))
-    write_table(tally.groupBy("file").agg(F.expr("sum(lines) AS line_count")), output / DONE_FILES)
+    write_table(folder.count_by_file(records), output / DONE_FILES)
 
 
 def merge_each_folder(spark: SparkSession, input_path: PathLike, output_path: PathLike) -> None:
     """Merge the files of every subfolder, all in one shuffle, to ``merge_id=<the subfolder's name>``."""
     output = output_location(spark, output_path, [input_path])
-    lines = TextFolder(spark, input_path).lines().selectExpr("substring_index(file, '/', 1) AS merge_id", "value")
-    write_sorted_groups(valid_records(lines), output, "merge_id")
+    lines = TextFolder(spark, input_path).reusable_lines()
+    records = valid_records(lines.selectExpr("substring_index(file, '/', 1) AS merge_id", "value"))
+    write_sorted_groups(records, output, "merge_id")
 
 
 def write_ranked(records: DataFrame, output_path: PathLike, ties: Sequence[str] = ()) -> DataFrame:

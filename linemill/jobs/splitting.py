@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.literals import sql_array
-from linemill.functions.ordering import count_at_most
 from linemill.functions.shards import DEFAULT_SHARDS, shard_at
+from linemill.operators.bisection import among_numbers
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import RECORD_SCHEMA, format_records
 from linemill.operators.sorting import sort_records, sort_rows
@@ -95,11 +95,9 @@ def split_sorted_by_size(
 
     # Two numbers per file to be written.
     starts = sorted(manifest.select("first_line", "piece_no").collect())
-    slot = count_at_most("line_no", sql_array((first_line for first_line, _ in starts), "BIGINT"), len(starts))
     tasks = max(1, min(len(starts), max(shuffle_partitions(spark), byte_count // MAX_PIECE_BYTES)))
     by_piece = (
-        lines.numbered()
-        .selectExpr(f"{slot} - 1 AS slot", "line_no", "value")
+        among_numbers(lines.numbered(), "line_no", [first_line for first_line, _ in starts[1:]], "slot")
         .repartitionById(tasks, "slot")
         .selectExpr("*", f"{sql_array((piece_no for _, piece_no in starts), 'BIGINT')}[slot] AS piece_no")
     )

@@ -7,18 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.operators.plan_facts import is_broadcastable
 from linemill.session import shuffle_partitions
 from linemill.sources.workspace import checkpoint
 
 _SAMPLE_FRACTION = 0.01
 
 
-def is_broadcastable(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, right_repeats: bool = False
 ) -> DataFrame:

@@ -8,21 +8,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.ordering import key_text, text_key
+from linemill.operators.plan_facts import has_repeatable_order, source_bytes
 from linemill.session import MAX_PARTS, shuffle_partitions
 
+# Once every core has a partition, a further one is only worth having for this much input.
+_MIN_PARTITION_BYTES = 2 << 20
+
 
 def sort_rows(df: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Sort by ``columns``, ascending: each partition is sorted and comes before the next.
+    """Sort by ``columns``, ascending: each partition is sorted and comes before the next."""
+    return _into_ranges(df, columns, partitions).sortWithinPartitions(*columns)
+
+
+def _into_ranges(df: DataFrame, columns: Sequence[str], partitions: int | None) -> DataFrame:
+    """Partition by range, with equally many rows in each. Two things set this apart from ``orderBy``.
+
+    It can cut between equal rows, by where they came from, so copies never pile up in one task.
+    That place must be the same when a task is repeated, or copies could be lost or doubled.
+
+    And it states the number of partitions. Otherwise Spark would merge them by compressed size,
+    and so put all the copies, which compress to almost nothing, back together.
+    """
+    origin = "shiftright(monotonically_increasing_id(), 6)" if has_repeatable_order(df) else "spark_partition_id()"
+    count = min(MAX_PARTS, partitions or _default_partitions(df))
+    return df.selectExpr("*", f"{origin} AS _origin").repartitionByRange(count, *columns, "_origin").drop("_origin")
+
+
+def _default_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the input is too small for so many."""
+    configured, cores = shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism
+    if configured <= cores:
+        return configured
+    return min(configured, max(cores, source_bytes(df) // _MIN_PARTITION_BYTES))
+
+
+def _sort_each_partition(keyed: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """Sort by number first, which Spark does by radix, and then in full.
 
-    Unlike ``orderBy``, this can cut between rows that tie on all columns, so the copies of one
-    row never pile up in one task. The cut goes by the partition a row came from, which a repeated
-    task reproduces. Without ``partitions``, Spark merges small partitions as it sees fit.
+    Rows of one text then reach the second sort already in order and need few comparisons. Where
+    texts repeat a lot, the two together take a quarter of the time of the second alone. The
+    counter only keeps Spark from dropping the first sort as needless.
     """
-    if (partitions or shuffle_partitions(df.sparkSession)) > MAX_PARTS:
-        partitions = MAX_PARTS
-    count = [partitions] if partitions else []
-    ranged = df.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(*count, *columns, "_origin")
-    return ranged.drop("_origin").sortWithinPartitions(*columns)
+    by_number = keyed.sortWithinPartitions("number").selectExpr("*", "monotonically_increasing_id() AS _counter")
+    return by_number.sortWithinPartitions("text", "number", *ties, "_counter").drop("_counter")
 
 
 def _by_key(records: DataFrame, order: str, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -43,7 +71,10 @@ def sort_records(
     ``order`` is ``"utf16"`` (code units) or ``"utf8"`` (bytes). The columns ``by`` come before
     the record in the order, and ``ties`` decide between equal records.
     """
-    return _by_key(records, order, lambda keyed: sort_rows(keyed, [*by, "text", "number", *ties], partitions))
+    columns = [*by, "text", "number", *ties]
+    if by:
+        return _by_key(records, order, lambda keyed: sort_rows(keyed, columns, partitions))
+    return _by_key(records, order, lambda keyed: _sort_each_partition(_into_ranges(keyed, columns, partitions), ties))
 
 
 def sort_within_shards(records: DataFrame, shard_col: str | None = None, order: str = "utf16") -> DataFrame:
@@ -54,6 +85,5 @@ def sort_within_shards(records: DataFrame, shard_col: str | None = None, order:
     gives each shard a folder whose files are sorted in name order.
     """
     if shard_col is None:
-        return _by_key(records, order, lambda keyed: keyed.sortWithinPartitions("text", "number"))
-    # Many small shards are little data but many files, so Spark must not merge their partitions by size.
-    return sort_records(records, order, by=[shard_col], partitions=shuffle_partitions(records.sparkSession))
+        return _by_key(records, order, _sort_each_partition)
+    return sort_records(records, order, by=[shard_col])

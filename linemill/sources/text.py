@@ -13,17 +13,24 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike
 from linemill.functions.lines import BYTE_ORDER_MARK, has_line_break
 from linemill.functions.literals import sql_string
+from linemill.session import parts_for
 from linemill.sources.files import PlacedRows, finished_output, folder_columns, load, replacing_writer, unescaped
 from linemill.sources.filesystem import Location, input_location, output_location
+from linemill.sources.workspace import checkpoint
 
 LINE_SEPARATORS = ("\n", "\r\n", "\r")
 
 DECODED_VALUE = "make_valid_utf8(value) AS value"
 
+_MANY_FILES = 100
+_SMALL_FILE_BYTES = 64 << 10
+_FILES_PER_TASK = 2_000
+
 
 def _open(locations: Sequence[Location]) -> DataFrame:
     return load(locations[0].spark.read.format("text"), locations)
@@ -104,6 +111,22 @@ class TextFolder:
         file = self._relative(unescaped("_file"))
         return self._placed.rows.selectExpr(f"{file} AS file", "struct(_start, _row) AS place", "value")
 
+    def reusable_lines(self) -> DataFrame:
+        """:meth:`lines` for a job that goes over them several times.
+
+        Opening a small file costs far more than reading it, so a folder of many small files is
+        read once, into a checkpoint of a few large ones.
+        """
+        extent = self._location.extent()
+        if extent.file_count < _MANY_FILES or extent.byte_count > extent.file_count * _SMALL_FILE_BYTES:
+            return self.lines()
+        return checkpoint(self.lines().coalesce(parts_for(self._location.spark, extent.file_count, _FILES_PER_TASK)))
+
+    def count_by_file(self, rows: DataFrame) -> DataFrame:
+        """Every ``file`` with the ``line_count`` that it has among ``rows``, which may be 0."""
+        tally = rows.selectExpr("file", "1 AS lines").unionByName(self.files().selectExpr("file", "0 AS lines"))
+        return tally.groupBy("file").agg(F.expr("sum(lines) AS line_count"))
+
     def numbered_lines(self) -> DataFrame:
         """``file``, ``line_no`` from 1 in each file, and ``value``."""
         numbered = self._placed.numbered(self._placed.splits(), "_file", [f"{self._relative('_path')} AS file"])

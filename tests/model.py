@@ -90,4 +90,5 @@ def plan_of(df: DataFrame) -> str:
 
 
 def partition_sizes(df: DataFrame) -> list[int]:
-    return list(Counter(row[0] for row in df.selectExpr("spark_partition_id()", "*").collect()).values())
+    partitions = df.selectExpr("spark_partition_id() AS partition", "*").toArrow()["partition"]
+    return partitions.value_counts().field("counts").to_pylist()

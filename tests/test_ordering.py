@@ -8,8 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linemill import format_records, sort_records, sort_within_shards, write_lines
-from linemill.functions.ordering import bounds_reached, record_key
+from linemill.functions.ordering import record_key
+from linemill.operators.bisection import among_records
+from linemill.operators.plan_facts import has_repeatable_order
 from linemill.operators.records import RECORD_SCHEMA
+from linemill.session import temporary_settings
 from tests.awkward import awkward_records
 from tests.model import frame, order_key, partition_sizes, plan_of, stored_lines, tuples
 
@@ -46,6 +49,18 @@ def test_copies_of_one_record_are_spread_over_tasks(spark):
     assert max(partition_sizes(sort_records(records))) < 1.5 * 64_000 / 8
 
 
+def test_copies_that_lie_together_are_spread_too_and_not_merged_again(spark):
+    records = spark.range(0, 600_000, 1, 1).selectExpr("greatest(id, 300000) AS number", "sha1(string(number)) AS text")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        assert max(partition_sizes(sort_records(records))) < 1.5 * 600_000 / 8
+
+
+def test_row_counters_are_trusted_only_where_a_repeated_task_repeats_them(spark, small_tables):
+    scan = spark.read.parquet(f"{small_tables}/raw_lines.parquet").where("line_no > 1")
+    assert has_repeatable_order(scan) and has_repeatable_order(scan.union(scan))
+    assert not any(map(has_repeatable_order, [scan.distinct(), scan.repartition(3), scan.union(scan.repartition(3))]))
+
+
 def test_a_sort_survives_tasks_that_fail_midway(spark, tmp_path):
     @F.udf("string")
     def failing_at_first(text):
@@ -76,5 +91,6 @@ def test_a_large_shard_is_sorted_by_many_tasks(spark):
 
 @pytest.mark.parametrize("bounds", [[], IN_ORDER[5:6], IN_ORDER[:8], IN_ORDER], ids=len)
 def test_bisection_counts_the_bounds_up_to_a_record(spark, bounds):
-    reached = frame(spark, IN_ORDER, RECORD_SCHEMA).selectExpr(bounds_reached(record_key(), bounds))
+    keys = frame(spark, IN_ORDER, RECORD_SCHEMA).selectExpr(f"{record_key()} AS key")
+    reached = among_records(keys, "key", bounds, "reached").drop("key")
     assert tuples(reached) == [(sum(order_key(bound) <= order_key(record) for bound in bounds),) for record in IN_ORDER]
