@@ -16,7 +16,7 @@ from linemill.jobs.concat import concat_to_file
 from linemill.jobs.generate import generate_file, generate_shards, generate_then_sort
 from linemill.jobs.in_place import sort_in_place
 from linemill.jobs.resumable import DEFAULT_RANGES, generate_file_resumable, sort_file_resumable
-from linemill.jobs.sort import DEFAULT_PART_BYTES, merge_files, sort_each_file, sort_file
+from linemill.jobs.sort import merge_files, sort_each_file, sort_file
 from linemill.jobs.verification import VerificationError, verify_sorted
 from linemill.session import build_session
 from linemill.sources.filesystem import require_apart
@@ -37,7 +37,7 @@ _ARGUMENTS = {
     "--text": {"dest": "texts", "action": "append", "help": "a text to draw from; repeat it for several"},
     "--order": {"choices": ORDERS, "default": ORDERS[0], "help": "how texts compare; default: %(default)s"},
     "--crlf": {"dest": "line_sep", "action": "store_const", "const": "\r\n", "default": "\n", "help": "end with CRLF"},
-    "--part-bytes": {"type": int, "default": DEFAULT_PART_BYTES, "help": "input per task; default: %(default)s"},
+    "--part-bytes": {"type": int, "help": "input per task; by default it follows the size of the input"},
     "--ranges": {"type": int, "default": DEFAULT_RANGES, "help": "steps to work in; default: %(default)s"},
     "--interval": {"help": "such as '10 minutes'; without it, take in what has landed and stop"},
 }
@@ -61,7 +61,7 @@ _SORTING = ("output_path", "--order", "--crlf", "--part-bytes")
 
 _COMMANDS = {
     "generate": (generate_file, "write a file of random lines", ("output_path", *_GENERATING, "--text")),
-    "generate-shards": (generate_shards, "write random lines, a folder per shard", ("output_path", *_GENERATING, "--text")),
+    "generate-shards": (generate_shards, "the same, in a folder per shard", ("output_path", *_GENERATING, "--text")),
     "generate-resumable": (generate_file_resumable, "generate, going on after a stop", ("output_path", *_GENERATING)),
     "generate-then-sort": (generate_then_sort, "do both", ("generated_path", "sorted_path", *_GENERATING)),
     "sort": (sort_file, "sort by text, then number", ("input_path", *_SORTING)),

@@ -74,6 +74,11 @@ def fault_of(line: str) -> str:
         ELSE 'bad_number' END"""
 
 
+def stored_size(line: str = "value") -> str:
+    """The bytes that a line takes in a file with LF line ends."""
+    return f"(octet_length({line}) + 1)"
+
+
 def canonical_line(number: str = "number", text: str = "text") -> str:
     """A record as a line. An empty text leaves the trailing space that keeps the line valid."""
     return f"concat(CAST({number} AS STRING), '. ', {text})"

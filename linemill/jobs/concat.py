@@ -14,7 +14,7 @@ from linemill.operators.positions import with_earlier
 from linemill.operators.sorting import sort_rows
 from linemill.sources.filesystem import Location, output_location
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import TextFolder, read_output, scan_numbered, write_lines
+from linemill.sources.text import TextFolder, read_output, replace_with_lines, scan_numbered, write_lines
 from linemill.sources.workspace import scratch_folder
 
 _ENTRY_SCHEMA = "list_id BIGINT, list_pos BIGINT, file STRING, line_count BIGINT"
@@ -42,26 +42,40 @@ def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike)
     """Concatenate many lists of files at once, each to the folder ``list_id=<id>``.
 
     ``lists`` has ``list_id``, ``list_pos`` and ``file``, a path within the input folder. A list that
-    names a missing file writes nothing; the table ``_failed`` gives its first missing file. The
-    table ``_sources`` tells which lines of each output came from which file.
+    names a missing file is left as it was, and the table ``_failed`` gives its first missing file.
+    The table ``_sources`` tells which lines of the other outputs came from which file.
     """
     spark = lists.sparkSession
     output = output_location(spark, output_path, [input_path])
     folder = TextFolder(spark, input_path)
     lines = folder.reusable_lines()
-    line_counts = folder.count_by_file(lines)
     with scratch_folder(spark, "list-entries") as scratch:
-        write_table(balanced_join(lists.select("list_id", "list_pos", "file"), line_counts, ["file"], "left"), scratch)
+        named = lists.select("list_id", "list_pos", "file")
+        write_table(balanced_join(named, folder.count_by_file(lines), ["file"], "left"), scratch)
         entries = read_table(spark, scratch, _ENTRY_SCHEMA)
         failed = entries.where("line_count IS NULL").groupBy("list_id").agg(F.expr("min_by(file, list_pos) AS file"))
         sound = balanced_join(entries, failed, ["list_id"], "anti")
 
+        _write_emptied_lists(sound, output)
         copied = balanced_join(lines, sound.drop("line_count"), ["file"], right_repeats=True).drop("file")
-        write_lines(sort_rows(copied, ["list_id", "list_pos", "place"]), output, by=["list_id"])
+        in_line_order = sort_rows(copied, ["list_id", "list_pos", "place"])
+        replace_with_lines(in_line_order, output, by=["list_id"], keep_other_groups=True)
 
         in_list_order = sort_rows(sound, ["list_id", "list_pos"])
         write_table(with_earlier(in_list_order, "lines_before", "sum", "line_count", ["list_id"]), output / SOURCES)
         write_table(failed, output / FAILED_LISTS)
+    output.mark_complete()
+
+
+def _write_emptied_lists(entries: DataFrame, output: Location) -> None:
+    """Replace the earlier output of lists that now have no lines, which Spark would leave as it is."""
+    if not output.exists():
+        return
+    empty_lists = entries.groupBy("list_id").agg(F.expr("sum(line_count) AS lines")).where("lines = 0")
+    for list_id, _ in empty_lists.toLocalIterator():
+        earlier = output / f"list_id={list_id}"
+        if earlier.exists():
+            write_lines(output.spark.range(0).selectExpr("'' AS value"), earlier)
 
 
 def read_concatenated(spark: SparkSession, output_path: PathLike) -> DataFrame:

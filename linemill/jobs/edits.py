@@ -26,7 +26,8 @@ class LineTable:
 
     def __init__(self, spark: SparkSession, path: PathLike):
         self.root = Location(spark, require_path(path, "table path"))
-        self._rows = KeyedTable(spark, self.root / "lines", _ROW_SCHEMA, _KEY, latest_wins(_KEY, ["edited_at", "edit_id"]))
+        winner = latest_wins(_KEY, ["edited_at", "edit_id"])
+        self._rows = KeyedTable(spark, self.root / "lines", _ROW_SCHEMA, _KEY, winner)
         self._set_aside = Versions(spark, self.root / "set_aside")
         self._sorted = Versions(spark, self.root / "sorted")
 

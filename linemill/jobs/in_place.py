@@ -8,11 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 from linemill.arguments import PathLike, require_path
-from linemill.jobs.sort import DEFAULT_PART_BYTES, sort_file
+from linemill.jobs.sort import sort_file, sort_tasks
 from linemill.operators.comparison import diff_datasets
 from linemill.operators.records import valid_records
 from linemill.operators.sorting import sort_rows
-from linemill.session import parts_for
 from linemill.sources.filesystem import SUCCESS_MARKER, Location, input_location
 from linemill.sources.text import read_output, replace_with_lines, scan_lines
 from linemill.sources.workspace import OwnFolder
@@ -47,14 +46,14 @@ def sort_in_place(spark: SparkSession, input_path: PathLike) -> None:
 
 
 def _publish(copy: Location, target: Location) -> None:
-    parts = parts_for(copy.spark, copy.extent().byte_count, DEFAULT_PART_BYTES)
+    parts = sort_tasks(copy.spark, copy.extent().byte_count)
     replace_with_lines(sort_rows(read_output(copy.spark, copy), ["line_no"], parts), target)
     (copy / _RESTORED_MARKER).touch()
 
 
 def _unrestored_copy(target: Location) -> Location | None:
     markers = target.glob(f"{_COPY_SUFFIX}*/{SUCCESS_MARKER}")
-    copies = (Location(target.spark, marker.rpartition("/")[0]) for marker in markers)
+    copies = (Location(target.spark, marker).parent for marker in markers)
     return next((copy for copy in copies if not (copy / _RESTORED_MARKER).exists()), None)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
-from linemill.jobs.splitting import LINE_BYTES
+from linemill.functions.lines import stored_size
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import RECORD_SCHEMA, format_records, valid_records
 from linemill.operators.sorting import sort_records
@@ -27,7 +27,7 @@ def write_indexed(records: DataFrame, output_path: PathLike, every: int = 128) -
     require_positive(every=every)
     spark = records.sparkSession
     output = output_location(spark, output_path)
-    lines = SortedRows(format_records(sort_records(records.select("number", "text"))), byte_offset=LINE_BYTES)
+    lines = SortedRows(format_records(sort_records(records.select("number", "text"))), byte_offset=stored_size())
     write_lines(lines.rows, output)
     stretches = (
         lines.rows.selectExpr("_chunk", f"{lines.line_no()} AS line_no", "value")
@@ -35,7 +35,7 @@ def write_indexed(records: DataFrame, output_path: PathLike, every: int = 128) -
         .agg(
             F.expr("min(line_no) AS line_no"),
             F.expr("min_by(value, line_no) AS value"),
-            F.expr(f"sum({LINE_BYTES}) AS size"),
+            F.expr(f"sum({stored_size()}) AS size"),
         )
     )
     offset = f"{lines.chunk_start('byte_offset')} + sum(size) OVER (PARTITION BY _chunk ORDER BY line_no) - size"

@@ -9,6 +9,7 @@ from linemill.arguments import PathLike
 from linemill.operators.joins import balanced_join
 from linemill.operators.landing import with_landed_day
 from linemill.operators.records import RECORD_SCHEMA, valid_records
+from linemill.sources.files import replacing_writer
 from linemill.sources.filesystem import input_location, output_location
 from linemill.sources.parquet import write_table
 
@@ -39,7 +40,7 @@ def load_records_table(lines: DataFrame, files: DataFrame, table_path: PathLike)
 
     written = Observation()
     observed = rows.observe(written, F.expr("collect_set(landed_day) AS days"))
-    observed.write.partitionBy("landed_day").option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite")
+    replacing_writer(observed, ["landed_day"], keep_other_groups=True).parquet(table.path)
     # Spark replaces only the days it has rows for, and a day may have lost all of its rows.
     for day in held_days.difference(written.get["days"]):
         write_table(rows.drop("landed_day").limit(0), table / f"landed_day={day}")

@@ -55,12 +55,14 @@ def learn_positions(records: DataFrame, model_path: PathLike, sample_size: int =
         copies = counts.get((segment + 1, True), 0)
         model.append({"number": number, "text": text, "first_line": line, "copies": copies})
         line += copies
-    write_table(records.sparkSession.createDataFrame(pa.Table.from_pylist(model), _MODEL_SCHEMA).coalesce(1), model_path)
+    knot_table = records.sparkSession.createDataFrame(pa.Table.from_pylist(model), _MODEL_SCHEMA)
+    write_table(knot_table.coalesce(1), model_path)
 
 
 def predict_positions(keys: DataFrame, model_path: PathLike) -> DataFrame:
     """Replace ``number`` and ``text`` by a ``predicted_line`` and the window ``low_line`` to ``high_line``."""
-    model = sorted(read_table(keys.sparkSession, model_path, _MODEL_SCHEMA).collect(), key=lambda row: row["first_line"])
+    model = read_table(keys.sparkSession, model_path, _MODEL_SCHEMA).collect()
+    model.sort(key=lambda row: row["first_line"])
     knots = [(row["number"], row["text"]) for row in model[:-1]]
     segments = [_segment(below, above) for below, above in zip([None, *model], model)]
     bytes_there = f"rpad(substr(binary(_key.key), _line.shared + 1, {_PLACING_BYTES}), {_PLACING_BYTES}, X'00')"
@@ -83,7 +85,8 @@ def _segment(below: Row | None, above: Row) -> dict[str, float]:
     """The line between two knots: over the numbers if they share their text, else over the bytes that differ."""
     if below is None:
         return {"low": 1, "high": above["first_line"]}
-    segment = {"knot_line": below["first_line"], "low": below["first_line"] + below["copies"], "high": above["first_line"]}
+    knot_line = below["first_line"]
+    segment = {"knot_line": knot_line, "low": knot_line + below["copies"], "high": above["first_line"]}
     if above["text"] is None:
         return segment
     if below["text"] == above["text"]:

@@ -58,7 +58,8 @@ def run_sort_jobs(settings: DataFrame, files: DataFrame, lines: DataFrame, outpu
         write_table(check_sort_requests(settings, files), scratch)
         requests = read_table(spark, scratch, "job_id BIGINT, output_path STRING, file_id BIGINT, status STRING")
         accepted = requests.where("status = 'ok'").select("job_id", "file_id")
-        records = valid_records(balanced_join(lines.select("file_id", "value"), accepted, ["file_id"], right_repeats=True))
+        inputs = valid_records(lines.select("file_id", "value"))
+        records = balanced_join(inputs, accepted, ["file_id"], right_repeats=True)
         write_sorted_groups(records, output, "job_id")
-        written = records.groupBy("job_id").agg(F.expr("count(*) AS written"))
-        _write_ledger(requests.join(written, "job_id", "left"), "coalesce(written, 0)", output)
+        sizes = inputs.groupBy("file_id").agg(F.expr("count(*) AS records"))
+        _write_ledger(balanced_join(requests, sizes, ["file_id"], "left"), "coalesce(records, 0)", output)

@@ -17,13 +17,12 @@ from linemill.arguments import PathLike, require_positive
 from linemill.functions.draws import DEFAULT_SEED
 from linemill.functions.ordering import record_key
 from linemill.functions.shards import DEFAULT_SHARDS, shard_span
-from linemill.jobs.sort import DEFAULT_PART_BYTES, write_sorted
+from linemill.jobs.sort import sort_tasks, write_sorted
 from linemill.operators.bisection import among_records
 from linemill.operators.estimates import approx_split_keys
 from linemill.operators.generation import random_lines, row_ids
 from linemill.operators.records import RECORD_SCHEMA, valid_records
-from linemill.session import parts_for
-from linemill.sources.filesystem import SUCCESS_MARKER, Location, input_location, output_location, require_apart
+from linemill.sources.filesystem import Location, input_location, output_location, require_apart
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import scan_lines, write_lines
 from linemill.sources.workspace import scratch_folder
@@ -77,8 +76,7 @@ class _Attempt:
             return False
         if not self._output.exists():
             self._folder.rename_to(self._output)
-        if not self._output.is_complete():
-            (self._output / SUCCESS_MARKER).touch()
+        self._output.mark_complete()
         return True
 
 
@@ -133,7 +131,7 @@ def sort_file_resumable(
     if wanted:
         keyed = records.selectExpr("*", f"{record_key()} AS _key")
         ranged = among_records(keyed, "_key", attempt.plan, "key_range").drop("_key")
-        parts = parts_for(spark, extent.byte_count // ranges, DEFAULT_PART_BYTES)
+        parts = sort_tasks(spark, extent.byte_count // ranges)
         with scratch_folder(spark, "key-ranges") as scratch:
             write_table(ranged.where(ranged["key_range"].isin(wanted)), scratch, by=["key_range"])
             set_apart = read_table(spark, scratch, f"{RECORD_SCHEMA}, key_range INT")

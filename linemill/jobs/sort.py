@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,40 @@ from linemill.arguments import PathLike, require_positive
 from linemill.operators.records import format_records, valid_records
 from linemill.operators.selection import count_copies, rank_records
 from linemill.operators.sorting import sort_records, sort_within_shards
-from linemill.session import parts_for
+from linemill.session import parts_for, temporary_settings
 from linemill.sources.filesystem import input_location, output_location
 from linemill.sources.parquet import write_table
 from linemill.sources.text import TextFolder, scan_many, write_lines
 
-# How much input one task sorts, and so about how large one part file gets.
-DEFAULT_PART_BYTES = 64 << 20
+_MIN_PART_BYTES = 64 << 20
+_MIN_SHUFFLE_BLOCK_BYTES = 64 << 10
+_USUAL_SPLIT_BYTES = 128 << 20
 
 DONE_FILES = "_done"
 DONE_FILES_SCHEMA = "file STRING, line_count BIGINT"
 
 
+def part_bytes_for(byte_count: int) -> int:
+    """How much of a text dataset one task should sort, and so about how large a part file gets.
+
+    With n tasks on both sides, a shuffle moves n * n blocks. Parts therefore grow with the square
+    root of a large input, which keeps the blocks worth fetching: 100 TB get 39,000 parts of 2.6 GB.
+    """
+    return max(_MIN_PART_BYTES, math.isqrt(byte_count * _MIN_SHUFFLE_BLOCK_BYTES))
+
+
+def sort_tasks(spark: SparkSession, byte_count: int, part_bytes: int | None = None) -> int:
+    """How many tasks should sort so much text."""
+    if part_bytes is None:
+        part_bytes = part_bytes_for(byte_count)
+    require_positive(part_bytes=part_bytes)
+    return parts_for(spark, byte_count, part_bytes)
+
+
+def _byte_count(spark: SparkSession, paths: Sequence[PathLike]) -> int:
+    return sum(input_location(spark, path).extent().byte_count for path in paths)
+
+
 def write_sorted(records: DataFrame, output_path: PathLike, partitions: int | None = None) -> None:
     """Write records as one sorted text dataset, replacing earlier output."""
     ordered = sort_records(records.select("number", "text"), partitions=partitions)
@@ -35,17 +58,15 @@ def write_sorted_groups(records: DataFrame, output_path: PathLike, group: str) -
 
 
 def merge_sorted(
-    spark: SparkSession, paths: Sequence[PathLike], order: str = "utf16", part_bytes: int = DEFAULT_PART_BYTES
+    spark: SparkSession, paths: Sequence[PathLike], order: str = "utf16", part_bytes: int | None = None
 ) -> DataFrame:
     """The records of all ``paths`` in one sorted sequence.
 
     A merge with one reader per file runs on one core. A range shuffle runs on all of them, and
     also gives the right order where an input turns out not to be sorted.
     """
-    require_positive(part_bytes=part_bytes)
-    byte_count = sum(input_location(spark, path).extent().byte_count for path in paths)
-    records = valid_records(scan_many(spark, paths))
-    return sort_records(records, order, partitions=parts_for(spark, byte_count, part_bytes))
+    tasks = sort_tasks(spark, _byte_count(spark, paths), part_bytes)
+    return sort_records(valid_records(scan_many(spark, paths)), order, partitions=tasks)
 
 
 def merge_files(
@@ -54,11 +75,14 @@ def merge_files(
     output_path: PathLike,
     order: str = "utf16",
     line_sep: str = "\n",
-    part_bytes: int = DEFAULT_PART_BYTES,
+    part_bytes: int | None = None,
 ) -> None:
     """Merge text datasets into one, replacing earlier output. All paths are checked before any write."""
     output = output_location(spark, output_path, input_paths)
-    write_lines(format_records(merge_sorted(spark, input_paths, order, part_bytes)), output, line_sep)
+    split_bytes = part_bytes_for(_byte_count(spark, input_paths))
+    larger_splits = {"spark.sql.files.maxPartitionBytes": split_bytes} if split_bytes > _USUAL_SPLIT_BYTES else {}
+    with temporary_settings(spark, larger_splits):
+        write_lines(format_records(merge_sorted(spark, input_paths, order, part_bytes)), output, line_sep)
 
 
 def sort_file(
@@ -67,12 +91,13 @@ def sort_file(
     output_path: PathLike,
     order: str = "utf16",
     line_sep: str = "\n",
-    part_bytes: int = DEFAULT_PART_BYTES,
+    part_bytes: int | None = None,
 ) -> None:
     """Sort a text file, or a folder of them, by text and then number.
 
     Blank or overlapping paths raise ``ValueError`` and a missing input ``FileNotFoundError``,
-    before earlier output is touched. The number of tasks follows the size of the input.
+    before earlier output is touched. The number of tasks follows the size of the input, unless
+    ``part_bytes`` says how much each should sort.
     """
     merge_files(spark, [input_path], output_path, order, line_sep, part_bytes)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
+from linemill.functions.lines import stored_size
 from linemill.functions.literals import sql_array
 from linemill.functions.shards import DEFAULT_SHARDS, shard_at
 from linemill.operators.bisection import among_numbers
@@ -20,7 +21,6 @@ from linemill.sources.workspace import checkpoint
 
 MANIFEST = "_manifest"
 
-LINE_BYTES = "octet_length(value) + 1"
 MAX_PIECE_BYTES = 500_000_000
 
 
@@ -85,8 +85,8 @@ def split_sorted_by_size(
     require_positive(pieces=pieces, max_piece_bytes=max_piece_bytes)
     spark = records.sparkSession
     output = output_location(spark, output_path)
-    sized = format_records(sort_records(records.select("number", "text"))).selectExpr("value", f"{LINE_BYTES} AS size")
-    lines = SortedRows(sized, byte_offset="size")
+    in_order = format_records(sort_records(records.select("number", "text")))
+    lines = SortedRows(in_order.selectExpr("value", f"{stored_size()} AS size"), byte_offset="size")
     byte_count = lines.total("byte_offset")
     budget = max(1, min(-(-byte_count // pieces), max_piece_bytes))
     described = ["min(line_no) AS first_line", "count(*) AS line_count", "sum(size) AS byte_count"]

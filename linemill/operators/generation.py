@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,13 @@ from linemill.arguments import require_positive
 from linemill.functions.draws import DEFAULT_SEED, DEFAULT_TEXTS, random_below, random_number, random_text
 from linemill.functions.lines import canonical_line
 from linemill.functions.shards import DEFAULT_SHARDS, row_id_at, shard_at
+from linemill.operators.plan_facts import is_broadcastable
 from linemill.operators.positions import SortedRows
 from linemill.operators.sorting import sort_rows
 from linemill.session import parts_for, shuffle_partitions
 
 ROWS_PER_TASK = 5_000_000
 
-# Choices are broadcast up to this many bytes, and joined through a shuffle beyond it.
-MAX_BROADCAST_CHOICE_BYTES = 32 << 20
-
 _TICKETS_OF_HEAVIEST = 1 << 32
 _LONGEST_SEQUENCE = 1 << 16
 
@@ -37,6 +37,20 @@ def _checked_texts(texts: Sequence[str] | None) -> Sequence[str]:
     return texts
 
 
+def _lay_out_many(choices: DataFrame) -> tuple[DataFrame, int, int]:
+    """The sorted choices with the ``_first_ticket`` of each, their number, and the number of tickets."""
+    rows = SortedRows(sort_rows(choices, choices.columns), _first_ticket="tickets")
+    return rows.with_totals_before().drop("line_no", "_chunk"), rows.count, rows.total("_first_ticket")
+
+
+def _lay_out_few(choices: DataFrame) -> tuple[DataFrame, int, int]:
+    """The same for choices that are small enough to broadcast, without the jobs of a distributed sort."""
+    rows = choices.toArrow().sort_by([(name, "ascending") for name in choices.columns], null_placement="at_start")
+    *first_tickets, ticket_count = accumulate(rows["tickets"].to_pylist(), initial=0)
+    laid_out = rows.append_column("_first_ticket", pa.array(first_tickets, pa.int64()))
+    return choices.sparkSession.createDataFrame(laid_out), len(rows), ticket_count
+
+
 class Lottery:
     """Distinct choices, with a ``text`` column, that are drawn in proportion to their whole ``tickets``.
 
@@ -46,15 +60,13 @@ class Lottery:
     """
 
     def __init__(self, choices: DataFrame):
-        in_order = sort_rows(choices.where("tickets > 0"), choices.columns)
-        laid_out = SortedRows(in_order, _first_ticket="tickets", _bytes="64 + coalesce(octet_length(text), 0)")
-        self._ticket_count = max(1, laid_out.total("_first_ticket"))
-        self._width = -(-self._ticket_count // max(1, laid_out.count))
-        self._is_small = laid_out.total("_bytes") <= MAX_BROADCAST_CHOICE_BYTES
+        choices = choices.where("tickets > 0")
+        self._is_small = is_broadcastable(choices)
+        laid_out, choice_count, ticket_count = (_lay_out_few if self._is_small else _lay_out_many)(choices)
+        self._ticket_count = max(1, ticket_count)
+        self._width = -(-self._ticket_count // max(1, choice_count))
         covered = f"sequence(_first_ticket DIV {self._width}, (_first_ticket + tickets - 1) DIV {self._width})"
-        self._cells = laid_out.with_totals_before().selectExpr(
-            "* EXCEPT (line_no, _chunk, _bytes)", f"explode({covered}) AS _cell"
-        )
+        self._cells = laid_out.selectExpr("*", f"explode({covered}) AS _cell")
 
     @classmethod
     def of_texts(cls, vocabulary: DataFrame) -> Lottery:

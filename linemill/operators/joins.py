@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.plan_facts import is_broadcastable
+from linemill.operators.plan_facts import is_broadcastable, useful_partitions
 from linemill.session import shuffle_partitions
 from linemill.sources.workspace import checkpoint
 
@@ -26,17 +26,27 @@ def balanced_join(
     """
     if how not in ("inner", "left", "semi", "anti") or (right_repeats and how != "inner"):
         raise ValueError(f"cannot balance a join of kind {how!r}")
+    if right_repeats:
+        return _many_to_many(left, right, list(on))
     if is_broadcastable(right):
         return left.join(F.broadcast(right), list(on), how)
     if how in ("semi", "anti"):
         right = right.select(*on).distinct()
-    salts = ["_left_salt"]
-    hot_on_right = _hot_keys(right, on) if right_repeats else None
-    left, right = _split(left, right, on, _hot_keys(left, on), "_left_salt")
-    if hot_on_right is not None:
-        salts.append("_right_salt")
-        right, left = _split(right, left, on, hot_on_right, "_right_salt")
-    return left.join(right, [*on, *salts], how).drop(*salts)
+    left, right = _split(left, right, on, _hot_keys(left, on), "_salt")
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+
+def _many_to_many(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """A few rows may yield most of the result, so they are spread over all tasks however small they are."""
+    tasks = useful_partitions(left)
+    if is_broadcastable(right):
+        matching = left.join(F.broadcast(right), on, "semi")
+        return matching.repartition(tasks).join(F.broadcast(right), on)
+    hot_on_left, hot_on_right = _hot_keys(left, on), _hot_keys(right, on)
+    left, right = _split(left, right, on, hot_on_left, "_left_salt")
+    right, left = _split(right, left, on, hot_on_right, "_right_salt")
+    salts = ["_left_salt", "_right_salt"]
+    return left.repartition(tasks, *on, *salts).join(right, [*on, *salts]).drop(*salts)
 
 
 def _key_hash(on: Sequence[str]) -> str:

@@ -6,6 +6,11 @@ import re
 
 from pyspark.sql import DataFrame
 
+from linemill.session import shuffle_partitions
+
+# Once every core has a partition, a further one is only worth having for this much input.
+_MIN_PARTITION_BYTES = 2 << 20
+
 # Steps that give the same rows in the same order whenever their task runs.
 _REPEATABLE_STEPS = frozenset(
     "AdaptiveSparkPlan FileScan Range LocalTableScan ColumnarToRow Project Filter Generate Union "
@@ -24,10 +29,14 @@ def is_broadcastable(df: DataFrame) -> bool:
     return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
-def source_bytes(df: DataFrame) -> int:
-    """The size of all that ``df`` reads. A source of unknown size counts as huge."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
+def useful_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if all that ``df`` reads is too small for so many."""
+    configured, cores = shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism
+    if configured <= cores:
+        return configured
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    source_bytes = sum(_estimated_bytes(sources.apply(index)) for index in range(sources.size()))
+    return min(configured, max(cores, source_bytes // _MIN_PARTITION_BYTES))
 
 
 def has_repeatable_order(df: DataFrame) -> bool:

@@ -37,8 +37,9 @@ def freeze(sorted_rows: DataFrame) -> DataFrame:
 class SortedRows:
     """Sorted rows, stored once so that every use sees the same order.
 
-    ``weights`` name integer expressions whose running totals will be asked for. What is collected
-    is a few numbers per partition of the sort, whatever the number of rows.
+    Each keyword names a running total and gives the integer expression that it adds up, as in
+    ``SortedRows(lines, byte_offset="octet_length(value) + 1")``. What is collected is a few
+    numbers per partition of the sort, whatever the number of rows.
     """
 
     def __init__(self, sorted_rows: DataFrame, **weights: str):
@@ -74,10 +75,11 @@ class SortedRows:
         """The rows with ``line_no``, ``_chunk`` and, under each weight's name, its sum over all earlier rows."""
         weighed = self.rows.selectExpr("*", *(f"{weight} AS {name}" for name, weight in self._weights.items()))
         earlier = f"PARTITION BY _chunk ORDER BY _row {EARLIER_ROWS}"
+        totals = [
+            f"{self.chunk_start(name)} + coalesce(sum({name}) OVER ({earlier}), 0) AS {name}" for name in self._weights
+        ]
         return weighed.repartitionById(self._chunk_count, "_chunk").selectExpr(
-            f"{self.line_no()} AS line_no",
-            f"* EXCEPT ({', '.join(['_row', *self._weights])})",
-            *(f"{self.chunk_start(name)} + coalesce(sum({name}) OVER ({earlier}), 0) AS {name}" for name in self._weights),
+            f"{self.line_no()} AS line_no", f"* EXCEPT ({', '.join(['_row', *self._weights])})", *totals
         )
 
 

@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.ordering import key_text, text_key
-from linemill.operators.plan_facts import has_repeatable_order, source_bytes
-from linemill.session import MAX_PARTS, shuffle_partitions
-
-# Once every core has a partition, a further one is only worth having for this much input.
-_MIN_PARTITION_BYTES = 2 << 20
+from linemill.operators.plan_facts import has_repeatable_order, useful_partitions
+from linemill.session import MAX_PARTS
 
 
 def sort_rows(df: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -30,18 +27,10 @@ def _into_ranges(df: DataFrame, columns: Sequence[str], partitions: int | None)
     and so put all the copies, which compress to almost nothing, back together.
     """
     origin = "shiftright(monotonically_increasing_id(), 6)" if has_repeatable_order(df) else "spark_partition_id()"
-    count = min(MAX_PARTS, partitions or _default_partitions(df))
+    count = min(MAX_PARTS, partitions or useful_partitions(df))
     return df.selectExpr("*", f"{origin} AS _origin").repartitionByRange(count, *columns, "_origin").drop("_origin")
 
 
-def _default_partitions(df: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if the input is too small for so many."""
-    configured, cores = shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism
-    if configured <= cores:
-        return configured
-    return min(configured, max(cores, source_bytes(df) // _MIN_PARTITION_BYTES))
-
-
 def _sort_each_partition(keyed: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """Sort by number first, which Spark does by radix, and then in full.
 

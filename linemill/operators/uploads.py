@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.positions import EARLIER_ROWS
+from linemill.operators.positions import EARLIER_ROWS, with_earlier
+from linemill.operators.sorting import sort_rows
 
 _WORD_LINES = 60
 
@@ -92,3 +93,19 @@ def _join_spans(spans: DataFrame) -> DataFrame:
         *_EXTREMES,
     ]
     return seams.groupBy("upload_id", F.expr("_block AS _at")).agg(*map(F.expr, joined))
+
+
+def missing_line_ranges(lines: DataFrame) -> DataFrame:
+    """Every run of lines, ``first_line`` to ``last_line``, that an upload lacks before its end.
+
+    An upload without an end is judged up to its greatest line. A gap is one row, however long.
+    """
+    arrived = lines.groupBy("upload_id", "line_no").agg(F.expr("max(is_last) AS is_last"))
+    # Once an end has been passed it is the greatest value for good, so one running maximum tells both things.
+    reached = "named_struct('ended', is_last <=> true, 'line_no', line_no)"
+    return (
+        with_earlier(sort_rows(arrived, ["upload_id", "line_no"]), "above", "max", reached, ["upload_id"])
+        .where("above.ended IS NOT TRUE")
+        .selectExpr("upload_id", "coalesce(above.line_no, 0) + 1 AS first_line", "line_no - 1 AS last_line")
+        .where("first_line <= last_line")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.operators import comparison, descents, quality, settings, sortedness
+from linemill.operators import comparison, descents, quality, settings, sortedness, uploads
 from linemill.plans import duck
 from linemill.plans.inputs import raw_records, run_records
 from linemill.sources.tables import table
@@ -151,3 +151,18 @@ EQUAL_FILES_SQL = f"""
         SELECT file_id, count(*) AS record_count, string_agg({duck.LINE}, chr(10) ORDER BY text, number) AS body
         FROM {duck.RAW_RECORDS} GROUP BY file_id)
     WINDOW same AS (PARTITION BY body) QUALIFY group_size > 1"""
+
+
+def missing_line_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all ranges of lines that each upload lacks, so that its sender can resend just those, in one go."""
+    return uploads.missing_line_ranges(table(spark, data_dir, "line_feed"))
+
+
+MISSING_RANGES_SQL = """
+    WITH arrived AS (SELECT upload_id, line_no FROM line_feed UNION SELECT upload_id, 0 FROM line_feed),
+    gaps AS (
+        SELECT upload_id, line_no + 1 AS first_line,
+            lead(line_no) OVER (PARTITION BY upload_id ORDER BY line_no) - 1 AS last_line
+        FROM arrived QUALIFY last_line > line_no)
+    SELECT * FROM gaps g
+    WHERE NOT EXISTS (FROM line_feed f WHERE f.upload_id = g.upload_id AND f.is_last AND f.line_no < g.first_line)"""

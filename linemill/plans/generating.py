@@ -72,7 +72,8 @@ def generate_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     output = fresh_path(spark, "generate_shards")
     requested.run_generate_jobs(table(spark, data_dir, "job_settings"), output, separate_shards=True)
     shards = {"job_id": "BIGINT", "shard": "BIGINT"}
-    return read_groups(spark, output, shards).groupBy(*shards).agg(F.expr(f"count_if({is_valid('value')}) AS line_count"))
+    written = read_groups(spark, output, shards)
+    return written.groupBy(*shards).agg(F.expr(f"count_if({is_valid('value')}) AS line_count"))
 
 
 SHARD_SIZES_SQL = f"""

@@ -13,12 +13,14 @@ from linemill.sources.workspace import fresh_path
 
 
 def _ranked(records: str) -> str:
-    return f"(SELECT number, text, {duck.KEY} AS key, row_number() OVER (ORDER BY {duck.ORDER}) AS place FROM {records})"
+    place = f"row_number() OVER (ORDER BY {duck.ORDER})"
+    return f"(SELECT number, text, {duck.KEY} AS key, {place} AS place FROM {records})"
 
 
 def _searches(spark: SparkSession, data_dir: str, kind: str, *needed: str) -> DataFrame:
     complete = " AND ".join(f"{name} IS NOT NULL" for name in needed)
-    return table(spark, data_dir, "lookups").where(f"lookup_kind = '{kind}' AND {complete}").select("lookup_id", *needed)
+    wanted = table(spark, data_dir, "lookups").where(f"lookup_kind = '{kind}' AND {complete}")
+    return wanted.select("lookup_id", *needed)
 
 
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:

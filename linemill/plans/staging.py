@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linemill.functions.lines import BYTE_ORDER_MARK
 from linemill.functions.literals import sql_string
+from linemill.operators.plan_facts import useful_partitions
+from linemill.session import temporary_settings
 from linemill.sources.blobs import write_blobs
 from linemill.sources.filesystem import Location
 from linemill.sources.parquet import write_table
@@ -73,15 +75,19 @@ def _with_delivery(rows: DataFrame, arrival: str) -> DataFrame:
     return rows.selectExpr("*", f"{' + '.join(['0', *passed])} AS delivery")
 
 
-def _deliver(scratch: Location, run: Callable[[Location], StreamingQuery]) -> None:
-    """Move one delivery after another into the inbox, starting the job anew for each."""
+def _deliver(scratch: Location, partitions: int, run: Callable[[Location], StreamingQuery]) -> None:
+    """Move one delivery after another into the inbox, starting the job anew for each.
+
+    Spark never merges the partitions of a stream's state, so their number has to fit the data.
+    """
     inbox = scratch / "inbox"
     inbox.make_folder()
-    for number in range(DELIVERIES):
-        delivery = scratch / f"pending/delivery={number}"
-        if delivery.exists():
-            delivery.rename_to(inbox / f"delivery-{number}")
-            run(inbox).awaitTermination()
+    with temporary_settings(scratch.spark, {"spark.sql.shuffle.partitions": partitions}):
+        for number in range(DELIVERIES):
+            delivery = scratch / f"pending/delivery={number}"
+            if delivery.exists():
+                delivery.rename_to(inbox / f"delivery-{number}")
+                run(inbox).awaitTermination()
 
 
 def replay_rows(rows: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
@@ -89,7 +95,7 @@ def replay_rows(rows: DataFrame, arrival: str, start: Callable[[DataFrame], Stre
     spark = rows.sparkSession
     with scratch_folder(spark, "feed") as scratch:
         write_table(_with_delivery(rows, arrival), scratch / "pending", by=["delivery"])
-        _deliver(scratch, lambda inbox: start(watch_table(spark, inbox, rows.schema.toDDL())))
+        _deliver(scratch, useful_partitions(rows), lambda inbox: start(watch_table(spark, inbox, rows.schema.toDDL())))
 
 
 def replay_files(blobs: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
@@ -98,4 +104,4 @@ def replay_files(blobs: DataFrame, arrival: str, start: Callable[[DataFrame], St
     name = f"concat('delivery=', delivery, '/', {BLOB_NAME}) AS name"
     with scratch_folder(spark, "feed") as scratch:
         write_blobs(_with_delivery(blobs, arrival).selectExpr(name, "content"), scratch / "pending")
-        _deliver(scratch, lambda inbox: start(watch_text(spark, inbox)))
+        _deliver(scratch, useful_partitions(blobs), lambda inbox: start(watch_text(spark, inbox)))

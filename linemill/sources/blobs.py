@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import uuid
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from linemill.arguments import PathLike, require_path
@@ -24,17 +28,14 @@ def write_blobs(blobs: DataFrame, folder: PathLike) -> None:
     uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
 
     def write_files(batches):
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         file_system, root = FileSystem.from_uri(uri)
+        make_folder = functools.cache(file_system.create_dir)
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                file_system.create_dir(f"{root}/{name}".rpartition("/")[0])
+                make_folder(f"{root}/{name}".rpartition("/")[0])
                 file_system.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike
 from linemill.session import temporary_settings
-from linemill.sources.filesystem import Location, input_location
+from linemill.sources.filesystem import Location, input_location, output_location
 
 # The offsets of the splits are broadcast up to this size of dataset: with Spark's 128 MB splits,
 # some 500,000 rows of a path and three numbers. Beyond it they are joined through a shuffle.
@@ -25,6 +26,10 @@ MAX_BROADCAST_BYTES = 32 << 40
 _SPLIT = ["_file", "_start"]
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
+# On a mounted file system Hadoop puts a checksum file beside every file. An output with a folder
+# per group has very many small files, and is written in a third less time without them.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def unescaped(path: str) -> str:
     """SQL that decodes the ``%20`` escapes of a path, in which a plus sign is just a plus sign."""
@@ -49,15 +54,31 @@ def load(reader: DataFrameReader, locations: Sequence[Location]) -> DataFrame:
         return reader.option("recursiveFileLookup", True).load([location.pattern for location in locations])
 
 
-def replacing_writer(df: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces all earlier output and marks its own as complete, whatever the session says."""
+def files_within(df: DataFrame, folder: Location) -> list[str]:
+    """The files that ``df`` reads at or below a location, each as what follows the location's own path."""
+    own = urlsplit(folder.hadoop_path.toUri().toString())
+    start = unquote(own.path).rstrip("/")
+    paths = (unquote(uri.path) for uri in map(urlsplit, df.inputFiles()) if uri[:2] == own[:2])
+    return [path.removeprefix(start) for path in paths if f"{path}/".startswith(f"{start}/")]
+
+
+def output_for(df: DataFrame, path: PathLike) -> Location:
+    """Check that ``df`` may replace what is at a path. Spark would remove it even if ``df`` has yet to read it."""
+    location = output_location(df.sparkSession, path)
+    if location.exists() and files_within(df, location):
+        raise ValueError(f"output path {location} overlaps the input of what is to be written there")
+    return location
+
+
+def replacing_writer(df: DataFrame, by: Sequence[str] = (), keep_other_groups: bool = False) -> DataFrameWriter:
+    """A writer that replaces earlier output: all of it, or only that of the groups which ``df`` has rows for."""
     options = {
-        "partitionOverwriteMode": "static",
+        "partitionOverwriteMode": "dynamic" if keep_other_groups else "static",
         "maxRecordsPerFile": 0,
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     }
     writer = df.write.mode("overwrite").options(**options)
-    return writer.partitionBy(*by) if by else writer
+    return writer.options(**_NO_CHECKSUM_FILES).partitionBy(*by) if by else writer
 
 
 def finished_output(spark: SparkSession, path: PathLike) -> Location:

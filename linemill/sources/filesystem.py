@@ -50,6 +50,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.hadoop_path.getParent().toString())
+
     @property
     def is_mounted(self) -> bool:
         """Whether this is a path of the operating system, not of HDFS or an object store."""
@@ -70,6 +74,10 @@ class Location:
         """Whether a job has finished writing this folder."""
         return (self / SUCCESS_MARKER).exists()
 
+    def mark_complete(self) -> None:
+        if not self.is_complete():
+            (self / SUCCESS_MARKER).touch()
+
     def extent(self) -> Extent:
         summary = self.file_system.getContentSummary(self.hadoop_path)
         return Extent(summary.getLength(), summary.getFileCount())

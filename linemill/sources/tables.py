@@ -5,22 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    # The lines of unsorted input files, and the listing of those files.
     "raw_lines": "file_id BIGINT, line_no BIGINT, value STRING",
     "input_files": "file_id BIGINT, path STRING, landed_at TIMESTAMP",
+    # Other input files, whole and undecoded, and ordered lists of them to concatenate.
     "file_blobs": "blob_id BIGINT, landed_at TIMESTAMP, content BINARY",
     "concat_lists": "list_id BIGINT, list_pos BIGINT, blob_id BIGINT",
+    # The lines of files (runs) that were handed in as sorted, to be merged.
     "run_lines": "merge_id BIGINT, run_no BIGINT, line_no BIGINT, value STRING",
+    # Records that come from a table, not from text.
     "typed_records": "shard_id BIGINT, number BIGINT, text STRING",
+    # Files uploaded line by line. Lines come out of order, and some more than once.
     "line_feed": (
         "upload_id BIGINT, line_no BIGINT, value STRING, is_last BOOLEAN, sent_at TIMESTAMP, received_at TIMESTAMP"
     ),
+    # Corrections to raw_lines.
     "line_edits": "edit_id BIGINT, file_id BIGINT, line_no BIGINT, edit_kind STRING, value STRING, edited_at TIMESTAMP",
+    # Requested jobs, with their settings as typed.
     "job_settings": (
         "job_id BIGINT, choice STRING, input_path STRING, output_path STRING, total_lines STRING, "
         "chunk_count STRING, max_chunk_size_bytes STRING, max_parallel_sorters STRING"
     ),
+    # Searches for a key, a range or a prefix.
     "lookups": "lookup_id BIGINT, lookup_kind STRING, number BIGINT, text STRING, end_number BIGINT, end_text STRING",
+    # A vocabulary for random records.
     "sample_texts": "text_id BIGINT, text STRING, weight DOUBLE",
+    # The columns that are exported from the warehouse.
     "lineitem": "l_orderkey BIGINT, l_partkey BIGINT",
     "part": "p_partkey BIGINT, p_name STRING",
 }

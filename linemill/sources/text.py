@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,17 @@ from linemill.arguments import PathLike
 from linemill.functions.lines import BYTE_ORDER_MARK, has_line_break
 from linemill.functions.literals import sql_string
 from linemill.session import parts_for
-from linemill.sources.files import PlacedRows, finished_output, folder_columns, load, replacing_writer, unescaped
-from linemill.sources.filesystem import Location, input_location, output_location
+from linemill.sources.files import (
+    PlacedRows,
+    files_within,
+    finished_output,
+    folder_columns,
+    load,
+    output_for,
+    replacing_writer,
+    unescaped,
+)
+from linemill.sources.filesystem import Location, input_location
 from linemill.sources.workspace import checkpoint
 
 LINE_SEPARATORS = ("\n", "\r\n", "\r")
@@ -94,16 +102,14 @@ class TextFolder:
         self._location = input_location(spark, path)
         self._scan = _open([self._location])
         self._placed = _placed(self._scan, [self._location])
-        folder = self._location.hadoop_path
-        self._folder = folder.getParent() if self._location.is_file() else folder
+        self._folder = self._location.parent if self._location.is_file() else self._location
 
     def _relative(self, path: str) -> str:
-        return f"substr({path}, {len(self._folder.toString().rstrip('/')) + 2})"
+        return f"substr({path}, {len(self._folder.path.rstrip('/')) + 2})"
 
     def files(self) -> DataFrame:
         """Every ``file``, the empty ones too, from the listing that Spark holds for the scan."""
-        skipped = len(self._folder.toUri().getPath().rstrip("/")) + 1
-        names = [unquote(urlsplit(uri).path)[skipped:] for uri in self._scan.inputFiles()]
+        names = [name.removeprefix("/") for name in files_within(self._scan, self._folder)]
         return self._location.spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
 
     def lines(self) -> DataFrame:
@@ -140,21 +146,24 @@ def write_lines(df: DataFrame, path: PathLike, line_sep: str = "\n", by: Sequenc
     those columns first. The output is created even without rows. A null value, or one holding CR
     or LF, fails the job, because it could not be read back as the same line.
     """
-    replace_with_lines(df, output_location(df.sparkSession, path), line_sep, by)
+    replace_with_lines(df, output_for(df, path), line_sep, by)
 
 
-def replace_with_lines(df: DataFrame, target: Location, line_sep: str = "\n", by: Sequence[str] = ()) -> None:
-    """:func:`write_lines` for a caller that means to replace whatever the target holds."""
+def replace_with_lines(
+    df: DataFrame, target: Location, line_sep: str = "\n", by: Sequence[str] = (), keep_other_groups: bool = False
+) -> None:
+    """:func:`write_lines` for a caller that has checked the target itself."""
     if line_sep not in LINE_SEPARATORS:
         raise ValueError(f"line_sep must be one of {LINE_SEPARATORS}, not {line_sep!r}")
     checked = f"""IF(value IS NULL OR {has_line_break("value")},
         raise_error('a line must not be null or hold CR or LF'), value) AS value"""
-    replacing_writer(df.selectExpr(*by, checked), by).text(target.path, lineSep=line_sep)
+    replacing_writer(df.selectExpr(*by, checked), by, keep_other_groups).text(target.path, lineSep=line_sep)
 
 
 def read_groups(spark: SparkSession, path: PathLike, by: Mapping[str, str]) -> DataFrame:
     """Read the group columns ``by`` (name to SQL type) and ``value`` of an output, in one pass and no order."""
-    lines = _open([finished_output(spark, path)]).selectExpr(DECODED_VALUE, f"{unescaped('_metadata.file_path')} AS _path")
+    scan = _open([finished_output(spark, path)])
+    lines = scan.selectExpr(DECODED_VALUE, f"{unescaped('_metadata.file_path')} AS _path")
     return lines.selectExpr(*folder_columns(by), "value")
 
 

@@ -51,9 +51,7 @@ class Versions:
         if not folder.exists():
             self._made_here[number] = OwnFolder(self.spark, folder)
         yield folder
-        marker = folder / SUCCESS_MARKER
-        if not marker.exists():
-            marker.touch()
+        folder.mark_complete()
 
     def write(self, df: DataFrame, number: int) -> None:
         """Store a table as a version. A version that is already complete is left alone, so replays are harmless."""

@@ -19,7 +19,9 @@ def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
 
 
-def watch_table(spark: SparkSession, folder: PathLike, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def watch_table(
+    spark: SparkSession, folder: PathLike, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder, about ``batch_bytes`` of files to a batch."""
     return _reader(spark, batch_bytes).schema(schema).parquet(input_location(spark, folder).pattern)
 

@@ -1,7 +1,4 @@
-"""Taking in a feed that may deliver a line more than once.
-
-Because a copy may come at any time, the key of every line seen stays in the state store.
-"""
+"""Storing and counting the distinct lines of a feed."""
 
 from __future__ import annotations
 
@@ -15,9 +12,9 @@ from linemill.functions.lines import fault_of, is_valid
 from linemill.operators.records import RECORD_SCHEMA, valid_records
 from linemill.sources.keyed_table import KeyedTable, latest_wins
 from linemill.sources.versions import Versions
+from linemill.streaming.feed import LINE_KEY, first_copies
 from linemill.streaming.job import StreamingJob
 
-LINE_KEY = ["upload_id", "line_no"]
 LATE_AFTER_MINUTES = 10
 
 _PLACE_SCHEMA = "upload_id BIGINT, line_no BIGINT"
@@ -33,8 +30,8 @@ class RecordIngest(StreamingJob):
         self._quarantine = Versions(spark, self.root / "quarantine")
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        first_copies = feed.select(*LINE_KEY, "value", "sent_at").dropDuplicates(LINE_KEY)
-        return self._start(first_copies.writeStream.foreachBatch(self._store), interval)
+        lines = first_copies(feed.select(*LINE_KEY, "value", "sent_at"))
+        return self._start(lines.writeStream.foreachBatch(self._store), interval)
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
         lines.persist()
@@ -74,7 +71,7 @@ class RejectRates(StreamingJob):
             f"{delay} > {LATE_AFTER_MINUTES * MICROS_PER_MINUTE} AS late",
         )
         counts = ["count(*) AS line_count", "count_if(malformed) AS malformed_count", "count_if(late) AS late_count"]
-        hours = judged.dropDuplicates(LINE_KEY).groupBy("hour_start").agg(*map(F.expr, counts))
+        hours = first_copies(judged).groupBy("hour_start").agg(*map(F.expr, counts))
         return self._start(hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert), interval)
 
     def hours(self) -> DataFrame:

@@ -10,12 +10,13 @@ from linemill.session import temporary_settings
 from linemill.sources.files import listing_settings
 from linemill.sources.filesystem import Location
 
-# State that never expires belongs on disk, with only each batch's changes uploaded.
+# State that never expires belongs on disk, with only each batch's changes uploaded and no lookups just to count it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A mounted file system renames atomically by itself. Spark's default would start several processes per rename there.

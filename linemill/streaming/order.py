@@ -15,6 +15,7 @@ from linemill.arguments import PathLike
 from linemill.functions.ordering import text_key
 from linemill.operators.records import parse_records
 from linemill.sources.versions import Versions
+from linemill.streaming.feed import LINE_KEY, thin_copies
 from linemill.streaming.job import StreamingJob
 
 _BLOCK_LINES = 1024
@@ -38,11 +39,10 @@ class OrderMonitor(StreamingJob):
         self._findings = Versions(spark, self.root / "findings")
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        parsed = parse_records(feed.selectExpr("upload_id", "line_no", "value", "value AS raw"))
+        parsed = parse_records(thin_copies(feed.select(*LINE_KEY, "value")).selectExpr("*", "value AS raw"))
         # A block's last line is sent to the next block too, where it takes slot 0.
-        slotted = parsed.selectExpr(
-            "*", f"explode(sequence((line_no - 1) DIV {_BLOCK_LINES}, line_no DIV {_BLOCK_LINES})) AS block"
-        ).selectExpr(
+        blocks = f"sequence((line_no - 1) DIV {_BLOCK_LINES}, line_no DIV {_BLOCK_LINES})"
+        slotted = parsed.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
             "upload_id",
             "block",
             f"int(line_no - block * {_BLOCK_LINES}) AS slot",
@@ -60,7 +60,9 @@ class OrderMonitor(StreamingJob):
 
 
 def _check_block(group: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new lines to a block, and report the pairs of neighbours that are now complete and out of order."""
     upload_id, block = map(int, group)
+    # Nothing comes before an upload's first line, so the first block does not wait for its slot 0.
     bitmap, waiting = state.get if state.exists else (b"\1" if block == 0 else b"", [])
     seen = int.from_bytes(bitmap, "little")
     lines = {slot: (bytes(key), number, value) for slot, key, number, value in waiting}

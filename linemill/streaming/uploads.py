@@ -20,7 +20,7 @@ from linemill.operators.uploads import (
 from linemill.sources.keyed_table import KeyedTable, Transform, latest_wins
 from linemill.sources.text import read_outputs
 from linemill.sources.versions import Versions
-from linemill.streaming.ingest import LINE_KEY
+from linemill.streaming.feed import LINE_KEY
 from linemill.streaming.job import StreamingJob
 
 

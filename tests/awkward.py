@@ -80,7 +80,8 @@ def _run_lines(rng: random.Random) -> list[tuple]:
 
 def _file_blobs(rng: random.Random) -> list[tuple]:
     mark = BOM.encode()
-    contents = [b"", mark, mark * 2, mark + b"\n", b"\r", b"\n\r\n\r\r", b"1. a\xc0\xafb\n2. \xe2\x82", b"3. \xed\xa0\x80"]
+    contents = [b"", mark, mark * 2, mark + b"\n", b"\r", b"\n\r\n\r\r"]
+    contents += [b"1. a\xc0\xafb\n2. \xe2\x82", b"3. \xed\xa0\x80"]
     contents += [mark + b"1. A\r\n" + (mark + b"2. B\r") * 60, b"4. \xf0\x9f\n\xff5. x\n6. \xf4\x90\x80\x80\xf5"]
     for _ in range(8):
         ends = rng.choices(["\n", "\r\n", "\r"], k=30)
@@ -145,7 +146,8 @@ def _job_settings(rng: random.Random, paths: list[str]) -> list[tuple]:
 
 
 def _lookups(rng: random.Random, records: list[tuple[int, str]]) -> list[tuple]:
-    keys = [*rng.sample(records, 60), *awkward_records(rng, 60), (MIN_LONG, ""), (0, chr(0xFFFF) * 2), (None, "a"), (1, None)]
+    keys = [*rng.sample(records, 60), *awkward_records(rng, 60)]
+    keys += [(MIN_LONG, ""), (0, chr(0xFFFF) * 2), (None, "a"), (1, None)]
     searches = [(kind, *key, *rng.choice(keys)) for key in keys for kind in ("point", "range", "Point", None)]
     searches += [("prefix", None, text[:length], None, None) for text in [*TEXTS, "zzz"] for length in (0, 1, 5, 400)]
     return [(lookup_id, *search) for lookup_id, search in enumerate(searches)]
@@ -160,13 +162,14 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     untrimmed = [(1, " padded "), (2, "two\nlines"), (3, "\r"), (None, "a"), (4, None)]
     weights = [3.0, 1.0, 0.5, 1e-300, None, 0.0, -1.0, float("inf"), float("nan")]
     names = ["b", " a ", "", None, "x\ny", *TEXTS[14:23]]
+    typed = [(rng.choice([1, 1, *IDS[::3]]), *record) for record in records + untrimmed]
     tables = {
         "raw_lines": raw_lines,
         "input_files": files,
         "file_blobs": _file_blobs(rng),
         "concat_lists": _concat_lists(rng),
         "run_lines": _run_lines(rng),
-        "typed_records": [(rng.choice([1, 1, *IDS[::3]]), *record) for record in records + untrimmed] + [(9, None, None)],
+        "typed_records": [*typed, (9, None, None)],
         "line_feed": _line_feed(rng),
         "line_edits": _line_edits(rng, raw_lines),
         "job_settings": _job_settings(rng, [path for _, path, _ in files]),

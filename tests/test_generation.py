@@ -12,6 +12,8 @@ from linemill.functions.draws import DEFAULT_TEXTS, MAX_NUMBER
 from linemill.jobs.benchmark import STANDARD_WORKLOADS
 from linemill.operators import generation
 from linemill.plans import auditing, generating
+from linemill.session import temporary_settings
+from tests.awkward import TEXTS
 from tests.model import (
     assert_frequencies,
     frame,
@@ -70,7 +72,9 @@ def test_own_texts_are_used_unchanged(spark):
     assert {row["text"] for row in generate_records(spark, 100, texts=texts).collect()} == set(texts)
 
 
-@pytest.mark.parametrize(("total", "shards", "sizes"), [(10, 2, [5, 5]), (10, 4, [3, 3, 2, 2]), (5, 1, [5]), (3, 8, [1, 1, 1])])
+@pytest.mark.parametrize(
+    ("total", "shards", "sizes"), [(10, 2, [5, 5]), (10, 4, [3, 3, 2, 2]), (5, 1, [5]), (3, 8, [1, 1, 1])]
+)
 def test_shards_are_balanced(spark, tmp_path, total, shards, sizes):
     generate_shards(spark, tmp_path, total, shards)
     written = [stored_lines(folder) for folder in sorted(tmp_path.glob("shard=*"))]
@@ -85,7 +89,8 @@ def test_a_file_is_its_shards_in_order_however_many_tasks_write_it(spark, tmp_pa
 
 @pytest.mark.parametrize("job", [generate_file, generate_shards, generate_file_resumable])
 def test_bad_arguments_are_named_before_any_write(spark, tmp_path, job):
-    for arguments, name in [((tmp_path / "out", -1), "total"), ((" ", 10), "output path"), ((tmp_path / "out", 10, 0), "shards")]:
+    output = tmp_path / "out"
+    for name, arguments in {"total": (output, -1), "output path": (" ", 10), "shards": (output, 10, 0)}.items():
         with pytest.raises(ValueError, match=name):
             job(spark, *arguments)
     assert not list(tmp_path.iterdir())
@@ -121,7 +126,8 @@ def test_the_generated_resumed_and_sorted_files_hold_the_same_lines(spark, mediu
     assert sorted(tuples(generating.generate_file_resume(spark, medium_tables))) == [
         (line_no, shard, 1 if shard < 4 else 2, line) for line_no, shard, line in expected
     ]
-    assert sorted(tuples(generating.generate_then_sort(spark, medium_tables))) == list(enumerate(sorted_lines(values), 1))
+    in_order = list(enumerate(sorted_lines(values), 1))
+    assert sorted(tuples(generating.generate_then_sort(spark, medium_tables))) == in_order
 
 
 def test_every_sound_request_gets_its_own_file(spark, tables):
@@ -144,16 +150,18 @@ def test_texts_follow_the_vocabulary(spark, tables, query):
             weights[entry["text"]] += weight
     rows = query(spark, tables).collect()
     assert sorted(row["row_id"] for row in rows) == list(range(len(table_rows(tables, "typed_records"))))
-    assert_frequencies((row["text"] for row in rows), {text: weight / sum(weights.values()) for text, weight in weights.items()})
+    chances = {text: weight / sum(weights.values()) for text, weight in weights.items()}
+    assert_frequencies((row["text"] for row in rows), chances)
     assert_frequencies((ninth(row["number"]) for row in rows), NINTHS)
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_records(spark, monkeypatch, no_broadcast):
-    vocabulary = spark.range(300).selectExpr("string(id) AS text", "1e308 / (id + 1) AS weight")
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_records(spark):
+    weighted = [(text, 1e308 / rank) for rank, text in enumerate(TEXTS, 1)]
+    vocabulary = frame(spark, weighted, "text STRING, weight DOUBLE")
     broadcast = tuples(generation.generate_skewed_records(vocabulary, 2000))
-    monkeypatch.setattr(generation, "MAX_BROADCAST_CHOICE_BYTES", 0)
-    shuffled = generation.generate_skewed_records(vocabulary.repartition(3), 2000)
-    assert "Broadcast" not in plan_of(shuffled) and tuples(shuffled) == broadcast and len(broadcast) == 2000
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = generation.generate_skewed_records(vocabulary.repartition(3), 2000)
+        assert "Broadcast" not in plan_of(shuffled) and tuples(shuffled) == broadcast and len(broadcast) == 2000
 
 
 def test_a_vocabulary_without_usable_texts_gives_no_records(spark):

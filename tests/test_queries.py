@@ -8,6 +8,8 @@ from linemill.plans import auditing, delivery, generating, lines, merging, searc
 from linemill.session import temporary_settings
 from tests.expected import assert_same, expected_result
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 QUERIES = [
     (sorting.sort_file, sorting.SORTED_LINES_SQL),
     (sorting.sort_file_restart, sorting.SORTED_LINES_SQL),
@@ -56,6 +58,7 @@ QUERIES = [
     (auditing.uniformity_report, auditing.FILE_UNIFORMITY_SQL),
     (auditing.diff_datasets, auditing.DIFFERING_RECORDS_SQL),
     (auditing.find_equal_files, auditing.EQUAL_FILES_SQL),
+    (auditing.missing_line_ranges, auditing.MISSING_RANGES_SQL),
     (streams.stream_ingest_records, streams.FEED_RECORDS_SQL),
     (streams.stream_reject_rates, streams.HOURLY_REJECTS_SQL),
     (streams.stream_check_sorted, streams.FEED_DESCENTS_SQL),
@@ -70,11 +73,11 @@ every_query = pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__na
 
 @every_query
 def test_on_ordinary_tables(spark, small_tables, query, sql):
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True, PARTITIONS: 2}):
         assert_same(query(spark, small_tables).toArrow(), expected_result(sql, small_tables))
 
 
 @every_query
 def test_on_awkward_tables_in_another_time_zone(spark, awkward_tables, no_broadcast, query, sql):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", PARTITIONS: 5}):
         assert_same(query(spark, awkward_tables).toArrow(), expected_result(sql, awkward_tables))

@@ -39,6 +39,13 @@ def test_a_key_that_is_hot_on_either_side_is_split(spark, no_broadcast):
     assert max(partition_sizes(joined)) < 10_000
 
 
+def test_a_few_rows_with_very_many_partners_are_spread_before_a_broadcast_join(spark):
+    left = spark.range(8000).selectExpr("id DIV 80 AS key", "id")
+    joined = balanced_join(left, spark.range(500).selectExpr("id DIV 500 AS key"), ["key"], right_repeats=True)
+    sizes = partition_sizes(joined)
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+
+
 def test_a_small_side_is_broadcast_and_nothing_is_shuffled(spark):
     plan = plan_of(balanced_join(skewed(spark), spark.range(5).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -63,7 +70,8 @@ def test_a_hot_group_is_accumulated_by_many_tasks(spark, aggregate, default):
     rows = skewed(spark, 8000).where("key IS NOT NULL").selectExpr("*", "hash(id) % 1000 AS amount")
     found = with_earlier(sort_rows(rows, ["key", "id"]), "earlier", aggregate, "amount", ["key"])
     window = "PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    assert tuples(found) == sorted(tuples(rows.selectExpr("*", f"coalesce({aggregate}(amount) OVER ({window}), {default})")))
+    by_plain_window = rows.selectExpr("*", f"coalesce({aggregate}(amount) OVER ({window}), {default})")
+    assert tuples(found) == sorted(tuples(by_plain_window))
     assert max(partition_sizes(found)) < 1500
 
 

@@ -16,7 +16,7 @@ from linemill import (
     verify_sorted,
 )
 from linemill.jobs import in_place, resumable
-from linemill.jobs.sort import DONE_FILES, DONE_FILES_SCHEMA
+from linemill.jobs.sort import DONE_FILES, DONE_FILES_SCHEMA, sort_tasks
 from linemill.sources.parquet import read_table
 from linemill.sources.workspace import shared_root
 from tests.awkward import awkward_lines
@@ -59,11 +59,15 @@ def test_order_holds_across_part_files_and_sorting_again_changes_nothing(spark,
     assert names_in(tmp_path) == ["in.txt", "once", "twice"]
 
 
+def test_tasks_grow_with_the_input_but_part_names_stay_in_order(spark):
+    assert [sort_tasks(spark, size) for size in (0, 10**12, 10**14, 10**17)] == [1, 3907, 39_063, 100_000]
+
+
 def test_dangerous_paths_are_refused_before_any_write(spark, tmp_path):
     source = write_file(tmp_path / "data/in.txt", ["1. A"])
-    (tmp_path / "link").symlink_to(source.parent)
-    overlapping = [(source, source), (source, source.parent), (source.parent, source.parent / "out"), (source, tmp_path / "link")]
-    for input_path, output_path in overlapping:
+    folder, link = source.parent, tmp_path / "link"
+    link.symlink_to(folder)
+    for input_path, output_path in [(source, source), (source, folder), (folder, folder / "out"), (source, link)]:
         with pytest.raises(ValueError, match="overlaps"):
             sort_file(spark, input_path, output_path)
     for input_path, output_path in [("", tmp_path / "out"), (source, " "), (source, None)]:

@@ -10,6 +10,7 @@ import pytest
 from linemill.plans import streams
 from linemill.sources.tables import SCHEMAS
 from linemill.streaming.edits import EditApplier
+from linemill.streaming.feed import thin_copies
 from linemill.streaming.folder import FolderSorter
 from linemill.streaming.inbox import watch_table, watch_text
 from linemill.streaming.ingest import RecordIngest, RejectRates
@@ -59,7 +60,10 @@ def test_each_line_lands_in_exactly_one_table(spark, tmp_path, awkward_tables):
     [
         (RejectRates, {RejectRates.hours: streams.HOURLY_REJECTS_SQL}),
         (OrderMonitor, {OrderMonitor.findings: streams.FEED_DESCENTS_SQL}),
-        (UploadSorter, {UploadSorter.status: streams.UPLOAD_STATUS_SQL, UploadSorter.sorted_lines: streams.SORTED_UPLOADS_SQL}),
+        (
+            UploadSorter,
+            {UploadSorter.status: streams.UPLOAD_STATUS_SQL, UploadSorter.sorted_lines: streams.SORTED_UPLOADS_SQL},
+        ),
     ],
     ids=["rates", "order", "uploads"],
 )
@@ -75,6 +79,12 @@ def test_edits_give_the_same_table_in_any_order(spark, tmp_path, awkward_tables)
     assert_same(job.table.lines().toArrow(), expected_result(streams.EDITED_LINES_SQL, awkward_tables))
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    feed = spark.range(0, 90_000, 1, 2).selectExpr("1L AS upload_id", "IF(id % 3 = 0, 1, id) AS line_no")
+    thinned = thin_copies(feed)
+    assert thinned.distinct().count() == feed.distinct().count() and thinned.where("line_no = 1").count() <= 10
+
+
 def feed_line(upload_id, line_no, value, is_last=False):
     return upload_id, line_no, value, is_last, None, 0
 
@@ -89,7 +99,8 @@ def test_an_upload_is_published_as_soon_as_it_is_whole_and_never_again(spark, tm
 
 
 def test_the_order_monitor_keeps_only_lines_that_lack_a_neighbour(spark, tmp_path):
-    deliver(spark, OrderMonitor, tmp_path, "line_feed", [feed_line(1, at, f"{at}. a") for at in range(1, 501) if at != 100])
+    lines = [feed_line(1, line_no, f"{line_no}. a") for line_no in range(1, 501) if line_no != 100]
+    deliver(spark, OrderMonitor, tmp_path, "line_feed", lines)
     state = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint"))
     assert sorted(state.selectExpr("value.groupState.waiting.slot").first()[0]) == [99, 101, 500]
 
@@ -108,9 +119,12 @@ def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path):
 
 def test_generated_load_goes_on_after_a_restart_and_feeds_the_folder_sorter(spark, tmp_path):
     vocabulary = frame(spark, [("a",), ("b",), (None,), ("two\nlines",)], "text STRING")
-    for name, totals in {"steady": [250], "restarted": [100, 250]}.items():
-        for total in totals:
-            LoadGenerator(spark, tmp_path / name).run(vocabulary, 100, total, "100 milliseconds")
+    idling = LoadGenerator(spark, tmp_path / "restarted").start(vocabulary, 100, "100 milliseconds", total=100)
+    while len(idling.recentProgress) < 3:
+        idling.awaitTermination(0.05)
+    idling.stop()
+    for name in ("steady", "restarted"):
+        LoadGenerator(spark, tmp_path / name).run(vocabulary, 100, 250, "100 milliseconds")
     lines = stored_lines(tmp_path / "steady/inbox")
     assert len(lines) == 250 and lines == stored_lines(tmp_path / "restarted/inbox")
     assert {parse(line)[1] for line in lines} == {"a", "b"}

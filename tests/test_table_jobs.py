@@ -43,7 +43,8 @@ def test_index_offsets_lead_to_their_lines(spark, tmp_path):
     content = stored_bytes(tmp_path)
     assert stored_lines(tmp_path) == SORTED_LINES and [entry[0] for entry in index] == list(range(1, 1501, 7))
     for line_no, offset, number, text in index:
-        assert content.count(b"\n", 0, offset) == line_no - 1 and content.startswith(f"{number}. {text}\n".encode(), offset)
+        assert content.count(b"\n", 0, offset) == line_no - 1
+        assert content.startswith(f"{number}. {text}\n".encode(), offset)
 
 
 def test_each_piece_is_one_file_of_the_listed_size(spark, tmp_path):
@@ -77,7 +78,8 @@ def test_cleaned_lines_are_written_in_their_order_and_the_rest_is_quarantined(sp
     cleaning.normalize_files(lines, tmp_path / "text")
     assert stored_lines(tmp_path / "text") == ["9. z", "3. y", "1. a"]
     assert cleaning.quarantine_malformed(lines, tmp_path / "clean", tmp_path / "quarantine") == (3, 2)
-    assert sorted(tuples(spark.read.parquet(str(tmp_path / "clean")))) == [(1, 1, 9, "z"), (1, 4, 3, "y"), (2, 1, 1, "a")]
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    assert sorted(tuples(clean)) == [(1, 1, 9, "z"), (1, 4, 3, "y"), (2, 1, 1, "a")]
 
 
 def test_exports_report_what_they_left_out(spark, tmp_path):
@@ -103,18 +105,20 @@ def test_the_ledgers_record_refused_and_empty_jobs(spark, tmp_path):
     files, lines = files_frame(spark, {1: day(1), 2: day(1)}), lines_frame(spark, {1: ["2. b", "1. a"], 2: ["junk"]})
     requested.run_sort_jobs(settings, files, lines, tmp_path / "sorts")
     requested.run_generate_jobs(settings, tmp_path / "generations")
-    ledgers = [tuples(requested.read_ledger(spark, tmp_path / kind).drop("output_path")) for kind in ("sorts", "generations")]
-    assert sorted(ledgers[0]) == [(1, "done", 2), (2, "done", 0), (3, "input_missing", None)]
-    assert sorted(ledgers[1]) == [(4, "done", 3), (5, "bad_total_lines", None)]
+    sorts, generations = (requested.read_ledger(spark, tmp_path / kind) for kind in ("sorts", "generations"))
+    assert sorted(tuples(sorts.drop("output_path"))) == [(1, "done", 2), (2, "done", 0), (3, "input_missing", None)]
+    assert sorted(tuples(generations.drop("output_path"))) == [(4, "done", 3), (5, "bad_total_lines", None)]
     assert stored_lines(tmp_path / "sorts/job_id=1") == ["1. a", "2. b"]
 
 
 def test_loading_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
     def load(files, landings):
         loading.load_records_table(lines_frame(spark, files), files_frame(spark, landings), tmp_path / "table")
-        return sorted(tuples(loading.read_records_table(spark, tmp_path / "table").select("landed_day", "file_id", "text")))
+        stored = loading.read_records_table(spark, tmp_path / "table")
+        return sorted(tuples(stored.select("landed_day", "file_id", "text")))
 
-    load({1: ["1. a"], 2: ["2. b", "2. c"], 3: ["3. d"], 4: ["4. e"], 5: ["5. f"]}, {1: day(1), 2: day(2), 3: day(2), 4: day(4)})
+    first = {1: ["1. a"], 2: ["2. b", "2. c"], 3: ["3. d"], 4: ["4. e"], 5: ["5. f"]}
+    load(first, {1: day(1), 2: day(2), 3: day(2), 4: day(4)})
     untouched = list((tmp_path / "table/landed_day=2025-03-01").iterdir())
     assert load({2: ["2. new"], 4: ["junk"], 5: ["5. f"]}, {2: day(2), 4: day(4), 5: day(5)}) == [
         ("2025-03-01", 1, "a"),
@@ -152,13 +156,15 @@ def test_a_late_put_does_not_undo_a_delete_and_repeated_edits_change_nothing(spa
 
 
 def test_changes_are_folded_into_snapshots_and_only_own_folders_are_removed(spark, tmp_path):
+    schema = "key BIGINT, step BIGINT"
+
     def opened():
-        return KeyedTable(spark, tmp_path, "key BIGINT, step BIGINT", ["key"], latest_wins(["key"], ["step"]), max_changes=2)
+        return KeyedTable(spark, tmp_path, schema, ["key"], latest_wins(["key"], ["step"]), max_changes=2)
 
-    opened().upsert(frame(spark, [(9, 0)], "key BIGINT, step BIGINT"), 0)
+    opened().upsert(frame(spark, [(9, 0)], schema), 0)
     table = opened()
     for step in [1, 2, 3, 4, 4, 5]:
-        table.upsert(frame(spark, [(0, step), (step, step)], "key BIGINT, step BIGINT"), step)
+        table.upsert(frame(spark, [(0, step), (step, step)], schema), step)
     assert sorted(tuples(table.read())) == [(0, 5), *((step, step) for step in range(1, 6)), (9, 0)]
     assert sorted(tuples(table.read(before=5)))[0] == (0, 4)
     assert sorted(int(path.name[-2:]) for path in (tmp_path / "changes").iterdir()) == [0, 2, 3, 4, 5]
@@ -180,5 +186,6 @@ def test_files_whose_hashes_collide_are_still_told_apart(spark, monkeypatch):
     real_hash = comparison._record_hash
     monkeypatch.setattr(comparison, "_record_hash", lambda seed: "0" if seed < 2 else real_hash(seed))
     files = {1: "aab", 2: "aba", 3: "abb"}
-    records = frame(spark, [(file_id, 0, text) for file_id in files for text in files[file_id]], f"file_id BIGINT, {RECORD_SCHEMA}")
+    rows = [(file_id, 0, text) for file_id in files for text in files[file_id]]
+    records = frame(spark, rows, f"file_id BIGINT, {RECORD_SCHEMA}")
     assert sorted(tuples(comparison.find_equal_files(records))) == [(1, 1, 2, 3), (2, 1, 2, 3)]

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from linemill import concat_files, concat_to_file, read_output, scan_lines, write_lines
+from linemill.jobs.concat import concat_lists
 from linemill.sources import files
 from linemill.sources.blobs import write_blobs
 from linemill.sources.text import TextFolder
@@ -23,7 +24,8 @@ def lines_of(content: bytes) -> list[str]:
 
 def test_any_bytes_give_the_same_lines_however_they_are_split(spark, tmp_path, small_splits):
     rng = random.Random(1)
-    pieces = [b"\r", b"\n", b"\r\n", b"a", b"\xc2\x85", b"\xe2\x80\xa8", b"\xe2\x82", b"\xc0\xaf", b"\xff", BOM.encode()]
+    pieces = [b"\r", b"\n", b"\r\n", b"a", b"\xc2\x85", b"\xe2\x80\xa8", BOM.encode()]
+    pieces += [b"\xe2\x82", b"\xc0\xaf", b"\xff"]
     contents = {
         "empty": b"",
         "mark only": BOM.encode(),
@@ -46,7 +48,9 @@ def test_blobs_cannot_leave_their_folder_or_hide(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_lines_are_numbered_through_a_folder_in_name_order(spark, tmp_path, small_splits, no_broadcast, monkeypatch, broadcast):
+def test_lines_are_numbered_through_a_folder_in_name_order(
+    spark, tmp_path, small_splits, no_broadcast, monkeypatch, broadcast
+):
     monkeypatch.setattr(files, "MAX_BROADCAST_FILES", 10 if broadcast else 1)
     parts = {"a": ["small"], "b": [f"line {index}" for index in range(900)], "c": ["", "end"]}
     for name, lines in parts.items():
@@ -100,16 +104,25 @@ def test_a_value_that_is_not_one_line_fails_the_write(spark, tmp_path, value):
 def test_bad_output_arguments_are_refused_and_nothing_is_touched(spark, tmp_path):
     lines = frame(spark, [("a",)], "value STRING")
     precious = write_file(tmp_path / "thesis.txt", ["only copy"])
-    for path, line_sep, message in [("", "\n", "blank"), (tmp_path / "out", ";", "line_sep"), (tmp_path, "\n", "thesis")]:
+    refused = {"blank": ("", "\n"), "line_sep": (tmp_path / "out", ";"), "thesis": (tmp_path, "\n")}
+    for message, (path, line_sep) in refused.items():
         with pytest.raises(ValueError, match=message):
             write_lines(lines, path, line_sep)
     assert list(tmp_path.iterdir()) == [precious]
 
 
+def test_lines_are_not_written_over_the_files_they_come_from(spark, tmp_path):
+    write_lines(frame(spark, [("only copy",)], "value STRING"), tmp_path / "my data")
+    with pytest.raises(ValueError, match="overlaps"):
+        write_lines(scan_lines(spark, tmp_path / "my data"), tmp_path / "my data")
+    assert stored_lines(tmp_path / "my data") == ["only copy"]
+
+
 def test_concatenation_goes_by_list_order_and_keeps_every_line(spark, tmp_path, small_splits):
     long = ["b", "", *map(str, range(600, 0, -1))]
-    (tmp_path / "z").write_bytes(b"no final line end")
-    paths = [tmp_path / "z", write_file(tmp_path / "folder/a", long).parent, write_file(tmp_path / "e", []), tmp_path / "z"]
+    short = tmp_path / "z"
+    short.write_bytes(b"no final line end")
+    paths = [short, write_file(tmp_path / "folder/a", long).parent, write_file(tmp_path / "empty", []), short]
     concat_to_file(spark, paths, tmp_path / "out")
     assert len(part_files(tmp_path / "out")) > 1
     assert stored_lines(tmp_path / "out") == ["no final line end", *long, "no final line end"]
@@ -122,3 +135,15 @@ def test_concatenation_names_the_first_missing_input_and_keeps_earlier_output(sp
     with pytest.raises(FileNotFoundError, match="first_absent"):
         concat_to_file(spark, [tmp_path / "first_absent", tmp_path / "second_absent"], earlier.parent)
     assert earlier.exists()
+
+
+def test_a_failed_list_keeps_its_earlier_output_while_the_others_are_replaced(spark, tmp_path):
+    def concatenate(*entries):
+        lists = frame(spark, entries, "list_id BIGINT, list_pos BIGINT, file STRING")
+        concat_lists(lists, tmp_path / "in", tmp_path / "out")
+        return [stored_lines(tmp_path / f"out/list_id={list_id}") for list_id in (1, 2, 3)]
+
+    for name, lines in {"a": ["from a"], "b": ["from b"], "empty": []}.items():
+        write_file(tmp_path / "in" / name, lines)
+    assert concatenate((1, 0, "a"), (2, 0, "a"), (3, 0, "a")) == [["from a"]] * 3
+    assert concatenate((1, 0, "b"), (2, 0, "b"), (2, 1, "absent"), (3, 0, "empty")) == [["from b"], ["from a"], []]
