@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.arguments import PathLike
-from linemill.jobs.sort import write_ranked
+from linemill.jobs.sort import write_ranked, write_sorted
 from linemill.operators.joins import balanced_join
 from linemill.operators.records import valid_records
 from linemill.sources.filesystem import Location
@@ -22,28 +22,29 @@ class SortedDataset:
         self._versions = Versions(spark, path)
 
     def merge(self, lines: DataFrame) -> bool:
-        """Merge in the whole files (``file_id``, ``value``) that are not merged yet; say if there were any.
+        """Merge in the whole files (``file_id``, ``value``) that are not merged yet; say if a version was made.
 
         Earlier data is read from the stored text, and comes first among equal records. Readers see
         the previous version until the new one is complete.
         """
         number = self._versions.next_number()
         lines = lines.select("file_id", "value")
-        files = lines.select("file_id")
         if number == 0:
-            offered = lines.selectExpr("value", "true AS is_new")
-        else:
-            merged = self.merged_files()
-            lines = balanced_join(lines, merged, ["file_id"], "anti")
-            if lines.isEmpty():
-                return False
-            stored = scan_lines(self._spark, self.text()).selectExpr("value", "false AS is_new")
-            offered = stored.unionByName(lines.selectExpr("value", "true AS is_new"))
-            files = files.unionByName(merged)
+            with self._versions.publishing(number) as folder:
+                write_sorted(valid_records(lines), folder / "lines")
+                write_table(lines.select("file_id").distinct(), folder / "files")
+            return True
+
+        merged = self.merged_files()
+        new = balanced_join(lines, merged, ["file_id"], "anti")
+        if new.isEmpty():
+            return False
+        stored = scan_lines(self._spark, self.text()).selectExpr("value", "false AS is_new")
+        together = valid_records(stored.unionByName(new.selectExpr("value", "true AS is_new")))
         with self._versions.publishing(number) as folder:
-            ranked = write_ranked(valid_records(offered), folder / "lines", ties=["is_new"])
+            ranked = write_ranked(together, folder / "lines", ties=["is_new"])
             write_table(ranked.where("is_new").select("line_no"), folder / "new_lines")
-            write_table(files.distinct(), folder / "files")
+            write_table(new.select("file_id").distinct().unionByName(merged).hint("rebalance"), folder / "files")
         self._versions.forget_before(number - 1)
         return True
 
@@ -55,7 +56,10 @@ class SortedDataset:
         return read_table(self._spark, self._versions.latest() / "files", "file_id BIGINT")
 
     def read(self) -> DataFrame:
-        """``line_no``, ``value`` and whether the latest merge brought the line, ``is_new``."""
+        """``line_no``, ``value`` and ``is_new``: whether the latest merge added the line to an existing dataset."""
         version = self._versions.latest()
+        lines = read_output(self._spark, version / "lines")
+        if not (version / "new_lines").exists():
+            return lines.selectExpr("*", "false AS is_new")
         new = read_table(self._spark, version / "new_lines", "line_no BIGINT").selectExpr("*", "true AS is_new")
-        return read_output(self._spark, version / "lines").join(new, "line_no", "left").fillna({"is_new": False})
+        return lines.join(new, "line_no", "left").fillna({"is_new": False})

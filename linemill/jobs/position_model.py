@@ -68,15 +68,17 @@ def predict_positions(keys: DataFrame, model_path: PathLike) -> DataFrame:
     bytes_there = f"rpad(substr(binary(_key.key), _line.shared + 1, {_PLACING_BYTES}), {_PLACING_BYTES}, X'00')"
     place = f"IF(_line.shared IS NULL, double(number), double(conv(hex({bytes_there}), 16, 10)))"
     fraction = f"least(1, greatest(0, coalesce(try_divide({place} - _line.start, _line.stop - _line.start), 0.5)))"
+    between_knots = {
+        "predicted_line": f"_line.low + bigint(round({fraction} * (_line.high - _line.low)))",
+        "low_line": "_line.low",
+        "high_line": "_line.high",
+    }
     return (
         _locate(keys, knots)
         .selectExpr("*", f"{sql_array(segments, _SEGMENT_TYPE)}[_segment] AS _line")
         .selectExpr(
             "* EXCEPT (number, text, _key, _segment, _on_knot, _line)",
-            f"IF(_on_knot, _line.knot_line, _line.low + bigint(round({fraction} * (_line.high - _line.low))))"
-            " AS predicted_line",
-            "IF(_on_knot, _line.knot_line, _line.low) AS low_line",
-            "IF(_on_knot, _line.knot_line, _line.high) AS high_line",
+            *(f"IF(_on_knot, _line.knot_line, {line}) AS {name}" for name, line in between_knots.items()),
         )
     )
 

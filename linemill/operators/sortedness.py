@@ -24,9 +24,15 @@ def presortedness_report(records: DataFrame) -> DataFrame:
     sorting, so overall positions do. After the first sort only integers are shuffled.
     """
     in_record_order = sort_records(records, by=["file_id"], ties=["line_no"]).select("file_id", "line_no")
-    in_line_order = SortedRows(sort_rows(SortedRows(in_record_order).numbered("goal"), ["file_id", "line_no"]))
+    with_goals = SortedRows(in_record_order).numbered("goal")
+    in_line_order = SortedRows(sort_rows(with_goals, ["file_id", "line_no"]))
+    # Both steps then have at most about the square root of all records in one group.
     block_size = max(math.isqrt(in_line_order.count), 1)
+    return _join_blocks(_summarise_blocks(in_line_order.numbered("place"), block_size))
 
+
+def _summarise_blocks(moves: DataFrame, block_size: int) -> DataFrame:
+    """Sum up blocks of records that stand at ``place`` and sort to ``goal``. A stretch starts where the goal falls."""
     in_block = "PARTITION BY file_id, block ORDER BY place"
     per_block = [
         "min(place) AS first_place",
@@ -40,21 +46,24 @@ def presortedness_report(records: DataFrame) -> DataFrame:
         "count_if(goal != place) AS moved",
         "max(abs(goal - place)) AS shift",
     ]
-    blocks = (
-        in_line_order.numbered("place")
-        .selectExpr("file_id", "place", "goal", f"place DIV {block_size} AS block")
+    return (
+        moves.selectExpr("file_id", "place", "goal", f"place DIV {block_size} AS block")
         .selectExpr("*", f"IF(goal < lag(goal) OVER ({in_block}), place, NULL) AS start")
         .selectExpr("*", f"max(start) OVER ({in_block} ROWS UNBOUNDED PRECEDING) AS latest_start")
         .groupBy("file_id", "block")
         .agg(*map(F.expr, per_block))
     )
 
+
+def _join_blocks(blocks: DataFrame) -> DataFrame:
+    """Sum up each file. A block's opening stretch starts at its seam, or goes on from an earlier block."""
     in_file = "PARTITION BY file_id ORDER BY block"
     carried_start = f"max(coalesce(last_start, seam_start)) OVER ({in_file} {EARLIER_ROWS})"
+    opening_length = "coalesce(first_start, first_place + records) - opening_start"
     per_file = [
         "sum(records) AS record_count",
         "sum(starts) + count(seam_start) AS stretch_count",
-        "max(greatest(longest, coalesce(first_start, first_place + records) - opening_start)) AS longest_stretch",
+        f"max(greatest(longest, {opening_length})) AS longest_stretch",
         "sum(moved) AS moved_count",
         "max(shift) AS max_shift",
     ]

@@ -53,16 +53,7 @@ def upload_status(words: DataFrame) -> DataFrame:
     An upload ends at its first line marked as last. It is ``open`` without such a line,
     ``finished`` once all lines up to there have come, and otherwise ``incomplete``.
     """
-    before_word = f"word * {_WORD_LINES}"
-    up_to_first_gap = "(bits | (bits - 1)) ^ ((bits | (bits - 1)) + 1)"
-    spans = words.selectExpr(
-        "*",
-        "word AS _at",
-        "bit_count(bits) AS line_count",
-        f"{before_word} + bit_count(bits ^ (bits - 1)) AS first_line",
-        f"IF(bits > ({up_to_first_gap}), {before_word} + bit_count({up_to_first_gap}), NULL) AS first_gap",
-        f"bit_count(bits & (shiftleft(1L, int(end_line - {before_word})) - 1)) AS lines_to_end",
-    )
+    spans = _span_per_word(words)
     for block in _BLOCKS:
         spans = _join_spans(spans.selectExpr("*", f"{block} AS _block"))
     status = "CASE WHEN end_line IS NULL THEN 'open' WHEN missing_count = 0 THEN 'finished' ELSE 'incomplete' END"
@@ -77,6 +68,26 @@ def upload_status(words: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_set(bits: str) -> str:
+    """The place of the lowest bit that is set, from 1."""
+    return f"bit_count({bits} ^ ({bits} - 1))"
+
+
+def _span_per_word(words: DataFrame) -> DataFrame:
+    """Summarise each word by its first line, the first gap between its lines, and how many lie up to its end."""
+    before_word = f"word * {_WORD_LINES}"
+    absent_after_first = "(~(bits | (bits - 1)))"
+    gap = _lowest_set(absent_after_first)
+    return words.selectExpr(
+        "*",
+        "word AS _at",
+        "bit_count(bits) AS line_count",
+        f"{before_word} + {_lowest_set('bits')} AS first_line",
+        f"IF({gap} < top_line - {before_word}, {before_word} + {gap}, NULL) AS first_gap",
+        f"bit_count(bits & (shiftleft(1L, int(end_line - {before_word})) - 1)) AS lines_to_end",
+    )
+
+
 def _join_spans(spans: DataFrame) -> DataFrame:
     """Join the summaries of each ``_block`` of an upload, in the order of ``_at``, into one."""
     in_block = "PARTITION BY upload_id, _block ORDER BY _at"
@@ -98,7 +109,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 def missing_line_ranges(lines: DataFrame) -> DataFrame:
     """Every run of lines, ``first_line`` to ``last_line``, that an upload lacks before its end.
 
-    An upload without an end is judged up to its greatest line. A gap is one row, however long.
+    An upload without an end counts up to its greatest line. A gap is one row, however long.
     """
     arrived = lines.groupBy("upload_id", "line_no").agg(F.expr("max(is_last) AS is_last"))
     # Once an end has been passed it is the greatest value for good, so one running maximum tells both things.

@@ -48,13 +48,13 @@ MERGED_SOURCES_SQL = duck.sorted_lines(
 
 
 def merge_new_files(spark: SparkSession, data_dir: str, new_since: str = NEW_SINCE) -> DataFrame:
-    """Sort the files that landed before ``new_since`` into a dataset, then merge the later ones into it."""
+    """Sort the files that landed before ``new_since`` into a dataset. Offered all files, it then merges the rest."""
     dataset = SortedDataset(spark, fresh_path(spark, "merge_new_files"))
     lines = table(spark, data_dir, "raw_lines")
     new_files = table(spark, data_dir, "input_files").where(f"landed_at >= TIMESTAMP '{new_since}'")
     dataset.merge(balanced_join(lines, new_files, ["file_id"], "anti"))
-    had_new_files = dataset.merge(lines)
-    return dataset.read().selectExpr("line_no", "value", f"is_new AND {had_new_files} AS is_new")
+    dataset.merge(lines)
+    return dataset.read()
 
 
 OLD_AND_NEW_LINES_SQL = f"""

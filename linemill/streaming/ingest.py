@@ -64,14 +64,14 @@ class RejectRates(StreamingJob):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         delay = "unix_micros(received_at) - unix_micros(sent_at)"
-        judged = feed.selectExpr(
+        flagged = feed.selectExpr(
             *LINE_KEY,
             f"{utc_hour('coalesce(sent_at, received_at)')} AS hour_start",
             f"NOT {is_valid('value')} AS malformed",
             f"{delay} > {LATE_AFTER_MINUTES * MICROS_PER_MINUTE} AS late",
         )
         counts = ["count(*) AS line_count", "count_if(malformed) AS malformed_count", "count_if(late) AS late_count"]
-        hours = first_copies(judged).groupBy("hour_start").agg(*map(F.expr, counts))
+        hours = first_copies(flagged).groupBy("hour_start").agg(*map(F.expr, counts))
         return self._start(hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert), interval)
 
     def hours(self) -> DataFrame:
