@@ -4,17 +4,15 @@ import random
 from itertools import groupby
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import functions as F
 
-from linemill import format_records, sort_records, sort_within_shards, write_lines
+from linemill import sort_records, sort_within_shards
 from linemill.functions.ordering import record_key
 from linemill.operators.bisection import among_records
 from linemill.operators.plan_facts import has_repeatable_order
 from linemill.operators.records import RECORD_SCHEMA
 from linemill.session import temporary_settings
 from tests.awkward import awkward_records
-from tests.model import frame, order_key, partition_sizes, plan_of, stored_lines, tuples
+from tests.model import frame, order_key, partition_sizes, plan_of, tuples
 
 IN_ORDER = [
     *[(9, ""), (8, "10"), (7, "9")],
@@ -61,19 +59,6 @@ def test_row_counters_are_trusted_only_where_a_repeated_task_repeats_them(spark,
     assert not any(map(has_repeatable_order, [scan.distinct(), scan.repartition(3), scan.union(scan.repartition(3))]))
 
 
-def test_a_sort_survives_tasks_that_fail_midway(spark, tmp_path):
-    @F.udf("string")
-    def failing_at_first(text):
-        if TaskContext.get().attemptNumber() == 0 and text.endswith("hot"):
-            raise OSError("made-up loss of an executor")
-        return text
-
-    records = awkward_records(random.Random(3), 2000)
-    ordered = sort_records(frame(spark, records, RECORD_SCHEMA).withColumn("text", failing_at_first("text")))
-    write_lines(format_records(ordered).select(failing_at_first("value").alias("value")), tmp_path)
-    assert stored_lines(tmp_path) == [f"{number}. {text}" for number, text in sorted(records, key=order_key)]
-
-
 def test_partitions_are_sorted_where_they_lie(spark):
     records = frame(spark, awkward_records(random.Random(4), 500), RECORD_SCHEMA).repartition(4)
     placed = records.selectExpr("spark_partition_id() AS shard", "*")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from linemill.plans import auditing, delivery, generating, lines, merging, searching, sorting, streams
 from linemill.session import temporary_settings
 from tests.expected import assert_same, expected_result
+from tests.model import plan_of
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -80,4 +83,6 @@ def test_on_ordinary_tables(spark, small_tables, query, sql):
 @every_query
 def test_on_awkward_tables_in_another_time_zone(spark, awkward_tables, no_broadcast, query, sql):
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", PARTITIONS: 5}):
-        assert_same(query(spark, awkward_tables).toArrow(), expected_result(sql, awkward_tables))
+        result = query(spark, awkward_tables)
+        assert_same(result.toArrow(), expected_result(sql, awkward_tables))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
