@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.lines import stored_size
+from linemill.functions.ordering import record_key, record_key_array
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import RECORD_SCHEMA, format_records, valid_records
 from linemill.operators.sorting import sort_records
+from linemill.sources.files import finished_output
 from linemill.sources.filesystem import output_location
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import write_lines
+from linemill.sources.text import scan_many, write_lines
 
 INDEX = "_index"
 INDEX_SCHEMA = f"line_no BIGINT, byte_offset BIGINT, {RECORD_SCHEMA}"
@@ -42,3 +44,24 @@ def write_indexed(records: DataFrame, output_path: PathLike, every: int = 128) -
     entries = stretches.selectExpr("line_no", f"{offset} AS byte_offset", "value").where(f"(line_no - 1) % {every} = 0")
     write_table(valid_records(entries), output / INDEX)
     return read_table(spark, output / INDEX, INDEX_SCHEMA)
+
+
+def read_between(spark: SparkSession, path: PathLike, low: tuple[int, str], high: tuple[int, str]) -> DataFrame:
+    """The records of an indexed output from one ``(number, text)`` to another, both included, in no order.
+
+    The index narrows the range down to bytes, and only the part files that hold those are opened.
+    """
+    output = finished_output(spark, path)
+    low_key, high_key = (f"{record_key_array([end])}[0]" for end in (low, high))
+    entries = read_table(spark, output / INDEX, INDEX_SCHEMA).selectExpr("byte_offset", f"{record_key()} AS key")
+    first_byte, end_byte = entries.selectExpr(
+        f"coalesce(max(byte_offset) FILTER (WHERE key < {low_key}), 0)",
+        f"min(byte_offset) FILTER (WHERE key > {high_key})",
+    ).first()
+
+    needed, offset = [], 0
+    for part, size in output.file_sizes("/part-*").items():
+        if offset + size > first_byte and (end_byte is None or offset < end_byte):
+            needed.append(part)
+        offset += size
+    return valid_records(scan_many(spark, needed)).where(f"{record_key()} BETWEEN {low_key} AND {high_key}")

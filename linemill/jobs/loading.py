@@ -12,6 +12,7 @@ from linemill.operators.records import RECORD_SCHEMA, valid_records
 from linemill.sources.files import replacing_writer
 from linemill.sources.filesystem import input_location, output_location
 from linemill.sources.parquet import write_table
+from linemill.sources.workspace import checkpoint
 
 _SCHEMA = f"file_id BIGINT, line_no BIGINT, {RECORD_SCHEMA}, landed_day STRING"
 
@@ -32,7 +33,7 @@ def load_records_table(lines: DataFrame, files: DataFrame, table_path: PathLike)
     rows = valid_records(with_landed_day(lines.select("file_id", "line_no", "value"), files))
     held_days: set[str] = set()
     if table.exists():
-        loading = lines.select("file_id").unionByName(files.select("file_id")).distinct()
+        loading = checkpoint(lines.select("file_id").unionByName(files.select("file_id")).distinct())
         stored = read_records_table(spark, table)
         held_days = _days(stored.select("file_id", "landed_day").distinct().join(loading, "file_id", "semi"))
         affected = stored.where(stored["landed_day"].isin(held_days | _days(with_landed_day(loading, files))))

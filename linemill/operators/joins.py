@@ -32,8 +32,10 @@ def balanced_join(
         return left.join(F.broadcast(right), list(on), how)
     if how in ("semi", "anti"):
         right = right.select(*on).distinct()
+    # Stating the number of tasks keeps Spark from merging the parts of a hot key again.
+    tasks = useful_partitions(left)
     left, right = _split(left, right, on, _hot_keys(left, on), "_salt")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return left.repartition(tasks, *on, "_salt").join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def _many_to_many(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

@@ -87,8 +87,14 @@ class Location:
 
     def glob(self, suffix: str) -> list[str]:
         """The paths that begin with this one and go on as the wildcard pattern ``suffix`` says."""
-        found = self.file_system.globStatus(self._hadoop_path(self.pattern + suffix))
-        return sorted(status.getPath().toString() for status in found or ())
+        return sorted(status.getPath().toString() for status in self._matches(suffix))
+
+    def file_sizes(self, suffix: str) -> dict[str, int]:
+        """The size in bytes of each file that :meth:`glob` finds, in name order."""
+        return dict(sorted((status.getPath().toString(), status.getLen()) for status in self._matches(suffix)))
+
+    def _matches(self, suffix: str) -> Iterable:
+        return self.file_system.globStatus(self._hadoop_path(self.pattern + suffix)) or ()
 
     def overlaps(self, other: Location) -> bool:
         """Whether the two are the same, or one lies inside the other."""

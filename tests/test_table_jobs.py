@@ -12,7 +12,7 @@ from linemill.jobs import cleaning, exporting, loading, requested, splitting
 from linemill.jobs.compaction import Compaction
 from linemill.jobs.edits import LineTable
 from linemill.jobs.incremental import SortedDataset
-from linemill.jobs.indexing import write_indexed
+from linemill.jobs.indexing import read_between, write_indexed
 from linemill.jobs.sort import sort_unique
 from linemill.operators import comparison
 from linemill.operators.records import RECORD_SCHEMA
@@ -47,6 +47,16 @@ def test_index_offsets_lead_to_their_lines(spark, tmp_path):
         assert content.startswith(f"{number}. {text}\n".encode(), offset)
 
 
+def test_a_key_range_is_read_from_only_the_parts_that_hold_it(spark, tmp_path):
+    write_indexed(frame(spark, RECORDS, RECORD_SCHEMA), tmp_path, every=7)
+    least, *_, greatest = sorted(RECORDS, key=order_key)
+    narrow = (0, "word10"), (5, "word12")
+    for low, high in [narrow, narrow[::-1], ((7, "hot"),) * 2, (least, least), (least, greatest), ((0, "z"), greatest)]:
+        inside = [record for record in RECORDS if order_key(low) <= order_key(record) <= order_key(high)]
+        assert sorted(tuples(read_between(spark, tmp_path, low, high))) == sorted(inside)
+    assert len(read_between(spark, tmp_path, *narrow).inputFiles()) <= 2 < len(part_files(tmp_path))
+
+
 def test_each_piece_is_one_file_of_the_listed_size(spark, tmp_path):
     records = frame(spark, [*RECORDS, (1, "m" * 9000)], RECORD_SCHEMA)
     manifest = sorted(tuples(splitting.split_sorted_by_size(records, tmp_path, pieces=2, max_piece_bytes=3000)))
