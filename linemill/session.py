@@ -40,6 +40,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(name, value)
 
 
+def unset_among(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:
+    """Those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, object]) -> None:
+    """Apply SQL settings for the rest of the session, except where it has a value of its own."""
+    for name, value in unset_among(spark, settings).items():
+        spark.conf.set(name, str(value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

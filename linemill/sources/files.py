@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike
-from linemill.session import temporary_settings
+from linemill.session import set_defaults, temporary_settings
 from linemill.sources.filesystem import Location, input_location, output_location
 
 # The offsets of the splits are broadcast up to this size of dataset: with Spark's 128 MB splits,
@@ -24,7 +24,6 @@ MAX_BROADCAST_FILES = 250_000
 MAX_BROADCAST_BYTES = 32 << 40
 
 _SPLIT = ["_file", "_start"]
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 # On a mounted file system Hadoop puts a checksum file beside every file. An output with a folder
 # per group has very many small files, and is written in a third less time without them.
@@ -104,8 +103,7 @@ class PlacedRows:
         """One row per split, with its decoded ``_path`` and any further aggregates."""
         spark = self.rows.sparkSession
         # Unless this is set, splits depend on the cores alive, and a lost executor would change them between passes.
-        if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-            spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+        set_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
         aggregates = ["min(_row) AS _first", "count(*) AS _count", *measures]
         counted = self.rows.groupBy(_SPLIT).agg(*map(F.expr, aggregates))
         return counted.selectExpr("*", f"{unescaped('_file')} AS _path")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from linemill.arguments import PathLike
+from linemill.session import set_defaults
+from linemill.sources.files import listing_settings
 from linemill.sources.filesystem import input_location
 from linemill.sources.text import DECODED_VALUE
 
@@ -16,6 +18,7 @@ _ANY_FILE_AGE = "36500d"
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    set_defaults(spark, listing_settings(spark))
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linemill.arguments import PathLike, require_path
-from linemill.session import temporary_settings
-from linemill.sources.files import listing_settings
+from linemill.session import temporary_settings, unset_among
 from linemill.sources.filesystem import Location
 
 # State that never expires belongs on disk, with only each batch's changes uploaded and no lookups just to count it.
@@ -37,9 +36,6 @@ class StreamingJob:
     def _start(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, take in what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        preferred = {**_STATE_SETTINGS, **listing_settings(self.spark)}
-        if self.root.is_mounted:
-            preferred.update(_MOUNTED_FOLDER_SETTINGS)
-        unset = {name: value for name, value in preferred.items() if self.spark.conf.get(name, None) is None}
-        with temporary_settings(self.spark, unset):
+        preferred = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if self.root.is_mounted else {})
+        with temporary_settings(self.spark, unset_among(self.spark, preferred)):
             return writer.option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()
