@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from linemill.functions.lines import WHITE_SPACE
 
@@ -16,6 +17,13 @@ def require_path(path: PathLike | None, name: str) -> str:
     return os.fspath(path)
 
 
+def require_paths(paths: Iterable[PathLike], name: str) -> list[str]:
+    """:func:`require_path` for each of several. A single path is refused, not taken letter by letter."""
+    if isinstance(paths, PathLike):
+        raise ValueError(f"{name}s must be a list, not the single path {os.fspath(paths)}")
+    return [require_path(path, name) for path in paths]
+
+
 def require_positive(**counts: int) -> None:
     """Raise ``ValueError`` naming the first argument that is not a whole number of 1 or more."""
     for name, count in counts.items():

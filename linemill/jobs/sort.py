@@ -12,7 +12,7 @@ from linemill.operators.records import format_records, valid_records
 from linemill.operators.selection import count_copies, rank_records
 from linemill.operators.sorting import sort_records, sort_within_shards
 from linemill.session import parts_for, temporary_settings
-from linemill.sources.filesystem import input_location, output_location
+from linemill.sources.filesystem import input_locations, output_location
 from linemill.sources.parquet import write_table
 from linemill.sources.text import TextFolder, scan_many, write_lines
 
@@ -42,7 +42,7 @@ def sort_tasks(spark: SparkSession, byte_count: int, part_bytes: int | None = No
 
 
 def _byte_count(spark: SparkSession, paths: Sequence[PathLike]) -> int:
-    return sum(input_location(spark, path).extent().byte_count for path in paths)
+    return sum(location.extent().byte_count for location in input_locations(spark, paths))
 
 
 def write_sorted(records: DataFrame, output_path: PathLike, partitions: int | None = None) -> None:

@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from linemill.arguments import PathLike, require_path
+from linemill.arguments import PathLike, require_path, require_paths
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -147,12 +147,17 @@ def input_location(spark: SparkSession, path: PathLike) -> Location:
     return location
 
 
+def input_locations(spark: SparkSession, paths: Iterable[PathLike]) -> list[Location]:
+    """:func:`input_location` for each of a list of paths, in order."""
+    return [input_location(spark, path) for path in require_paths(paths, "input path")]
+
+
 def require_apart(spark: SparkSession, path: PathLike, inputs: Iterable[PathLike]) -> Location:
     """Check that an output path is not blank, and neither holds one of the ``inputs`` nor lies in one."""
     location = Location(spark, require_path(path, "output path"))
-    for source in inputs:
-        if location.overlaps(Location(spark, require_path(source, "input path"))):
-            raise ValueError(f"output path {os.fspath(path)} overlaps input path {os.fspath(source)}")
+    for source in require_paths(inputs, "input path"):
+        if location.overlaps(Location(spark, source)):
+            raise ValueError(f"output path {os.fspath(path)} overlaps input path {source}")
     return location
 
 

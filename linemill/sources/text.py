@@ -28,7 +28,7 @@ from linemill.sources.files import (
     replacing_writer,
     unescaped,
 )
-from linemill.sources.filesystem import Location, input_location
+from linemill.sources.filesystem import Location, input_location, input_locations
 from linemill.sources.workspace import checkpoint
 
 LINE_SEPARATORS = ("\n", "\r\n", "\r")
@@ -67,7 +67,7 @@ def scan_lines(spark: SparkSession, path: PathLike, line_numbers: bool = False)
 
 def scan_many(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
     """Read the ``value`` of all lines of all paths, in no order. A file named twice is read twice."""
-    locations = [input_location(spark, path) for path in paths]
+    locations = input_locations(spark, paths)
     prefixes = sorted(f"{location}/" for location in locations)
     if not locations or any(later.startswith(earlier) for earlier, later in pairwise(prefixes)):
         return scan_numbered(spark, paths).select("value")
@@ -79,7 +79,7 @@ def scan_numbered(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
 
     All paths share one scan, so the plan stays small however long the list is.
     """
-    locations = [input_location(spark, path) for path in paths]
+    locations = input_locations(spark, paths)
     if not locations:
         return spark.range(0).selectExpr("0 AS source_idx", "id AS line_no", "'' AS value")
     placed = _placed(_open(locations), locations)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linemill.arguments import PathLike
-from linemill.jobs.sort import write_sorted
+from linemill.jobs.sort import sort_tasks, write_sorted
+from linemill.operators.plan_facts import useful_partitions
 from linemill.operators.records import valid_records
 from linemill.sources.filesystem import Location
 from linemill.sources.text import read_outputs, scan_lines
@@ -31,10 +32,14 @@ class FolderSorter(StreamingJob):
     def _merge_batch(self, lines: DataFrame, batch_id: int) -> None:
         if self._sorted.folder(batch_id).is_complete():
             return
+        tasks = useful_partitions(lines)
         if batch_id > 0:
-            lines = lines.unionByName(scan_lines(self.spark, self._sorted.folder(batch_id - 1)))
+            previous = self._sorted.folder(batch_id - 1)
+            lines = lines.unionByName(scan_lines(self.spark, previous))
+            # A stream keeps the number of shuffle partitions it began with, which the dataset would outgrow.
+            tasks = max(tasks, sort_tasks(self.spark, previous.extent().byte_count))
         with self._sorted.publishing(batch_id) as folder:
-            write_sorted(valid_records(lines), folder)
+            write_sorted(valid_records(lines), folder, tasks)
         self._sorted.forget_before(batch_id - 1)
 
     def sorted_output(self) -> Location:

@@ -54,8 +54,8 @@ class UploadTracker(StreamingJob):
 class UploadSorter(UploadTracker):
     """Also writes each upload's sorted text, once, in the batch that completes it.
 
-    Lines wait in a table, not in the state store, so a huge upload is sorted by all tasks and an
-    endless one costs nothing but storage.
+    Lines wait in a table, not in the state store, so a huge upload is sorted by all tasks and the
+    lines of an endless one are written only once.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):

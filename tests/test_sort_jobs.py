@@ -90,6 +90,8 @@ def test_a_missing_input_keeps_earlier_output_and_no_inputs_empty_it(spark, tmp_
     merge_files(spark, [run], tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="absent"):
         merge_files(spark, [run, tmp_path / "absent"], tmp_path / "out")
+    with pytest.raises(ValueError, match="must be a list"):
+        merge_files(spark, str(run), tmp_path / "out")
     assert stored_lines(tmp_path / "out") == ["1. A"]
     merge_files(spark, [], tmp_path / "out")
     assert (tmp_path / "out/_SUCCESS").exists() and stored_lines(tmp_path / "out") == []
