@@ -30,10 +30,8 @@ def failing_at_first(df: DataFrame) -> DataFrame:
     return df.mapInArrow(pass_on, df.schema)
 
 
-def losing_the_shuffle(df: DataFrame, partition: int, note: Path) -> DataFrame:
+def losing_the_shuffle(df: DataFrame, folders: list[Path], partition: int, note: Path) -> DataFrame:
     """Wipe the session's shuffle files when one task starts, and ``note`` the id of its stage."""
-    environment = df.sparkSession.sparkContext._jsc.sc().env()
-    folders = [Path(folder.getPath()) for folder in environment.blockManager().diskBlockManager().localDirs()]
 
     def pass_on(batches):
         task = TaskContext.get()
@@ -46,6 +44,14 @@ def losing_the_shuffle(df: DataFrame, partition: int, note: Path) -> DataFrame:
     return df.mapInArrow(pass_on, df.schema)
 
 
+@pytest.fixture
+def shuffle_folders(spark):
+    """Where the only executor keeps its shuffles. Spark writes it off once they are lost, so it signs on again."""
+    block_manager = spark.sparkContext._jsc.sc().env().blockManager()
+    yield [Path(folder.getPath()) for folder in block_manager.diskBlockManager().localDirs()]
+    block_manager.reregister()
+
+
 @pytest.fixture
 def stored(spark, tmp_path) -> DataFrame:
     frame(spark, RECORDS, RECORD_SCHEMA).write.parquet(str(tmp_path / "records"))
@@ -58,10 +64,10 @@ def test_a_sort_survives_tasks_that_fail_midway(stored, tmp_path):
 
 
 @pytest.mark.parametrize("shuffled_before", [False, True])
-def test_no_copy_is_lost_or_doubled_when_half_a_shuffle_is_redone(spark, stored, tmp_path, shuffled_before):
+def test_no_copy_is_lost_or_doubled_when_a_shuffle_is_redone(spark, stored, shuffle_folders, tmp_path, shuffled_before):
     cores = spark.sparkContext.defaultParallelism
-    records = stored.repartition(6) if shuffled_before else stored
-    ordered = losing_the_shuffle(sort_records(records, partitions=5 * cores), 2 * cores, tmp_path / "loss")
+    records = sort_records(stored.repartition(6) if shuffled_before else stored, partitions=5 * cores)
+    ordered = losing_the_shuffle(records, shuffle_folders, 2 * cores, tmp_path / "loss")
     assert tuples(SortedRows(ordered).numbered()) == [(line_no, *record) for line_no, record in enumerate(IN_ORDER, 1)]
     stage = spark.sparkContext.statusTracker().getStageInfo(int((tmp_path / "loss").read_text()))
     assert stage.currentAttemptId > 0
