@@ -4,28 +4,28 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from linemill.session import build_session, temporary_settings
 from tests.awkward import write_awkward_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "OFF",
+    # Tiny jobs never repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
+}
 
-@pytest.fixture(scope="session")
-def spark():
+
+@pytest.fixture
+def spark() -> SparkSession:
     """A session that never merges small partitions, so that even tiny data is spread over tasks and files.
 
-    As on a cluster, a task that fails is tried again.
+    As on a cluster, a task that fails is tried again. Tests share the session until one stops it.
     """
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # Tiny jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
-    }
-    session = build_session("local[*,2]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return SparkSession.getActiveSession() or build_session("local[*,2]", SETTINGS)
 
 
 @pytest.fixture

@@ -46,10 +46,10 @@ def losing_the_shuffle(df: DataFrame, folders: list[Path], partition: int, note:
 
 @pytest.fixture
 def shuffle_folders(spark):
-    """Where the only executor keeps its shuffles. Spark writes it off once they are lost, so it signs on again."""
-    block_manager = spark.sparkContext._jsc.sc().env().blockManager()
-    yield [Path(folder.getPath()) for folder in block_manager.diskBlockManager().localDirs()]
-    block_manager.reregister()
+    """Where the only executor keeps its shuffles. Spark writes it off once they are lost, so the session then ends."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    yield [Path(folder.getPath()) for folder in disk.localDirs()]
+    spark.stop()
 
 
 @pytest.fixture
