@@ -64,6 +64,15 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def rank_among_equals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of the keys, and for each key where its equals begin in that order and how many precede it."""
+    order = np.argsort(keys, kind="stable")
+    runs = run_bounds(keys[order])
+    first, rank = np.empty((2, len(keys)), np.int64)
+    first[order], rank[order] = np.repeat(runs[:-1], np.diff(runs)), ranges(0, np.diff(runs))
+    return order, first, rank
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A ragged array as a column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -94,11 +103,15 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type | np.dtype = np.ui
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def even_slices(sizes: np.ndarray, per_slice: int) -> Iterator[slice]:
+    """Cut rows of the given sizes into slices of about ``per_slice`` in total."""
+    for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // per_slice)):
+        yield slice(start, stop)
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into slices of about ``slice_bytes``. No text is cut."""
-    sizes = np.asarray(pc.binary_length(texts).fill_null(0)) + 1
-    for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // slice_bytes)):
-        yield slice(start, stop)
+    return even_slices(np.asarray(pc.binary_length(texts).fill_null(0)) + 1, slice_bytes)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import SLICE_BYTES, text_slices
+from linemill.session import temporary_settings
+from linemill.sources.workspace import checkpoint
 
 # A key filter has at most this many 64-bit words, however many keys it holds.
 _FILTER_WORDS = 1 << 19
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, and free the shuffle files that led to it at once."""
+    with temporary_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        return checkpoint(df.select("*"))
+
+
 def text_digest(text: Column | str = "text") -> Column:
     """128 bits that stand for a text in joins and groupings. Null counts as empty."""
     text = F.coalesce(text, F.lit(""))

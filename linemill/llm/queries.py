@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import secret_scan
+from linemill.llm import secret_scan, toxicity
 from linemill.llm.decontamination import flag_contaminated
+from linemill.llm.jaccard import JaccardJoin
+from linemill.llm.language_id import fit_languages, identify_languages
+from linemill.llm.line_dedup import drop_repeated_lines
 from linemill.llm.packing import pack_pieces
 from linemill.llm.sharding import ShardTree, assign_shards
 from linemill.llm.tables import table
@@ -26,6 +29,16 @@ def _crc32(text: str) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from learning, so that a model can be judged on it."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold).alias("held_out")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its number of 5-word shingles and its component among documents 75% alike."""
+    return JaccardJoin(table(spark, data_dir, "documents")).groups()
+
+
 def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of 16 and its slot there, and its shard once a 17th opens a new region.
 
@@ -40,6 +53,11 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(digests, SHARDS).withColumn("grown_shard", GROWN_SHARDS.shard_of("doc_id"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one within one word, and how many those were."""
+    return drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = token_pieces(documents, SEQUENCE_TOKENS)
@@ -57,6 +75,25 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(documents, table(spark, data_dir, "benchmark")).drop("text")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from two thirds of the labelled documents."""
+    labels = table(spark, data_dir, "labels").where(~_held_out(3, 1))
+    return toxicity.fit_toxicity(table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity ``score``, the label ``predicted`` from it, and whether its label was ``held_out``."""
+    scored = toxicity.score_toxicity(table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(3, 1), F.col("toxicity").alias("score"), predicted)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by models of the three quarters that are not ``held_out``."""
+    documents = table(spark, data_dir, "documents").select("doc_id", _held_out(4, 2), "text", "lang")
+    return identify_languages(documents.drop("lang"), fit_languages(documents.where("NOT held_out"))).drop("text")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its matches of each secret pattern, a hash of those, and all spans as ``kind:start:end``."""
 

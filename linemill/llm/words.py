@@ -40,6 +40,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(sums)
 
 
+def at_positions(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Hashes of words at positions. Their sum is a hash of the sequence."""
+    return mix(hashes + positions.view(np.uint64) * GOLDEN)
+
+
 class Words:
     """The words of a column of texts: runs of characters other than ``separators``, with A-Z in lower case.
 
