@@ -14,6 +14,8 @@ from linemill.llm.decontamination import flag_contaminated
 from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.language_id import fit_languages, identify_languages
 from linemill.llm.line_dedup import drop_repeated_lines
+from linemill.llm.lm_scoring import fit_language_model, score_documents
+from linemill.llm.neighbours import HilbertIndex
 from linemill.llm.packing import pack_pieces
 from linemill.llm.sharding import ShardTree, assign_shards
 from linemill.llm.tables import table
@@ -58,6 +60,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the six sevenths that are not ``held_out``."""
+    documents, held_out = table(spark, data_dir, "documents"), _held_out(7, 2)
+    scores = score_documents(documents, fit_language_model(documents.where(~held_out)))
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = token_pieces(documents, SEQUENCE_TOKENS)
@@ -94,6 +103,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents.drop("lang"), fit_languages(documents.where("NOT held_out"))).drop("text")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five nearest found among all others."""
+    return HilbertIndex(table(spark, data_dir, "embeddings"), k=5).nearest(F.col("vec_id") % 50 == 0)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its matches of each secret pattern, a hash of those, and all spans as ``kind:start:end``."""
 

@@ -176,6 +176,8 @@ class _Training:
             for speed in speeds:
                 texts = np.concatenate([self._random.choice(each, _BATCH // 2) for each in by_label])
                 optimiser.step(self._step(self._windows[worst[texts]], self._labels[texts], speed), _RATE * speed)
+        # Batches hold both labels equally often. This gives the scores the odds of the training set again.
+        self._model.weights["output_bias"] += np.log(len(by_label[1]) / len(by_label[0]))
         return self._model
 
     def _inputs(self, windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
