@@ -26,6 +26,8 @@ _WINDOWS_AT_ONCE = 1024
 
 _ROUNDS, _STEPS_PER_ROUND, _BATCH = 2, 150, 64
 _RATE, _VECTOR_RATE = 0.005, 0.01
+# Batches hold both labels equally often, but scores assume these odds of a positive text.
+_PRIOR_ODDS = 1 / 3
 # A word or n-gram is known if so many training texts hold it.
 _LEAST_TEXTS = 2
 # Evidence weighs "this share of the texts that hold it are positive" against "it is spread like any other".
@@ -176,8 +178,7 @@ class _Training:
             for speed in speeds:
                 texts = np.concatenate([self._random.choice(each, _BATCH // 2) for each in by_label])
                 optimiser.step(self._step(self._windows[worst[texts]], self._labels[texts], speed), _RATE * speed)
-        # Batches hold both labels equally often. This gives the scores the odds of the training set again.
-        self._model.weights["output_bias"] += np.log(len(by_label[1]) / len(by_label[0]))
+        self._model.weights["output_bias"] += np.log(_PRIOR_ODDS)
         return self._model
 
     def _inputs(self, windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
