@@ -79,6 +79,11 @@ def stored_size(line: str = "value") -> str:
     return f"(octet_length({line}) + 1)"
 
 
+def checksum(line: str, weight: str = "1") -> str:
+    """An aggregate: the sum of ``weight`` times the unsigned CRC-32 of each line's bytes, or 0 without lines."""
+    return f"CAST(coalesce(sum(CAST({weight} AS DECIMAL(19, 0)) * crc32(binary({line}))), 0) AS DECIMAL(38, 0))"
+
+
 def canonical_line(number: str = "number", text: str = "text") -> str:
     """A record as a line. An empty text leaves the trailing space that keeps the line valid."""
     return f"concat(CAST({number} AS STRING), '. ', {text})"

@@ -12,9 +12,13 @@ A key need not be valid UTF-8, so turn it back into text before storing or colle
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Sequence
 
-from linemill.functions.literals import sql_array, sql_string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from linemill.functions.literals import sql_string
 
 ORDERS = ("utf16", "utf8")
 
@@ -57,8 +61,14 @@ def key_bytes(text: str) -> bytes:
     return key
 
 
-def record_key_array(records: Sequence[tuple[int, str]]) -> str:
-    """An array constant with the :func:`record_key` of each ``(number, text)``."""
+def record_order(record: Sequence) -> tuple[bytes, int]:
+    """A key by which Python sorts a ``(number, text)`` in record order."""
+    number, text = record
+    return key_bytes(text), number
+
+
+def record_key_array(records: Sequence[tuple[int, str]]) -> Column:
+    """An array constant with the :func:`record_key` of each ``(number, text)``. It bypasses the SQL parser."""
     keys = [{"key": base64.b64encode(key_bytes(text)).decode(), "number": number} for number, text in records]
-    as_binary = sql_array(keys, "STRUCT<key: BINARY, number: BIGINT>")
-    return f"CAST({as_binary} AS ARRAY<STRUCT<key: STRING, number: BIGINT>>)"
+    as_binary = F.from_json(F.lit(json.dumps(keys)), "ARRAY<STRUCT<key: BINARY, number: BIGINT>>")
+    return as_binary.cast("ARRAY<STRUCT<key: STRING, number: BIGINT>>")

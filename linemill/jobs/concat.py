@@ -14,10 +14,18 @@ from linemill.operators.positions import with_earlier
 from linemill.operators.sorting import sort_rows
 from linemill.sources.filesystem import Location, output_location
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import TextFolder, read_output, replace_with_lines, scan_numbered, write_lines
+from linemill.sources.text import (
+    TextFolder,
+    read_output,
+    replace_with_lines,
+    scan_numbered,
+    write_empty_groups,
+    write_lines,
+)
 from linemill.sources.workspace import scratch_folder
 
 _ENTRY_SCHEMA = "list_id BIGINT, list_pos BIGINT, file STRING, line_count BIGINT"
+_BLOCK_LINES = 256
 
 SOURCES = "_sources"
 SOURCES_SCHEMA = f"{_ENTRY_SCHEMA}, lines_before BIGINT"
@@ -43,7 +51,8 @@ def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike)
 
     ``lists`` has ``list_id``, ``list_pos`` and ``file``, a path within the input folder. A list that
     names a missing file is left as it was, and the table ``_failed`` gives its first missing file.
-    The table ``_sources`` tells which lines of the other outputs came from which file.
+    Every other list gets an output, even an empty one. The table ``_sources`` tells which of its lines
+    came from which file.
     """
     spark = lists.sparkSession
     output = output_location(spark, output_path, [input_path])
@@ -56,10 +65,11 @@ def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike)
         failed = entries.where("line_count IS NULL").groupBy("list_id").agg(F.expr("min_by(file, list_pos) AS file"))
         sound = balanced_join(entries, failed, ["list_id"], "anti")
 
-        _write_emptied_lists(sound, output)
         copied = balanced_join(lines, sound.drop("line_count"), ["file"], right_repeats=True).drop("file")
         in_line_order = sort_rows(copied, ["list_id", "list_pos", "place"])
         replace_with_lines(in_line_order, output, by=["list_id"], keep_other_groups=True)
+        sizes = sound.groupBy("list_id").agg(F.expr("sum(line_count) AS lines"))
+        write_empty_groups(sizes.where("lines = 0").select("list_id"), output)
 
         in_list_order = sort_rows(sound, ["list_id", "list_pos"])
         write_table(with_earlier(in_list_order, "lines_before", "sum", "line_count", ["list_id"]), output / SOURCES)
@@ -67,17 +77,6 @@ def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike)
     output.mark_complete()
 
 
-def _write_emptied_lists(entries: DataFrame, output: Location) -> None:
-    """Replace the earlier output of lists that now have no lines, which Spark would leave as it is."""
-    if not output.exists():
-        return
-    empty_lists = entries.groupBy("list_id").agg(F.expr("sum(line_count) AS lines")).where("lines = 0")
-    for list_id, _ in empty_lists.toLocalIterator():
-        earlier = output / f"list_id={list_id}"
-        if earlier.exists():
-            write_lines(output.spark.range(0).selectExpr("'' AS value"), earlier)
-
-
 def read_concatenated(spark: SparkSession, output_path: PathLike) -> DataFrame:
     """Read the output of :func:`concat_lists`: ``list_id``, ``line_no``, the source ``file`` and ``value``.
 
@@ -85,11 +84,18 @@ def read_concatenated(spark: SparkSession, output_path: PathLike) -> DataFrame:
     """
     output = Location(spark, output_path)
     sources = read_table(spark, output / SOURCES, SOURCES_SCHEMA)
-    origins = expand_counts(sources, ["list_id", "list_pos"], "line_count").selectExpr(
-        "list_id", "lines_before + position + 1 AS line_no", "file"
+    first_block, last_block = (f"(lines_before + {line}) DIV {_BLOCK_LINES}" for line in ("1", "line_count"))
+    spanning = sources.where("line_count > 0").selectExpr("*", f"{last_block} - {first_block} + 1 AS blocks")
+    origins = expand_counts(spanning, ["list_id", "list_pos"], "blocks").selectExpr(
+        "list_id", f"{first_block} + position AS block", "lines_before", "line_count", "file"
     )
     lines = read_output(spark, output, {"list_id": "BIGINT"}, line_sep="\n")
     failed = read_table(spark, output / FAILED_LISTS, FAILED_LISTS_SCHEMA)
     # Spark cannot see that the sources were expanded, and would take them for small enough to broadcast.
-    written = origins.hint("merge").join(lines, ["list_id", "line_no"])
+    written = (
+        lines.selectExpr("*", f"line_no DIV {_BLOCK_LINES} AS block")
+        .join(origins.hint("shuffle_hash"), ["list_id", "block"])
+        .where("line_no - lines_before BETWEEN 1 AND line_count")
+        .select("list_id", "line_no", "file", "value")
+    )
     return written.unionByName(failed.selectExpr("list_id", "0L AS line_no", "file", "string(NULL) AS value"))

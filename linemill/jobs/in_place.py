@@ -2,59 +2,55 @@
 
 from __future__ import annotations
 
-import logging
-import uuid
+import re
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
 from linemill.arguments import PathLike, require_path
-from linemill.jobs.sort import sort_file, sort_tasks
+from linemill.jobs.sort import sort_file
 from linemill.operators.comparison import diff_datasets
 from linemill.operators.records import valid_records
-from linemill.operators.sorting import sort_rows
-from linemill.sources.filesystem import SUCCESS_MARKER, Location, input_location
-from linemill.sources.text import read_output, replace_with_lines, scan_lines
+from linemill.sources.filesystem import Location, input_location, is_output_file
+from linemill.sources.text import copy_parts, scan_lines
 from linemill.sources.workspace import OwnFolder
 
-_COPY_SUFFIX = ".sorted-"
-_RESTORED_MARKER = "_RESTORED"
-
-_log = logging.getLogger(__name__)
+_PUBLISHING_MARKER = "_PUBLISHING"
+_HIDDEN = re.compile(r"(^|/)[._]")
+_NAMED_AT_MOST = 10
 
 
 def sort_in_place(spark: SparkSession, input_path: PathLike) -> None:
     """Sort a dataset and write the result to the same path.
 
-    The old files stay until the sorted data is complete in ``<path>.sorted-<id>``, and that copy
-    stays until the path has been written from it. If a run stops in between, the next one finds
-    the copy and finishes from it. It then marks the copy as restored, and leaves removing it to you.
+    The old files stay until the sorted data is complete in ``.<name>.linemill-sorted`` beside them, and
+    that copy stays until the path has been written from it. If a run stops in between, the next one first
+    restores the path from the copy. It then sorts as usual, over whatever the stopped run left there.
+
+    A folder with files that a scan skips, such as ``_notes.txt``, raises ``ValueError``: they would be lost.
     """
     target = Location(spark, require_path(input_path, "input path"))
-    left_behind = _unrestored_copy(target)
-    if left_behind:
-        _restore(left_behind, target)
-        return
+    work = target.parent / f".{target.name}.linemill-sorted"
+    _require_all_read(target)
+    if (work / _PUBLISHING_MARKER).exists():
+        _restore(work, target)
     input_location(spark, input_path)
-    copy = OwnFolder(spark, f"{target}{_COPY_SUFFIX}{uuid.uuid4().hex}")
-    try:
-        sort_file(spark, target, copy)
-    except BaseException:
-        copy.remove()
-        raise
+    copy = OwnFolder.written(spark, work, lambda folder: sort_file(spark, target, folder))
+    (copy / _PUBLISHING_MARKER).touch()
     _publish(copy, target)
     copy.remove()
 
 
-def _publish(copy: Location, target: Location) -> None:
-    parts = sort_tasks(copy.spark, copy.extent().byte_count)
-    replace_with_lines(sort_rows(read_output(copy.spark, copy), ["line_no"], parts), target)
-    (copy / _RESTORED_MARKER).touch()
+def _require_all_read(target: Location) -> None:
+    hidden = (file.name for file in target.walk() if _HIDDEN.search(file.name))
+    unread = list(islice((name for name in hidden if not is_output_file(name)), _NAMED_AT_MOST))
+    if unread:
+        raise ValueError(f"sorting {target} in place would lose files that are not read: {', '.join(unread)}")
 
 
-def _unrestored_copy(target: Location) -> Location | None:
-    markers = target.glob(f"{_COPY_SUFFIX}*/{SUCCESS_MARKER}")
-    copies = (Location(target.spark, marker).parent for marker in markers)
-    return next((copy for copy in copies if not (copy / _RESTORED_MARKER).exists()), None)
+def _publish(copy: Location, target: Location) -> None:
+    copy_parts(copy, target)
+    (copy / _PUBLISHING_MARKER).rename_to(copy / "_PUBLISHED")
 
 
 def _restore(copy: Location, target: Location) -> None:
@@ -63,4 +59,3 @@ def _restore(copy: Location, target: Location) -> None:
         if not diff_datasets(present, saved).where("left_count > right_count").isEmpty():
             raise RuntimeError(f"{target} has gained records since a stopped sort left {copy}; reconcile them first")
     _publish(copy, target)
-    _log.warning("restored %s from %s, which is no longer needed", target, copy)

@@ -6,15 +6,19 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
 from linemill.operators.records import format_records, valid_records
 from linemill.operators.selection import count_copies, rank_records
-from linemill.operators.sorting import sort_records, sort_within_shards
+from linemill.operators.sorting import sort_records
 from linemill.session import parts_for, temporary_settings
-from linemill.sources.filesystem import input_locations, output_location
-from linemill.sources.parquet import write_table
-from linemill.sources.text import TextFolder, scan_many, write_lines
+from linemill.sources.filesystem import Location, input_locations, output_location
+from linemill.sources.parquet import read_table, write_table
+from linemill.sources.text import TextFolder, read_groups, scan_many, write_empty_groups, write_lines
+
+# For guessing how many lines a file has, where that only sizes a sample.
+TYPICAL_LINE_BYTES = 30
 
 _MIN_PART_BYTES = 64 << 20
 _MIN_SHUFFLE_BLOCK_BYTES = 64 << 10
@@ -51,9 +55,9 @@ def write_sorted(records: DataFrame, output_path: PathLike, partitions: int | No
     write_lines(format_records(ordered), output_path)
 
 
-def write_sorted_groups(records: DataFrame, output_path: PathLike, group: str) -> None:
+def write_sorted_groups(records: DataFrame, output_path: PathLike, group: str, partitions: int | None = None) -> None:
     """Write one sorted text dataset, in the folder ``<group>=<value>``, for each value of a column."""
-    ordered = sort_within_shards(records.select(group, "number", "text"), group)
+    ordered = sort_records(records.select(group, "number", "text"), by=[group], partitions=partitions)
     write_lines(format_records(ordered), output_path, by=[group])
 
 
@@ -105,22 +109,31 @@ def sort_file(
 def sort_each_file(spark: SparkSession, input_path: PathLike, output_path: PathLike) -> None:
     """Sort every file of a folder on its own, in one shuffle, to ``file=<its path in the folder>``.
 
-    A file without valid lines gets no folder, so the table ``_done`` beside them lists every file
-    with the number of lines written for it.
+    A file without valid lines gets an empty output. The table ``_done`` beside the outputs lists every
+    file with the number of lines written for it.
     """
     output = output_location(spark, output_path, [input_path])
-    folder = TextFolder(spark, input_path)
-    records = valid_records(folder.reusable_lines().select("file", "value"))
-    write_sorted_groups(records, output, "file")
-    write_table(folder.count_by_file(records), output / DONE_FILES)
+    _sort_file_groups(TextFolder(spark, input_path), "file", "file", output)
 
 
 def merge_each_folder(spark: SparkSession, input_path: PathLike, output_path: PathLike) -> None:
-    """Merge the files of every subfolder, all in one shuffle, to ``merge_id=<the subfolder's name>``."""
+    """Merge the files of every subfolder, all in one shuffle, to ``merge_id=<the subfolder's name>``.
+
+    As with :func:`sort_each_file`, every merge gets an output, even an empty one, and a row in ``_done``.
+    """
     output = output_location(spark, output_path, [input_path])
-    lines = TextFolder(spark, input_path).reusable_lines()
-    records = valid_records(lines.selectExpr("substring_index(file, '/', 1) AS merge_id", "value"))
-    write_sorted_groups(records, output, "merge_id")
+    _sort_file_groups(TextFolder(spark, input_path), "merge_id", "substring_index(file, '/', 1)", output)
+
+
+def _sort_file_groups(folder: TextFolder, group: str, group_of_file: str, output: Location) -> None:
+    """Sort together the files for which the expression ``group_of_file`` is the same."""
+    named = f"{group_of_file} AS {group}"
+    write_sorted_groups(valid_records(folder.reusable_lines().selectExpr(named, "value")), output, group)
+    written = read_groups(output.spark, output, {group: "STRING"}).selectExpr(group, "1 AS lines")
+    tally = written.union(folder.files().selectExpr(named, "0 AS lines"))
+    write_table(tally.groupBy(group).agg(F.expr("sum(lines) AS line_count")), output / DONE_FILES)
+    done = read_table(output.spark, output / DONE_FILES, f"{group} STRING, line_count BIGINT")
+    write_empty_groups(done.where("line_count = 0").select(group), output)
 
 
 def write_ranked(records: DataFrame, output_path: PathLike, ties: Sequence[str] = ()) -> DataFrame:

@@ -1,44 +1,112 @@
-"""Unpacking a table of whole files into a folder."""
+"""Whole files that tasks list, write and join through Arrow's file systems, where Spark has no way to."""
 
 from __future__ import annotations
 
-import functools
+import sys
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from typing import NamedTuple
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from linemill.arguments import PathLike, require_path
 from linemill.sources.filesystem import Location
 
+# This code travels with the tasks that use it, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def write_blobs(blobs: DataFrame, folder: PathLike) -> None:
+class TaskFolder(NamedTuple):
+    """A folder as a task sees it."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, location: Location) -> TaskFolder:
+        scheme, _, rest = location.hadoop_path.toUri().toASCIIString().partition(":")
+        return cls(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+    def open(self) -> tuple[FileSystem, str]:
+        """The file system, and the folder's path in it."""
+        return FileSystem.from_uri(self.uri)
+
+
+def leaves_folder(name: str) -> str:
+    """SQL for whether a path is absolute or has an empty, ``.`` or ``..`` step, and so is no plain name in a folder."""
+    return rf"({name} RLIKE r'(\A|/)\.{{0,2}}(/|\z)|\x00')"
+
+
+@contextmanager
+def replacing_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes take the place of a file once they are complete, so that none shows half written."""
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    stream = file_system.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
+        file_system.move(draft, path)
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
+
+
+def write_blobs(blobs: DataFrame, folder: PathLike, hidden_too: bool = False) -> None:
     """Write each row's ``content``, byte for byte, to the relative path ``name`` in a shared folder.
 
-    Spark has no writer for this: its text writer ends every row with a separator. So each task
-    writes its own rows through Arrow's file systems, under a hidden name first, and a task that
-    is repeated or dies midway never shows half a file.
+    Spark has no writer for this: its text writer ends every row with a separator. Neighbouring rows of
+    a partition that have the same name make one file. Names that Spark's readers would skip are refused
+    unless ``hidden_too`` is set.
     """
     target = Location(blobs.sparkSession, require_path(folder, "output path"))
     target.make_folder()
-    scheme, _, rest = target.hadoop_path.toUri().toASCIIString().partition(":")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
-
-    def write_files(batches):
-        file_system, root = FileSystem.from_uri(uri)
-        make_folder = functools.cache(file_system.create_dir)
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(draft, compression=None) as stream:
+    shared = TaskFolder.at(target)
+
+    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = shared.open()
+        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"]))
+        for name, parts in groupby(rows, key=lambda row: row[0]):
+            with replacing_file(file_system, f"{root}/{name}") as stream:
+                for _, content in parts:
                     stream.write(content.as_buffer())
-                make_folder(f"{root}/{name}".rpartition("/")[0])
-                file_system.move(draft, f"{root}/{name}")
-            yield batch.select(["name"])
+        return iter(())
+
+    is_refused = leaves_folder("name") + ("" if hidden_too else " OR name RLIKE '(^|/)[._]'")
+    name = f"IF({is_refused}, raise_error(concat('not a plain relative path: ', name)), name) AS name"
+    blobs.selectExpr(name, "content").mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
+
+
+def list_files(location: Location) -> DataFrame:
+    """Each ``file`` that a scan of the location takes in, by its path there, and its ``byte_count``. Tasks list."""
+    spark, shared = location.spark, TaskFolder.at(location)
+    if location.is_file():
+        return spark.createDataFrame(pa.table({"file": [location.name], "byte_count": [location.extent().byte_count]}))
+
+    def opening(recursive: bool):
+        """Replace each folder, which has no size, by its entries."""
+
+        def open_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = shared.open()
+            for batch in batches:
+                yield batch.drop_null()
+                for folder in (row["file"] for row in batch.to_pylist() if row["byte_count"] is None):
+                    found = file_system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
+                    names = [entry.path.removeprefix(root).lstrip("/") for entry in found]
+                    yield pa.record_batch([names, [entry.size for entry in found]], batch.schema)
+
+        return open_folders
 
-    name = "IF(name RLIKE '(^|/)([._/]|$)', raise_error(concat('not a plain relative path: ', name)), name) AS name"
-    written = blobs.selectExpr(name, "content").mapInArrow(write_files, "name STRING")
-    written.write.format("noop").mode("append").save()
+    schema, is_visible = "file STRING, byte_count BIGINT", r"file NOT RLIKE r'(\A|/)(\.|_[^/=]*(/|\z))'"
+    whole = spark.range(0, 1, 1, 1).selectExpr("'' AS file", "bigint(NULL) AS byte_count")
+    top = whole.mapInArrow(opening(False), schema).where(is_visible)
+    spread = top.repartition(spark.sparkContext.defaultParallelism, "file")
+    return spread.mapInArrow(opening(True), schema).where(f"byte_count IS NOT NULL AND {is_visible}")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike
 from linemill.session import set_defaults, temporary_settings
-from linemill.sources.filesystem import Location, input_location, output_location
+from linemill.sources.filesystem import PART_PREFIX, Location, input_location, output_location
+from linemill.sources.workspace import checkpoint
 
 # The offsets of the splits are broadcast up to this size of dataset: with Spark's 128 MB splits,
 # some 500,000 rows of a path and three numbers. Beyond it they are joined through a shuffle.
@@ -69,11 +70,25 @@ def output_for(df: DataFrame, path: PathLike) -> Location:
     return location
 
 
+def secured(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``df`` computed in full and stored, in its order, so that a failure shows before anything is replaced."""
+    if not by:
+        return checkpoint(df)
+    numbered = checkpoint(df.selectExpr("*", "monotonically_increasing_id() AS _place"))
+    return numbered.sortWithinPartitions(*by, "_place").drop("_place")
+
+
+def safe_to_replace(df: DataFrame, target: Location, by: Sequence[str] = ()) -> DataFrame:
+    """Spark clears a folder before it writes there. So ``df`` is :func:`secured` if the target has files to lose."""
+    return secured(df, by) if any(target.walk()) else df
+
+
 def replacing_writer(df: DataFrame, by: Sequence[str] = (), keep_other_groups: bool = False) -> DataFrameWriter:
     """A writer that replaces earlier output: all of it, or only that of the groups which ``df`` has rows for."""
     options = {
         "partitionOverwriteMode": "dynamic" if keep_other_groups else "static",
         "maxRecordsPerFile": 0,
+        "mapreduce.output.basename": PART_PREFIX,
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     }
     writer = df.write.mode("overwrite").options(**options)
@@ -81,10 +96,12 @@ def replacing_writer(df: DataFrame, by: Sequence[str] = (), keep_other_groups: b
 
 
 def finished_output(spark: SparkSession, path: PathLike) -> Location:
-    """The location of a written dataset. One that a stopped job left unfinished is an error."""
-    location = input_location(spark, path)
-    if not location.is_complete():
-        raise ValueError(f"{location} is not a finished output")
+    """The location of a written dataset, or of a group in one. What a stopped job left unfinished is an error."""
+    location = whole = input_location(spark, path)
+    while not whole.is_complete():
+        if "=" not in whole.name:
+            raise ValueError(f"{location} is not a finished output")
+        whole = whole.parent
     return location
 
 
@@ -108,12 +125,15 @@ class PlacedRows:
         counted = self.rows.groupBy(_SPLIT).agg(*map(F.expr, aggregates))
         return counted.selectExpr("*", f"{unescaped('_file')} AS _path")
 
-    def numbered(self, splits: DataFrame, restart_on: str, carry: Sequence[str] = ()) -> DataFrame:
-        """Add ``line_no``, which counts from 1 for each value that ``restart_on`` has among ``splits``.
+    def numbered(
+        self, splits: DataFrame, restart_on: Sequence[str], carry: Sequence[str] = (), files_by: str = "_path"
+    ) -> DataFrame:
+        """Add ``line_no``, which counts from 1 for each value that the columns ``restart_on`` have among ``splits``.
 
         ``carry`` are further expressions over ``splits`` that every row of a split should get.
         """
-        earlier = f"sum(_count) OVER (PARTITION BY {restart_on} ORDER BY _path, _start) - _count"
+        partition = f"PARTITION BY {', '.join(restart_on)}" if restart_on else ""
+        earlier = f"sum(_count) OVER ({partition} ORDER BY {files_by}, _start) - _count"
         offsets = splits.selectExpr(*_SPLIT, "_first", "_count", f"{earlier} AS _earlier", *carry)
         if self._has_few_splits():
             offsets = F.broadcast(offsets)
@@ -122,8 +142,8 @@ class PlacedRows:
         return self.rows.join(offsets, _SPLIT, "left").selectExpr("*", f"{line_no} AS line_no")
 
     def numbered_by_folder(self, splits: DataFrame, by: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
-        """Number each folder's rows on their own, and read the columns ``by`` from ``name=value`` folders."""
-        return self.numbered(splits, "regexp_extract(_path, '(?s)(.*)/')", [*folder_columns(by), *carry])
+        """Read the columns ``by`` from ``name=value`` folders, and number the rows of each such group on their own."""
+        return self.numbered(splits.selectExpr("*", *folder_columns(by)), list(by), [*by, *carry])
 
     def _has_few_splits(self) -> bool:
         extents = [location.extent() for location in self.locations]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,18 @@ from linemill.arguments import PathLike, require_path, require_paths
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_OUTPUT_ENTRY = re.compile(r"\.?part-.*|\.?_.*|\.spark-staging.*|\w+=.*", re.DOTALL)
+# Every data file that the library writes has a name that begins like this.
+PART_PREFIX = "part-linemill"
+
+# An output and its groups and tables consist of such parts, the library's notes, and what a stopped write leaves.
+_OUTPUT_FILE = re.compile(
+    rf"""(?: (?: _\w+ | _ledger/\w+ | \w+=[^/]* ) / )*
+    (?: {PART_PREFIX}-[^/]* | \.[^/]*\.crc | (?: _temporary | \.spark-staging[^/]* ) / .*
+      | _(?: SUCCESS | VERIFIED | PUBLISHING | PUBLISHED | ATTEMPT_\d+ )
+      | _(?: job | parts | report ) \.json (?: \.draft )? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_TEXT_PART = re.compile(r"part-\d[^/]*\.txt")
 
 
 class Extent(NamedTuple):
@@ -24,6 +36,14 @@ class Extent(NamedTuple):
     file_count: int
 
 
+class StoredFile(NamedTuple):
+    """A file below a location. ``name`` is its path from there."""
+
+    name: str
+    byte_count: int
+    modified_at: int
+
+
 class Location:
     """A file or folder. The path is taken literally: brackets and stars in it are not wildcards."""
 
@@ -82,8 +102,21 @@ class Location:
         summary = self.file_system.getContentSummary(self.hadoop_path)
         return Extent(summary.getLength(), summary.getFileCount())
 
-    def modified_at(self) -> int:
-        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+    def walk(self) -> Iterator[StoredFile]:
+        """The files at or below this location, hidden ones too, in name order."""
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else ()
+        for name, entry in sorted((entry.getPath().getName(), entry) for entry in entries):
+            if entry.isDirectory():
+                yield from (file._replace(name=f"{name}/{file.name}") for file in (self / name).walk())
+            else:
+                yield StoredFile(name, entry.getLen(), entry.getModificationTime())
+
+    def fingerprint(self) -> str:
+        """A hash that changes when any file here is added, removed, renamed or written."""
+        digest = hashlib.sha256()
+        for file in self.walk():
+            digest.update(json.dumps(file).encode())
+        return digest.hexdigest()
 
     def glob(self, suffix: str) -> list[str]:
         """The paths that begin with this one and go on as the wildcard pattern ``suffix`` says."""
@@ -161,15 +194,20 @@ def require_apart(spark: SparkSession, path: PathLike, inputs: Iterable[PathLike
     return location
 
 
+def is_output_file(name: str) -> bool:
+    """Whether the library writes files of this path within an output."""
+    return _OUTPUT_FILE.fullmatch(name) is not None
+
+
 def output_location(spark: SparkSession, path: PathLike, inputs: Iterable[PathLike] = ()) -> Location:
     """Check that writing to a path would replace nothing but an earlier output.
 
-    Spark replaces the whole folder. So this refuses a path that overlaps one of the job's
-    ``inputs``, and a folder that holds anything Spark did not write.
+    Spark replaces the whole folder. So this refuses a path that overlaps one of the job's ``inputs``,
+    and a folder that holds, at any depth, a file that the library did not write. The one exception is a
+    plain text dataset of ``part-*.txt`` files.
     """
     location = require_apart(spark, path, inputs)
-    if location.exists() and not location.is_file() and not location.is_complete():
-        for entry in location.glob("/*"):
-            if not _OUTPUT_ENTRY.fullmatch(entry.rpartition("/")[2]):
-                raise ValueError(f"output path {os.fspath(path)} holds {entry}, which is not an earlier output")
+    for file in () if location.is_file() else location.walk():
+        if not is_output_file(file.name) and not _TEXT_PART.fullmatch(file.name):
+            raise ValueError(f"output path {os.fspath(path)} holds {file.name}, which is not an earlier output")
     return location

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.arguments import PathLike
 from linemill.functions.literals import quoted
-from linemill.sources.files import PlacedRows, finished_output, load, output_for, replacing_writer
+from linemill.sources.files import PlacedRows, finished_output, load, output_for, replacing_writer, safe_to_replace
 
 
 def write_table(df: DataFrame, path: PathLike, by: Sequence[str] = ()) -> None:
     """Write rows in their present order, replacing earlier output. With ``by``, each group gets a folder."""
-    replacing_writer(df, by).parquet(output_for(df, path).path)
+    target = output_for(df, path)
+    replacing_writer(safe_to_replace(df, target, by), by).parquet(target.path)
 
 
 def read_table(spark: SparkSession, path: PathLike, schema: str) -> DataFrame:

@@ -28,6 +28,8 @@ SCHEMAS = {
     ),
     # Searches for a key, a range or a prefix.
     "lookups": "lookup_id BIGINT, lookup_kind STRING, number BIGINT, text STRING, end_number BIGINT, end_text STRING",
+    # Ranges of lines to read from the sorted raw_lines.
+    "key_ranges": "range_id BIGINT, number BIGINT, text STRING, end_number BIGINT, end_text STRING",
     # A vocabulary for random records.
     "sample_texts": "text_id BIGINT, text STRING, weight DOUBLE",
     # The columns that are exported from the warehouse.

@@ -18,17 +18,18 @@ from linemill.arguments import PathLike
 from linemill.functions.lines import BYTE_ORDER_MARK, has_line_break
 from linemill.functions.literals import sql_string
 from linemill.session import parts_for
+from linemill.sources.blobs import list_files
 from linemill.sources.files import (
     PlacedRows,
-    files_within,
     finished_output,
     folder_columns,
     load,
     output_for,
     replacing_writer,
+    safe_to_replace,
     unescaped,
 )
-from linemill.sources.filesystem import Location, input_location, input_locations
+from linemill.sources.filesystem import PART_PREFIX, Location, input_location, input_locations
 from linemill.sources.workspace import checkpoint
 
 LINE_SEPARATORS = ("\n", "\r\n", "\r")
@@ -74,10 +75,11 @@ def scan_many(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
     return _open(locations).selectExpr(DECODED_VALUE)
 
 
-def scan_numbered(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
+def scan_numbered(spark: SparkSession, paths: Sequence[PathLike], through: bool = False) -> DataFrame:
     """Read ``source_idx`` (the path's place in the list, from 0), ``line_no`` within it, and ``value``.
 
-    All paths share one scan, so the plan stays small however long the list is.
+    With ``through``, the numbers go on from one path to the next. All paths share one scan, so the
+    plan stays small however long the list is.
     """
     locations = input_locations(spark, paths)
     if not locations:
@@ -92,7 +94,8 @@ def scan_numbered(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
     file_and_folders = "transform(sequence(1, size(split(_path, '/'))), depth -> substring_index(_path, '/', depth))"
     splits = placed.splits().selectExpr("*", f"explode({file_and_folders}) AS _source")
     splits = splits.join(spark.createDataFrame(sources), "_source")
-    return placed.numbered(splits, "source_idx", ["source_idx"]).select("source_idx", "line_no", "value")
+    numbered = placed.numbered(splits, [] if through else ["source_idx"], ["source_idx"], "source_idx, _path")
+    return numbered.select("source_idx", "line_no", "value")
 
 
 class TextFolder:
@@ -108,9 +111,8 @@ class TextFolder:
         return f"substr({path}, {len(self._folder.path.rstrip('/')) + 2})"
 
     def files(self) -> DataFrame:
-        """Every ``file``, the empty ones too, from the listing that Spark holds for the scan."""
-        names = [name.removeprefix("/") for name in files_within(self._scan, self._folder)]
-        return self._location.spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
+        """Every ``file``, the empty ones too."""
+        return list_files(self._location).select("file")
 
     def lines(self) -> DataFrame:
         """``file``, ``value`` and a ``place`` that orders the lines of a file, in one pass."""
@@ -135,7 +137,7 @@ class TextFolder:
 
     def numbered_lines(self) -> DataFrame:
         """``file``, ``line_no`` from 1 in each file, and ``value``."""
-        numbered = self._placed.numbered(self._placed.splits(), "_file", [f"{self._relative('_path')} AS file"])
+        numbered = self._placed.numbered(self._placed.splits(), ["_file"], [f"{self._relative('_path')} AS file"])
         return numbered.select("file", "line_no", "value")
 
 
@@ -144,20 +146,57 @@ def write_lines(df: DataFrame, path: PathLike, line_sep: str = "\n", by: Sequenc
 
     With ``by``, every group gets its own ``name=value`` folder; the rows must then be sorted by
     those columns first. The output is created even without rows. A null value, or one holding CR
-    or LF, fails the job, because it could not be read back as the same line.
+    or LF, fails the job, because it could not be read back as the same line. Earlier output is
+    touched only once all lines have been computed.
     """
-    replace_with_lines(df, output_for(df, path), line_sep, by)
+    target = output_for(df, path)
+    _write_text(safe_to_replace(_checked_lines(df, line_sep, by), target, by), target, line_sep, by)
 
 
 def replace_with_lines(
     df: DataFrame, target: Location, line_sep: str = "\n", by: Sequence[str] = (), keep_other_groups: bool = False
 ) -> None:
-    """:func:`write_lines` for a caller that has checked the target itself."""
+    """:func:`write_lines` for a caller that has checked the target itself, and can bear to lose it in a failure.
+
+    With ``keep_other_groups`` only the groups that have rows are replaced, and only once all are written.
+    """
+    _write_text(_checked_lines(df, line_sep, by), target, line_sep, by, keep_other_groups)
+
+
+def _checked_lines(df: DataFrame, line_sep: str, by: Sequence[str]) -> DataFrame:
     if line_sep not in LINE_SEPARATORS:
         raise ValueError(f"line_sep must be one of {LINE_SEPARATORS}, not {line_sep!r}")
     checked = f"""IF(value IS NULL OR {has_line_break("value")},
         raise_error('a line must not be null or hold CR or LF'), value) AS value"""
-    replacing_writer(df.selectExpr(*by, checked), by, keep_other_groups).text(target.path, lineSep=line_sep)
+    return df.selectExpr(*by, checked)
+
+
+def _write_text(df: DataFrame, target: Location, line_sep: str, by: Sequence[str], keep_others: bool = False) -> None:
+    replacing_writer(df, by, keep_others).text(target.path, lineSep=line_sep)
+
+
+def write_empty_groups(groups: DataFrame, target: Location) -> None:
+    """Give each row of group columns a folder with one empty file, in place of the group's earlier output.
+
+    The text writer would end a line for every row. The CSV writer skips a row that is all null.
+    """
+    writer = replacing_writer(groups.selectExpr("*", "string(NULL) AS value"), groups.columns, keep_other_groups=True)
+    writer.option("extension", "txt").csv(target.path)
+
+
+def copy_parts(source: Location, target: Location) -> None:
+    """Replace the target with a copy of an output, split for split and without a shuffle.
+
+    Tasks do not take the splits in order. So each split is written to a folder named by its place, and
+    these new folders are then dissolved from the first on. The copy is in order at every step.
+    """
+    place = "concat(_metadata.file_name, lpad(_metadata.file_block_start, 20, '0')) AS split"
+    lines = _open([source]).selectExpr(place, "monotonically_increasing_id() AS row", "value")
+    replace_with_lines(lines.sortWithinPartitions("split", "row"), target, by=["split"])
+    for number, path in enumerate(target.glob("/split=*/part-*")):
+        part = Location(target.spark, path)
+        part.rename_to(target / f"{PART_PREFIX}-{number:09d}.txt")
+        target.file_system.delete(part.parent.hadoop_path, False)
 
 
 def read_groups(spark: SparkSession, path: PathLike, by: Mapping[str, str]) -> DataFrame:

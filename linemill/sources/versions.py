@@ -6,7 +6,7 @@ leaves at most an incomplete folder, which readers ignore and the next attempt w
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +55,9 @@ class Versions:
 
     def write(self, df: DataFrame, number: int) -> None:
         """Store a table as a version. A version that is already complete is left alone, so replays are harmless."""
-        if self.folder(number).is_complete():
-            # A stream saves its state only if the batch is computed, wanted or not.
-            df.write.format("noop").mode("append").save()
-            return
-        with self.publishing(number) as folder:
-            write_table(df, folder)
+        if not self.folder(number).is_complete():
+            with self.publishing(number) as folder:
+                write_table(df, folder)
 
     def read(self, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions together; by default, of all complete ones."""
@@ -69,7 +66,10 @@ class Versions:
             return self.spark.createDataFrame([], schema).limit(0)
         return load(self.spark.read.format("parquet").schema(schema), [self.folder(number) for number in numbers])
 
+    def forget(self, numbers: Iterable[int]) -> None:
+        """Remove those of the versions that this object created. Those of earlier runs are left to their owner."""
+        for number in self._made_here.keys() & numbers:
+            self._made_here.pop(number).remove()
+
     def forget_before(self, number: int) -> None:
-        """Remove the older versions that this object created. Those of earlier runs are left to their owner."""
-        for old in [made for made in self._made_here if made < number]:
-            self._made_here.pop(old).remove()
+        self.forget([made for made in self._made_here if made < number])

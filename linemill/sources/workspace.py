@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from linemill.sources.filesystem import Location
 
 
 class OwnFolder(Location):
-    """A folder that this object creates. Nothing else in the library can be removed."""
+    """A folder that this object creates, and therefore may remove."""
 
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path)
@@ -22,6 +22,20 @@ class OwnFolder(Location):
             raise FileExistsError(f"{self} already exists")
         self.make_folder()
 
+    @classmethod
+    def written(cls, spark: SparkSession, path: PathLike, write: Callable[[Location], None]) -> OwnFolder:
+        """The output that ``write`` creates at a path, which may be in place of an earlier output."""
+        folder = cls.__new__(cls)
+        Location.__init__(folder, spark, path)
+        was_there = folder.exists()
+        try:
+            write(folder)
+        except BaseException:
+            if not was_there:
+                folder.remove()
+            raise
+        return folder
+
     def remove(self) -> None:
         self.file_system.delete(self.hadoop_path, True)
 

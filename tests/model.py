@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -89,6 +92,38 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final physical plan of every query that ran in it."""
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(0, store.executionsCount() - 150), 150)
+        return {each.executionId(): each.physicalPlanDescription() for each in map(recent.apply, range(recent.size()))}
+
+    earlier, plans = executions(), []
+    yield plans
+    plans += [plan for number, plan in executions().items() if number > max(earlier, default=-1)]
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    yield counts
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    context._jsc.clearJobGroup()
+
+
+def weighted_checksum(lines: Iterable[str]) -> int:
+    return sum(position * zlib.crc32(line.encode()) for position, line in enumerate(lines, 1))
+
+
 def partition_sizes(df: DataFrame) -> list[int]:
     partitions = df.selectExpr("spark_partition_id() AS partition", "*").toArrow()["partition"]
     return partitions.value_counts().field("counts").to_pylist()

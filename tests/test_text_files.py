@@ -96,9 +96,29 @@ def test_no_lines_still_make_an_output(spark, tmp_path):
 
 
 @pytest.mark.parametrize("value", [None, "a\nb", "a\r"])
-def test_a_value_that_is_not_one_line_fails_the_write(spark, tmp_path, value):
+def test_a_value_that_is_not_one_line_fails_the_write_and_keeps_earlier_output(spark, tmp_path, value):
+    write_lines(frame(spark, [("earlier",)], "value STRING"), tmp_path)
     with pytest.raises(Exception, match="must not be null or hold CR or LF"):
         write_lines(frame(spark, [("fine",), (value,)], "value STRING"), tmp_path)
+    assert tuples(read_output(spark, tmp_path)) == [(1, "earlier")]
+
+
+@pytest.mark.parametrize("name", ["thesis.txt", "_notes.txt", "day=1/data.csv", "day=1/part-0.txt", "part-0.parquet"])
+def test_a_foreign_file_in_a_finished_output_is_never_replaced(spark, tmp_path, name):
+    lines = frame(spark, [("a",)], "value STRING")
+    write_lines(lines, tmp_path)
+    precious = write_file(tmp_path / name, ["only copy"])
+    with pytest.raises(ValueError, match=name):
+        write_lines(lines, tmp_path)
+    assert precious.read_text() == "only copy\n"
+
+
+def test_an_output_is_numbered_as_a_whole_by_group_or_one_group_alone(spark, tmp_path):
+    for _ in range(2):
+        write_lines(spark.range(4).selectExpr("id DIV 2 AS half", "string(id) AS value"), tmp_path, by=["half"])
+    assert sorted(tuples(read_output(spark, tmp_path))) == list(enumerate("0123", 1))
+    assert sorted(tuples(read_output(spark, tmp_path, {"half": "INT"})))[2] == (1, 1, "2")
+    assert sorted(tuples(read_output(spark, tmp_path / "half=1"))) == [(1, "2"), (2, "3")]
 
 
 def test_bad_output_arguments_are_refused_and_nothing_is_touched(spark, tmp_path):
@@ -147,3 +167,5 @@ def test_a_failed_list_keeps_its_earlier_output_while_the_others_are_replaced(sp
         write_file(tmp_path / "in" / name, lines)
     assert concatenate((1, 0, "a"), (2, 0, "a"), (3, 0, "a")) == [["from a"]] * 3
     assert concatenate((1, 0, "b"), (2, 0, "b"), (2, 1, "absent"), (3, 0, "empty")) == [["from b"], ["from a"], []]
+    concatenate((4, 0, "empty"))
+    assert tuples(read_output(spark, tmp_path / "out/list_id=4")) == []
