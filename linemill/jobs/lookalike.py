@@ -2,37 +2,35 @@
 
 A profile has two tables. ``shapes`` counts the lines by kind: malformed ones by their fault,
 frequent texts as they are, and all other texts only by their length and how often they repeat.
-``numbers`` holds quantiles of the numbers. Generating draws a shape and a number for every line,
-and invents the rare texts.
+``numbers`` holds quantiles of all numbers with their ranks, which show how densely the numbers lie.
+Generating draws a shape and a number for every line, and invents the rare texts.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_path
 from linemill.functions.draws import DEFAULT_SEED, random_below
 from linemill.functions.lines import canonical_line, fault_of, text_of
 from linemill.functions.literals import sql_array
-from linemill.operators.estimates import RANK_SAMPLE_SIZE, bounded_sample
 from linemill.operators.generation import Lottery, row_ids
 from linemill.operators.records import valid_records
-from linemill.operators.selection import quantile_rows
-from linemill.operators.sorting import sort_rows
+from linemill.operators.selection import quantile_records
 from linemill.sources.filesystem import Location, output_location
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import write_lines
 
 # Texts with at least this share of the records are kept in the profile.
 FREQUENT_SHARE = 0.001
-MAX_NUMBER_STEPS = 512
+# Numbers lie densely if there are fewer than this many possible values for each record.
+_SPARSE_VALUES = 100
 
 _SHAPES_SCHEMA = "fault STRING, text STRING, length INT, band INT, text_count BIGINT, line_count BIGINT"
-_NUMBERS_SCHEMA = "step BIGINT, number BIGINT"
+_NUMBERS_SCHEMA = "step BIGINT, line_no BIGINT, number BIGINT"
 _MAX_WIDTH = (1 << 63) - 1
 
 
@@ -56,9 +54,10 @@ def learn_profile(lines: DataFrame, profile_path: PathLike) -> None:
     )
     write_table(shapes, profile / "shapes")
 
-    steps = max(1, min(MAX_NUMBER_STEPS, math.isqrt(record_count)))
-    sample = bounded_sample(numbers, RANK_SAMPLE_SIZE, record_count)
-    write_table(quantile_rows(sort_rows(sample, ["number"]), steps).select("step", "number"), profile / "numbers")
+    # No finer than the input can tell apart from chance, because every quantile is a real number.
+    stretches = math.ceil(1 / (0.01 + 2.4 / math.sqrt(max(1, record_count))))
+    quantiles = quantile_records(numbers.selectExpr("number", "'' AS text"), 2 * stretches, record_count)
+    write_table(quantiles.drop("text"), profile / "numbers")
 
 
 def generate_lookalike(
@@ -72,12 +71,16 @@ def generate_lookalike(
     output = output_location(spark, output_path, [profile_path])
     profile = Location(spark, profile_path)
     shapes = read_table(spark, profile / "shapes", _SHAPES_SCHEMA)
-    knots = [number for _, number in sorted(read_table(spark, profile / "numbers", _NUMBERS_SCHEMA).collect())]
-    if total is None:
-        total = shapes.selectExpr("coalesce(sum(line_count), 0)").first()[0]
-
-    drawn = Lottery(shapes.withColumnRenamed("line_count", "tickets")).draw(row_ids(spark, range(total)), seed)
-    parts = drawn.selectExpr("fault", f"{_number_between(knots or [1, 1], seed)} AS number", f"{_text(seed)} AS text")
+    quantiles = sorted(read_table(spark, profile / "numbers", _NUMBERS_SCHEMA).collect())
+    (line_count,) = shapes.selectExpr("coalesce(sum(line_count), 0)").first()
+
+    lottery = Lottery(shapes.withColumnRenamed("line_count", "tickets"))
+    drawn = lottery.draw(row_ids(spark, range(line_count if total is None else total)), seed)
+    number = "1"
+    if quantiles:
+        # Shapes without a fault sort first.
+        number = _number(quantiles, f"{lottery.share_drawn(seed)} * {line_count} / {quantiles[-1].line_no}", seed)
+    parts = drawn.selectExpr("fault", f"{number} AS number", f"{_text(seed)} AS text")
     value = f"""CASE fault
         WHEN 'blank' THEN ''
         WHEN 'no_dot' THEN concat(number, ' without dot')
@@ -88,12 +91,24 @@ def generate_lookalike(
     write_lines(parts.selectExpr(f"{value} AS value"), output)
 
 
-def _number_between(knots: list[int], seed: int) -> str:
-    """A uniform number between two neighbouring quantiles, in exact 64-bit arithmetic."""
-    widths = [min(high - low + 1, _MAX_WIDTH) for low, high in pairwise(knots)]
-    step = random_below(len(widths), seed, "step", ["row_id"])
-    within = random_below(f"{sql_array(widths, 'BIGINT')}[{step}]", seed, "number", ["row_id"])
-    return f"{sql_array(knots, 'BIGINT')}[{step}] + {within}"
+def _number(quantiles: list[Row], shape_share: str, seed: int) -> str:
+    """A number from a random stretch of three quantiles, in exact 64-bit arithmetic.
+
+    In a sparse stretch it is uniform between two of them. In a dense one that would often make a real
+    record again, so there it is always the middle quantile. Dense stretches are also paired with the
+    shapes in order, by ``shape_share``, so that each kept text meets only a few of those numbers.
+    """
+    dense, sparse = [], []
+    for low, middle, high in zip(quantiles[::2], quantiles[1::2], quantiles[2::2]):
+        halves = (low, middle), (middle, high)
+        if any(end.number - start.number < _SPARSE_VALUES * (end.line_no - start.line_no) for start, end in halves):
+            dense += [(middle.number, 1)] * 2
+        else:
+            sparse += [(start.number, min(end.number - start.number + 1, _MAX_WIDTH)) for start, end in halves]
+    starts, widths = (sql_array(column, "BIGINT") for column in zip(*dense, *sparse))
+    drawn = random_below(len(dense) + len(sparse), seed, "step", ["row_id"])
+    half = f"IF({drawn} < {len(dense)}, least(int({shape_share} * {len(dense)}), {len(dense) - 1}), {drawn})"
+    return f"{starts}[{half}] + {random_below(f'{widths}[{half}]', seed, 'number', ['row_id'])}"
 
 
 def _text(seed: int) -> str:

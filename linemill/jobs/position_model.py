@@ -1,9 +1,9 @@
 """A learned index: a small model that predicts where a key lies in the sorted order of records.
 
-The model is a piecewise-linear curve. Its knots are quantiles of a sample, and one counting pass
-gives each knot's exact position, so the records are never sorted and the window between two knots
-is certain to hold every key between them. See Kraska et al., "The Case for Learned Index
-Structures" (SIGMOD 2018).
+The model is a piecewise-linear curve. Its knots are quantiles of all records, with long texts cut
+short, and one counting pass gives each knot's exact position. So the window between two knots is
+certain to hold every key between them. See Kraska et al., "The Case for Learned Index Structures"
+(SIGMOD 2018).
 """
 
 from __future__ import annotations
@@ -12,21 +12,19 @@ import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from linemill.arguments import PathLike
+from linemill.arguments import PathLike, require_positive
 from linemill.functions.literals import sql_array
-from linemill.functions.ordering import key_bytes, record_key, record_key_array
+from linemill.functions.ordering import key_bytes, record_key, record_key_array, record_order
 from linemill.operators.bisection import among_records
-from linemill.operators.estimates import RANK_SAMPLE_SIZE, bounded_sample
-from linemill.operators.selection import quantile_rows
-from linemill.operators.sorting import sort_records
+from linemill.operators.selection import quantile_records
 from linemill.sources.parquet import read_table, write_table
-
-MAX_KNOTS = 4096
+from linemill.sources.workspace import checkpoint
 
 # One row per knot, and a last one without a key that stands for the end of the records.
 _MODEL_SCHEMA = "number BIGINT, text STRING, first_line BIGINT, copies BIGINT"
-_VALUES_PER_KNOT = 4
+_PREFIX_LENGTHS = [32 << doubled for doubled in range(16)]
 
 # Between knots of different texts, a key is placed by this many of the bytes in which they differ.
 _PLACING_BYTES = 6
@@ -36,16 +34,35 @@ _SEGMENT_TYPE = "STRUCT<low: BIGINT, high: BIGINT, shared: INT, start: DOUBLE, s
 def _locate(keys: DataFrame, knots: list[tuple[int, str]]) -> DataFrame:
     """Add the ``_segment`` of each key, which is the number of knots up to it, and whether it is ``_on_knot``."""
     located = among_records(keys.selectExpr("*", f"{record_key()} AS _key"), "_key", knots, "_segment")
-    return located.selectExpr("*", f"get({record_key_array(knots)}, _segment - 1) <=> _key AS _on_knot")
+    knot_below = F.get(record_key_array(knots), F.col("_segment") - 1)
+    return located.withColumn("_on_knot", knot_below.eqNullSafe(F.col("_key")))
+
+
+def _short_knots(quantiles: DataFrame, max_bytes: int) -> list[tuple[int, str]]:
+    """The quantiles, with each text cut to a prefix that still tells it from its neighbours' texts.
+
+    If the texts take more than ``max_bytes`` even so, every second knot is left out until they fit.
+    """
+    beside = [f"{side}(text) OVER (ORDER BY step) AS {side}" for side in ("lag", "lead")]
+    is_enough = "left(text, n) IS DISTINCT FROM left(lag, n) AND left(text, n) IS DISTINCT FROM left(lead, n)"
+    enough = f"get(filter({sql_array(_PREFIX_LENGTHS, 'INT')}, n -> {is_enough}), 0)"
+    shortened = f"coalesce(left(text, {enough}), text) AS text"
+    knots = checkpoint(quantiles.selectExpr("*", *beside).selectExpr("step", "number", shortened))
+    sizes, stride = [size for _, size in sorted(knots.selectExpr("step", "octet_length(text)").collect())], 1
+    while sum(sizes[stride - 1 :: stride]) > max_bytes:
+        stride *= 2
+    return sorted(set(map(tuple, knots.where(f"(step + 1) % {stride} = 0").drop("step").collect())), key=record_order)
+
 
+def learn_positions(records: DataFrame, model_path: PathLike, knot_count: int = 249, max_bytes: int = 1 << 20) -> None:
+    """Fit a model of at most ``knot_count`` knots, whose texts take at most ``max_bytes``, and store it.
 
-def learn_positions(records: DataFrame, model_path: PathLike, sample_size: int = RANK_SAMPLE_SIZE) -> None:
-    """Fit a model of at most 1000 + n/100 values, and never more than ``MAX_KNOTS`` knots, and store it."""
+    A knot is four values, so the default model has 1000 however many records there are.
+    """
+    require_positive(knot_count=knot_count, max_bytes=max_bytes)
     records = records.select("number", "text")
     total = records.count()
-    knot_count = min(MAX_KNOTS, (1000 + total // 100) // _VALUES_PER_KNOT - 1)
-    quantiles = quantile_rows(sort_records(bounded_sample(records, sample_size, total)), knot_count - 1)
-    knots = list(dict.fromkeys((row["number"], row["text"]) for row in sorted(quantiles.collect())))
+    knots = _short_knots(quantile_records(records, max(1, min(knot_count, total) - 1), total), max_bytes)[:knot_count]
 
     counted = _locate(records, knots).groupBy("_segment", "_on_knot").count().collect()
     counts = {(segment, on_knot): count for segment, on_knot, count in counted}

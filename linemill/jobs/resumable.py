@@ -15,26 +15,24 @@ from pyspark.sql import SparkSession
 
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.draws import DEFAULT_SEED
-from linemill.functions.ordering import record_key
 from linemill.functions.shards import DEFAULT_SHARDS, shard_span
-from linemill.jobs.sort import sort_tasks, write_sorted
-from linemill.operators.bisection import among_records
-from linemill.operators.estimates import approx_split_keys
+from linemill.jobs.sort import TYPICAL_LINE_BYTES, sort_tasks
+from linemill.operators.bisection import key_bounds, with_key_range
 from linemill.operators.generation import random_lines, row_ids
-from linemill.operators.records import RECORD_SCHEMA, valid_records
+from linemill.operators.records import format_records, valid_records
+from linemill.operators.sorting import sort_records
+from linemill.sources.files import replacing_writer, secured
 from linemill.sources.filesystem import Location, input_location, output_location, require_apart
-from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import scan_lines, write_lines
-from linemill.sources.workspace import scratch_folder
+from linemill.sources.text import replace_with_lines, scan_lines, scan_many, write_lines
 
 DEFAULT_RANGES = 16
 
 _JOB_NOTE = "_job.json"
 _ATTEMPT_MARKER = "_ATTEMPT_"
 
-# Only for sizing the sample that the key ranges are cut from.
-_TYPICAL_LINE_BYTES = 30
-_SAMPLE_PER_RANGE = 2_000
+
+def _piece(folder: Location, kind: str, number: int) -> Location:
+    return folder / f"{kind}={number:010d}"
 
 
 def finished_pieces(spark: SparkSession, path: PathLike) -> dict[int, int]:
@@ -65,7 +63,7 @@ class _Attempt:
         return [piece for piece in range(piece_count) if piece not in self._finished]
 
     def folder(self, piece: int) -> Location:
-        return self._folder / f"{self._kind}={piece:010d}"
+        return _piece(self._folder, self._kind, piece)
 
     def mark_finished(self, piece: int) -> None:
         (self.folder(piece) / f"{_ATTEMPT_MARKER}{self._number}").touch()
@@ -111,31 +109,36 @@ def sort_file_resumable(
 ) -> bool:
     """Sort like ``sort_file``, one key range at a time, sorting only the ranges that are missing.
 
-    An attempt reads the input once, to set the records of its ranges apart. ``stop_after`` ends it
-    after so many ranges. Returns whether the output is published.
+    The first attempt reads the input once and sets the records of each range apart in that range's folder,
+    where their sorted lines later take their place. Input whose files have changed since raises
+    ``FileExistsError``. ``stop_after`` ends an attempt after so many ranges. Returns whether the output is
+    published.
     """
     require_positive(ranges=ranges)
     output = output_location(spark, output_path, [input_path])
     source = input_location(spark, input_path)
-    require_apart(spark, f"{output}.partial", [source])
+    partial = require_apart(spark, f"{output}.partial", [source])
     records = valid_records(scan_lines(spark, source))
-    extent = source.extent()
-
-    def cut_ranges() -> list[tuple[int, str]]:
-        cuts = approx_split_keys(records, ranges, ranges * _SAMPLE_PER_RANGE, extent.byte_count // _TYPICAL_LINE_BYTES)
-        return [(number, text) for _, number, text in sorted(cuts.collect())]
-
-    arguments = {"input": source.path, "ranges": ranges, "modified_at": source.modified_at(), **extent._asdict()}
-    attempt = _Attempt(output, "range", arguments, cut_ranges)
-    wanted = attempt.missing(ranges)[:stop_after]
-    if wanted:
-        keyed = records.selectExpr("*", f"{record_key()} AS _key")
-        ranged = among_records(keyed, "_key", attempt.plan, "key_range").drop("_key")
-        parts = sort_tasks(spark, extent.byte_count // ranges)
-        with scratch_folder(spark, "key-ranges") as scratch:
-            write_table(ranged.where(ranged["key_range"].isin(wanted)), scratch, by=["key_range"])
-            set_apart = read_table(spark, scratch, f"{RECORD_SCHEMA}, key_range INT")
-            for key_range in wanted:
-                write_sorted(set_apart.where(f"key_range = {key_range}"), attempt.folder(key_range), parts)
-                attempt.mark_finished(key_range)
+    byte_count = source.extent().byte_count
+
+    def set_ranges_apart() -> dict[str, list]:
+        bounds = key_bounds(records, ranges, byte_count // TYPICAL_LINE_BYTES)
+        lines = format_records(with_key_range(records, bounds))
+        ranged = lines.selectExpr("lpad(key_range, 10, '0') AS range", "value")
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        replacing_writer(ranged, ["range"]).options(**unmarked).text(partial.path)
+        return {"bounds": bounds, "buckets": [_piece(partial, "range", each).fingerprint() for each in range(ranges)]}
+
+    arguments = {"input": source.path, "files": source.fingerprint(), "ranges": ranges}
+    attempt = _Attempt(output, "range", arguments, set_ranges_apart)
+    for key_range in attempt.missing(ranges)[:stop_after]:
+        folder = attempt.folder(key_range)
+        if folder.fingerprint() == attempt.plan["buckets"][key_range]:
+            unsorted = valid_records(scan_many(spark, [folder] if folder.exists() else []))
+        else:
+            # An attempt was stopped while it replaced these records.
+            unsorted = with_key_range(records, attempt.plan["bounds"]).where(f"key_range = {key_range}")
+        ordered = sort_records(unsorted.select("number", "text"), partitions=sort_tasks(spark, byte_count // ranges))
+        replace_with_lines(secured(format_records(ordered)), output_location(spark, folder))
+        attempt.mark_finished(key_range)
     return attempt.publish_if_whole(ranges)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linemill.functions.literals import sql_array
-from linemill.functions.ordering import record_key_array
+from linemill.functions.ordering import record_key, record_key_array, record_order
+
+_BOUND_CHARACTERS = 48
 
 
 def among_numbers(df: DataFrame, column: str, bounds: Sequence[int], name: str) -> DataFrame:
     """Add how many of the ``bounds`` are at most the integer ``column``."""
-    return _bisect(df, column, sql_array(bounds, "BIGINT"), len(bounds), name)
+    return _bisect(df, column, F.expr(sql_array(bounds, "BIGINT")), len(bounds), name)
 
 
 def among_records(df: DataFrame, column: str, bounds: Sequence[tuple[int, str]], name: str) -> DataFrame:
@@ -20,14 +23,34 @@ def among_records(df: DataFrame, column: str, bounds: Sequence[tuple[int, str]],
     return _bisect(df, column, record_key_array(bounds), len(bounds), name)
 
 
-def _bisect(df: DataFrame, column: str, bounds: str, length: int, name: str) -> DataFrame:
+def key_bounds(records: DataFrame, ranges: int, row_count: int, draws_per_range: int = 100) -> list[tuple[int, str]]:
+    """Fewer than ``ranges`` ascending keys that divide about ``row_count`` records into ranges of similar size.
+
+    They only share out work, and no result depends on where they fall. Their texts are cut short, so
+    they need not be records.
+    """
+    if ranges < 2:
+        return []
+    fraction = min(1.0, ranges * draws_per_range / max(1, row_count))
+    drawn = records.sample(fraction, seed=0).selectExpr("number", f"left(text, {_BOUND_CHARACTERS})").collect()
+    keys = sorted(map(tuple, drawn), key=record_order)
+    return list(dict.fromkeys(keys[cut * len(keys) // ranges] for cut in range(1, ranges))) if keys else []
+
+
+def with_key_range(records: DataFrame, bounds: Sequence[tuple[int, str]]) -> DataFrame:
+    """Add each record's ``key_range``: how many of the ``bounds`` are at most the record."""
+    return among_records(records.selectExpr("*", f"{record_key()} AS _key"), "_key", bounds, "key_range").drop("_key")
+
+
+def _bisect(df: DataFrame, column: str, bounds: Column, length: int, name: str) -> DataFrame:
     """Each halving is a column of its own, so that Spark compiles the search instead of interpreting a loop."""
     steps = [1 << bit for bit in reversed(range(length.bit_length()))]
     halvings = [
         f"_at{done} + IF(get(_bounds, _at{done} + {step - 1}) <= {column}, {step}, 0) AS _at{done + 1}"
         for done, step in enumerate(steps)
     ]
-    searched = df.selectExpr("*", f"{bounds} AS _bounds", "0 AS _at0", *halvings)
+    # Without this explode, Spark would decode the bounds again for every row of a table held in memory.
+    searched = df.selectExpr("*", "explode(array(0)) AS _at0").withColumn("_bounds", bounds).selectExpr("*", *halvings)
     helpers = ["_bounds", *(f"_at{done}" for done in range(len(steps) + 1))]
     # Exploding the one result keeps a later filter from being pushed down with all halvings inlined.
     return searched.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"explode(array({helpers[-1]})) AS {name}")

@@ -1,28 +1,19 @@
-"""Cheap estimates for planning a sort. None of them shuffles the whole dataset."""
+"""Estimates for planning a sort. Each takes every record into account, and none shuffles the whole dataset."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.arguments import require_positive
 from linemill.functions.draws import DEFAULT_SEED, random_below
-from linemill.operators.selection import quantile_rows
-from linemill.operators.sorting import sort_records
-from linemill.session import parts_for
-from linemill.sources.workspace import checkpoint
+from linemill.operators.selection import quantile_records
 
-# By the Dvoretzky-Kiefer-Wolfowitz inequality, the chance that any rank in a sample of this size
-# is off by 0.5% is below 1 in 100 million.
-RANK_SAMPLE_SIZE = 400_000
-
-# A text with 0.75% of a sample of this size has 30,000 rows in it, which places its median within
-# 0.3% of rank (one standard deviation).
-HEAVY_SAMPLE_SIZE = 4_000_000
-
-_SAMPLE_ROWS_PER_TASK = 500_000
+_TEXT_COUNTERS = 1 << 14
 _SKETCH_MERGERS = 64
 
 
@@ -34,44 +25,33 @@ def sample_rows(df: DataFrame, fraction: float, identity: Sequence[str], seed: i
     return df.where(f"{random_below(scale, seed, 'sample', identity)} < {int(fraction * scale)}")
 
 
-def bounded_sample(df: DataFrame, size: int, row_count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """About ``size`` of the ``row_count`` rows, stored so that using them again does not read ``df`` again."""
-    if row_count <= size:
-        return df
-    tasks = parts_for(df.sparkSession, size, _SAMPLE_ROWS_PER_TASK)
-    return checkpoint(df.sample(size / row_count, seed=seed).repartition(tasks))
-
-
-def approx_split_keys(
-    records: DataFrame, ranges: int = 64, sample_size: int = RANK_SAMPLE_SIZE, row_count: int | None = None
-) -> DataFrame:
+def approx_split_keys(records: DataFrame, ranges: int = 64) -> DataFrame:
     """The records (``cut_no``, ``number``, ``text``) that cut the sorted order into about equal ranges.
 
-    Cuts go by text and number, so they also divide a very frequent text. A rough ``row_count``
-    saves the pass that counts the records.
+    Cuts go by text and number, so they also divide a very frequent text. Their ranks are counted over all
+    records, so ranges differ in size only where a cut falls among copies of one record.
     """
-    require_positive(ranges=ranges, sample_size=sample_size)
-    records = records.select("number", "text")
-    sample = bounded_sample(records, sample_size, records.count() if row_count is None else row_count)
-    cuts = quantile_rows(sort_records(sample), ranges).where(f"step > 0 AND step < {ranges}")
+    require_positive(ranges=ranges)
+    cuts = quantile_records(records, ranges).where(f"step > 0 AND step < {ranges}")
     return cuts.selectExpr("step AS cut_no", "number", "text")
 
 
-def approx_heavy_texts(records: DataFrame, share: float = 0.01, sample_size: int = HEAVY_SAMPLE_SIZE) -> DataFrame:
-    """Each ``text`` with at least ``share`` of the records, its ``record_estimate`` and a ``middle_number``.
+def approx_heavy_texts(records: DataFrame, share: float = 0.01) -> DataFrame:
+    """Each ``text`` with at least ``share`` of the records, its count as ``record_estimate``, and a ``middle_number``.
 
-    Texts with between half that share and the whole of it may or may not be reported.
+    A first pass adds all records up in a fixed number of counters, by the hash of their text. Only the few
+    texts whose counter reaches the share are then counted one by one.
     """
     if not 0.0001 <= share <= 1:
         raise ValueError(f"share must be between 0.0001 and 1, not {share!r}")
-    total = records.count()
-    sample = bounded_sample(records.select("number", "text"), sample_size, total)
-    estimate = f"bigint(round(count(*) * {max(1.0, total / sample_size)}D)) AS record_estimate"
-    heavy = sample.groupBy("text").agg(F.expr(estimate)).where(f"record_estimate >= {0.75 * share * total}")
-    # Only about 1 / (0.75 * share) texts can pass. The sketch holds exact 64-bit values, where
-    # approx_percentile would round them to doubles.
+    counter = F.pmod(F.xxhash64("text"), _TEXT_COUNTERS)
+    counts = dict(records.groupBy(counter).count().collect())
+    least = math.ceil(Fraction(str(share)) * sum(counts.values()))
+    suspects = records.where(counter.isin([each for each, count in counts.items() if count >= least]))
+    # The sketch holds exact 64-bit values, where approx_percentile would round them to doubles.
     middle = "kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(number, 4000), 0.5) AS middle_number"
-    return sample.join(F.broadcast(heavy), "text").groupBy("text", "record_estimate").agg(F.expr(middle))
+    texts = suspects.groupBy("text").agg(F.expr("count(*) AS record_estimate"), F.expr(middle))
+    return texts.where(f"record_estimate >= {least}")
 
 
 def approx_distinct_counts(records: DataFrame, group: str, overall: str = "all") -> DataFrame:

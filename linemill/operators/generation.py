@@ -82,9 +82,16 @@ class Lottery:
         tickets = f"sum(ceil(weight / double('{heaviest!r}') * {_TICKETS_OF_HEAVIEST})) AS tickets"
         return cls(usable.groupBy("text").agg(F.expr(tickets)))
 
+    def share_drawn(self, seed: int) -> str:
+        """SQL for how far through the sorted choices a row's draw lands, from 0 to below 1."""
+        return f"({self._ticket(seed)} / {self._ticket_count})"
+
+    def _ticket(self, seed: int) -> str:
+        return random_below(self._ticket_count, seed, "text", ["row_id"])
+
     def draw(self, rows: DataFrame, seed: int) -> DataFrame:
         """Give each ``row_id`` the columns of one choice. Rows that come in the order of their ids stay in it."""
-        drawn = rows.selectExpr("*", f"{random_below(self._ticket_count, seed, 'text', ['row_id'])} AS _ticket")
+        drawn = rows.selectExpr("*", f"{self._ticket(seed)} AS _ticket")
         owns = F.expr(f"_cell = _ticket DIV {self._width} AND _ticket - _first_ticket BETWEEN 0 AND tickets - 1")
         if self._is_small:
             chosen = drawn.join(F.broadcast(self._cells), owns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,13 +11,19 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import require_positive
 from linemill.functions.lines import canonical_line
+from linemill.functions.literals import sql_array
 from linemill.functions.ordering import key_text, text_key
+from linemill.operators.bisection import among_numbers, key_bounds, with_key_range
 from linemill.operators.positions import SortedRows
 from linemill.operators.sorting import sort_records, sort_rows
+from linemill.sources.workspace import checkpoint
 
 # How many tasks may each hand their best rows to the one task that picks the overall best.
 _MAX_SHORTLISTS = 20_000
 
+# With this many key ranges, finding a hundred lines sorts a twentieth of the records.
+_NARROW_RANGES = 2048
+
 
 def count_copies(records: DataFrame) -> DataFrame:
     """Each distinct ``number`` and ``text`` with its ``copies``, which are added up before the shuffle."""
@@ -46,21 +54,47 @@ def head_and_tail(records: DataFrame, count: int = 100) -> DataFrame:
     return end("head", "ASC").unionByName(end("tail", "DESC"))
 
 
-def quantile_rows(sorted_rows: DataFrame, steps: int) -> DataFrame:
-    """The row at each ``step`` from 0 to ``steps`` of the way through sorted rows, with its ``line_no``.
+def records_between(records: DataFrame, total: int, spans: Sequence[tuple[int, int]]) -> DataFrame:
+    """The records that a sort of all ``total`` would put in the given spans, in order and with their ``line_no``.
+
+    A span is a first and a last line. Spans must ascend without overlapping. The records of many narrow key
+    ranges are counted without a shuffle, and only the ranges that reach into a span are sorted.
+    """
+    records = records.select("number", "text")
+    bounds = key_bounds(records, min(_NARROW_RANGES, math.isqrt(total) + 1), total, draws_per_range=8)
+    ranged = with_key_range(records, bounds)
+    counts = dict(ranged.groupBy("key_range").count().collect())
+    edges = [edge for first, last in spans for edge in (first, last + 1)]
+
+    skipped_before, skipped, line = [], 0, 1
+    for key_range in range(len(bounds) + 1):
+        count, passed = counts.get(key_range, 0), bisect_right(edges, line)
+        is_wanted = passed % 2 == 1 or passed < bisect_left(edges, line + count)
+        skipped_before.append(skipped if is_wanted else None)
+        skipped, line = skipped + (0 if is_wanted else count), line + count
+
+    marked = ranged.selectExpr("number", "text", f"{sql_array(skipped_before, 'BIGINT')}[key_range] AS skipped")
+    ranked = rank_records(checkpoint(marked.where("skipped IS NOT NULL")))
+    placed = ranked.selectExpr("line_no + skipped AS line_no", "number", "text")
+    return among_numbers(placed, "line_no", edges, "passed").where("passed % 2 = 1").drop("passed")
+
+
+def quantile_records(records: DataFrame, steps: int, total: int | None = None) -> DataFrame:
+    """The exact record at each ``step`` from 0 to ``steps`` of the way through the order, with its ``line_no``.
 
-    Of n rows, step s takes the one at s * n / steps, rounded up, and step 0 takes the first.
+    Of n records, step s takes the one at s * n / steps, rounded up, and step 0 takes the first.
     """
-    rows = SortedRows(sorted_rows)
-    count = max(rows.count, 1)
-    first = f"IF(line_no = 1, 0, (line_no - 1) * {steps} DIV {count} + 1)"
-    last = f"line_no * {steps} DIV {count}"
-    return rows.numbered().where(f"{first} <= {last}").selectExpr(f"explode(sequence({first}, {last})) AS step", "*")
+    total = records.count() if total is None else total
+    wanted = sorted({max(1, -(-step * total // steps)) for step in range(steps + 1)})
+    first = f"IF(line_no = 1, 0, (line_no - 1) * {steps} DIV {max(total, 1)} + 1)"
+    last = f"line_no * {steps} DIV {max(total, 1)}"
+    found = records_between(records, total, [(line, line) for line in wanted])
+    return found.selectExpr(f"explode(sequence({first}, {last})) AS step", "*")
 
 
 def percentile_records(records: DataFrame) -> DataFrame:
     """The exact record at each ``pct`` from 0 to 100, with its ``line_no``."""
-    return quantile_rows(sort_records(records.select("number", "text")), 100).withColumnRenamed("step", "pct")
+    return quantile_records(records, 100).withColumnRenamed("step", "pct")
 
 
 def text_directory(records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from linemill.jobs.lookalike import generate_lookalike, learn_profile
 from linemill.jobs.position_model import learn_positions, predict_positions
 from linemill.operators import estimates
 from linemill.operators.records import RECORD_SCHEMA
+from linemill.operators.selection import percentile_records
 from linemill.plans import estimating, generating, searching
 from tests.model import (
     MAX_LONG,
@@ -22,6 +23,7 @@ from tests.model import (
     order_key,
     parse,
     records_of,
+    rows_shuffled,
     stored_lines,
     table_rows,
     tuples,
@@ -62,12 +64,18 @@ def test_heavy_texts_are_found(spark, tables):
     assert_heavy_texts(tuples(estimating.approx_heavy_texts(spark, tables)), input_records(tables))
 
 
-def test_estimates_hold_when_they_come_from_a_sample(spark):
+def test_estimates_of_many_skewed_records_do_not_depend_on_partitioning_and_shuffle_few(spark):
     text = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 7 = 0 THEN '' ELSE string(id % 5000) END AS text"
-    table = spark.range(600_000).selectExpr(f"{MAX_LONG} - id AS number", text)
-    records = list(zip(*table.toArrow().to_pydict().values()))
-    assert_balanced_cuts(sorted(tuples(estimates.approx_split_keys(table))), records, 64, 0.005)
-    assert_heavy_texts(tuples(estimates.approx_heavy_texts(table, sample_size=300_000)), records)
+    tables = [spark.range(0, 600_000, 1, parts).selectExpr(f"{MAX_LONG} - id AS number", text) for parts in (2, 7)]
+    records = list(zip(*tables[0].toArrow().to_pydict().values()))
+    with rows_shuffled(spark) as shuffled:
+        cuts, other_cuts = (sorted(tuples(estimates.approx_split_keys(table))) for table in tables)
+        for table in tables:
+            assert_heavy_texts(tuples(estimates.approx_heavy_texts(table)), records)
+        percentiles = sorted(tuples(percentile_records(tables[0])))
+    assert_balanced_cuts(cuts, records, 64, 0)
+    assert cuts == other_cuts and sum(shuffled) < 600_000 / 2
+    assert [row[2:] for row in percentiles[1:]] == sorted(records, key=order_key)[5999::6000]
 
 
 def test_distinct_counts_are_close(spark, tables):
@@ -123,16 +131,27 @@ def test_predicted_windows_hold_the_true_positions(spark, tables):
     assert mean(high - low + 1 for *_, low, high in rows) <= 2 + len(keys) / 20
 
 
-def test_a_model_from_a_sample_is_small_and_interpolates_keys_it_never_saw(spark, tmp_path):
-    learn_positions(spark.range(50_000).selectExpr("id * 2 AS number", "'even' AS text"), tmp_path, sample_size=5000)
-    model = spark.read.parquet(str(tmp_path))
-    assert model.count() * len(model.columns) <= 1000 + 50_000 / 100
+def test_a_model_is_small_whatever_the_partitioning_and_interpolates_keys_it_never_saw(spark, tmp_path):
+    models = []
+    for parts in (2, 7):
+        learn_positions(spark.range(0, 450_000, 1, parts).selectExpr("id * 2 AS number", "'even' AS text"), tmp_path)
+        models.append(spark.read.parquet(str(tmp_path)).collect())
+    assert models[0] == models[1] and sum(map(len, models[0])) <= 1000
     unseen = spark.range(0, 50_000, 37).selectExpr("id + 2 AS truth", "id * 2 + 1 AS number", "'even' AS text")
     rows = tuples(predict_positions(unseen, tmp_path))
     assert all(low <= truth <= high for truth, _, low, high in rows)
     assert mean(abs(predicted - truth) for truth, predicted, *_ in rows) < 1
 
 
+@pytest.mark.parametrize("text", ["rpad(id + 1000, 70000, 'x')", "lpad(id + 1000, 70000, 'x')"])
+def test_a_model_of_very_long_texts_keeps_to_its_size(spark, tmp_path, text):
+    records = spark.range(300).selectExpr("id + 1 AS truth", "0L AS number", f"{text} AS text")
+    learn_positions(records, tmp_path, max_bytes=200_000)
+    assert spark.read.parquet(str(tmp_path)).selectExpr("sum(length(text))").first()[0] <= 200_000
+    rows = tuples(predict_positions(records, tmp_path))
+    assert all(low <= truth <= high <= low + (3 if text.startswith("rpad") else 160) for truth, _, low, high in rows)
+
+
 def test_a_model_of_no_records_puts_every_key_first(spark, tmp_path):
     key = frame(spark, [(1, "a")], RECORD_SCHEMA)
     learn_positions(key.limit(0), tmp_path)
@@ -163,6 +182,14 @@ def test_a_lookalike_resembles_the_input_without_repeating_it(spark, tables):
     assert_alike([row["value"] for row in table_rows(tables, "raw_lines")], [value for _, value in rows])
 
 
+@pytest.mark.parametrize(("numbers", "texts"), [(100, 1), (10_000, 1), (500, 20), (150_000, 3)])
+def test_a_lookalike_of_dense_numbers_does_not_repeat_them(spark, tmp_path, numbers, texts):
+    lines = [f"{number}. Line {text}" for text in range(texts) for number in range(1, numbers + 1)] + ["junk"] * 9
+    learn_profile(frame(spark, zip(lines), "value STRING"), tmp_path / "profile")
+    generate_lookalike(spark, tmp_path / "profile", tmp_path / "made")
+    assert_alike(lines, stored_lines(tmp_path / "made"))
+
+
 def test_a_profile_keeps_no_rare_text_and_generates_repeatably(spark, tmp_path):
     rng = random.Random(1)
     lines = [f"7. rare text {rng.random()}" for _ in range(3000)]

@@ -8,6 +8,7 @@ from linemill import (
     VerificationError,
     merge_files,
     merge_sorted,
+    read_output,
     sort_and_verify,
     sort_each_file,
     sort_file,
@@ -16,11 +17,19 @@ from linemill import (
     verify_sorted,
 )
 from linemill.jobs import in_place, resumable
-from linemill.jobs.sort import DONE_FILES, DONE_FILES_SCHEMA, sort_tasks
+from linemill.jobs.sort import DONE_FILES, DONE_FILES_SCHEMA, merge_each_folder, sort_tasks
 from linemill.sources.parquet import read_table
-from linemill.sources.workspace import shared_root
 from tests.awkward import awkward_lines
-from tests.model import local, part_files, sorted_lines, stored_bytes, stored_lines, tuples, write_file
+from tests.model import (
+    part_files,
+    plans_run,
+    rows_shuffled,
+    sorted_lines,
+    stored_bytes,
+    stored_lines,
+    tuples,
+    write_file,
+)
 
 DIRTY = ["0. first", *(line or "" for line in awkward_lines(random.Random(1), 3000))]
 
@@ -108,6 +117,14 @@ def test_each_file_is_sorted_alone_and_empty_results_are_recorded(spark, tmp_pat
     assert done == {"large": len(sorted_lines(DIRTY)), "small one": 2, "junk": 0, "empty": 0}
 
 
+def test_every_merge_gets_an_output_even_an_empty_one(spark, tmp_path):
+    for name, lines in {"1/a": ["2. b"], "1/b": ["1. a"], "2/a": ["junk"], "3/a": []}.items():
+        write_file(tmp_path / "in" / name, lines)
+    merge_each_folder(spark, tmp_path / "in", tmp_path / "out")
+    outputs = [sorted(tuples(read_output(spark, tmp_path / f"out/merge_id={merge_id}"))) for merge_id in (1, 2, 3)]
+    assert outputs == [[(1, "1. a"), (2, "2. b")], [], []]
+
+
 def test_a_verified_output_is_marked(spark, tmp_path):
     sides = sort_and_verify(spark, write_file(tmp_path / "in", ["2. b", "junk", "1. a"]), tmp_path / "out")
     assert [side[:4] for side in tuples(sides)] == [("input", 3, 2, 1), ("output", 2, 2, 0)]
@@ -133,9 +150,24 @@ def test_verification_catches_a_damaged_output(spark, tmp_path, parts, fault):
 def test_sorting_in_place_leaves_only_the_sorted_data(spark, tmp_path):
     old = write_file(tmp_path / "data/old.txt", DIRTY)
     for _ in range(2):
-        sort_in_place(spark, old.parent)
-        assert stored_lines(old.parent) == sorted_lines(DIRTY)
+        with rows_shuffled(spark) as shuffled:
+            sort_in_place(spark, old.parent)
+        assert stored_lines(old.parent) == sorted_lines(DIRTY) and sum(shuffled) == len(sorted_lines(DIRTY))
         assert names_in(tmp_path) == ["data"] and not old.exists()
+        assert all(path.is_file() for path in old.parent.iterdir())
+
+
+def test_sorting_in_place_refuses_a_folder_with_files_that_it_would_not_read(spark, tmp_path):
+    files = [write_file(tmp_path / "data" / name, ["1. a"]) for name in ("a.txt", "_b.txt", "_old/c.txt", "sub/.d")]
+    with pytest.raises(ValueError, match="_b.txt, _old/c.txt, sub/.d"):
+        sort_in_place(spark, tmp_path / "data")
+    assert all(file.exists() for file in files) and names_in(tmp_path) == ["data"]
+
+
+def test_sorting_in_place_writes_over_what_a_killed_sort_left(spark, tmp_path, small_splits):
+    write_file(tmp_path / ".data.txt.linemill-sorted/_temporary/0/part-linemill-00000.txt", ["1. left by a crash"])
+    sort_in_place(spark, write_file(tmp_path / "data.txt", DIRTY[:400]))
+    assert stored_lines(tmp_path / "data.txt") == sorted_lines(DIRTY[:400]) and names_in(tmp_path) == ["data.txt"]
 
 
 def test_sorting_in_place_keeps_the_old_data_if_the_sort_fails(spark, tmp_path, monkeypatch):
@@ -157,7 +189,7 @@ def test_sorting_in_place_recovers_from_a_stop_while_publishing(spark, tmp_path,
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(in_place, "replace_with_lines", lose_old_data_and_stop)
+        patch.setattr(in_place, "copy_parts", lose_old_data_and_stop)
         sort_in_place(spark, old.parent)
 
     old.write_text("1. added after the stop\n")
@@ -166,7 +198,7 @@ def test_sorting_in_place_recovers_from_a_stop_while_publishing(spark, tmp_path,
 
     old.write_text("")
     sort_in_place(spark, old.parent)
-    assert stored_lines(old.parent) == sorted_lines(DIRTY)
+    assert stored_lines(old.parent) == sorted_lines(DIRTY) and names_in(tmp_path) == ["data"]
 
     write_file(old, ["1. added after the recovery"])
     sort_in_place(spark, old.parent)
@@ -175,11 +207,10 @@ def test_sorting_in_place_recovers_from_a_stop_while_publishing(spark, tmp_path,
 
 def test_a_stopped_sort_goes_on_with_the_ranges_that_are_missing(spark, tmp_path):
     source, output, partial = write_file(tmp_path / "in", DIRTY), tmp_path / "out", tmp_path / "out.partial"
-    work_folders = set(local(shared_root(spark)).glob("linemill/key-ranges-*"))
 
     assert not sort_file_resumable(spark, source, output, ranges=5, stop_after=2)
     assert not output.exists()
-    kept = {part.name for part in part_files(partial)}
+    kept = {part.name for done in (0, 1) for part in part_files(partial / f"range={done:010d}")}
     write_file(partial / "range=0000000002/part-00000-half-written.txt", ["1. left by a crash"])
     with pytest.raises(FileExistsError, match="other arguments"):
         sort_file_resumable(spark, source, output, ranges=6)
@@ -192,13 +223,32 @@ def test_a_stopped_sort_goes_on_with_the_ranges_that_are_missing(spark, tmp_path
 
     assert sort_file_resumable(spark, source, output, ranges=5)
     assert part_files(output) == parts and names_in(tmp_path) == ["in", "out"]
-    assert set(local(shared_root(spark)).glob("linemill/key-ranges-*")) <= work_folders
+    assert sorted(tuples(read_output(spark, output))) == list(enumerate(sorted_lines(DIRTY), 1))
 
     write_file(source, ["1. other input"])
     with pytest.raises(FileExistsError, match="other input"):
         sort_file_resumable(spark, source, output, ranges=5)
 
 
+def test_after_a_crash_the_input_is_not_read_again_and_must_be_unchanged(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    source, output = write_file(tmp_path / "unsorted/a", DIRTY), tmp_path / "out"
+    sort_file_resumable(spark, source.parent, output, ranges=3, stop_after=1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(resumable, "replace_with_lines", stop)
+        sort_file_resumable(spark, source.parent, output, ranges=3)
+    with plans_run(spark) as plans:
+        assert sort_file_resumable(spark, source.parent, output, ranges=3)
+    assert plans and not any(str(source.parent) in plan for plan in plans)
+    assert stored_lines(output) == sorted_lines(DIRTY) and names_in(tmp_path) == ["out", "unsorted"]
+
+    write_file(source, reversed(DIRTY))
+    with pytest.raises(FileExistsError, match="other input"):
+        sort_file_resumable(spark, source.parent, output, ranges=3)
+
+
 def test_a_resumable_sort_of_nothing_gives_an_empty_output(spark, tmp_path):
     assert sort_file_resumable(spark, write_file(tmp_path / "in", ["junk"]), tmp_path / "out", ranges=2)
     assert stored_lines(tmp_path / "out") == []
