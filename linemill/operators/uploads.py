@@ -14,47 +14,59 @@ from linemill.operators.sorting import sort_rows
 
 _WORD_LINES = 60
 
+LINE_WORD = f"((line_no - 1) DIV {_WORD_LINES})"
+LINE_BIT = f"shiftleft(1L, int((line_no - 1) % {_WORD_LINES}))"
+
 # Words are summed up in blocks of 2**14, and then twice in blocks of 2**22 of those. That covers
 # all line numbers, so no step holds more than 2**22 rows of one upload.
-_BLOCKS = ("shiftright(_at, 14)", "shiftright(_at, 22)", "0L")
+_BLOCK_BITS = 14
+_LARGER_BLOCKS = ("shiftright(_at, 22)", "0L")
+
+_EXTREMES = ("min(end_line) AS end_line", "max(top_line) AS top_line")
 
-_EXTREMES = ("min(end_line) AS end_line", "max(top_line) AS top_line", "min(first_batch) AS first_batch")
+# The columns beside upload_id and block.
+WORD_SCHEMA = "word BIGINT, bits BIGINT, end_line BIGINT, top_line BIGINT"
+SUMMARY_SCHEMA = (
+    "line_count BIGINT, first_line BIGINT, first_gap BIGINT, lines_to_end BIGINT, end_line BIGINT, top_line BIGINT"
+)
 
-WORD_KEY = ("upload_id", "word")
-WORD_SCHEMA = "upload_id BIGINT, word BIGINT, bits BIGINT, end_line BIGINT, top_line BIGINT, first_batch BIGINT"
 STATUS_SCHEMA = (
-    "upload_id BIGINT, line_count BIGINT, end_line BIGINT, missing_count BIGINT, first_missing BIGINT, "
-    "status STRING, first_batch BIGINT"
+    "upload_id BIGINT, line_count BIGINT, end_line BIGINT, missing_count BIGINT, first_missing BIGINT, status STRING"
 )
 
 
-def arrival_words(lines: DataFrame, batch_id: int = 0) -> DataFrame:
+def arrival_words(lines: DataFrame) -> DataFrame:
     """The words of lines that have ``upload_id``, ``line_no`` from 1, and ``is_last``."""
     return combine_words(
         lines.selectExpr(
             "upload_id",
-            f"(line_no - 1) DIV {_WORD_LINES} AS word",
-            f"shiftleft(1L, int((line_no - 1) % {_WORD_LINES})) AS bits",
+            f"shiftright({LINE_WORD}, {_BLOCK_BITS}) AS block",
+            f"{LINE_WORD} AS word",
+            f"{LINE_BIT} AS bits",
             "IF(is_last, line_no, NULL) AS end_line",
             "line_no AS top_line",
-            f"{batch_id}L AS first_batch",
         )
     )
 
 
 def combine_words(words: DataFrame) -> DataFrame:
     """Reduce words to one row per upload and word."""
-    return words.groupBy(*WORD_KEY).agg(*map(F.expr, ["bit_or(bits) AS bits", *_EXTREMES]))
+    return words.groupBy("upload_id", "block", "word").agg(*map(F.expr, ["bit_or(bits) AS bits", *_EXTREMES]))
+
+
+def block_summaries(words: DataFrame) -> DataFrame:
+    """From all combined words of some blocks, one row per block with all that a status needs."""
+    return _join_spans(_span_per_word(words).withColumnRenamed("block", "_block")).withColumnRenamed("_at", "block")
 
 
-def upload_status(words: DataFrame) -> DataFrame:
-    """From all combined words of some uploads, what each still lacks and whether it is finished.
+def upload_status(summaries: DataFrame) -> DataFrame:
+    """From the summaries of all blocks of some uploads, what each still lacks and whether it is finished.
 
     An upload ends at its first line marked as last. It is ``open`` without such a line,
     ``finished`` once all lines up to there have come, and otherwise ``incomplete``.
     """
-    spans = _span_per_word(words)
-    for block in _BLOCKS:
+    spans = summaries.withColumnRenamed("block", "_at")
+    for block in _LARGER_BLOCKS:
         spans = _join_spans(spans.selectExpr("*", f"{block} AS _block"))
     status = "CASE WHEN end_line IS NULL THEN 'open' WHEN missing_count = 0 THEN 'finished' ELSE 'incomplete' END"
     return spans.selectExpr(
@@ -64,7 +76,6 @@ def upload_status(words: DataFrame) -> DataFrame:
         "coalesce(end_line - lines_to_end, top_line - line_count) AS missing_count",
         "CASE WHEN missing_count = 0 THEN NULL WHEN first_line > 1 THEN 1 ELSE first_gap END AS first_missing",
         f"{status} AS status",
-        "first_batch",
     )
 
 

@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from linemill.operators.uploads import (
+    LINE_BIT,
+    LINE_WORD,
+    SUMMARY_SCHEMA,
+    WORD_SCHEMA,
+    arrival_words,
+    block_summaries,
+    combine_words,
+    upload_status,
+)
+from linemill.sources.block_table import BlockTable, only_keys_of
+from linemill.sources.filesystem import Location
+from linemill.sources.workspace import checkpoint
 
 LINE_KEY = ["upload_id", "line_no"]
 
 
-def thin_copies(feed: DataFrame) -> DataFrame:
-    """Keep one copy of a line in each batch of rows that a task reads.
+class Arrivals:
+    """Remembers which lines have come, in one bit each. A copy may come at any time, so none is forgotten."""
 
-    Stateful operators get every row of a key in one task and, unlike aggregates, do nothing before
-    the shuffle. Without this, a sender that repeats one line endlessly would hold up the whole stream.
-    """
+    def __init__(self, spark: SparkSession, root: Location):
+        self._words = BlockTable(spark, root / "arrivals", WORD_SCHEMA, SUMMARY_SCHEMA)
 
-    def first_of_each(batches):
-        for batch in batches:
-            keys = pa.table(batch.select(LINE_KEY)).append_column("row", pa.array(np.arange(len(batch))))
-            yield batch.take(keys.group_by(LINE_KEY).aggregate([("row", "min")])["row_min"].combine_chunks())
+    def note(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Note a batch's lines, and return the words that their blocks had before it."""
+        words = checkpoint(arrival_words(lines))
+        known = self._words.read(words, before=batch_id)
+        self._words.write(combine_words(known.unionByName(words)), batch_id, block_summaries)
+        return known
 
-    return feed.mapInArrow(first_of_each, feed.schema)
+    def first_copies(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Note a batch's lines, and return those that no earlier batch had, each once.
 
+        Tasks merge their own copies before the shuffle, so a sender that repeats one line holds nobody up.
+        """
+        known = self.note(lines.selectExpr(*LINE_KEY, "false AS is_last"), batch_id).select("upload_id", "word", "bits")
+        marked = lines.distinct().selectExpr("*", f"{LINE_WORD} AS word").join(known, ["upload_id", "word"], "left")
+        return checkpoint(marked.where(f"coalesce(bits, 0) & {LINE_BIT} = 0").select(lines.columns))
 
-def first_copies(feed: DataFrame) -> DataFrame:
-    """Each line once. A copy may come at any time, so the key of every line stays in the state store."""
-    return thin_copies(feed).dropDuplicates(LINE_KEY)
+    def status_after(self, batch_id: int) -> DataFrame:
+        """The status of the uploads that a batch had lines of, from the summaries of their blocks."""
+        directory = self._words.directory
+        return upload_status(directory.read(narrow=only_keys_of(directory.change(batch_id), ["upload_id"])))

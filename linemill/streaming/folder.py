@@ -2,50 +2,129 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import pairwise
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linemill.arguments import PathLike
-from linemill.jobs.sort import sort_tasks, write_sorted
-from linemill.operators.plan_facts import useful_partitions
-from linemill.operators.records import valid_records
+from linemill.arguments import PathLike, require_positive
+from linemill.functions.ordering import record_order
+from linemill.jobs.sort import TYPICAL_LINE_BYTES, sort_tasks, write_sorted_groups
+from linemill.operators.bisection import key_bounds, with_key_range
+from linemill.operators.records import format_records, valid_records
 from linemill.sources.filesystem import Location
-from linemill.sources.text import read_outputs, scan_lines
+from linemill.sources.text import scan_many, scan_numbered, write_lines
 from linemill.sources.versions import Versions
+from linemill.streaming.inbox import DEFAULT_BATCH_BYTES
 from linemill.streaming.job import StreamingJob
 
+_MANIFEST = "lines/_parts.json"
+_LEAST_KEY = (-(2**63), "")
+_MOST_NEW_PARTS = 4096
+
+
+class _Part(NamedTuple):
+    """The records from the key ``start`` up to that of the next part, and where they are stored."""
+
+    start: tuple[int, str]
+    version: int
+    key_range: int
+
 
 class FolderSorter(StreamingJob):
-    """Publishes a new version of the sorted text after each batch, made from the last version and the batch.
+    """Stores each batch's valid lines as a run, and merges the runs into the sorted dataset when it has caught up.
 
-    New keys fall all over the order, so every version is written in full. Choose an interval that
-    is long against the time that takes.
+    A batch of ``backlog_bytes`` or more means that more files are waiting, so nothing is published after it.
+    The dataset is a list of parts of about ``part_bytes``, each a range of keys. Publishing writes only the
+    parts that new records fall in, and then a new list.
     """
 
-    def __init__(self, spark: SparkSession, path: PathLike):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        backlog_bytes: int = DEFAULT_BATCH_BYTES // 2,
+        part_bytes: int = 1 << 30,
+    ):
         super().__init__(spark, path)
+        require_positive(backlog_bytes=backlog_bytes, part_bytes=part_bytes)
+        self._backlog_bytes, self._part_bytes = backlog_bytes, part_bytes
+        self._runs = Versions(spark, self.root / "runs")
         self._sorted = Versions(spark, self.root / "sorted")
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return self._start(lines.writeStream.foreachBatch(self._merge_batch), interval)
+        """If a backlog ends with a large batch, that is published with the next one, or by :meth:`catch_up`."""
+        return self._start(lines.writeStream.foreachBatch(self._take_batch), interval)
 
-    def _merge_batch(self, lines: DataFrame, batch_id: int) -> None:
-        if self._sorted.folder(batch_id).is_complete():
-            return
-        tasks = useful_partitions(lines)
-        if batch_id > 0:
-            previous = self._sorted.folder(batch_id - 1)
-            lines = lines.unionByName(scan_lines(self.spark, previous))
-            # A stream keeps the number of shuffle partitions it began with, which the dataset would outgrow.
-            tasks = max(tasks, sort_tasks(self.spark, previous.extent().byte_count))
-        with self._sorted.publishing(batch_id) as folder:
-            write_sorted(valid_records(lines), folder, tasks)
-        self._sorted.forget_before(batch_id - 1)
-
-    def sorted_output(self) -> Location:
-        """The newest complete version."""
-        return self._sorted.latest()
+    def catch_up(self, lines: DataFrame) -> None:
+        """Take in and publish all that has landed."""
+        self.start(lines).awaitTermination()
+        self._publish()
+
+    def sorted_parts(self) -> list[Location]:
+        """The folders that, one after the other, hold the newest complete version of the sorted text."""
+        return [self._folder(part) for part in self._manifest()[1]]
 
     def sorted_lines(self) -> DataFrame:
         """``line_no`` and ``value`` of the newest version; no rows before the first file has landed."""
-        return read_outputs(self.spark, [self._sorted.folder(number) for number in self._sorted.numbers()[-1:]], {})
+        return scan_numbered(self.spark, self.sorted_parts(), through=True).drop("source_idx")
+
+    def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
+        run = self._runs.folder(batch_id)
+        if batch_id >= self._manifest()[0]:
+            if not run.is_complete():
+                with self._runs.publishing(batch_id):
+                    write_lines(format_records(valid_records(lines)), run)
+            if run.extent().byte_count < self._backlog_bytes:
+                self._publish()
+
+    def _manifest(self) -> tuple[int, list[_Part]]:
+        """How many batches the newest version holds, and its parts."""
+        if not self._sorted.numbers():
+            return 0, []
+        batches, parts = (self._sorted.latest() / _MANIFEST).read_json()
+        return batches, [_Part(tuple(start), *place) for start, *place in parts]
+
+    def _folder(self, part: _Part) -> Location:
+        return self._sorted.folder(part.version) / f"lines/key_range={part.key_range}"
+
+    def _publish(self) -> None:
+        batches, parts = self._manifest()
+        pending = [number for number in self._runs.numbers() if number >= batches]
+        if not pending:
+            return
+        runs, version = [self._runs.folder(number) for number in pending], self._sorted.next_number()
+        touched = self._touched(parts, runs)
+        with self._sorted.publishing(version) as folder:
+            written = self._merge(runs, parts, touched, version)
+            new_parts = sorted((set(parts) - touched) | written, key=lambda part: record_order(part.start))
+            (folder / _MANIFEST).write_json([pending[-1] + 1, new_parts])
+        self._runs.forget(pending)
+        # What the previous list names stays for readers that are still at work.
+        self._sorted.forget(set(range(version - 1)) - {part.version for part in (*parts, *new_parts)})
+
+    def _touched(self, parts: list[_Part], runs: list[Location]) -> set[_Part]:
+        if len(parts) < 2:
+            return set(parts)
+        ranged = with_key_range(valid_records(scan_many(self.spark, runs)), [part.start for part in parts[1:]])
+        return {parts[key_range] for (key_range,) in ranged.select("key_range").distinct().collect()}
+
+    def _merge(self, runs: list[Location], parts: list[_Part], touched: set[_Part], version: int) -> set[_Part]:
+        """Sort the runs and the touched parts into new parts, none of which reaches across an untouched one."""
+        sources = [*runs, *map(self._folder, touched)]
+        records = valid_records(scan_many(self.spark, sources))
+        byte_count = sum(source.extent().byte_count for source in sources)
+        part_count = min(_MOST_NEW_PARTS, byte_count // self._part_bytes + 1)
+
+        old_bounds = [record_order(part.start) for part in parts[1:]]
+        cuts = [_LEAST_KEY, *key_bounds(records, part_count, byte_count // TYPICAL_LINE_BYTES)]
+        starts = {cut for cut in cuts if not parts or parts[bisect_right(old_bounds, record_order(cut))] in touched}
+        starts |= {part.start for before, part in pairwise(parts) if part in touched and before not in touched}
+        in_order = sorted(starts, key=record_order)
+
+        lines, tasks = self._sorted.folder(version) / "lines", sort_tasks(self.spark, byte_count)
+        write_sorted_groups(with_key_range(records, in_order[1:]), lines, "key_range", tasks)
+        made = (_Part(start, version, key_range) for key_range, start in enumerate(in_order))
+        return {part for part in made if self._folder(part).exists()}

@@ -10,9 +10,9 @@ from linemill.arguments import PathLike
 from linemill.functions.clock import MICROS_PER_MINUTE, utc_hour
 from linemill.functions.lines import fault_of, is_valid
 from linemill.operators.records import RECORD_SCHEMA, valid_records
-from linemill.sources.keyed_table import KeyedTable, latest_wins
+from linemill.sources.keyed_table import KeyedTable
 from linemill.sources.versions import Versions
-from linemill.streaming.feed import LINE_KEY, first_copies
+from linemill.streaming.feed import LINE_KEY, Arrivals
 from linemill.streaming.job import StreamingJob
 
 LATE_AFTER_MINUTES = 10
@@ -26,21 +26,18 @@ class RecordIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path)
+        self._arrivals = Arrivals(spark, self.root)
         self._records = Versions(spark, self.root / "records")
         self._quarantine = Versions(spark, self.root / "quarantine")
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        lines = first_copies(feed.select(*LINE_KEY, "value", "sent_at"))
-        return self._start(lines.writeStream.foreachBatch(self._store), interval)
-
-    def _store(self, lines: DataFrame, batch_id: int) -> None:
-        lines.persist()
-        try:
-            self._records.write(valid_records(lines), batch_id)
-            malformed = lines.selectExpr("*", f"{fault_of('value')} AS reason").where("reason IS NOT NULL")
-            self._quarantine.write(malformed, batch_id)
-        finally:
-            lines.unpersist()
+        return self._start(feed.select(*LINE_KEY, "value", "sent_at").writeStream.foreachBatch(self._store), interval)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        lines = self._arrivals.first_copies(batch, batch_id)
+        self._records.write(valid_records(lines), batch_id)
+        malformed = lines.selectExpr("*", f"{fault_of('value')} AS reason").where("reason IS NOT NULL")
+        self._quarantine.write(malformed, batch_id)
 
     def records(self) -> DataFrame:
         return self._records.read(f"{_PLACE_SCHEMA}, {RECORD_SCHEMA}, sent_at TIMESTAMP")
@@ -49,6 +46,11 @@ class RecordIngest(StreamingJob):
         return self._quarantine.read(f"{_PLACE_SCHEMA}, value STRING, sent_at TIMESTAMP, reason STRING")
 
 
+def _summed_by_hour(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("line_count", "malformed_count", "late_count"))
+    return counts.groupBy("hour_start").agg(*sums)
+
+
 class RejectRates(StreamingJob):
     """Keeps a table of how many distinct lines of each UTC hour were malformed or late.
 
@@ -58,21 +60,22 @@ class RejectRates(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path)
-        # An hour's count of lines only grows, so the row with the greatest is the newest.
-        newest = latest_wins(["hour_start"], ["line_count"])
-        self._hours = KeyedTable(spark, self.root / "hours", _HOURS_SCHEMA, ["hour_start"], newest)
+        self._arrivals = Arrivals(spark, self.root)
+        self._hours = KeyedTable(spark, self.root / "hours", _HOURS_SCHEMA, ["hour_start"], _summed_by_hour)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         delay = "unix_micros(received_at) - unix_micros(sent_at)"
         flagged = feed.selectExpr(
             *LINE_KEY,
             f"{utc_hour('coalesce(sent_at, received_at)')} AS hour_start",
-            f"NOT {is_valid('value')} AS malformed",
-            f"{delay} > {LATE_AFTER_MINUTES * MICROS_PER_MINUTE} AS late",
+            "1L AS line_count",
+            f"bigint(NOT {is_valid('value')}) AS malformed_count",
+            f"IF({delay} > {LATE_AFTER_MINUTES * MICROS_PER_MINUTE}, 1L, 0L) AS late_count",
         )
-        counts = ["count(*) AS line_count", "count_if(malformed) AS malformed_count", "count_if(late) AS late_count"]
-        hours = first_copies(flagged).groupBy("hour_start").agg(*map(F.expr, counts))
-        return self._start(hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert), interval)
+        return self._start(flagged.writeStream.foreachBatch(self._count), interval)
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        self._hours.upsert(self._arrivals.first_copies(batch, batch_id), batch_id)
 
     def hours(self) -> DataFrame:
         return self._hours.read().selectExpr("*", "malformed_count / line_count AS malformed_share")

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their folder, their trigger and their state store."""
+"""What all streaming jobs share: their folder and their trigger."""
 
 from __future__ import annotations
 
@@ -9,15 +9,6 @@ from linemill.arguments import PathLike, require_path
 from linemill.session import temporary_settings, unset_among
 from linemill.sources.filesystem import Location
 
-# State that never expires belongs on disk, with only each batch's changes uploaded and no lookups just to count it.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # A mounted file system renames atomically by itself. Spark's default would start several processes per rename there.
 _MOUNTED_FOLDER_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -36,6 +27,6 @@ class StreamingJob:
     def _start(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, take in what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        preferred = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if self.root.is_mounted else {})
+        preferred = _MOUNTED_FOLDER_SETTINGS if self.root.is_mounted else {}
         with temporary_settings(self.spark, unset_among(self.spark, preferred)):
             return writer.option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()

@@ -2,87 +2,55 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linemill.arguments import PathLike
-from linemill.functions.ordering import text_key
-from linemill.operators.records import parse_records
+from linemill.functions.lines import is_valid, number_of, text_of
+from linemill.functions.ordering import record_key
+from linemill.sources.block_table import BLOCK_KEY, BlockTable
 from linemill.sources.versions import Versions
-from linemill.streaming.feed import LINE_KEY, thin_copies
+from linemill.sources.workspace import checkpoint
+from linemill.streaming.feed import LINE_KEY, Arrivals
 from linemill.streaming.job import StreamingJob
 
-_BLOCK_LINES = 1024
-_FINDING_COLUMNS = ["upload_id", "line_no", "value", "previous_value"]
-_FINDING_SCHEMA = "upload_id BIGINT, line_no BIGINT, value STRING, previous_value STRING"
-_STATE_SCHEMA = "seen BINARY, waiting ARRAY<STRUCT<slot: INT, key: BINARY, number: BIGINT, value: STRING>>"
+_BLOCK_LINES = 1 << 14
+_PAIR_SCHEMA = "line_no BIGINT, value STRING, previous_value STRING"
+
 
-# The state function travels with the query, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _key_of(line: str) -> str:
+    return record_key(text_of(line), number_of(line))
 
 
 class OrderMonitor(StreamingJob):
     """Adds a finding once a valid line and the valid line above it have both come, and are out of order.
 
-    State is kept per block of 1024 lines, so a long upload is spread over all tasks. It holds one
-    bit per line, and a line's content only while a neighbour is still missing.
+    A line is one half of two pairs of neighbours. A half is stored only until its other half comes.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path)
+        self._arrivals = Arrivals(spark, self.root)
+        self._halves = BlockTable(spark, self.root / "halves", _PAIR_SCHEMA)
         self._findings = Versions(spark, self.root / "findings")
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        parsed = parse_records(thin_copies(feed.select(*LINE_KEY, "value")).selectExpr("*", "value AS raw"))
-        # A block's last line is sent to the next block too, where it takes slot 0.
-        blocks = f"sequence((line_no - 1) DIV {_BLOCK_LINES}, line_no DIV {_BLOCK_LINES})"
-        slotted = parsed.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
-            "upload_id",
-            "block",
-            f"int(line_no - block * {_BLOCK_LINES}) AS slot",
-            f"binary({text_key()}) AS key",
-            "coalesce(number, 0) AS number",
-            "raw",
-        )
-        findings = slotted.groupBy("upload_id", "block").applyInPandasWithState(
-            _check_block, _FINDING_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-        return self._start(findings.writeStream.foreachBatch(self._findings.write), interval)
+        return self._start(feed.select(*LINE_KEY, "value").writeStream.foreachBatch(self._take_batch), interval)
+
+    def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
+        # A pair goes by the number of its second line.
+        both = "stack(2, line_no, value, NULL, try_add(line_no, 1), NULL, value) AS (line_no, value, previous_value)"
+        halves = self._arrivals.first_copies(lines, batch_id).selectExpr("upload_id", both).where("line_no > 1")
+        halves = halves.selectExpr("*", f"line_no DIV {_BLOCK_LINES} AS block")
+        joined = ["max(value) AS value", "max(previous_value) AS previous_value", "count(*) = 2 AS is_whole"]
+        known = self._halves.read(halves, before=batch_id)
+        pairs = checkpoint(halves.unionByName(known).groupBy(*BLOCK_KEY, "line_no").agg(*map(F.expr, joined)))
+
+        self._halves.write(pairs.where("NOT is_whole").drop("is_whole"), batch_id, lambda _: pairs.select(BLOCK_KEY))
+        comparable = pairs.where(f"{is_valid('value')} AND {is_valid('previous_value')}")
+        descents = comparable.where(f"{_key_of('value')} < {_key_of('previous_value')}")
+        self._findings.write(descents.drop("block", "is_whole"), batch_id)
 
     def findings(self) -> DataFrame:
-        return self._findings.read(_FINDING_SCHEMA)
-
-
-def _check_block(group: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new lines to a block, and report the pairs of neighbours that are now complete and out of order."""
-    upload_id, block = map(int, group)
-    # Nothing comes before an upload's first line, so the first block does not wait for its slot 0.
-    bitmap, waiting = state.get if state.exists else (b"\1" if block == 0 else b"", [])
-    seen = int.from_bytes(bitmap, "little")
-    lines = {slot: (bytes(key), number, value) for slot, key, number, value in waiting}
-    compared = {slot for slot in lines if slot - 1 in lines}
-
-    for frame in frames:
-        for slot, key, number, value in zip(*(frame[name].tolist() for name in ("slot", "key", "number", "raw"))):
-            if key is not None and not seen >> slot & 1:
-                lines[slot] = (key, number, value)
-            seen |= 1 << slot
-
-    def awaited(slot: int) -> bool:
-        return 0 <= slot <= _BLOCK_LINES and not seen >> slot & 1
-
-    still_waiting = [(slot, *line) for slot, line in lines.items() if awaited(slot - 1) or awaited(slot + 1)]
-    state.update((seen.to_bytes(seen.bit_length() // 8 + 1, "little"), still_waiting))
-    findings = [
-        (upload_id, block * _BLOCK_LINES + slot, line[2], lines[slot - 1][2])
-        for slot, line in lines.items()
-        if slot not in compared and slot - 1 in lines and line[:2] < lines[slot - 1][:2]
-    ]
-    if findings:
-        yield pd.DataFrame(findings, columns=_FINDING_COLUMNS)
+        return self._findings.read(f"upload_id BIGINT, {_PAIR_SCHEMA}")

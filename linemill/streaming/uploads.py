@@ -3,37 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemill.arguments import PathLike
 from linemill.jobs.sort import write_sorted_groups
 from linemill.operators.joins import balanced_join
 from linemill.operators.records import valid_records
-from linemill.operators.uploads import (
-    STATUS_SCHEMA,
-    WORD_KEY,
-    WORD_SCHEMA,
-    arrival_words,
-    combine_words,
-    upload_status,
-)
-from linemill.sources.keyed_table import KeyedTable, Transform, latest_wins
+from linemill.operators.uploads import STATUS_SCHEMA
+from linemill.sources.block_table import only_keys_of
+from linemill.sources.keyed_table import KeyedTable, latest_wins
 from linemill.sources.text import read_outputs
 from linemill.sources.versions import Versions
-from linemill.streaming.feed import LINE_KEY
+from linemill.sources.workspace import checkpoint
+from linemill.streaming.feed import LINE_KEY, Arrivals
 from linemill.streaming.job import StreamingJob
 
-
-def _only_uploads_of(wanted: DataFrame) -> Transform:
-    return lambda rows: balanced_join(rows, wanted.select("upload_id"), ["upload_id"], "semi")
+_LINE_SCHEMA = "upload_id BIGINT, line_no BIGINT, value STRING"
+_HOLDING_SCHEMA = "upload_id BIGINT, pile BIGINT, line_count BIGINT, pile_lines BIGINT"
 
 
 class UploadTracker(StreamingJob):
-    """Keeps a table of each upload's status. A batch recomputes only the uploads it has lines of."""
+    """Keeps a table of each upload's status. A batch recomputes only the blocks of lines that it touches."""
 
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path)
-        self._words = KeyedTable(spark, self.root / "arrivals", WORD_SCHEMA, WORD_KEY, combine_words)
+        self._arrivals = Arrivals(spark, self.root)
         # An upload's count of lines only grows, so the row with the greatest is the newest.
         newest = latest_wins(["upload_id"], ["line_count"])
         self._status = KeyedTable(spark, self.root / "status", STATUS_SCHEMA, ["upload_id"], newest)
@@ -42,43 +37,69 @@ class UploadTracker(StreamingJob):
         return self._start(feed.writeStream.foreachBatch(self._take_batch), interval)
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        self._words.upsert(arrival_words(lines, batch_id), batch_id)
-        touched = self._words.read(narrow=_only_uploads_of(self._words.change(batch_id)))
-        self._status.upsert(upload_status(touched), batch_id)
+        self._arrivals.note(lines, batch_id)
+        self._status.upsert(self._arrivals.status_after(batch_id), batch_id)
 
     def status(self) -> DataFrame:
         """Per upload: its distinct lines, its end, how many lines it lacks, the first of them, and its status."""
-        return self._status.read().drop("first_batch")
+        return self._status.read()
 
 
 class UploadSorter(UploadTracker):
     """Also writes each upload's sorted text, once, in the batch that completes it.
 
-    Lines wait in a table, not in the state store, so a huge upload is sorted by all tasks and the
-    lines of an endless one are written only once.
+    Each batch's lines wait in a *pile*, and a table of *holdings* says which piles have lines of which
+    unfinished uploads. A finished upload is read from just its piles. Once half of a pile is published,
+    the rest moves to a new one and the old one is never read again.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path)
-        self._lines = Versions(spark, self.root / "lines")
+        self._piles = Versions(spark, self.root / "piles")
+        self._holdings = Versions(spark, self.root / "holdings")
         self._sorted = Versions(spark, self.root / "sorted")
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        if self._sorted.folder(batch_id).is_complete():
+        if self._holdings.folder(batch_id).is_complete():
             return
-        self._lines.write(lines.select(*LINE_KEY, "value"), batch_id)
         super()._take_batch(lines, batch_id)
-
         finished = self._status.change(batch_id).where("status = 'finished'")
-        before = self._status.read(before=batch_id, narrow=_only_uploads_of(finished)).where("status = 'finished'")
-        due = finished.join(before, "upload_id", "anti")
-        (oldest_batch,) = due.selectExpr("min(first_batch)").first()
-        if oldest_batch is None:
-            return
-        waiting = self._lines.read("upload_id BIGINT, line_no BIGINT, value STRING", range(oldest_batch, batch_id + 1))
-        whole = balanced_join(waiting, due.select("upload_id", "end_line"), ["upload_id"]).where("line_no <= end_line")
-        with self._sorted.publishing(batch_id) as folder:
-            write_sorted_groups(valid_records(whole).distinct(), folder, "upload_id")
+        earlier = self._status.read(before=batch_id, narrow=only_keys_of(finished, ["upload_id"]))
+        was_finished = earlier.selectExpr("upload_id", "status = 'finished' AS is_published")
+        finished = checkpoint(finished.select("upload_id", "end_line").join(was_finished, "upload_id", "left"))
+        due = finished.where("is_published IS NOT TRUE").drop("is_published")
+
+        new = balanced_join(lines.select(*LINE_KEY, "value"), finished.where("is_published"), ["upload_id"], "anti")
+        held = self._holdings.read(_HOLDING_SCHEMA, [batch_id - 1] if batch_id else [])
+        held = checkpoint(held.union(self._pile_up(new, 2 * batch_id)).join(due, "upload_id", "left"))
+        spent = self._publish(due, held, batch_id)
+
+        waiting = held.where("end_line IS NULL").drop("end_line")
+        if spent:
+            moved = balanced_join(self._piles.read(_LINE_SCHEMA, spent), waiting, ["upload_id"], "semi")
+            waiting = waiting.where(~waiting["pile"].isin(spent)).union(self._pile_up(moved, 2 * batch_id + 1))
+        self._holdings.write(waiting.hint("rebalance"), batch_id)
+        self._holdings.forget_before(batch_id)
+        self._piles.forget(spent)
+
+    def _pile_up(self, lines: DataFrame, pile: int) -> DataFrame:
+        """Store lines as a pile, and return its holdings."""
+        self._piles.write(lines, pile)
+        stored = self._piles.read(_LINE_SCHEMA, [pile])
+        holding = f"{pile}L AS pile", "count AS line_count", f"{stored.count()}L AS pile_lines"
+        return stored.groupBy("upload_id").count().selectExpr("upload_id", *holding)
+
+    def _publish(self, due: DataFrame, held: DataFrame, batch_id: int) -> list[int]:
+        """Write the due uploads' sorted text, and return the piles of which at most half is still waiting."""
+        is_spent = "2 * sum(IF(end_line IS NULL, line_count, 0)) <= max(pile_lines) AS is_spent"
+        piles = held.groupBy("pile").agg(F.count("end_line").alias("due"), F.expr(is_spent)).where("due > 0").collect()
+        if piles:
+            lines = self._piles.read(_LINE_SCHEMA, [pile["pile"] for pile in piles])
+            whole = balanced_join(lines, due, ["upload_id"]).where("line_no <= end_line")
+            if not self._sorted.folder(batch_id).is_complete():
+                with self._sorted.publishing(batch_id) as folder:
+                    write_sorted_groups(valid_records(whole).distinct(), folder, "upload_id")
+        return [pile["pile"] for pile in piles if pile["is_spent"]]
 
     def sorted_lines(self) -> DataFrame:
         """``upload_id``, ``line_no`` and ``value`` of all that has been published."""

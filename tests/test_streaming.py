@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from itertools import pairwise
+from statistics import median
 
 import pytest
 
 from linemill.plans import streams
+from linemill.session import temporary_settings
+from linemill.sources.filesystem import Location
 from linemill.sources.tables import SCHEMAS
 from linemill.streaming.edits import EditApplier
-from linemill.streaming.feed import thin_copies
+from linemill.streaming.feed import Arrivals
 from linemill.streaming.folder import FolderSorter
 from linemill.streaming.inbox import watch_table, watch_text
 from linemill.streaming.ingest import RecordIngest, RejectRates
@@ -19,7 +24,18 @@ from linemill.streaming.order import OrderMonitor
 from linemill.streaming.uploads import UploadSorter
 from tests.awkward import write_rows
 from tests.expected import assert_same, expected_result
-from tests.model import frame, parse, part_files, stored_lines, table_rows, tuples, write_file
+from tests.model import (
+    frame,
+    parse,
+    part_files,
+    plans_run,
+    rows_shuffled,
+    sorted_lines,
+    stored_lines,
+    table_rows,
+    tuples,
+    write_file,
+)
 
 
 def forget_last_batch(job_folder) -> None:
@@ -79,10 +95,12 @@ def test_edits_give_the_same_table_in_any_order(spark, tmp_path, awkward_tables)
     assert_same(job.table.lines().toArrow(), expected_result(streams.EDITED_LINES_SQL, awkward_tables))
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
-    feed = spark.range(0, 90_000, 1, 2).selectExpr("1L AS upload_id", "IF(id % 3 = 0, 1, id) AS line_no")
-    thinned = thin_copies(feed)
-    assert thinned.distinct().count() == feed.distinct().count() and thinned.where("line_no = 1").count() <= 10
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, tmp_path):
+    feed = spark.range(0, 90_000, 1, 2).selectExpr("1L AS upload_id", "IF(id < 100, id + 1, 1) AS line_no")
+    arrivals = Arrivals(spark, Location(spark, tmp_path))
+    with rows_shuffled(spark) as shuffled:
+        counts = [arrivals.first_copies(feed, batch_id).count() for batch_id in (0, 0, 1)]
+    assert counts == [100, 100, 0] and max(shuffled) < 200
 
 
 def feed_line(upload_id, line_no, value, is_last=False):
@@ -98,11 +116,54 @@ def test_an_upload_is_published_as_soon_as_it_is_whole_and_never_again(spark, tm
     assert part_files(tmp_path / "job/sorted") == published
 
 
-def test_the_order_monitor_keeps_only_lines_that_lack_a_neighbour(spark, tmp_path):
+def test_a_batch_reads_only_the_state_of_its_own_uploads(spark, tmp_path):
+    job = UploadSorter(spark, tmp_path / "job")
+
+    def take_in(batch_id, lines):
+        write_rows(tmp_path / f"inbox/{batch_id}.parquet", lines, SCHEMAS["line_feed"])
+        job.start(watch_table(spark, tmp_path / "inbox", SCHEMAS["line_feed"])).awaitTermination()
+
+    (tmp_path / "inbox").mkdir()
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        take_in(0, [feed_line(0, 2, "1. early", True)])
+        for upload_id in range(1, 5):
+            take_in(upload_id, [feed_line(upload_id, 1, "1. whole", True), feed_line(99, upload_id, "1. endless")])
+        with plans_run(spark) as plans:
+            take_in(5, [feed_line(0, 1, "2. late")])
+
+    def versions_read(table):
+        return set(map(int, re.findall(rf"job/{table}/version=(\d+)", "".join(plans))))
+
+    assert versions_read("arrivals/contents") == {0, 5} and versions_read("piles") == {0, 10, 11}
+    assert sorted(tuples(job.sorted_lines()))[:3] == [(0, 1, "1. early"), (0, 2, "2. late"), (1, 1, "1. whole")]
+    assert tuples(spark.read.parquet(str(tmp_path / "job/piles")).select("value")) == [("1. endless",)] * 4
+
+
+def test_the_order_monitor_keeps_only_lines_that_lack_a_neighbour_and_runs_no_python(spark, tmp_path):
     lines = [feed_line(1, line_no, f"{line_no}. a") for line_no in range(1, 501) if line_no != 100]
-    deliver(spark, OrderMonitor, tmp_path, "line_feed", lines)
-    state = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint"))
-    assert sorted(state.selectExpr("value.groupState.waiting.slot").first()[0]) == [99, 101, 500]
+    with plans_run(spark) as plans:
+        deliver(spark, OrderMonitor, tmp_path, "line_feed", lines)
+    halves = spark.read.parquet(str(tmp_path / "job/halves/contents")).selectExpr("coalesce(value, previous_value)")
+    assert sorted(tuples(halves)) == [("101. a",), ("500. a",), ("99. a",)]
+    assert spark.read.parquet(str(tmp_path / "job/arrivals/contents")).count() == 9
+    assert not re.search("Python|Pandas|Arrow", "".join(plans))
+
+
+def test_a_backlog_is_published_once_and_untouched_parts_are_kept(spark, tmp_path):
+    job, lines = FolderSorter(spark, tmp_path / "job", backlog_bytes=500, part_bytes=700), []
+    for name in "dbc":
+        lines += [f"{number}. {name}" for number in range(200)]
+        write_file(tmp_path / "inbox" / name, lines[-200:])
+    job.catch_up(watch_text(spark, tmp_path / "inbox", batch_bytes=1))
+    parts = set(map(str, job.sorted_parts()))
+    assert len(parts) > 4 and len(list((tmp_path / "job/sorted").iterdir())) == 1
+
+    for name, new in {"ends": ["1. a", "1. z"], "middle": ["100. c"] * 300}.items():
+        lines += new
+        write_file(tmp_path / "inbox" / name, new)
+        job.catch_up(watch_text(spark, tmp_path / "inbox"))
+    assert len(parts - set(map(str, job.sorted_parts()))) == 3
+    assert sorted(tuples(job.sorted_lines())) == list(enumerate(sorted_lines(lines), 1))
 
 
 def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path):
@@ -110,7 +171,7 @@ def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path):
         os.utime(write_file(tmp_path / "inbox" / name, lines), (modified_at, modified_at))
         job = FolderSorter(spark, tmp_path / "job")
         job.start(watch_text(spark, tmp_path / "inbox")).awaitTermination()
-        return stored_lines(job.sorted_output())
+        return [line for part in job.sorted_parts() for line in stored_lines(part)]
 
     assert take_in("recent", ["2. b", "junk"], 2e9) == ["2. b"]
     forget_last_batch(tmp_path / "job")
@@ -119,23 +180,25 @@ def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path):
 
 def test_generated_load_goes_on_after_a_restart_and_feeds_the_folder_sorter(spark, tmp_path):
     vocabulary = frame(spark, [("a",), ("b",), (None,), ("two\nlines",)], "text STRING")
-    idling = LoadGenerator(spark, tmp_path / "restarted").start(vocabulary, 100, "100 milliseconds", total=100)
+    idling = LoadGenerator(spark, tmp_path / "restarted").start(vocabulary, 700, drop_millis=100, total=70)
     while len(idling.recentProgress) < 3:
         idling.awaitTermination(0.05)
     idling.stop()
     for name in ("steady", "restarted"):
-        LoadGenerator(spark, tmp_path / name).run(vocabulary, 100, 250, "100 milliseconds")
+        LoadGenerator(spark, tmp_path / name).run(vocabulary, 1000, 250, drop_millis=100)
     lines = stored_lines(tmp_path / "steady/inbox")
     assert len(lines) == 250 and lines == stored_lines(tmp_path / "restarted/inbox")
     assert {parse(line)[1] for line in lines} == {"a", "b"}
 
     sorter = FolderSorter(spark, tmp_path / "sorter")
     sorter.start(watch_text(spark, tmp_path / "steady/inbox", batch_bytes=1)).awaitTermination()
-    assert sorted(stored_lines(sorter.sorted_output())) == sorted(lines)
+    assert sorted(tuples(sorter.sorted_lines())) == list(enumerate(sorted_lines(lines), 1))
     assert len(list((tmp_path / "sorter/sorted").iterdir())) == 2
 
 
-def test_the_load_is_as_large_as_the_feed(spark, small_tables):
-    drops = streams.stream_generate_load(spark, small_tables).collect()
-    assert sorted(drop["drop_no"] for drop in drops) == [0, 1, 2]
+def test_the_load_is_as_large_as_the_feed_and_keeps_its_rate(spark, small_tables):
+    drops = sorted(streams.stream_generate_load(spark, small_tables, lines_per_second=150).collect())
     assert sum(drop["line_count"] for drop in drops) == len(table_rows(small_tables, "line_feed"))
+    assert {drop["line_count"] for drop in drops[:-1]} == {75}
+    gaps = [(later["dropped_at"] - earlier["dropped_at"]).total_seconds() for earlier, later in pairwise(drops)]
+    assert median(gaps) == pytest.approx(0.5, rel=0.25)
