@@ -1,8 +1,10 @@
 """Generate, clean, sort, merge and concatenate very large files of ``<number>. <text>`` lines on Spark."""
 
 from linemill.jobs.concat import concat_files, concat_to_file
+from linemill.jobs.encodings import sort_mixed_encodings
 from linemill.jobs.generate import generate_file, generate_shards, generate_then_sort
 from linemill.jobs.in_place import sort_in_place
+from linemill.jobs.on_paths import run_jobs_on_paths
 from linemill.jobs.resumable import generate_file_resumable, sort_file_resumable
 from linemill.jobs.sort import merge_files, merge_sorted, sort_each_file, sort_file
 from linemill.jobs.verification import VerificationError, sort_and_verify, verify_sorted
@@ -26,12 +28,14 @@ __all__ = [
     "merge_sorted",
     "parse_records",
     "read_output",
+    "run_jobs_on_paths",
     "scan_lines",
     "sort_and_verify",
     "sort_each_file",
     "sort_file",
     "sort_file_resumable",
     "sort_in_place",
+    "sort_mixed_encodings",
     "sort_records",
     "sort_within_shards",
     "valid_records",

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linemill.functions.draws import DEFAULT_SEED
 from linemill.functions.ordering import ORDERS
 from linemill.functions.shards import DEFAULT_SHARDS
-from linemill.jobs.benchmark import benchmark_sort
+from linemill.jobs.benchmark import STANDARD_WORKLOADS, benchmark_sort
 from linemill.jobs.concat import concat_to_file
+from linemill.jobs.encodings import sort_mixed_encodings
 from linemill.jobs.generate import generate_file, generate_shards, generate_then_sort
 from linemill.jobs.in_place import sort_in_place
+from linemill.jobs.repair import repair_pieces, write_pieces
 from linemill.jobs.resumable import DEFAULT_RANGES, generate_file_resumable, sort_file_resumable
 from linemill.jobs.sort import merge_files, sort_each_file, sort_file
 from linemill.jobs.verification import VerificationError, verify_sorted
@@ -23,14 +26,17 @@ from linemill.sources.filesystem import require_apart
 from linemill.streaming.folder import FolderSorter
 from linemill.streaming.inbox import watch_text
 
+_SHOWN_ROWS = 100
+
 # Each argument is stored under the name of the job's parameter.
 _ARGUMENTS = {
     "input_path": {"help": "a text file, or a folder of them"},
     "input_paths": {"nargs": "+", "help": "text files, or folders of them"},
     "output_path": {"help": "the folder of the result"},
+    "dataset_path": {"help": "the folder of the pieces"},
     "generated_path": {"help": "the folder of the generated lines"},
     "sorted_path": {"help": "the folder of the sorted lines"},
-    "line_counts": {"nargs": "+", "type": int, "help": "the sizes to try, in lines"},
+    "line_counts": {"nargs": "*", "type": int, "default": STANDARD_WORKLOADS, "help": "default: %(default)s"},
     "--lines": {"dest": "total", "type": int, "required": True, "help": "how many lines to make"},
     "--shards": {"type": int, "default": DEFAULT_SHARDS, "help": "default: %(default)s"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "default: %(default)s"},
@@ -39,21 +45,17 @@ _ARGUMENTS = {
     "--crlf": {"dest": "line_sep", "action": "store_const", "const": "\r\n", "default": "\n", "help": "end with CRLF"},
     "--part-bytes": {"type": int, "help": "input per task; by default it follows the size of the input"},
     "--ranges": {"type": int, "default": DEFAULT_RANGES, "help": "steps to work in; default: %(default)s"},
-    "--interval": {"help": "such as '10 minutes'; without it, take in what has landed and stop"},
+    "--pieces": {"type": int, "default": 64, "help": "default: %(default)s"},
+    "--pause": {"type": float, "help": "seconds between looks; without it, take in what has landed and stop"},
 }
 
 
-def _verify(spark: SparkSession, input_path: str, output_path: str) -> None:
-    verify_sorted(spark, input_path, output_path).show(truncate=False)
-
-
-def _benchmark(spark: SparkSession, line_counts: list[int]) -> None:
-    benchmark_sort(spark, line_counts).show(truncate=False)
-
-
-def _watch(spark: SparkSession, input_path: str, output_path: str, interval: str | None) -> None:
-    require_apart(spark, output_path, [input_path])
-    FolderSorter(spark, output_path).start(watch_text(spark, input_path), interval).awaitTermination()
+def _watch(spark: SparkSession, input_path: str, output_path: str, pause: float | None) -> None:
+    sorter = FolderSorter(spark, require_apart(spark, output_path, [input_path]))
+    sorter.catch_up(watch_text(spark, input_path))
+    while pause is not None:
+        time.sleep(pause)
+        sorter.catch_up(watch_text(spark, input_path))
 
 
 _GENERATING = ("--lines", "--shards", "--seed")
@@ -68,11 +70,14 @@ _COMMANDS = {
     "sort-resumable": (sort_file_resumable, "sort, going on after a stop", ("input_path", "output_path", "--ranges")),
     "sort-in-place": (sort_in_place, "replace a dataset by its sorted version", ("input_path",)),
     "sort-each": (sort_each_file, "sort every file of a folder on its own", ("input_path", "output_path")),
+    "sort-encodings": (sort_mixed_encodings, "sort UTF-8, UTF-16 and UTF-32 files", ("input_path", "output_path")),
+    "sort-pieces": (write_pieces, "sort into pieces that can be repaired", ("input_path", "dataset_path", "--pieces")),
+    "repair": (repair_pieces, "make lost or damaged pieces again", ("input_path", "dataset_path")),
     "merge": (merge_files, "merge datasets into one sorted dataset", ("input_paths", *_SORTING)),
     "concat": (concat_to_file, "join datasets in the given order", ("input_paths", "output_path", "--crlf")),
-    "verify": (_verify, "check that an output is the sorted input", ("input_path", "output_path")),
-    "watch": (_watch, "keep all files that land in a folder sorted", ("input_path", "output_path", "--interval")),
-    "benchmark": (_benchmark, "time generating and sorting", ("line_counts",)),
+    "verify": (verify_sorted, "check that an output is the sorted input", ("input_path", "output_path")),
+    "watch": (_watch, "keep all files that land in a folder sorted", ("input_path", "output_path", "--pause")),
+    "benchmark": (benchmark_sort, "time generating and sorting", ("line_counts",)),
 }
 
 
@@ -93,8 +98,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     job, master = arguments.pop("job"), arguments.pop("master")
     try:
-        job(build_session(master), **arguments)
+        report = job(build_session(master), **arguments)
     except (ValueError, OSError, VerificationError) as error:
         print(f"linemill: {error}", file=sys.stderr)
         return 1
+    if isinstance(report, DataFrame):
+        report.show(_SHOWN_ROWS, truncate=False)
     return 0

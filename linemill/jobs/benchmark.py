@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +13,25 @@ from linemill.jobs.generate import generate_file
 from linemill.jobs.sort import sort_file
 from linemill.sources.workspace import scratch_folder
 
-# The line counts that a cluster is usually sized for: about 10 GB and 100 GB.
-STANDARD_WORKLOADS = (400_000_000, 4_000_000_000)
+# Growing sizes that end with those a cluster is usually sized for: about 10 GB and 100 GB.
+STANDARD_WORKLOADS = (4_000_000, 40_000_000, 400_000_000, 4_000_000_000)
 
-_GROWING = ("byte_count", "generate_seconds", "sort_seconds")
 
+def benchmark_sort(spark: SparkSession, line_counts: Sequence[int] = STANDARD_WORKLOADS) -> DataFrame:
+    """Generate and sort a file of each size in the shared folder, and report the times that took.
 
-def benchmark_sort(
-    spark: SparkSession, line_counts: Sequence[int], projected: Sequence[int] = STANDARD_WORKLOADS
-) -> DataFrame:
-    """Generate and sort a file of each size in the shared folder, and report the times.
-
-    Sizes in ``projected`` beyond the largest run get rows that are not ``measured`` but scaled from
-    that run. Start-up costs are scaled too, so projections from runs of a few seconds are far too high.
+    ``marginal_lines_per_second`` compares a sort with the next smaller one. It leaves the fixed cost of
+    starting a job out, and so is the rate to size a cluster by. It is null if the larger took no longer.
     """
     if not line_counts:
         raise ValueError("line_counts must not be empty")
     rows = [_measure(spark, line_count) for line_count in sorted(set(line_counts))]
-    largest = rows[-1]
-    for line_count in sorted(projected):
-        growth = line_count / largest["line_count"]
-        if growth > 1:
-            scaled = {name: type(largest[name])(largest[name] * growth) for name in _GROWING}
-            rows.append({**largest, **scaled, "line_count": line_count, "measured": False})
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    marginal = [None]
+    for smaller, larger in pairwise(rows):
+        lines, seconds = (larger[name] - smaller[name] for name in ("line_count", "sort_seconds"))
+        marginal.append(lines / seconds if seconds > 0 else None)
+    report = pa.Table.from_pylist(rows).append_column("marginal_lines_per_second", pa.array(marginal, pa.float64()))
+    return spark.createDataFrame(report)
 
 
 def _measure(spark: SparkSession, line_count: int) -> dict[str, object]:
@@ -51,7 +47,6 @@ def _measure(spark: SparkSession, line_count: int) -> dict[str, object]:
             raise RuntimeError(f"sorting {line_count} generated lines changed their size")
     return {
         "line_count": line_count,
-        "measured": True,
         "cores": spark.sparkContext.defaultParallelism,
         "byte_count": byte_count,
         "generate_seconds": sorting_started - started,

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from linemill.arguments import PathLike
 from linemill.functions.lines import canonical_line
 from linemill.functions.literals import quoted
 from linemill.jobs.cleaning import Tally
-from linemill.operators.records import FITS_ON_A_LINE, format_records, parse_records
-from linemill.operators.sorting import sort_records
+from linemill.jobs.sort import write_sorted
+from linemill.operators.records import FITS_ON_A_LINE, parse_records
 from linemill.sources.filesystem import output_location
-from linemill.sources.text import write_lines
 
 REPORT = "_report.json"
 
@@ -46,23 +45,13 @@ def merge_mixed_sources(sources: Mapping[str, DataFrame], output_path: PathLike)
 
 
 def _write_and_report(sources: Mapping[str, DataFrame], output_path: PathLike) -> dict[str, Tally]:
-    """Write the rows that are ``ok``, and the tallies beside them.
-
-    Rows are counted as they are written, which needs no pass of its own. Counting them before the
-    sort would count twice, because the sort reads its input once more to sample it.
-    """
+    """Sort and write the rows that are ``ok``, and write the tallies beside them. The others are only counted."""
     tagged = (rows.selectExpr("ok", "number", "text", f"{idx} AS source") for idx, rows in enumerate(sources.values()))
     rows = reduce(DataFrame.unionByName, tagged)
     output = output_location(rows.sparkSession, output_path)
-    seen = Observation()
-    counts = [
-        F.expr(f"count_if(source = {idx} AND ok = {field == 'kept'}) AS {field}_{idx}")
-        for idx in range(len(sources))
-        for field in Tally._fields
-    ]
-    write_lines(format_records(sort_records(rows).observe(seen, *counts).where("ok")), output)
-    counted = seen.get
-    tallies = {name: Tally(counted[f"kept_{idx}"], counted[f"dropped_{idx}"]) for idx, name in enumerate(sources)}
+    counts = Counter({(source, ok): count for source, ok, count in rows.groupBy("source", "ok").count().collect()})
+    write_sorted(rows.where("ok"), output)
+    tallies = {name: Tally(counts[idx, True], counts[idx, False]) for idx, name in enumerate(sources)}
     (output / REPORT).write_json({name: tally._asdict() for name, tally in tallies.items()})
     _log.info("wrote %s: %s", output, tallies)
     return tallies

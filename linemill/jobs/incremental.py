@@ -1,17 +1,20 @@
-"""A sorted text dataset that grows by merging newly landed files into it."""
+"""A sorted text dataset that newly landed files are merged into, and that files can be taken out of again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike
 from linemill.jobs.sort import write_ranked, write_sorted
+from linemill.operators.generation import expand_counts
 from linemill.operators.joins import balanced_join
 from linemill.operators.records import valid_records
 from linemill.sources.filesystem import Location
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import read_output, scan_lines
 from linemill.sources.versions import Versions
+from linemill.sources.workspace import checkpoint
 
 
 class SortedDataset:
@@ -44,10 +47,39 @@ class SortedDataset:
         with self._versions.publishing(number) as folder:
             ranked = write_ranked(together, folder / "lines", ties=["is_new"])
             write_table(ranked.where("is_new").select("line_no"), folder / "new_lines")
-            write_table(new.select("file_id").distinct().unionByName(merged).hint("rebalance"), folder / "files")
+            self._write_files(folder, merged.union(new.select("file_id").distinct()), self.withdrawn_files())
         self._versions.forget_before(number - 1)
         return True
 
+    def withdraw(self, lines: DataFrame) -> bool:
+        """Take whole files (``file_id``, ``value``) back out; say if a version was made.
+
+        Each of their records removes one stored copy. Files that were never merged, or are already withdrawn,
+        are ignored, and a withdrawn file is not merged again. If the dataset lacks a copy, the file has
+        changed since it was merged: that raises ``ValueError``, and nothing is published.
+        """
+        merged, withdrawn = self.merged_files(), self.withdrawn_files()
+        leaving = balanced_join(lines.select("file_id", "value"), merged.exceptAll(withdrawn), ["file_id"], "semi")
+        if leaving.isEmpty():
+            return False
+        stored = scan_lines(self._spark, self.text()).selectExpr("value", "1 AS copies")
+        signed = valid_records(stored.union(leaving.selectExpr("value", "-1 AS copies")))
+        left = checkpoint(signed.groupBy("number", "text").agg(F.sum("copies").alias("copies")))
+        for record in left.where("copies < 0").take(1):
+            raise ValueError(f"cannot withdraw more copies of '{record.number}. {record.text[:80]}' than are stored")
+
+        repeated = expand_counts(left.where("copies > 1"), ["text", "number"], "copies").drop("position")
+        number = self._versions.next_number()
+        with self._versions.publishing(number) as folder:
+            write_sorted(left.where("copies = 1").union(repeated), folder / "lines")
+            self._write_files(folder, merged, withdrawn.union(leaving.select("file_id").distinct()))
+        self._versions.forget_before(number - 1)
+        return True
+
+    def _write_files(self, folder: Location, merged: DataFrame, withdrawn: DataFrame) -> None:
+        flagged = merged.join(withdrawn.withColumn("is_withdrawn", F.lit(True)), "file_id", "left")
+        write_table(flagged.hint("rebalance"), folder / "files")
+
     def text(self) -> Location:
         """The folder of the current sorted text."""
         return self._versions.latest() / "lines"
@@ -55,6 +87,10 @@ class SortedDataset:
     def merged_files(self) -> DataFrame:
         return read_table(self._spark, self._versions.latest() / "files", "file_id BIGINT")
 
+    def withdrawn_files(self) -> DataFrame:
+        files = read_table(self._spark, self._versions.latest() / "files", "file_id BIGINT, is_withdrawn BOOLEAN")
+        return files.where("is_withdrawn").select("file_id")
+
     def read(self) -> DataFrame:
         """``line_no``, ``value`` and ``is_new``: whether the latest merge added the line to an existing dataset."""
         version = self._versions.latest()

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.lines import stored_size
-from linemill.functions.ordering import record_key, record_key_array
+from linemill.functions.literals import sql_array
+from linemill.functions.ordering import record_key
+from linemill.operators.bisection import among_numbers
+from linemill.operators.generation import expand_counts
+from linemill.operators.lookups import records_before_ends
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import RECORD_SCHEMA, format_records, valid_records
 from linemill.operators.sorting import sort_records
 from linemill.sources.files import finished_output
 from linemill.sources.filesystem import output_location
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import scan_many, write_lines
+from linemill.sources.text import scan_numbered, write_lines
+from linemill.sources.workspace import checkpoint
 
 INDEX = "_index"
 INDEX_SCHEMA = f"line_no BIGINT, byte_offset BIGINT, {RECORD_SCHEMA}"
 
+# The number of lines in each part file that has any, in name order.
+_PART_LINES = "_parts.json"
+
 
 def write_indexed(records: DataFrame, output_path: PathLike, every: int = 128) -> DataFrame:
     """Write sorted text and, beside it, an index of its first and every ``every``-th line; return the index.
@@ -31,6 +42,7 @@ def write_indexed(records: DataFrame, output_path: PathLike, every: int = 128) -
     output = output_location(spark, output_path)
     lines = SortedRows(format_records(sort_records(records.select("number", "text"))), byte_offset=stored_size())
     write_lines(lines.rows, output)
+    (output / _PART_LINES).write_json([size for size in lines.chunk_sizes() if size])
     stretches = (
         lines.rows.selectExpr("_chunk", f"{lines.line_no()} AS line_no", "value")
         .groupBy("_chunk", F.expr(f"(line_no - 1) DIV {every}"))
@@ -46,22 +58,54 @@ def write_indexed(records: DataFrame, output_path: PathLike, every: int = 128) -
     return read_table(spark, output / INDEX, INDEX_SCHEMA)
 
 
-def read_between(spark: SparkSession, path: PathLike, low: tuple[int, str], high: tuple[int, str]) -> DataFrame:
-    """The records of an indexed output from one ``(number, text)`` to another, both included, in no order.
+def read_key_ranges(spark: SparkSession, path: PathLike, ranges: DataFrame) -> DataFrame:
+    """The lines of an indexed output in each range: ``range_id``, ``line_no`` in the whole output, and ``value``.
 
-    The index narrows the range down to bytes, and only the part files that hold those are opened.
+    A range runs from ``number`` and ``text`` to ``end_number`` and ``end_text``, both included. One that is
+    reversed or has a null holds nothing. The index narrows each down to the *stretches* between its entries,
+    and only the part files that hold those are opened. Lines meet their ranges in a join on the stretch.
     """
     output = finished_output(spark, path)
-    low_key, high_key = (f"{record_key_array([end])}[0]" for end in (low, high))
-    entries = read_table(spark, output / INDEX, INDEX_SCHEMA).selectExpr("byte_offset", f"{record_key()} AS key")
-    first_byte, end_byte = entries.selectExpr(
-        f"coalesce(max(byte_offset) FILTER (WHERE key < {low_key}), 0)",
-        f"min(byte_offset) FILTER (WHERE key > {high_key})",
-    ).first()
-
-    needed, offset = [], 0
-    for part, size in output.file_sizes("/part-*").items():
-        if offset + size > first_byte and (end_byte is None or offset < end_byte):
-            needed.append(part)
-        offset += size
-    return valid_records(scan_many(spark, needed)).where(f"{record_key()} BETWEEN {low_key} AND {high_key}")
+    entries = read_table(spark, output / INDEX, INDEX_SCHEMA)
+    *lines_before, total = accumulate((output / _PART_LINES).read_json(), initial=0)
+    (every,) = entries.where("line_no > 1").selectExpr(f"coalesce(min(line_no) - 1, {max(total, 1)})").first()
+
+    ends = f"{record_key()} AS low", f"{record_key('end_text', 'end_number')} AS high"
+    sound = ranges.select("range_id", "number", "text", "end_number", "end_text").dropna()
+    sound = sound.selectExpr("*", "range_id AS lookup_id", *ends).where("low <= high")
+    located = sound.join(records_before_ends(entries, sound), "lookup_id").where("before_upper > 0")
+    stretches = "greatest(before_lower - 1, 0) AS first", "before_upper - 1 AS last"
+    spans = checkpoint(located.selectExpr("range_id", "low", "high", *stretches))
+
+    parts = [part for part, size in output.file_sizes("/part-*").items() if size]
+    line_spans = spans.selectExpr(f"first * {every} AS start", f"(last + 1) * {every} - 1 AS end")
+    needed = _parts_holding(line_spans, lines_before)
+    before = sql_array((lines_before[part] for part in needed), "BIGINT")
+    lines = scan_numbered(spark, [parts[part] for part in needed])
+    lines = lines.selectExpr(f"get({before}, source_idx) + line_no AS line_no", "value", "value AS line")
+    keyed = valid_records(lines).selectExpr("*", f"(line_no - 1) DIV {every} AS stretch", f"{record_key()} AS key")
+    # Spark cannot see that the ranges were expanded, and would take them for small enough to broadcast.
+    met = keyed.join(_stretches(spans).hint("merge"), "stretch")
+    return met.where("(key < low OR key > high) IS NOT TRUE").selectExpr("range_id", "line_no", "line AS value")
+
+
+def _parts_holding(spans: DataFrame, lines_before: list[int]) -> list[int]:
+    """The numbers of the parts that hold any line from a ``start`` to an ``end``, counted from 0."""
+    located = among_numbers(among_numbers(spans, "start", lines_before[1:], "first"), "end", lines_before[1:], "last")
+    reach = dict(located.groupBy("first").agg(F.max("last")).collect())
+    reached = accumulate((reach.get(part, -1) for part in range(len(lines_before))), max)
+    return [part for part, last in enumerate(reached) if part <= last]
+
+
+def _stretches(spans: DataFrame) -> DataFrame:
+    """Every ``stretch`` of every range. Only its first and last need the keys, which may be long."""
+    each = expand_counts(spans.selectExpr("*", "last - first + 1 AS stretches"), ["range_id"], "stretches")
+    ends = "IF(position = 0, low, NULL) AS low", "IF(position = stretches - 1, high, NULL) AS high"
+    return each.selectExpr("range_id", "first + position AS stretch", *ends)
+
+
+def read_between(spark: SparkSession, path: PathLike, low: tuple[int, str], high: tuple[int, str]) -> DataFrame:
+    """The records of an indexed output from one ``(number, text)`` to another, both included, in no order."""
+    ends = dict(zip(("number", "text", "end_number", "end_text"), (*low, *high)))
+    one_range = spark.createDataFrame(pa.Table.from_pylist([{"range_id": 0, **ends}]))
+    return valid_records(read_key_ranges(spark, path, one_range).select("value"))

@@ -11,10 +11,13 @@ from linemill.operators.landing import with_landed_day
 from linemill.operators.records import RECORD_SCHEMA, valid_records
 from linemill.sources.files import replacing_writer
 from linemill.sources.filesystem import input_location, output_location
+from linemill.sources.keyed_table import KeyedTable
 from linemill.sources.parquet import write_table
 from linemill.sources.workspace import checkpoint
 
 _SCHEMA = f"file_id BIGINT, line_no BIGINT, {RECORD_SCHEMA}, landed_day STRING"
+_LEDGER = "_ledger"
+_LEDGER_SCHEMA = "file_id BIGINT, landed_day STRING"
 
 
 def read_records_table(spark: SparkSession, table_path: PathLike) -> DataFrame:
@@ -26,21 +29,26 @@ def load_records_table(lines: DataFrame, files: DataFrame, table_path: PathLike)
     """Store the records of whole files, replacing the rows that those files had before.
 
     The files being loaded are those in ``lines`` or in their listing ``files``, which gives
-    ``landed_at``. Only days that gain or lose rows are written again.
+    ``landed_at``. Only days that gain or lose rows are read and written again. To find them, the table
+    ``_ledger`` notes each file's day before any of its rows are stored there.
     """
     spark = lines.sparkSession
     table = output_location(spark, table_path)
+    ledger = KeyedTable(spark, table / _LEDGER, _LEDGER_SCHEMA, ["file_id", "landed_day"], lambda rows: rows.distinct())
+    loading = lines.select("file_id").unionByName(files.select("file_id")).distinct()
+    loading = checkpoint(with_landed_day(loading, files).select("file_id", "landed_day"))
     rows = valid_records(with_landed_day(lines.select("file_id", "line_no", "value"), files))
     held_days: set[str] = set()
     if table.exists():
-        loading = checkpoint(lines.select("file_id").unionByName(files.select("file_id")).distinct())
         stored = read_records_table(spark, table)
-        held_days = _days(stored.select("file_id", "landed_day").distinct().join(loading, "file_id", "semi"))
-        affected = stored.where(stored["landed_day"].isin(held_days | _days(with_landed_day(loading, files))))
+        noted = stored.where(stored["landed_day"].isin(_days(ledger.read().join(loading, "file_id", "semi"))))
+        held_days = _days(noted.select("file_id", "landed_day").distinct().join(loading, "file_id", "semi"))
+        affected = stored.where(stored["landed_day"].isin(held_days | _days(loading)))
         rows = rows.unionByName(balanced_join(affected, loading, ["file_id"], "anti"))
+    ledger.upsert(loading, ledger.next_change())
 
     written = Observation()
-    observed = rows.observe(written, F.expr("collect_set(landed_day) AS days"))
+    observed = rows.hint("rebalance", "landed_day").observe(written, F.expr("collect_set(landed_day) AS days"))
     replacing_writer(observed, ["landed_day"], keep_other_groups=True).parquet(table.path)
     # Spark replaces only the days it has rows for, and a day may have lost all of its rows.
     for day in held_days.difference(written.get["days"]):

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.lines import stored_size
-from linemill.functions.literals import sql_array
 from linemill.functions.shards import DEFAULT_SHARDS, shard_at
-from linemill.operators.bisection import among_numbers
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import RECORD_SCHEMA, format_records
 from linemill.operators.sorting import sort_records, sort_rows
@@ -17,7 +15,6 @@ from linemill.session import shuffle_partitions
 from linemill.sources.filesystem import Location, output_location
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import write_lines
-from linemill.sources.workspace import checkpoint
 
 MANIFEST = "_manifest"
 
@@ -90,16 +87,8 @@ def split_sorted_by_size(
     byte_count = lines.total("byte_offset")
     budget = max(1, min(-(-byte_count // pieces), max_piece_bytes))
     described = ["min(line_no) AS first_line", "count(*) AS line_count", "sum(size) AS byte_count"]
-    by_offset = lines.with_totals_before().groupBy(F.expr(f"byte_offset DIV {budget} AS piece_no"))
-    manifest = checkpoint(by_offset.agg(*map(F.expr, described)))
-
-    # Two numbers per file to be written.
-    starts = sorted(manifest.select("first_line", "piece_no").collect())
-    tasks = max(1, min(len(starts), max(shuffle_partitions(spark), byte_count // MAX_PIECE_BYTES)))
-    by_piece = (
-        among_numbers(lines.numbered(), "line_no", [first_line for first_line, _ in starts[1:]], "slot")
-        .repartitionById(tasks, "slot")
-        .selectExpr("*", f"{sql_array((piece_no for _, piece_no in starts), 'BIGINT')}[slot] AS piece_no")
-    )
+    placed = lines.with_total_in_place("byte_offset").selectExpr("*", f"byte_offset DIV {budget} AS piece_no")
+    tasks = max(1, min(-(-byte_count // budget), max(shuffle_partitions(spark), byte_count // MAX_PIECE_BYTES)))
+    by_piece = placed.repartitionById(tasks, F.expr(f"int(piece_no % {tasks})"))
     write_lines(by_piece.sortWithinPartitions("piece_no", "line_no"), output, by=["piece_no"])
-    return _store_manifest(manifest, output)
+    return _store_manifest(placed.groupBy("piece_no").agg(*map(F.expr, described)), output)

@@ -72,13 +72,18 @@ def lookup_records(records: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def records_before_ends(records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each range, how many records sort below it (``before_lower``) and up to its end (``before_upper``)."""
+    ends = [(text_key(), "number", _BEFORE), (text_key("end_text"), "end_number", _AFTER)]
+    return _totals_at_ends(_interleave(count_copies(records), lookups, ends), "before")
+
+
 def lookup_ranges(records: DataFrame, lookups: DataFrame) -> DataFrame:
     """Locate each range from (``text``, ``number``) to (``end_text``, ``end_number``), both ends included.
 
     Gives ``record_count``, ``first_line`` and ``last_line``; an empty or reversed range has 0 and two nulls.
     """
-    ends = [(text_key(), "number", _BEFORE), (text_key("end_text"), "end_number", _AFTER)]
-    return _totals_at_ends(_interleave(count_copies(records), lookups, ends), "before").selectExpr(
+    return records_before_ends(records, lookups).selectExpr(
         "lookup_id",
         "greatest(before_upper - before_lower, 0) AS record_count",
         "IF(before_upper > before_lower, before_lower + 1, NULL) AS first_line",

@@ -7,9 +7,11 @@ carried over to the chunks after it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,10 @@ class SortedRows:
         """The sum of a named weight over all rows."""
         return sum(self._per_chunk(weight))
 
+    def chunk_sizes(self) -> list[int]:
+        """The number of rows in each chunk."""
+        return self._per_chunk("_count")
+
     def chunk_start(self, weight: str) -> str:
         """SQL for the sum of a named weight over all chunks before a row's."""
         return f"{sql_array(accumulate(self._per_chunk(weight), initial=0), 'BIGINT')}[_chunk]"
@@ -82,6 +88,26 @@ class SortedRows:
             f"{self.line_no()} AS line_no", f"* EXCEPT ({', '.join(['_row', *self._weights])})", *totals
         )
 
+    def with_total_in_place(self, weight: str) -> DataFrame:
+        """The rows with ``line_no`` and one weight's sum over all earlier rows, added up where they lie.
+
+        A window would shuffle the rows first, as it cannot know that a chunk is a partition.
+        """
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            carried = 0
+            for batch in batches:
+                totals = np.cumulative_sum(batch["_weight"], include_initial=True) + carried
+                carried = totals[-1]
+                yield batch.append_column("_in_chunk", pa.array(totals[:-1]))
+
+        weighed = self.rows.selectExpr("*", f"bigint({self._weights[weight]}) AS _weight")
+        return weighed.mapInArrow(add_up, f"{weighed.schema.toDDL()}, _in_chunk BIGINT").selectExpr(
+            f"{self.line_no()} AS line_no",
+            "* EXCEPT (_chunk, _row, _weight, _in_chunk)",
+            f"{self.chunk_start(weight)} + _in_chunk AS {weight}",
+        )
+
 
 def with_earlier(sorted_rows: DataFrame, name: str, aggregate: str, value: str, by: Sequence[str]) -> DataFrame:
     """Add the ``"sum"`` or ``"max"`` of ``value`` over the earlier rows of each row's group.

@@ -8,6 +8,7 @@ from linemill.jobs import indexing, splitting
 from linemill.operators import buckets
 from linemill.plans import duck
 from linemill.plans.inputs import raw_records, typed_records
+from linemill.sources.tables import table
 from linemill.sources.workspace import fresh_path
 
 _PLACED_LINES = f"""(
@@ -50,6 +51,21 @@ def sparse_index(spark: SparkSession, data_dir: str) -> DataFrame:
 INDEX_ENTRIES_SQL = f"SELECT line_no, byte_offset, number, text FROM {_PLACED_LINES} WHERE line_no % 128 = 1"
 
 
+def read_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sorted input with its index, and read each key range from just the files that hold it."""
+    output = fresh_path(spark, "read_key_range")
+    indexing.write_indexed(raw_records(spark, data_dir), output)
+    return indexing.read_key_ranges(spark, output, table(spark, data_dir, "key_ranges"))
+
+
+LINES_IN_RANGES_SQL = f"""
+    SELECT range_id, line_no, value
+    FROM (
+        SELECT range_id, {duck.KEY} AS low, struct_pack(t := {duck.utf16("end_text")}, n := end_number) AS high
+        FROM key_ranges WHERE COLUMNS(*) IS NOT NULL)
+    JOIN (SELECT line_no, {duck.LINE} AS value, {duck.KEY} AS key FROM {_PLACED_LINES}) ON key >= low AND key <= high"""
+
+
 def prefix_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the typed table into buckets named by text prefix, refining those with over a 64th of it."""
     return buckets.prefix_buckets(typed_records(spark, data_dir))

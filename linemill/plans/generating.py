@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from linemill.jobs.benchmark import benchmark_sort
 from linemill.operators import generation
 from linemill.plans import duck
 from linemill.sources.tables import table
-from linemill.sources.text import read_groups, read_output, scan_lines
+from linemill.sources.text import read_groups, read_output
 from linemill.sources.workspace import fresh_path
 
 
@@ -48,7 +50,7 @@ def generate_file_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     resumable.generate_file_resumable(spark, output, total, stop_after=DEFAULT_SHARDS // 2)
     resumable.generate_file_resumable(spark, output, total)
     attempts = sql_array((attempt for _, attempt in sorted(resumable.finished_pieces(spark, output).items())), "BIGINT")
-    lines = _with_shard(scan_lines(spark, output, line_numbers=True), total)
+    lines = _with_shard(read_output(spark, output), total)
     return lines.selectExpr("line_no", "shard", f"{attempts}[shard] AS attempt", "value")
 
 
@@ -92,7 +94,10 @@ def learned_lookalike_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, f"{output}/lines")
 
 
-def sort_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time generating and sorting files up to the size of the input, and project the standard workloads."""
+def sort_benchmark(spark: SparkSession, data_dir: str, line_counts: Sequence[int] | None = None) -> DataFrame:
+    """Time generating and sorting a file of each size; by default a quarter of the input, all of it, and four times it.
+
+    Pass :data:`~linemill.jobs.benchmark.STANDARD_WORKLOADS` to run up to four billion lines.
+    """
     total = table(spark, data_dir, "raw_lines").count()
-    return benchmark_sort(spark, [max(1, total // divisor) for divisor in (4, 2, 1)])
+    return benchmark_sort(spark, line_counts or [max(1, total * quarters // 4) for quarters in (1, 4, 16)])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linemill.functions.clock import utc_day
 from linemill.jobs import exporting
 from linemill.jobs.compaction import Compaction
 from linemill.jobs.edits import LineTable
@@ -13,18 +15,20 @@ from linemill.operators import sortedness
 from linemill.operators.joins import balanced_join
 from linemill.plans import duck
 from linemill.plans.inputs import run_records
-from linemill.plans.staging import as_run_folders
+from linemill.plans.staging import as_named_files
 from linemill.sources.tables import table
 from linemill.sources.text import read_output
 from linemill.sources.workspace import fresh_path
 
 NEW_SINCE = "2025-03-12 00:00:00+00:00"
+WITHDRAWN_DAY = "2025-03-03"
 
 
 def merge_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the text files of each set of runs into one sorted file, keeping repeats."""
     output = fresh_path(spark, "merge_sorted")
-    with as_run_folders(table(spark, data_dir, "run_lines")) as folder:
+    runs = table(spark, data_dir, "run_lines").selectExpr("*", "concat(merge_id, '/run', run_no, '.txt') AS name")
+    with as_named_files(runs) as folder:
         merge_each_folder(spark, folder, output)
     return read_output(spark, output, {"merge_id": "BIGINT"})
 
@@ -64,6 +68,21 @@ OLD_AND_NEW_LINES_SQL = f"""
         FROM {duck.RAW_RECORDS} LEFT JOIN input_files USING (file_id))"""
 
 
+def withdraw_files(spark: SparkSession, data_dir: str, landed_on: str = WITHDRAWN_DAY) -> DataFrame:
+    """Sort all files into a dataset, and then take out again those that landed on one UTC day."""
+    dataset = SortedDataset(spark, fresh_path(spark, "withdraw_files"))
+    lines = table(spark, data_dir, "raw_lines")
+    mistaken = table(spark, data_dir, "input_files").where(F.expr(utc_day("landed_at")) == landed_on)
+    dataset.merge(lines)
+    dataset.withdraw(balanced_join(lines, mistaken, ["file_id"], "semi"))
+    return read_output(spark, dataset.text())
+
+
+REMAINING_LINES_SQL = duck.sorted_lines(f"""(
+    FROM {duck.RAW_RECORDS}
+    ANTI JOIN (FROM input_files WHERE {duck.LANDED_DAY} = '{WITHDRAWN_DAY}') USING (file_id))""")
+
+
 def upsert_line_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the input lines, apply their corrections, and publish the sorted text of the result."""
     stored = LineTable(spark, fresh_path(spark, "upsert_line_edits"))

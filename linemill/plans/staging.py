@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemill.functions.lines import BYTE_ORDER_MARK
@@ -31,8 +30,6 @@ _MARK = sql_string(BYTE_ORDER_MARK)
 # A file has no nulls; the nearest thing is an empty line, which is just as malformed.
 _AS_LINE = "coalesce(value, '')"
 
-_RUN_LINES_PER_FILE = 1 << 14
-
 
 @contextmanager
 def as_text_dataset(lines: DataFrame) -> Iterator[Location]:
@@ -57,13 +54,15 @@ def as_files(blobs: DataFrame) -> Iterator[Location]:
 
 
 @contextmanager
-def as_run_folders(run_lines: DataFrame) -> Iterator[Location]:
-    """A subfolder per merge with a file per run, or several for a long run, that last for the block."""
-    name = f"concat(merge_id, '/run', run_no, '-', line_no DIV {_RUN_LINES_PER_FILE}, '.txt') AS name"
-    in_order = f"sort_array(collect_list(struct(line_no, {_AS_LINE} AS line))).line"
-    content = f"binary(concat({_MARK}, array_join({in_order}, char(10)), char(10)))"
-    with scratch_folder(run_lines.sparkSession, "runs") as folder:
-        write_blobs(run_lines.groupBy(F.expr(name)).agg(F.expr(f"{content} AS content")), folder)
+def as_named_files(lines: DataFrame) -> Iterator[Location]:
+    """A file for each ``name``, with its lines by ``line_no``, in a folder that lasts for the block.
+
+    A row without a line number adds nothing, and so can stand for an empty file.
+    """
+    is_first = "line_no = first(line_no) OVER (PARTITION BY name ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+    content = f"binary(IF(line_no IS NULL, '', concat(IF({is_first}, {_MARK}, ''), {_AS_LINE}, char(10)))) AS content"
+    with scratch_folder(lines.sparkSession, "files") as folder:
+        write_blobs(lines.selectExpr("name", content), folder, hidden_too=True)
         yield folder
 
 
@@ -78,7 +77,7 @@ def _with_delivery(rows: DataFrame, arrival: str) -> DataFrame:
 def _deliver(scratch: Location, partitions: int, run: Callable[[Location], StreamingQuery]) -> None:
     """Move one delivery after another into the inbox, starting the job anew for each.
 
-    Spark never merges the partitions of a stream's state, so their number has to fit the data.
+    A stream keeps the number of shuffle partitions that it began with, so that has to fit the data.
     """
     inbox = scratch / "inbox"
     inbox.make_folder()

@@ -178,6 +178,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "lineitem": [(rng.choice(NUMBERS), rng.choice([0, 0, 0, None, *range(16)])) for _ in range(300)],
         "part": list(enumerate(names)),
     }
+    tables["key_ranges"] = [(lookup_id, *ends) for lookup_id, kind, *ends in tables["lookups"] if kind == "range"]
     for name, rows in tables.items():
         write_rows(folder / f"{name}.parquet", rng.sample(rows, len(rows)), SCHEMAS[name])
 

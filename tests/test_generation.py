@@ -9,7 +9,6 @@ import xxhash
 
 from linemill import generate_file, generate_file_resumable, generate_records, generate_shards, generate_then_sort
 from linemill.functions.draws import DEFAULT_TEXTS, MAX_NUMBER
-from linemill.jobs.benchmark import STANDARD_WORKLOADS
 from linemill.operators import generation
 from linemill.plans import auditing, generating
 from linemill.session import temporary_settings
@@ -181,10 +180,9 @@ def test_one_huge_count_is_shared_among_tasks(spark, monkeypatch):
     )
 
 
-def test_the_benchmark_measures_growing_files_and_projects_larger_ones(spark, small_tables):
+def test_the_benchmark_measures_growing_files(spark, small_tables):
     total = len(table_rows(small_tables, "raw_lines"))
     rows = generating.sort_benchmark(spark, small_tables).collect()
-    assert [row["line_count"] for row in rows] == [total // 4, total // 2, total, *STANDARD_WORKLOADS]
-    assert [row["measured"] for row in rows] == [True, True, True, False, False]
-    assert rows[2]["byte_count"] == sum(len(line) + 1 for line in drawn_file(total, 8))
+    assert [row["line_count"] for row in rows] == [total // 4, total, total * 4]
+    assert rows[1]["byte_count"] == sum(len(line) + 1 for line in drawn_file(total, 8))
     assert all(row["sort_seconds"] > 0 and row["generate_seconds"] > 0 for row in rows)

@@ -30,6 +30,7 @@ QUERIES = [
     (merging.merge_sorted, merging.MERGED_RUNS_SQL),
     (merging.merge_mixed_sources, merging.MERGED_SOURCES_SQL),
     (merging.merge_new_files, merging.OLD_AND_NEW_LINES_SQL),
+    (merging.withdraw_files, merging.REMAINING_LINES_SQL),
     (merging.upsert_line_edits, merging.SORTED_EDITED_LINES_SQL),
     (merging.compact_runs, merging.COMPACTED_FILES_SQL),
     (merging.run_overlap_groups, merging.OVERLAPPING_RUNS_SQL),
@@ -46,6 +47,7 @@ QUERIES = [
     (delivery.split_sorted_evenly, delivery.EVEN_SHARDS_SQL),
     (delivery.split_sorted_by_size, delivery.SIZED_PIECES_SQL),
     (delivery.sparse_index, delivery.INDEX_ENTRIES_SQL),
+    (delivery.read_key_range, delivery.LINES_IN_RANGES_SQL),
     (delivery.prefix_buckets, delivery.PREFIX_BUCKETS_SQL),
     (searching.lookup_records, searching.FOUND_KEYS_SQL),
     (searching.lookup_ranges, searching.FOUND_RANGES_SQL),

@@ -19,7 +19,7 @@ from linemill.operators.records import RECORD_SCHEMA
 from linemill.sources.keyed_table import KeyedTable, latest_wins
 from linemill.sources.tables import SCHEMAS
 from tests.awkward import awkward_records
-from tests.model import frame, order_key, part_files, stored_bytes, stored_lines, tuples, write_file
+from tests.model import frame, order_key, part_files, rows_shuffled, stored_bytes, stored_lines, tuples, write_file
 
 RECORDS = awkward_records(random.Random(1), 1500)
 SORTED_LINES = [f"{number}. {text}" for number, text in sorted(RECORDS, key=order_key)]
@@ -59,8 +59,9 @@ def test_a_key_range_is_read_from_only_the_parts_that_hold_it(spark, tmp_path):
 
 def test_each_piece_is_one_file_of_the_listed_size(spark, tmp_path):
     records = frame(spark, [*RECORDS, (1, "m" * 9000)], RECORD_SCHEMA)
-    manifest = sorted(tuples(splitting.split_sorted_by_size(records, tmp_path, pieces=2, max_piece_bytes=3000)))
-    assert manifest[-1][0] >= len(manifest) > 8
+    with rows_shuffled(spark) as shuffled:
+        manifest = sorted(tuples(splitting.split_sorted_by_size(records, tmp_path, pieces=2, max_piece_bytes=3000)))
+    assert manifest[-1][0] >= len(manifest) > 8 and shuffled.count(len(RECORDS) + 1) == 2
     written = []
     for piece_no, first_line, line_count, byte_count in manifest:
         (part,) = part_files(tmp_path / f"piece_no={piece_no}")
@@ -103,6 +104,13 @@ def test_exports_report_what_they_left_out(spark, tmp_path):
     assert exporting.export_table_sorted(typed.limit(0), "number", "text", tmp_path) == (0, 0)
 
 
+def test_rows_that_are_left_out_of_an_export_are_not_shuffled(spark, tmp_path):
+    mostly_null = spark.range(5000).selectExpr("id", "IF(id % 50 = 0, 'kept', NULL) AS name")
+    with rows_shuffled(spark) as shuffled:
+        assert exporting.export_table_sorted(mostly_null, "id", "name", tmp_path) == (100, 4900)
+    assert max(shuffled) == 100
+
+
 def test_the_ledgers_record_refused_and_empty_jobs(spark, tmp_path):
     requests = [
         (1, "2", "file1", "same", None, None, "1", "1"),
@@ -139,6 +147,29 @@ def test_loading_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
     assert list((tmp_path / "table/landed_day=2025-03-01").iterdir()) == untouched
 
 
+def test_a_load_writes_one_file_per_small_day_and_reads_no_other_day(spark, tmp_path):
+    files = files_frame(spark, {1: day(1), 2: day(2)})
+    lines = spark.range(1000).selectExpr("id % 2 + 1 AS file_id", "id AS line_no", "'1. a' AS value")
+    loading.load_records_table(lines, files, tmp_path / "table")
+    (other_day,) = (tmp_path / "table/landed_day=2025-03-01").iterdir()
+    # Corrupted on purpose, so that reading it would fail.
+    other_day.write_text("not Parquet")
+    loading.load_records_table(lines.where("file_id = 2"), files.where("file_id = 2"), tmp_path / "table")
+
+
+def test_withdrawing_a_file_removes_only_its_own_copies_and_only_once(spark, tmp_path):
+    dataset, files = SortedDataset(spark, tmp_path), {1: ["1. a", "1. a", "2. b"], 2: ["+1.a", "3. c", "junk"]}
+    dataset.merge(lines_frame(spark, files))
+    with pytest.raises(ValueError, match="'9. never merged'"):
+        dataset.withdraw(lines_frame(spark, {2: ["9. never merged"]}))
+
+    mistaken = lines_frame(spark, {2: files[2], 7: ["2. b"]})
+    assert dataset.withdraw(mistaken) and not dataset.withdraw(mistaken)
+    assert not dataset.merge(lines_frame(spark, files))
+    assert stored_lines(dataset.text()) == files[1] and tuples(dataset.withdrawn_files()) == [(2,)]
+    assert dataset.withdraw(lines_frame(spark, files)) and tuples(dataset.read()) == []
+
+
 def test_a_file_is_merged_once_and_a_half_written_version_is_never_seen(spark, tmp_path):
     assert SortedDataset(spark, tmp_path).merge(lines_frame(spark, {1: ["2. b"], 2: ["junk"]}))
     write_file(tmp_path / "version=0000000001/lines/part-00000-half-written.txt", ["0. left by a crash"])
