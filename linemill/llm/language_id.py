@@ -41,7 +41,7 @@ class LanguageIdentifier:
         entropies, lengths = self.models.cross_entropies(grams), np.diff(grams.bounds)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         fields = {
-            "lang_pred": pa.array(self.models.languages).take(pa.array(best, mask=lengths == 0)).fill_null(UNDETERMINED),
+            "lang_pred": pa.array(np.where(lengths > 0, np.take(self.models.languages, best), UNDETERMINED)),
             "score": np.exp(_log_shares(entropies, lengths, self.sharpness).max(axis=1)) * (lengths > 0),
             "cross_entropy": pa.array(lowest, mask=lengths == 0),
             "rejected": (lowest > self.limits[best]) | (lengths == 0),

@@ -84,7 +84,8 @@ class Vocabulary:
         order = np.argsort(-masses, kind="stable")
         ranks, symbols = np.argsort(order).astype(np.int16), np.full(len(frequent) + 1, -1, np.int16)
         symbols[:own] = ranks[_SHAPES : _SHAPES + own]
-        return cls(pd.Index(np.asarray(frequent["token"])), np.append(counts, 0), symbols, ranks[:_SHAPES], masses[order])
+        tokens = pd.Index(np.asarray(frequent["token"]))
+        return cls(tokens, np.append(counts, 0), symbols, ranks[:_SHAPES], masses[order])
 
     def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of every token, and its count if it is frequent or else 0."""
@@ -140,7 +141,9 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from sums.rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _averaged_training(texts: DataFrame, shards: int, vocabulary: Vocabulary, state: np.ndarray, seed: int) -> np.ndarray:
+def _averaged_training(
+    texts: DataFrame, shards: int, vocabulary: Vocabulary, state: np.ndarray, seed: int
+) -> np.ndarray:
     """The mean state of the models that go on from ``state`` with one shard of the texts each."""
     masses = vocabulary.masses
 

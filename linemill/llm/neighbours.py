@@ -92,7 +92,7 @@ class HilbertIndex:
         return _ranked(asking.join(stored(best), "point").where("vec_id != query_id"), "query_id", self._k)
 
     def window_for(self, queries: Column, recall: float = 0.97, trial_queries: int = 256) -> int:
-        """The narrowest window that finds ``recall`` of the true neighbours of at most ``trial_queries`` of the queries.
+        """The narrowest window that finds ``recall`` of the true neighbours of up to ``trial_queries`` queries.
 
         Those are compared with all points, a block at a time. The window stays narrow where vectors lie in
         clusters or near few dimensions. For evenly spread ones it grows nearly as fast as the table.
@@ -105,7 +105,8 @@ class HilbertIndex:
             for block in (batch[first : first + _BLOCK] for batch in batches for first in range(0, len(batch), _BLOCK)):
                 probe, point, scores = _best_pairs(trial, block, count)
                 apart = np.abs(_matrix(trial["positions"])[probe] - _matrix(block["positions"])[point]).min(axis=1)
-                yield pa.record_batch({"probe": probe, "ids": block["ids"].take(point), "score": scores, "apart": apart})
+                ids = block["ids"].take(point)
+                yield pa.record_batch({"probe": probe, "ids": ids, "score": scores, "apart": apart})
 
         compared = self._points.mapInArrow(compare, "probe BIGINT, ids ARRAY<BIGINT>, score DOUBLE, apart BIGINT")
         rank = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "ids"))
@@ -134,7 +135,7 @@ class HilbertIndex:
         return self._points.join(self._rows.where(queries).select("point").distinct(), "point")
 
     def _search(self, probes: DataFrame, window: int) -> DataFrame:
-        """Each probe's ``point`` with the ``ids`` and ``score`` of the best points in every block that its window meets."""
+        """Each probe's ``point``, with the ``ids`` and ``score`` of the best points in each block of its windows."""
         count, blocks = self._k + 1, -(-self.size // _BLOCK)
 
         def dealt(rows: DataFrame, reach: int, is_probe: bool) -> DataFrame:

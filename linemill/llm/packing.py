@@ -95,7 +95,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 16_3
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")

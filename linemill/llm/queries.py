@@ -1,11 +1,13 @@
 """The corpus operators, applied with production settings to the tables of a data folder.
 
 Each query takes a session and the folder, and returns a digest of its operator's whole result.
-A constant beside a query states in DuckDB SQL what part of that result SQL can express.
+Where SQL can express that result, a constant beside the query states it for DuckDB.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ SEQUENCE_TOKENS = 2048
 SHARDS = ShardTree.regular(regions=2, racks=2, shards=4)
 GROWN_SHARDS = SHARDS.with_shard("region-2", "rack-0", 16)
 
+# DuckDB's view of each document's words.
+_WORDS = rf"""(
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+    FROM documents)"""
+
 
 def _crc32(text: str) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
@@ -41,6 +49,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(table(spark, data_dir, "documents")).groups()
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id, unnest([words[i : i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM {_WORDS} WHERE len(words) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS MATERIALIZED (
+        SELECT a.doc_id AS source, b.doc_id AS target FROM sized a JOIN sized b USING (shingle)
+        GROUP BY source, target, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS other FROM documents
+        UNION SELECT doc_id, target FROM reached JOIN links ON other = source)
+    SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id) AS n_shingles,
+        min(other) AS component_id, count(*) AS component_size
+    FROM reached GROUP BY doc_id"""
+
+
 def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of 16 and its slot there, and its shard once a 17th opens a new region.
 

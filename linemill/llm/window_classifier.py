@@ -119,7 +119,7 @@ def _window_logits(weights: gru.Weights, inputs: np.ndarray, windows: np.ndarray
 
 @dataclass
 class WindowClassifier:
-    """``vectors`` and ``evidence`` have a row for each of the ``known`` features, and a last one of zeros for the rest."""
+    """``vectors`` and ``evidence`` have a row for each ``known`` feature, and a last one of zeros for the rest."""
 
     known: pd.Index
     vectors: np.ndarray

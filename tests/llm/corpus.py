@@ -33,7 +33,9 @@ def prose(source: random.Random, count: int, vocabulary: Sequence[str] = VOCABUL
     return source.choices(vocabulary, k=count)
 
 
-def edited(source: random.Random, words: Sequence[str], edits: int, vocabulary: Sequence[str] = VOCABULARY) -> list[str]:
+def edited(
+    source: random.Random, words: Sequence[str], edits: int, vocabulary: Sequence[str] = VOCABULARY
+) -> list[str]:
     """The words after so many random insertions, deletions and substitutions."""
     words = list(words)
     for _ in range(edits):

@@ -55,7 +55,8 @@ def test_odd_rows_on_both_sides(spark):
 
 def test_empty_tables(spark):
     assert flag_contaminated(documents_of(spark, []), benchmark_of(spark, [(1, ITEM)])).collect() == []
-    assert flag_contaminated(documents_of(spark, [(1, ITEM)]), benchmark_of(spark, [])).collect() == [(1, ITEM, False, [])]
+    found = flag_contaminated(documents_of(spark, [(1, ITEM)]), benchmark_of(spark, []))
+    assert found.collect() == [(1, ITEM, False, [])]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

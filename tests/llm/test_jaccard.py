@@ -71,11 +71,13 @@ def test_groups_and_links_equal_brute_force_when_a_third_of_the_texts_are_one_fa
     pairs = similar_pairs(texts)
     labels = smallest_reachable(len(texts), pairs)
     assert sorted(join.groups().collect()) == [
-        (doc_id, len(shingles_of(text)), labels[doc_id], labels.count(labels[doc_id])) for doc_id, text in enumerate(texts)
+        (doc_id, len(shingles_of(text)), labels[doc_id], labels.count(labels[doc_id]))
+        for doc_id, text in enumerate(texts)
     ]
     classes = [texts.index(text) for text in texts]
     assert sorted(join.membership().collect()) == list(enumerate(classes))
-    assert sorted(row[:2] for row in join.links().collect()) == sorted(pair for pair in pairs if set(pair) <= set(classes))
+    between_classes = sorted(pair for pair in pairs if set(pair) <= set(classes))
+    assert sorted(row[:2] for row in join.links().collect()) == between_classes
 
 
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
@@ -101,4 +103,5 @@ def test_components_of_long_chains_and_a_large_star(spark):
     links = [*zip(chain, chain[1:]), *((node, node + 1) for node in range(300, 500))]
     links += [(999, node) for node in range(600, 999)]
     found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
-    assert sorted(found.collect()) == [pair for pair in enumerate(smallest_reachable(1000, links)) if pair[0] != pair[1]]
+    expected = [(node, root) for node, root in enumerate(smallest_reachable(1000, links)) if node != root]
+    assert sorted(found.collect()) == expected

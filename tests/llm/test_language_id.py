@@ -21,7 +21,8 @@ LANGUAGES = {
 def texts_in_languages(seed, count):
     source = random.Random(seed)
     languages = source.choices(list(LANGUAGES), k=count)
-    return [(i, " ".join(prose(source, source.randint(2, 30), LANGUAGES[lang])), lang) for i, lang in enumerate(languages)]
+    texts = [" ".join(prose(source, source.randint(2, 30), LANGUAGES[language])) for language in languages]
+    return list(zip(range(count), texts, languages))
 
 
 def trigrams(text):

@@ -60,7 +60,8 @@ def test_equal_variants_alone_do_not_make_a_repeat(spark):
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "new\none\nlast"), (8, "new\n\none"), (8, "new\n\none"), (9, "ab " * 30_001)]
     found = drop_repeated_lines(with_clashing_columns(documents_of(spark, rows)))
-    expected = [(*row, 0) for row in enumerate(ODD_TEXTS)] + [(None, "last", 2), (8, "new\n", 1), (8, "new\n", 1), (9, "", 1)]
+    expected = [(*row, 0) for row in enumerate(ODD_TEXTS)]
+    expected += [(None, "last", 2), (8, "new\n", 1), (8, "new\n", 1), (9, "", 1)]
     assert Counter(map(tuple, found.collect())) == Counter((*row[:2], *CLASHING, row[2]) for row in expected)
 
 

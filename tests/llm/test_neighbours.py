@@ -16,7 +16,7 @@ def embeddings_of(spark, rows):
 
 
 def recall_of(found, vectors):
-    """The share of the true five nearest that was found, for every fiftieth vector. Scores must be exact and in order."""
+    """The share found of every fiftieth vector's true five nearest. Scores must be exact and in order."""
     units = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
     hits = []
     for query in range(0, len(vectors), 50):

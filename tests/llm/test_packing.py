@@ -17,7 +17,7 @@ from linemill.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_pi
 from linemill.llm.tokenizing import TOKEN_ID, CachingEncoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
 
-PARTS = [*"ab Z1.,'s\n\t\r\x00\x1c\x85  　àÅ中\U0001f9ed", " ", " the", "'re", "<|endoftext|>"]
+PARTS = [*"ab Z1.,'s\n\t\r\x00\x1c\x85\u00a0\u2003\u3000àÅ中\U0001f9ed", " ", " the", "'re", "<|endoftext|>"]
 
 
 def definition(name="byte_bpe_50k.json"):
@@ -72,9 +72,10 @@ def test_sequences_give_back_every_document_and_waste_little(spark):
     source, tokenizer = random.Random(0), Tokenizer.from_str(definition())
     texts = [*ODD_TEXTS, *(" ".join(prose(source, source.randint(1, 90))) for _ in range(600)), "a" + " a" * 126]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
-    pieces = token_pieces(with_clashing_columns(documents_of(spark, rows)), 128).selectExpr("*", "1 AS pool", "2 AS offset")
+    documents = with_clashing_columns(documents_of(spark, rows))
+    pieces = token_pieces(documents, 128).selectExpr("*", "1 AS pool", "2 AS offset")
     placed = pack_pieces(pieces, 128, pool_pieces=250)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], TOKEN_ID) for row in assemble_sequences(placed).collect()}
+    sequences = {row[0]: np.frombuffer(row["ids"], TOKEN_ID) for row in assemble_sequences(placed).collect()}
 
     expected = Counter()
     for doc_id, text in rows:

@@ -39,7 +39,8 @@ def test_slots_are_gapless_with_odd_rows_and_a_key_in_a_third_of_them(spark):
     rows = [*enumerate(ODD_TEXTS * 2), *((doc_id, "x") for doc_id in range(600)), *[(7, "copy")] * 300, (None, "x")]
     found = assign_shards(with_clashing_columns(documents_of(spark, rows)), TREE).collect()
     sizes = Counter(row["shard"] for row in found)
-    assert {(row["shard"], row["slot"]) for row in found} == {(shard, i) for shard in sizes for i in range(sizes[shard])}
+    places = {(row["shard"], row["slot"]) for row in found}
+    assert places == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
     assert Counter(row[:2] for row in found) == Counter(rows)
     assert len({row[:1] + (row["shard"],) for row in found}) == 601
     assert all(found[0][name] == name for name in CLASHING if name != "shard")

@@ -10,7 +10,8 @@ from linemill.llm.frames import sparse_left_join
 from linemill.llm.words import Words
 from tests.llm.corpus import words_of
 
-texts = st.lists(st.none() | st.text("aAbÉé\x00\x1c \U0001f9ed \t\n\v\f\r", max_size=40) | st.text("ab", max_size=30))
+CHARACTERS = "aAbÉé\x00\x1c\xa0\U0001f9ed \t\n\v\f\r"
+texts = st.lists(st.none() | st.text(CHARACTERS, max_size=40) | st.text("ab", max_size=30))
 
 
 @given(texts)
@@ -34,4 +35,5 @@ def test_offsets_count_code_points():
 
 def test_a_sparse_join_equals_a_left_join_even_when_its_filter_errs(spark, no_broadcast):
     rows, facts = spark.range(200_000), spark.range(0, 6_000_000, 3).selectExpr("id", "-id AS fact")
-    assert sparse_left_join(rows, facts, ["id"]).selectExpr("count(*)", "count_if(fact = -id)").first() == (200_000, 66_667)
+    joined = sparse_left_join(rows, facts, ["id"])
+    assert joined.selectExpr("count(*)", "count_if(fact = -id)").first() == (200_000, 66_667)
