@@ -55,7 +55,8 @@ class LogBilinear:
     """The model in a ``state``, over symbols of the given positive ``masses``, the heaviest first."""
 
     def __init__(self, masses: np.ndarray, state: np.ndarray):
-        self.state = state.copy()
+        # An unpickled array has a type object of its own, which would keep np.add.at off its fast path.
+        self.state = state.view(np.float32).copy()
         self._context, self._mixing, self._targets = np.split(self.state[:, :-1], _ROWS[1:-1])
         by_class = masses.reshape(CLASSES, PER_CLASS) / masses.sum()
         self._class_shares = by_class.sum(axis=1)
@@ -93,7 +94,8 @@ class LogBilinear:
     def _gradient(self, before: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The gradient of the likelihood of telling true classes and symbols from ones drawn by frequency."""
         members, is_member, group_class = _group_by_class(symbols // PER_CLASS)
-        vectors, symbols = self._context.take(before[members], axis=0), symbols[members]
+        before, symbols, targets = before.take(members, axis=0), symbols[members], self._targets.copy()
+        vectors = self._context.take(before, axis=0)
         predicted = self._predict(vectors).reshape(*members.shape, _WIDTH)
         gradient, d_predicted = np.zeros((len(self.state), _WIDTH), np.float32), np.zeros_like(predicted)
         d_context, d_mixing, d_targets = np.split(gradient, _ROWS[1:-1])
@@ -101,7 +103,7 @@ class LogBilinear:
         any_class = SYMBOLS + self._draw(np.zeros_like(group_class), SYMBOLS, random) // PER_CLASS
         same_class = self._draw(group_class * PER_CLASS, PER_CLASS, random)
         for true, noise in (SYMBOLS + symbols // PER_CLASS, any_class), (symbols, same_class):
-            true_vectors, noise_vectors = self._targets.take(true, axis=0), self._targets.take(noise, axis=0)
+            true_vectors, noise_vectors = targets.take(true, axis=0), targets.take(noise, axis=0)
             pull = (is_member * sigmoid(_LOG_NOISE - np.einsum("gtw,gtw->gt", predicted, true_vectors)))[..., None]
             push = is_member[..., None] * sigmoid(predicted @ noise_vectors.mT - _LOG_NOISE)
             d_predicted += pull * true_vectors - push @ noise_vectors
@@ -111,7 +113,7 @@ class LogBilinear:
         d_predicted = d_predicted.reshape(-1, _WIDTH)
         d_predicted[:, -1] = 0
         d_mixing += vectors.reshape(len(d_predicted), -1).T @ d_predicted
-        _add_rows(d_context, before[members], d_predicted @ self._mixing.T)
+        _add_rows(d_context, before, d_predicted @ self._mixing.T)
         return gradient
 
     def _draw(self, firsts: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -122,7 +124,7 @@ class LogBilinear:
 
 
 def _group_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens in padded groups of one class each: their numbers, which of those are no padding, and each group's class."""
+    """Tokens in padded groups of one class each: their numbers, which are no padding, and each group's class."""
     counts = np.bincount(classes)
     groups = -(-counts // _GROUP)
     members = np.full((groups.sum(), _GROUP), -1)
@@ -131,7 +133,10 @@ def _group_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    np.add.at(table.ravel(), (rows.reshape(-1, 1).astype(np.int64) * _WIDTH + np.arange(_WIDTH)).ravel(), values.ravel())
+    """Add vectors to rows that may repeat. Viewed as complex numbers, they are added two components at a time."""
+    pairs = table.view(np.complex64)
+    places = np.arange(pairs.size).reshape(pairs.shape).take(rows.ravel(), axis=0)
+    np.add.at(pairs.ravel(), places.ravel(), values.ravel().view(np.complex64))
 
 
 def _log_softmax(scores: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
