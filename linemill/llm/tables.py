@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     # Judgements of some of the documents, each 0 or 1.
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     # Test items that must not leak into training data.
     "benchmark": "item_id BIGINT, text STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    # A vec_id and an embedding, which keeps the precision that it is stored in.
+    "embeddings": None,
 }
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one corpus table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS[name])
