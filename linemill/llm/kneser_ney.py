@@ -25,6 +25,8 @@ SLICE_BYTES = 2 << 20
 _DISCOUNT = 0.75
 # Below the single characters lies a uniform choice among so many.
 _ALPHABET = 1 << 16
+# A gram rarer than one in so many is not kept, which bounds what one task has to rank.
+_MOST_RANKED = 4_000_000
 _SPACE = ord(" ")
 
 
@@ -134,8 +136,11 @@ class CharacterModels:
         weight = F.expr(f"IF(length = {order}, count, continued)")
         in_context = F.sum(weight).over(Window.partitionBy("lang", F.expr("left(suffix, length - 1)")))
         rank = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("count"), "suffix"))
-        estimates = by_suffix.withColumn("probability", (weight - _DISCOUNT) / in_context).withColumn("rank", rank)
-        kept = estimates.where(F.col("rank") <= most_grams).select("lang", "length", "suffix", "probability").toArrow()
+        estimates = by_suffix.withColumn("probability", (weight - _DISCOUNT) / in_context)
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        frequent = estimates.join(F.broadcast(totals), "lang").where(f"count >= total / {_MOST_RANKED}")
+        ranked = frequent.withColumn("rank", rank)
+        kept = ranked.where(F.col("rank") <= most_grams).select("lang", "length", "suffix", "probability").toArrow()
         kept = kept.sort_by([("length", "ascending"), ("suffix", "ascending")])
         languages = sorted(kept["lang"].unique().to_pylist())
         tables = [_sorted_tables(kept.filter(pc.equal(kept["lang"], language)), order) for language in languages]
