@@ -14,6 +14,7 @@ from linemill.sources.workspace import checkpoint
 
 # A task contracts so many Arrow batches of links at a time: a million links at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
+_SCHEMA = "node BIGINT, component BIGINT"
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,14 +38,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row of its own.
 
     Each round brings the links that leave a node together, contracts every partition to stars, and
-    lets each link skip to its target's target. Links are never grouped by their target, so a node
-    that a third of the graph points at makes no large task. Chains shrink by half or more per round.
+    lets each link skip to its target's target. A contracted partition has one link that leaves a node,
+    and links are never grouped by their target, so even a node with a third of all links makes no large task.
     """
-    first, second = links.columns
-    pointers = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("component"))
+    pointers = checkpoint(links).toDF("node", "component").mapInArrow(_contract, _SCHEMA)
     while True:
-        by_node = pointers.distinct().repartition("node")
-        stars = checkpoint(by_node.mapInArrow(_contract, "node BIGINT, component BIGINT"))
+        stars = checkpoint(pointers.repartition("node").mapInArrow(_contract, _SCHEMA))
         roles = stars.selectExpr("stack(2, node, 1, 0, component, 0, 1) AS (id, leaving, entered)")
         unsettled = roles.groupBy("id").agg((F.sum("leaving") + F.max("entered")).alias("roles")).where("roles > 1")
         if not unsettled.count():
