@@ -20,7 +20,8 @@ from linemill.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words, read_bytes
 
 WINDOW, STRIDE = 32, 24
 
-_GRAM_LENGTHS = 4, 5
+# N-grams of the first lengths are taken all along a word, and the longer ones only from its beginning.
+_GRAM_LENGTHS, _PREFIX_LENGTHS = (4, 5), (6, 7, 8)
 _VECTOR, _HIDDEN = 5, 10
 _WINDOWS_AT_ONCE = 1024
 
@@ -30,8 +31,10 @@ _RATE, _VECTOR_RATE = 0.005, 0.01
 _PRIOR_ODDS = 1 / 3
 # A word or n-gram is known if so many training texts hold it.
 _LEAST_TEXTS = 2
-# Evidence weighs "this share of the texts that hold it are positive" against "it is spread like any other".
-_TELLING_SHARE = 0.97
+# Evidence weighs "negative texts have only this much of their usual share of its uses" against "they have all of it".
+_TELLING_SHARE = 0.17
+# A text counts for an n-gram once per different word that holds it, up to so many times.
+_MOST_USES = 3
 
 
 @dataclass
@@ -56,10 +59,11 @@ class Lexed:
         spelled[ranges(starts[:-1] + 1, lengths)] = words.data[ranges(words.starts[example], lengths)]
 
         gram_counts = [np.maximum(lengths + 3 - length, 0) for length in _GRAM_LENGTHS]
+        gram_counts += [np.clip(lengths + 3 - length, 0, 1) for length in _PREFIX_LENGTHS]
         bounds = bounds_of(1 + sum(gram_counts))
         features, free = np.empty(bounds[-1], np.uint64), bounds[:-1] + 1
         features[bounds[:-1]] = hashes
-        for length, counts in zip(_GRAM_LENGTHS, gram_counts):
+        for length, counts in zip(_GRAM_LENGTHS + _PREFIX_LENGTHS, gram_counts):
             features[ranges(free, counts)] = read_bytes(spelled, ranges(starts[:-1], counts), length)
             free = free + counts
         return cls(tokens.astype(np.int32), words.bounds, features, bounds)
@@ -148,16 +152,21 @@ class _Training:
         self._lexed, self._labels, self._random = lexed, labels, random
         self._windows, self._window_bounds = lexed.windows()
         numbers, features = pd.factorize(lexed.features)
-        holders = np.zeros((2, len(features)), np.int32)
+        holders, uses = np.zeros((2, 2, len(features)), np.int32)
         for label, tokens in zip(labels, np.split(lexed.tokens, lexed.token_bounds[1:-1])):
-            holders[label, numbers[lexed.feature_places(pd.unique(tokens))[0]]] += 1
+            held, words = np.unique(numbers[lexed.feature_places(pd.unique(tokens))[0]], return_counts=True)
+            holders[label, held] += 1
+            uses[label, held] += np.minimum(words, _MOST_USES)
         is_known = holders.sum(axis=0) >= _LEAST_TEXTS
         self._rows = np.where(is_known, np.cumsum(is_known) - 1, -1).astype(np.int32)[numbers]
 
-        per_holder = np.log(np.array([1 - _TELLING_SHARE, _TELLING_SHARE]) * holders.sum() / holders.sum(axis=1))
-        log_odds = per_holder @ holders[:, is_known]
-        # In training a text's own label is left out of the evidence, as it will be for new texts.
-        self._evidence_without = np.stack([self._evidence(log_odds - own) for own in per_holder])
+        negative_share = uses[0].sum() / uses.sum()
+        per_use = np.log([_TELLING_SHARE, (1 - _TELLING_SHARE * negative_share) / (1 - negative_share)])
+        by_label = per_use[:, None] * uses[:, is_known]
+        log_odds = by_label.sum(axis=0)
+        # In training a text's own part is left out of the evidence, as it will be for new texts.
+        own_parts = by_label / np.maximum(holders[:, is_known], 1)
+        self._evidence_without = np.stack([self._evidence(log_odds - own) for own in own_parts])
         self._model = WindowClassifier(
             pd.Index(features[is_known]),
             np.zeros((is_known.sum() + 1, _VECTOR), np.float32),
