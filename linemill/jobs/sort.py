@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -27,6 +28,8 @@ _USUAL_SPLIT_BYTES = 128 << 20
 DONE_FILES = "_done"
 DONE_FILES_SCHEMA = "file STRING, line_count BIGINT"
 
+_log = logging.getLogger(__name__)
+
 
 def part_bytes_for(byte_count: int) -> int:
     """How much of a text dataset one task should sort, and so about how large a part file gets.
@@ -49,6 +52,13 @@ def _byte_count(spark: SparkSession, paths: Sequence[PathLike]) -> int:
     return sum(location.extent().byte_count for location in input_locations(spark, paths))
 
 
+def _warn_of_skipped(location: Location) -> None:
+    """In a finished output, entries with hidden names are its notes. In any other folder they may be data."""
+    if not location.is_file() and not location.is_complete():
+        for skipped in location.glob("/[._]*"):
+            _log.warning("%s is not read, because its name begins with '_' or '.'", skipped)
+
+
 def write_sorted(records: DataFrame, output_path: PathLike, partitions: int | None = None) -> None:
     """Write records as one sorted text dataset, replacing earlier output."""
     ordered = sort_records(records.select("number", "text"), partitions=partitions)
@@ -69,6 +79,8 @@ def merge_sorted(
     A merge with one reader per file runs on one core. A range shuffle runs on all of them, and
     also gives the right order where an input turns out not to be sorted.
     """
+    for location in input_locations(spark, paths):
+        _warn_of_skipped(location)
     tasks = sort_tasks(spark, _byte_count(spark, paths), part_bytes)
     return sort_records(valid_records(scan_many(spark, paths)), order, partitions=tasks)
 

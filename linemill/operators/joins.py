@@ -11,6 +11,8 @@ from linemill.operators.plan_facts import is_broadcastable, useful_partitions
 from linemill.session import shuffle_partitions
 from linemill.sources.workspace import checkpoint
 
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
+
 _SAMPLE_FRACTION = 0.01
 
 
@@ -38,6 +40,15 @@ def balanced_join(
     return left.repartition(tasks, *on, "_salt").join(right, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_light(few_rows: DataFrame) -> DataFrame:
+    """Mark a table with a bounded number of rows for broadcast, unless its texts turn out to be too long for that."""
+    if "string" not in few_rows.schema.simpleString():
+        return F.broadcast(few_rows)
+    stored = checkpoint(few_rows)
+    (byte_count,) = stored.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()
+    return F.broadcast(stored) if byte_count <= MAX_BROADCAST_TEXT_BYTES else stored.hint("merge")
+
+
 def _many_to_many(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """A few rows may yield most of the result, so they are spread over all tasks however small they are."""
     tasks = useful_partitions(left)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.ordering import AFTER_ANY_KEY, key_text, text_key
+from linemill.operators.joins import broadcast_if_light
 from linemill.operators.positions import SortedRows
 from linemill.operators.selection import count_copies
 from linemill.operators.sorting import sort_rows
@@ -60,7 +61,7 @@ def lookup_records(records: DataFrame, lookups: DataFrame) -> DataFrame:
         .selectExpr(f"{rows.chunk_start('before')} AS before", "chunk_head")
     )
     return (
-        probes.join(F.broadcast(chunk_heads), "before", "left")
+        probes.join(broadcast_if_light(chunk_heads), "before", "left")
         .selectExpr("*", "coalesce(in_chunk, chunk_head) AS found")
         .selectExpr(
             "lookup_id",

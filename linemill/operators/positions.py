@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.literals import sql_array
+from linemill.operators.joins import broadcast_if_light
 from linemill.sources.workspace import checkpoint
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -113,7 +114,7 @@ def with_earlier(sorted_rows: DataFrame, name: str, aggregate: str, value: str,
     """Add the ``"sum"`` or ``"max"`` of ``value`` over the earlier rows of each row's group.
 
     The rows must be sorted by the non-null group columns ``by`` first, and keep their order. At
-    most one group reaches into a chunk from the one before, so what is broadcast has at most one
+    most one group reaches into a chunk from the one before, so what is carried over has at most one
     row per partition of the sort.
     """
     rows = freeze(sorted_rows)
@@ -128,9 +129,9 @@ def with_earlier(sorted_rows: DataFrame, name: str, aggregate: str, value: str,
     )
     in_chunk = f"{aggregate}({value}) OVER (PARTITION BY _chunk, {group} ORDER BY _row {EARLIER_ROWS})"
     return (
-        rows.repartitionById(max(1, rows.rdd.getNumPartitions()), "_chunk")
+        rows.join(broadcast_if_light(carried), [*by, "_chunk"], "left")
+        .repartitionById(max(1, rows.rdd.getNumPartitions()), "_chunk")
         .selectExpr("*", f"{in_chunk} AS _in_chunk")
-        .join(F.broadcast(carried), [*by, "_chunk"], "left")
         .selectExpr(
             "* EXCEPT (_chunk, _row, _in_chunk, _carried)",
             f"{_COMBINE[aggregate].format('_carried', '_in_chunk')} AS {name}",

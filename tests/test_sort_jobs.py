@@ -68,6 +68,11 @@ def test_order_holds_across_part_files_and_sorting_again_changes_nothing(spark,
     assert names_in(tmp_path) == ["in.txt", "once", "twice"]
 
 
+def test_a_skipped_file_is_reported(spark, tmp_path, caplog):
+    sort_file(spark, write_file(tmp_path / "in/_hidden.txt", ["1. a"]).parent, tmp_path / "out")
+    assert "_hidden.txt is not read" in caplog.text
+
+
 def test_tasks_grow_with_the_input_but_part_names_stay_in_order(spark):
     assert [sort_tasks(spark, size) for size in (0, 10**12, 10**14, 10**17)] == [1, 3907, 39_063, 100_000]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from linemill.operators import joins
 from linemill.plans import auditing, delivery, merging, searching
 from linemill.session import temporary_settings
 from linemill.sources.tables import SCHEMAS
@@ -35,7 +36,9 @@ def answer(spark, tmp_path):
     return run
 
 
-def test_point_lookups(answer):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_point_lookups(answer, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", broadcast_bytes)
     keys = [(2, "a"), (3, "a"), (0, ""), (0, "c")]
     lookups = [(lookup_id, "point", *key, None, None) for lookup_id, key in enumerate(keys)]
     expected = [(0, 2, 2, 2, "a"), (1, 4, 0, 10, "a"), (2, 1, 0, 1, "B"), (3, 7, 0, None, None)]
@@ -75,7 +78,9 @@ def test_prefix_buckets(answer):
     assert answer(delivery.prefix_buckets, typed_records=TYPED) == expected
 
 
-def test_runs_that_touch_form_a_group(answer):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_runs_that_touch_form_a_group(answer, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", broadcast_bytes)
     runs = [(7, *line) for line in lines_of(["1. a", "1. c"], ["1. x"], ["1. c", "1. d"], ["2. d"])]
     expected = [(7, 1, 1, 2, 4), (7, 2, 3, 1, 1), (7, 3, 1, 2, 4), (7, 4, 2, 1, 1)]
     assert answer(merging.run_overlap_groups, run_lines=runs) == expected
