@@ -180,6 +180,7 @@ class JaccardJoin:
         )
 
     def _compare(self, tiles: DataFrame, find_links: Callable[[Tile], pa.Table]) -> DataFrame:
-        scheme, key = self._scheme, ["home", "slice", "other_slice"]
-        contents = tiles.select(*key, "set_id", "component", "size", "shingles", "signatures", "reaches")
-        return contents.groupBy(*key).applyInArrow(lambda sets: find_links(Tile(sets, scheme)), LINK_SCHEMA)
+        # Grouped by the three columns themselves, all tiles of a home would stay in the task that joined them.
+        scheme, tile = self._scheme, F.xxhash64("home", "slice", "other_slice").alias("tile")
+        contents = tiles.select(tile, "set_id", "component", "size", "shingles", "signatures", "reaches")
+        return contents.groupBy("tile").applyInArrow(lambda sets: find_links(Tile(sets, scheme)), LINK_SCHEMA)
