@@ -10,6 +10,7 @@ from statistics import mean
 
 import pytest
 
+from linemill import scan_lines
 from linemill.jobs.lookalike import generate_lookalike, learn_profile
 from linemill.jobs.position_model import learn_positions, predict_positions
 from linemill.operators import estimates
@@ -27,6 +28,7 @@ from tests.model import (
     stored_lines,
     table_rows,
     tuples,
+    write_file,
 )
 
 
@@ -185,7 +187,7 @@ def test_a_lookalike_resembles_the_input_without_repeating_it(spark, tables):
 @pytest.mark.parametrize(("numbers", "texts"), [(100, 1), (10_000, 1), (500, 20), (150_000, 3)])
 def test_a_lookalike_of_dense_numbers_does_not_repeat_them(spark, tmp_path, numbers, texts):
     lines = [f"{number}. Line {text}" for text in range(texts) for number in range(1, numbers + 1)] + ["junk"] * 9
-    learn_profile(frame(spark, zip(lines), "value STRING"), tmp_path / "profile")
+    learn_profile(scan_lines(spark, write_file(tmp_path / "real", lines)), tmp_path / "profile")
     generate_lookalike(spark, tmp_path / "profile", tmp_path / "made")
     assert_alike(lines, stored_lines(tmp_path / "made"))
 
