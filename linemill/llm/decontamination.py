@@ -210,7 +210,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
     ``documents`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. Only the
     texts decide: every row comes back once, also a repeated one or one without a ``doc_id``. Null and
     empty texts overlap nothing, so with an empty benchmark all is clean. An item without an id
-    contaminates, but is not listed.
+    contaminates, but is not listed. Texts are searched whole, and no rows give no rows.
 
     The corpus is scanned without a shuffle. Only seeds that pass a Bloom filter of the benchmark, and
     then the documents that may be contaminated, are joined.

@@ -117,7 +117,8 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     that language worse than nearly all of its own texts do, as an unknown language or junk would.
 
     A text that is null or has no letter is ``und`` with score 0, no cross-entropy, and rejected. So is
-    every text if no language was learned. Columns of the four names are replaced.
+    every text if no language was learned. Repeated rows get the same answer, columns of the four names
+    are replaced, and no rows give no rows.
     """
     if identifier.models.languages:
         result = text_function(identifier.identify, _RESULT_TYPE, SLICE_BYTES)

@@ -55,7 +55,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int
 
     Every row comes back once, with its other columns unchanged; a column ``lines_removed`` is replaced.
     A null text stays null, and a text that loses all lines becomes empty. Rows without a ``doc_id`` come
-    last. Rows with the same id and text are one document, and are treated alike.
+    last. Rows with the same id and text are one document, and are treated alike. No rows give no rows.
     """
     removed = _repeats(documents, max_edits, min_words).groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("gone"))
     rows = documents.select(*_document_key(), F.struct("*").alias("row"))

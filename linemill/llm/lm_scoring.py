@@ -108,7 +108,9 @@ class LanguageModel:
 def fit_language_model(
     documents: DataFrame, shard_tokens: int = 2_000_000, most_broadcast: int = 1 << 21, seed: int = 0
 ) -> LanguageModel:
-    """Count and learn from every token of every ``text``. Null counts as empty, and repeated rows count each.
+    """Count and learn from every token of every ``text``.
+
+    Null counts as empty, and repeated rows count each. Without rows, the model knows no token.
 
     Texts are dealt by hash into shards of about ``shard_tokens``. Each trains a copy of the model, and the
     copies are averaged: once after an eighth of the corpus, and once after the rest. The result does not
@@ -173,6 +175,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of add-one unigrams,
     and ``n_known`` counts the tokens that occurred in training. A null text counts as empty, which is one
     end token. Rows whose ``doc_id`` is null or repeated are scored each; other columns are left out.
+    No rows give no rows.
 
     The texts are not shuffled. Only their rare tokens are, to be joined with the table of counts.
     """

@@ -82,7 +82,8 @@ class HilbertIndex:
         """For each row whose ``vec_id`` meets ``queries``, the nearest rows with other ids.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score``; ties go to the smaller id.
-        ``window`` counts positions on either side, and defaults to :meth:`window_for`.
+        ``window`` counts positions on either side, and defaults to :meth:`window_for`. A query with fewer
+        than ``k`` other rows gets them all, so an empty table gives no rows.
         """
         asking = self._rows.where(queries).selectExpr("bigint(vec_id) AS query_id", "point").distinct()
         if not self.size:

@@ -64,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 16_3
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``, as :func:`~linemill.llm.tokenizing.token_pieces`
     gives them. Offsets run from 0 without gaps. Every row is placed, also a repeated one or one
-    without a ``doc_id``; a length that is null or outside 1 to ``capacity`` raises ``ValueError``.
+    without a ``doc_id``; a length that is null or outside 1 to ``capacity`` raises ``ValueError``. Pieces of
+    equal length are placed by ``doc_id``, and no rows give no rows.
 
     The pieces are dealt by hash into pools of about ``pool_pieces`` short ones, and each pool is packed
     on its own, longest first. Each pool costs about one sequence that is not full.

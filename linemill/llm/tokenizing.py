@@ -121,7 +121,7 @@ def token_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit integers). Only a document's first piece can be shorter
     than ``piece_tokens``. A null or empty text gives one piece with just ``end_id``. Every row is
-    encoded, whether or not its ``doc_id`` is null or repeated; other columns are left out.
+    encoded, whether or not its ``doc_id`` is null or repeated; other columns are left out. No rows give no rows.
 
     ``tokenizer_path`` names a ``tokenizers`` file on the submitting machine, by default
     ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.

@@ -83,7 +83,7 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's :meth:`~ToxicityModel.score` as ``toxicity``, replacing a column of that name.
 
-    Only the text counts, so repeated rows score alike. Nothing is shuffled.
+    Only the text counts, so repeated rows score alike, and no rows give no rows. Nothing is shuffled.
     """
     return documents.withColumn("toxicity", model.score())
 
