@@ -32,22 +32,24 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[linked], "component": nodes[roots[linked]]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """For links between two ``BIGINT`` columns: each ``node`` and the smallest node of its ``component``.
 
     The smallest node of a component has no row of its own.
 
-    Each round brings the links that leave a node together, contracts every partition to stars, and
-    lets each link skip to its target's target. A contracted partition has one link that leaves a node,
-    and links are never grouped by their target, so even a node with a third of all links makes no large task.
+    Each round contracts every partition to stars, lets each link skip to its target's target, and brings
+    the links that leave a node together. A contracted partition has one link that leaves a node, and links
+    are never grouped by their target, so even a node with a third of all links makes no large task.
+    Small partitions are first merged to about ``links_per_task``, since the more a task sees, the more it contracts.
     """
-    pointers = checkpoint(links).toDF("node", "component").mapInArrow(_contract, _SCHEMA)
+    pointers = checkpoint(links).toDF("node", "component")
+    pointers = pointers.coalesce(pointers.count() // links_per_task + 1)
     while True:
-        stars = checkpoint(pointers.repartition("node").mapInArrow(_contract, _SCHEMA))
+        stars = checkpoint(pointers.mapInArrow(_contract, _SCHEMA))
         roles = stars.selectExpr("stack(2, node, 1, 0, component, 0, 1) AS (id, leaving, entered)")
         unsettled = roles.groupBy("id").agg((F.sum("leaving") + F.max("entered")).alias("roles")).where("roles > 1")
         if not unsettled.count():
             return stars
         onward = stars.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("onward"))
         skipping = stars.join(onward, "component", "left")
-        pointers = skipping.selectExpr("node", "coalesce(onward, component) AS component")
+        pointers = skipping.selectExpr("node", "coalesce(onward, component) AS component").repartition("node")

@@ -102,6 +102,6 @@ def test_components_of_long_chains_and_a_large_star(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((node, node + 1) for node in range(300, 500))]
     links += [(999, node) for node in range(600, 999)]
-    found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
+    found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"), links_per_task=50)
     expected = [(node, root) for node, root in enumerate(smallest_reachable(1000, links)) if node != root]
     assert sorted(found.collect()) == expected
