@@ -125,8 +125,8 @@ class CharacterModels:
     def estimate(cls, counts: DataFrame, order: int, most_grams: int) -> CharacterModels:
         """Estimate from the ``count`` of each ``gram`` in each ``lang``.
 
-        Spark works out the probabilities from all counts. Of each length a language then keeps its
-        ``most_grams`` most frequent grams; the probability of the others passes to the shorter context.
+        Spark works out the probabilities from all counts. Of each length a language then keeps up to
+        ``most_grams``, the most frequent; the probability of the others passes to the shorter context.
         """
         suffixes = counts.selectExpr("*", f"explode(sequence(1, {order})) AS length")
         by_suffix = suffixes.groupBy("lang", "length", F.expr("right(gram, length) AS suffix")).agg(

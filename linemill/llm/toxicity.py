@@ -20,6 +20,8 @@ THRESHOLD = 0.7
 
 # How the sample is divided between clean and toxic texts, where there are enough of both.
 _SAMPLE_SHARES = {0: 0.75, 1: 0.25}
+# No text is sampled that is so long as to leave no room for this many of its label.
+_LEAST_TEXTS = 16
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def fit_toxicity(
 
 
 def _first_by_key(texts: DataFrame, most_texts: int, most_bytes: int) -> pa.Table:
-    first = texts.where(F.col("bytes") <= most_bytes).orderBy("key").limit(most_texts).toArrow()
+    first = texts.where(F.col("bytes") <= most_bytes // _LEAST_TEXTS).orderBy("key").limit(most_texts).toArrow()
     return first.filter(np.cumsum(first["bytes"]) <= most_bytes)
 
 

@@ -14,6 +14,7 @@ from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.prefixes import PrefixScheme, Tile
 from linemill.llm.shingles import CountedSets, shingle_sets
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents_of, edited, prose, with_clashing_columns, words_of
+from tests.test_failures import failing_at_first
 
 
 def shingles_of(text, width=5):
@@ -80,10 +81,10 @@ def test_groups_and_links_equal_brute_force_when_a_third_of_the_texts_are_one_fa
     assert sorted(row[:2] for row in join.links().collect()) == between_classes
 
 
-def test_odd_rows_and_a_tie_with_the_threshold(spark):
+def test_odd_rows_and_a_tie_with_the_threshold_while_tasks_fail(spark):
     rows = [*enumerate(ODD_TEXTS), (10, None), (11, ""), (12, "ONE"), (12, "ONE"), (None, " one"), (None, "alone")]
     rows += [(20, "a b c d e f g"), (21, "a b c d e f g h"), (22, "a b c d e f"), *[(30, "x" * 70_000)] * 3]
-    join = JaccardJoin(with_clashing_columns(documents_of(spark, rows)))
+    join = JaccardJoin(with_clashing_columns(failing_at_first(documents_of(spark, rows))))
     leaders = {"ONE": 3, " one": 3, "a b c d e f g h": 20, "x" * 70_000: 5}
     assert Counter(row[:3] for row in join.groups().collect()) == Counter(
         (doc_id, len(shingles_of(text)), leaders.get(text, doc_id)) for doc_id, text in rows
