@@ -186,10 +186,17 @@ class _Training:
             worst = self._worst_windows(by_network=done > 0)
             for speed in speeds:
                 texts = np.concatenate([self._random.choice(each, _BATCH // 2) for each in by_label])
-                optimiser.step(self._step(self._windows[worst[texts]], self._labels[texts], speed), _RATE * speed)
+                optimiser.step(self._step(self._turned(worst[texts]), self._labels[texts], speed), _RATE * speed)
         self._model.weights["output_bias"] += np.log(_PRIOR_ODDS)
         return self._model
 
+    def _turned(self, numbers: np.ndarray) -> np.ndarray:
+        """Windows that begin at a random word and wrap around, so that the network cannot learn positions by heart."""
+        windows = self._windows[numbers]
+        lengths = (windows >= 0).sum(axis=1, keepdims=True)
+        places = (np.arange(WINDOW) + self._random.integers(lengths)) % lengths
+        return np.where(windows < 0, -1, np.take_along_axis(windows, places, axis=1))
+
     def _inputs(self, windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """The inputs of the distinct words per label, the windows as numbers of those, and the words' feature rows."""
         numbers, words = pd.factorize((np.maximum(windows, 0) * 2 + labels[:, None]).ravel())
