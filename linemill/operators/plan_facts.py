@@ -42,3 +42,13 @@ def useful_partitions(df: DataFrame) -> int:
 def has_repeatable_order(df: DataFrame) -> bool:
     """Whether a repeated task is sure to see its rows in the same order. After a shuffle it is not."""
     return _REPEATABLE_STEPS.issuperset(_STEP_NAME.findall(df._jdf.queryExecution().executedPlan().toString()))
+
+
+def without_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpointed table with its size unknown, for the next turn of a loop.
+
+    A checkpoint keeps its estimate, and a join multiplies estimates. In a loop their digits would double with
+    every turn, until planning takes longer than the work.
+    """
+    spark = stored.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
