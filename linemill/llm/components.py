@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.operators.plan_facts import without_estimate
 from linemill.sources.workspace import checkpoint
 
 # A task contracts so many Arrow batches of links at a time: a million links at Spark's default batch size.
@@ -50,6 +51,7 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
         unsettled = roles.groupBy("id").agg((F.sum("leaving") + F.max("entered")).alias("roles")).where("roles > 1")
         if not unsettled.count():
             return stars
+        stars = without_estimate(stars)
         onward = stars.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("onward"))
         skipping = stars.join(onward, "component", "left")
         pointers = skipping.selectExpr("node", "coalesce(onward, component) AS component").repartition("node")
