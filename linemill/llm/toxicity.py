@@ -60,6 +60,7 @@ def fit_toxicity(
     sample = texts.join(F.broadcast(documents.sparkSession.createDataFrame(chosen)), "key")
     sample = _without_near_copies(sample.select("key", "text", "toxic").distinct().toArrow().sort_by("key"))
     toxic = np.asarray(sample["toxic"])
+    pa.default_memory_pool().release_unused()
     if len(set(toxic)) < 2:
         return ToxicityModel(None, 0.5 * bool(toxic.any()))
     return ToxicityModel(WindowClassifier.fit(sample["text"].combine_chunks(), toxic, seed))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from linemill.llm import gru
 from linemill.llm.arrays import bounds_of, ranges, reduce_rows, row_of, text_slices
@@ -99,9 +100,10 @@ class Lexed:
         lengths = np.diff(self.token_bounds)
         counts = np.maximum(-(-(lengths - WINDOW) // STRIDE) + 1, lengths > 0)
         text = row_of(counts)
-        places = (self.token_bounds[text] + STRIDE * ranges(0, counts))[:, None] + np.arange(WINDOW)
-        inside = places < self.token_bounds[text + 1, None]
-        return np.where(inside, self.tokens.take(places, mode="clip"), -1), bounds_of(counts)
+        starts = self.token_bounds[text] + STRIDE * ranges(0, counts)
+        windows = sliding_window_view(np.pad(self.tokens, (0, WINDOW)), WINDOW)[starts]
+        windows[np.arange(WINDOW) >= (self.token_bounds[text + 1] - starts)[:, None]] = -1
+        return windows, bounds_of(counts)
 
 
 def _word_inputs(vectors: np.ndarray, evidence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -150,8 +152,9 @@ class _Training:
 
     def __init__(self, lexed: Lexed, labels: np.ndarray, random: np.random.Generator):
         self._lexed, self._labels, self._random = lexed, labels, random
-        self._windows, self._window_bounds = lexed.windows()
         numbers, features = pd.factorize(lexed.features)
+        numbers = numbers.astype(np.int32)
+        self._windows, self._window_bounds = lexed.windows()
         holders, uses = np.zeros((2, 2, len(features)), np.int32)
         for label, tokens in zip(labels, np.split(lexed.tokens, lexed.token_bounds[1:-1])):
             held, words = np.unique(numbers[lexed.feature_places(pd.unique(tokens))[0]], return_counts=True)
@@ -209,7 +212,7 @@ class _Training:
     def _worst_windows(self, by_network: bool) -> np.ndarray:
         """The window of each text that the network, or else the evidence, ranks highest."""
         text, badness = row_of(np.diff(self._window_bounds)), []
-        for some in np.array_split(np.arange(len(text)), -(-len(text) // (8 * _WINDOWS_AT_ONCE))):
+        for some in np.array_split(np.arange(len(text)), -(-len(text) // _WINDOWS_AT_ONCE)):
             inputs, windows, _, _ = self._inputs(self._windows[some], self._labels[text[some]])
             if by_network:
                 badness.append(_window_logits(self._model.weights, inputs, windows))
