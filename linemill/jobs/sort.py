@@ -14,9 +14,11 @@ from linemill.operators.records import format_records, valid_records
 from linemill.operators.selection import count_copies, rank_records
 from linemill.operators.sorting import sort_records
 from linemill.session import parts_for, temporary_settings
+from linemill.sources.blobs import list_files
+from linemill.sources.files import folder_columns
 from linemill.sources.filesystem import Location, input_locations, output_location
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import TextFolder, read_groups, scan_many, write_empty_groups, write_lines
+from linemill.sources.text import TextFolder, scan_many, write_empty_groups, write_lines
 
 # For guessing how many lines a file has, where that only sizes a sample.
 TYPICAL_LINE_BYTES = 30
@@ -26,7 +28,7 @@ _MIN_SHUFFLE_BLOCK_BYTES = 64 << 10
 _USUAL_SPLIT_BYTES = 128 << 20
 
 DONE_FILES = "_done"
-DONE_FILES_SCHEMA = "file STRING, line_count BIGINT"
+DONE_FILES_SCHEMA = "file STRING, byte_count BIGINT"
 
 _log = logging.getLogger(__name__)
 
@@ -122,7 +124,7 @@ def sort_each_file(spark: SparkSession, input_path: PathLike, output_path: PathL
     """Sort every file of a folder on its own, in one shuffle, to ``file=<its path in the folder>``.
 
     A file without valid lines gets an empty output. The table ``_done`` beside the outputs lists every
-    file with the number of lines written for it.
+    file with the number of bytes written for it.
     """
     output = output_location(spark, output_path, [input_path])
     _sort_file_groups(TextFolder(spark, input_path), "file", "file", output)
@@ -141,11 +143,12 @@ def _sort_file_groups(folder: TextFolder, group: str, group_of_file: str, output
     """Sort together the files for which the expression ``group_of_file`` is the same."""
     named = f"{group_of_file} AS {group}"
     write_sorted_groups(valid_records(folder.reusable_lines().selectExpr(named, "value")), output, group)
-    written = read_groups(output.spark, output, {group: "STRING"}).selectExpr(group, "1 AS lines")
-    tally = written.union(folder.files().selectExpr(named, "0 AS lines"))
-    write_table(tally.groupBy(group).agg(F.expr("sum(lines) AS line_count")), output / DONE_FILES)
-    done = read_table(output.spark, output / DONE_FILES, f"{group} STRING, line_count BIGINT")
-    write_empty_groups(done.where("line_count = 0").select(group), output)
+    parts = list_files(output).selectExpr("concat('/', file) AS _path", "byte_count")
+    written = parts.selectExpr(*folder_columns({group: "STRING"}), "byte_count")
+    tally = written.union(folder.files().selectExpr(named, "0L AS byte_count"))
+    write_table(tally.groupBy(group).agg(F.expr("sum(byte_count) AS byte_count")), output / DONE_FILES)
+    done = read_table(output.spark, output / DONE_FILES, f"{group} STRING, byte_count BIGINT")
+    write_empty_groups(done.where("byte_count = 0").select(group), output)
 
 
 def write_ranked(records: DataFrame, output_path: PathLike, ties: Sequence[str] = ()) -> DataFrame:

@@ -119,7 +119,16 @@ def test_each_file_is_sorted_alone_and_empty_results_are_recorded(spark, tmp_pat
     assert stored_lines(tmp_path / "out/file=large") == sorted_lines(DIRTY)
     assert stored_lines(tmp_path / "out/file=small one") == ["1. a", "2. b"]
     done = dict(tuples(read_table(spark, tmp_path / "out" / DONE_FILES, DONE_FILES_SCHEMA)))
-    assert done == {"large": len(sorted_lines(DIRTY)), "small one": 2, "junk": 0, "empty": 0}
+    assert done == {"large": len(stored_bytes(tmp_path / "out/file=large")), "small one": 10, "junk": 0, "empty": 0}
+
+
+def test_a_file_with_an_odd_name_is_not_taken_for_empty(spark, tmp_path):
+    names = ["a/file=b", "50% +1", "\u00e9 [x] %41"]
+    for name in names:
+        write_file(tmp_path / "in" / name, ["1. a"])
+    sort_each_file(spark, tmp_path / "in", tmp_path / "out")
+    found = read_output(spark, tmp_path / "out", {"file": "STRING"})
+    assert sorted(tuples(found)) == [(name, 1, "1. a") for name in sorted(names)]
 
 
 def test_every_merge_gets_an_output_even_an_empty_one(spark, tmp_path):
