@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.arguments import PathLike, require_path
 from linemill.jobs.sort import write_sorted
 from linemill.operators.records import valid_records
+from linemill.sources.append_table import AppendTable
 from linemill.sources.filesystem import Location
 from linemill.sources.keyed_table import KeyedTable, latest_wins
 from linemill.sources.tables import SCHEMAS
@@ -28,7 +29,7 @@ class LineTable:
         self.root = Location(spark, require_path(path, "table path"))
         winner = latest_wins(_KEY, ["edited_at", "edit_id"])
         self._rows = KeyedTable(spark, self.root / "lines", _ROW_SCHEMA, _KEY, winner)
-        self._set_aside = Versions(spark, self.root / "set_aside")
+        self._set_aside = AppendTable(spark, self.root / "set_aside", SCHEMAS["line_edits"])
         self._sorted = Versions(spark, self.root / "sorted")
 
     def create(self, lines: DataFrame) -> None:
@@ -42,7 +43,7 @@ class LineTable:
         Applying an edit again changes nothing, so a stopped caller can simply start over.
         """
         change = self._rows.next_change()
-        self._set_aside.write(edits.where(f"NOT ({_EDIT_COUNTS})"), self._set_aside.next_number())
+        self._set_aside.append(edits.where(f"NOT ({_EDIT_COUNTS})"), self._set_aside.next_batch())
         counted = edits.where(_EDIT_COUNTS)
         self._rows.upsert(
             counted.selectExpr(*_KEY, "value", "edit_id", "edited_at", "edit_kind = 'delete' AS deleted"), change
@@ -54,7 +55,7 @@ class LineTable:
 
     def set_aside(self) -> DataFrame:
         """The edits that did not count, once each."""
-        return self._set_aside.read(SCHEMAS["line_edits"]).distinct()
+        return self._set_aside.read().distinct()
 
     def refresh_sorted(self) -> Location:
         """Sort the current lines into a new version of the text output; the last one stays until that is complete."""

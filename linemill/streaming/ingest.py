@@ -10,14 +10,16 @@ from linemill.arguments import PathLike
 from linemill.functions.clock import MICROS_PER_MINUTE, utc_hour
 from linemill.functions.lines import fault_of, is_valid
 from linemill.operators.records import RECORD_SCHEMA, valid_records
+from linemill.sources.append_table import AppendTable
 from linemill.sources.keyed_table import KeyedTable
-from linemill.sources.versions import Versions
 from linemill.streaming.feed import LINE_KEY, Arrivals
 from linemill.streaming.job import StreamingJob
 
 LATE_AFTER_MINUTES = 10
 
 _PLACE_SCHEMA = "upload_id BIGINT, line_no BIGINT"
+_RECORDS_SCHEMA = f"{_PLACE_SCHEMA}, {RECORD_SCHEMA}, sent_at TIMESTAMP"
+_QUARANTINE_SCHEMA = f"{_PLACE_SCHEMA}, value STRING, sent_at TIMESTAMP, reason STRING"
 _HOURS_SCHEMA = "hour_start TIMESTAMP, line_count BIGINT, malformed_count BIGINT, late_count BIGINT"
 
 
@@ -27,23 +29,23 @@ class RecordIngest(StreamingJob):
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path)
         self._arrivals = Arrivals(spark, self.root)
-        self._records = Versions(spark, self.root / "records")
-        self._quarantine = Versions(spark, self.root / "quarantine")
+        self._records = AppendTable(spark, self.root / "records", _RECORDS_SCHEMA)
+        self._quarantine = AppendTable(spark, self.root / "quarantine", _QUARANTINE_SCHEMA)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self._start(feed.select(*LINE_KEY, "value", "sent_at").writeStream.foreachBatch(self._store), interval)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         lines = self._arrivals.first_copies(batch, batch_id)
-        self._records.write(valid_records(lines), batch_id)
+        self._records.append(valid_records(lines), batch_id)
         malformed = lines.selectExpr("*", f"{fault_of('value')} AS reason").where("reason IS NOT NULL")
-        self._quarantine.write(malformed, batch_id)
+        self._quarantine.append(malformed, batch_id)
 
     def records(self) -> DataFrame:
-        return self._records.read(f"{_PLACE_SCHEMA}, {RECORD_SCHEMA}, sent_at TIMESTAMP")
+        return self._records.read()
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read(f"{_PLACE_SCHEMA}, value STRING, sent_at TIMESTAMP, reason STRING")
+        return self._quarantine.read()
 
 
 def _summed_by_hour(counts: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from linemill.arguments import PathLike
 from linemill.functions.lines import is_valid, number_of, text_of
 from linemill.functions.ordering import record_key
+from linemill.sources.append_table import AppendTable
 from linemill.sources.block_table import BLOCK_KEY, BlockTable
-from linemill.sources.versions import Versions
 from linemill.sources.workspace import checkpoint
 from linemill.streaming.feed import LINE_KEY, Arrivals
 from linemill.streaming.job import StreamingJob
@@ -33,7 +33,7 @@ class OrderMonitor(StreamingJob):
         super().__init__(spark, path)
         self._arrivals = Arrivals(spark, self.root)
         self._halves = BlockTable(spark, self.root / "halves", _PAIR_SCHEMA)
-        self._findings = Versions(spark, self.root / "findings")
+        self._findings = AppendTable(spark, self.root / "findings", f"upload_id BIGINT, {_PAIR_SCHEMA}")
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self._start(feed.select(*LINE_KEY, "value").writeStream.foreachBatch(self._take_batch), interval)
@@ -50,7 +50,7 @@ class OrderMonitor(StreamingJob):
         self._halves.write(pairs.where("NOT is_whole").drop("is_whole"), batch_id, lambda _: pairs.select(BLOCK_KEY))
         comparable = pairs.where(f"{is_valid('value')} AND {is_valid('previous_value')}")
         descents = comparable.where(f"{_key_of('value')} < {_key_of('previous_value')}")
-        self._findings.write(descents.drop("block", "is_whole"), batch_id)
+        self._findings.append(descents.drop("block", "is_whole"), batch_id)
 
     def findings(self) -> DataFrame:
-        return self._findings.read(f"upload_id BIGINT, {_PAIR_SCHEMA}")
+        return self._findings.read()
