@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linemill.session import shuffle_partitions
 
@@ -23,10 +23,14 @@ def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_broadcastable(df: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= threshold
+    """Whether the estimated size is within the :func:`broadcast_threshold`."""
+    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= broadcast_threshold(df.sparkSession)
 
 
 def useful_partitions(df: DataFrame) -> int:
