@@ -13,18 +13,21 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import from_blobs, mix, sliced, to_blobs
-from linemill.llm.frames import boxed, sparse_left_join, text_digest
+from linemill.llm.arrays import mix, sliced, to_lists
+from linemill.llm.frames import boxed, sparse_left_join, split_by_keys, stored, text_digest
 from linemill.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words
+from linemill.operators.joins import balanced_join
+from linemill.operators.plan_facts import broadcast_threshold, without_estimate
 from linemill.sources.workspace import checkpoint
 
 # What stands in a context beyond the ends of a document and of an item. The two never count as equal words.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
 _HITS_PER_BATCH = 1 << 15
+# The room that an item's seed takes in a join, apart from the words of its context.
+_SEED_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,18 @@ class OverlapRule:
             yield len(mask), words.grams([offset for offset, mark in enumerate(mask) if mark == "1"])
 
     def contexts(self, words: Words, firsts: np.ndarray, beyond: int) -> pa.Array:
-        """The hashes of the words around seeds that begin at ``firsts``, as one binary value each."""
+        """The hashes of the words around seeds that begin at ``firsts``, as a list each."""
         text, around = words.text_of(firsts)[:, None], firsts[:, None] + self.context
         inside = (around >= words.bounds[text]) & (around < words.bounds[text + 1])
         hashes = np.where(inside, words.hashes.take(around, mode="clip"), np.uint64(beyond))
-        return to_blobs(hashes.ravel(), np.arange(len(firsts) + 1) * len(self.context))
+        return to_lists(hashes.ravel().view(np.int64), np.arange(len(firsts) + 1) * len(self.context))
+
+    def is_met(self) -> Column:
+        """Whether a hit's ``context`` and ``item_context`` have the ``needed`` equal words within one window."""
+        width = len(self.context)
+        equal = f"filter(sequence(0, {width - 1}), i -> context[i] = item_context[i])"
+        extents = f"zip_with({equal}, slice({equal}, int(needed), {width}), (first, last) -> last - first)"
+        return F.expr(f"array_min({extents}) < {self.window}")
 
 
 class SeedFilter:
@@ -78,8 +88,8 @@ class SeedFilter:
     _PROBES = 3
     _MOST_BITS = 27
 
-    def __init__(self, seeds: DataFrame):
-        self._shift = 64 - min(self._MOST_BITS, (128 * seeds.count() + 64).bit_length())
+    def __init__(self, seeds: DataFrame, seed_count: int):
+        self._shift = 64 - min(self._MOST_BITS, (128 * seed_count + 64).bit_length())
         shift = self._shift
 
         def probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +139,8 @@ def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
                 )
 
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text")
-    return items.mapInArrow(emit, "seed BIGINT, item_id BIGINT, needed BIGINT, item_context BINARY").distinct()
+    schema = "seed BIGINT, item_id BIGINT, needed BIGINT, item_context ARRAY<BIGINT>"
+    return items.mapInArrow(emit, schema).distinct()
 
 
 def _document_seeds(documents: DataFrame, rule: OverlapRule, seed_filter: SeedFilter) -> DataFrame:
@@ -149,7 +160,6 @@ def _document_seeds(documents: DataFrame, rule: OverlapRule, seed_filter: SeedFi
                     yield pa.record_batch(
                         {
                             "seed": seeds[firsts].view(np.int64),
-                            "doc_id": batch["doc_id"].take(text),
                             "digest": batch["digest"].take(text),
                             "start": start,
                             "end": end,
@@ -157,25 +167,27 @@ def _document_seeds(documents: DataFrame, rule: OverlapRule, seed_filter: SeedFi
                         }
                     )
 
-    texts = documents.select("doc_id", text_digest(), "text")
-    columns = texts.selectExpr("0L AS seed", "doc_id", "digest", "0L AS start", "0L AS end", "X'' AS context")
+    texts = documents.select(text_digest(), "text")
+    columns = texts.selectExpr("0L AS seed", "digest", "0L AS start", "0L AS end", "array(bigint(NULL)) AS context")
     return texts.mapInArrow(emit, columns.schema)
 
 
 def _verified_hits(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """``doc_id``, ``digest``, ``item_id``, ``start`` and ``end`` of each shared seed that lies in an overlap."""
-    item_seeds = checkpoint(_item_seeds(benchmark, rule))
-    # Seeds take far more room than Spark estimates from their texts, so neither side may be broadcast.
-    hits = _document_seeds(documents, rule, SeedFilter(item_seeds)).join(item_seeds.hint("merge"), "seed")
-    columns = ["doc_id", "digest", "item_id", "start", "end"]
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            equal = from_blobs(batch["context"], np.uint64)[0] == from_blobs(batch["item_context"], np.uint64)[0]
-            windows = sliding_window_view(equal.reshape(batch.num_rows, -1), rule.window, axis=1)
-            yield batch.select(columns).filter(windows.sum(axis=2).max(axis=1) >= np.asarray(batch["needed"]))
+    """``digest``, ``item_id``, ``start`` and ``end`` of each shared seed that lies in an overlap, at least once.
 
-    return hits.mapInArrow(verify, hits.select(*columns).schema)
+    A benchmark whose seeds fit Spark's broadcast threshold is met in the tasks that read the texts. For a
+    larger one, the seeds of copies are merged, and a seed that many texts or items share is split over tasks.
+    """
+    item_seeds = checkpoint(_item_seeds(benchmark, rule))
+    seed_count = item_seeds.count()
+    seeds = _document_seeds(documents, rule, SeedFilter(item_seeds, seed_count))
+    # Seeds take far more room than Spark estimates from their texts, so its estimates must not decide.
+    if seed_count * (_SEED_BYTES + 8 * len(rule.context)) <= broadcast_threshold(documents.sparkSession):
+        hits = seeds.join(F.broadcast(item_seeds), "seed")
+    else:
+        sides = without_estimate(stored(seeds.distinct())), without_estimate(item_seeds)
+        hits = balanced_join(*sides, ["seed"], right_repeats=True)
+    return hits.where(rule.is_met()).select("digest", "item_id", "start", "end")
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -184,17 +196,19 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     A span joins the shared seeds of an overlap. It counts code points from 0, with the end
     exclusive. Rows that are repeated give their spans once.
     """
-    pair = ["doc_id", "digest", "item_id"]
+    pair = ["digest", "item_id"]
     along = Window.partitionBy(*pair).orderBy("start", "end")
     begins = F.col("start") > F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    spans = stored(
         _verified_hits(documents, benchmark, rule)
+        .distinct()
         .withColumn("begins", begins)
         .withColumn("span", F.count_if("begins").over(along))
         .groupBy(*pair, "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("digest", "span")
     )
+    holders = split_by_keys(documents.select("doc_id", text_digest()), spans, ["digest"])[0].distinct()
+    return holders.join(spans, "digest").select("doc_id", "item_id", "start", "end")
 
 
 def _with_items(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:

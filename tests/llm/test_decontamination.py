@@ -12,6 +12,13 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, documents_of, prose, with_clas
 ITEM = "Which of the seven rivers of Ortania is longest, and through how many towns does it flow?"
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Join the seeds as for a small benchmark, then as for a large one."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcast")
+
+
 def benchmark_of(spark, items):
     return spark.createDataFrame(list(items), "item_id BIGINT, text STRING")
 
@@ -22,7 +29,7 @@ def overlaps(words, item):
     return len(item) >= 8 and best >= min(12, len(item))
 
 
-def test_equals_brute_force_on_leaks_with_substituted_words(spark):
+def test_equals_brute_force_on_leaks_with_substituted_words(spark, either_join):
     source = random.Random(0)
     items, documents = [prose(source, count) for count in (3, 7, 8, 11, 12, 13, 15, 20, 40)], []
     for _ in range(600):
@@ -37,14 +44,14 @@ def test_equals_brute_force_on_leaks_with_substituted_words(spark):
     assert 150 < sum(map(bool, expected)) < 450
 
 
-def test_spans_locate_each_leak_whatever_its_case_and_punctuation(spark):
+def test_spans_locate_each_leak_whatever_its_case_and_punctuation(spark, either_join):
     changed = ITEM.upper().replace(",", " -\n").replace("ORTANIA", "ELSEWHERE").rstrip("?")
     text = f"Ünï \U0001f9ed {ITEM} Words between the two. {changed}"
     spans = benchmark_overlaps(documents_of(spark, [(1, text)] * 2), benchmark_of(spark, [(7, ITEM)])).collect()
     assert [(*span[:2], text[span.start : span.end]) for span in sorted(spans)] == [(1, 7, ITEM[:-1]), (1, 7, changed)]
 
 
-def test_odd_rows_on_both_sides(spark):
+def test_odd_rows_on_both_sides(spark, either_join):
     clean = [*enumerate(ODD_TEXTS[:-1]), (None, "clean"), (3, "one")]
     leaking = [(None, ITEM), (3, ITEM), (3, ITEM), (8, "pad " * 50_000 + ITEM), (9, ODD_TEXTS[-1])]
     documents = with_clashing_columns(documents_of(spark, clean + leaking))
@@ -53,7 +60,16 @@ def test_odd_rows_on_both_sides(spark):
     assert Counter(map(tuple, kept)) == Counter((*row, *CLASHING) for row in clean)
 
 
-def test_empty_tables(spark):
+def test_a_passage_that_many_documents_and_items_share(spark, either_join):
+    source = random.Random(0)
+    texts = [text for _ in range(100) for text in (ITEM, f"{' '.join(prose(source, 20))} {ITEM}", "a clean text")]
+    items = [f"{ITEM} {' '.join(prose(source, 5))}" for _ in range(8)]
+    spans = benchmark_overlaps(documents_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(items))).collect()
+    leaks = [(doc_id, text.index(ITEM), len(text) - 1) for doc_id, text in enumerate(texts) if ITEM in text]
+    assert sorted(spans) == [(doc_id, item_id, *extent) for doc_id, *extent in leaks for item_id in range(8)]
+
+
+def test_empty_tables(spark, either_join):
     assert flag_contaminated(documents_of(spark, []), benchmark_of(spark, [(1, ITEM)])).collect() == []
     found = flag_contaminated(documents_of(spark, [(1, ITEM)]), benchmark_of(spark, []))
     assert found.collect() == [(1, ITEM, False, [])]
