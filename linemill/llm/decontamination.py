@@ -28,6 +28,7 @@ _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
 _HITS_PER_BATCH = 1 << 15
 # The room that an item's seed takes in a join, apart from the words of its context.
 _SEED_BYTES = 64
+_MOST_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -143,11 +144,15 @@ def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     return items.mapInArrow(emit, schema).distinct()
 
 
+def _without_copies(texts: pa.RecordBatch) -> pa.RecordBatch:
+    return texts.take(np.unique(np.column_stack(texts["digest"].flatten()), axis=0, return_index=True)[1])
+
+
 def _document_seeds(documents: DataFrame, rule: OverlapRule, seed_filter: SeedFilter) -> DataFrame:
     """The seeds of all documents that pass the filter, with their context and their place in the text."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in map(_without_copies, sliced(batches)):
             words = Words(batch["text"], WHITE_SPACE_AND_PUNCTUATION)
             for span, seeds in rule.seeds(words):
                 passing = seed_filter.passing(seeds)
@@ -175,17 +180,18 @@ def _document_seeds(documents: DataFrame, rule: OverlapRule, seed_filter: SeedFi
 def _verified_hits(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """``digest``, ``item_id``, ``start`` and ``end`` of each shared seed that lies in an overlap, at least once.
 
-    A benchmark whose seeds fit Spark's broadcast threshold is met in the tasks that read the texts. For a
-    larger one, the seeds of copies are merged, and a seed that many texts or items share is split over tasks.
+    Up to 32 MB of benchmark seeds are sent to the tasks that read the texts, unless the session forbids
+    broadcasts. More are joined by a shuffle, in which a seed that many texts or items share is split over tasks.
     """
     item_seeds = checkpoint(_item_seeds(benchmark, rule))
     seed_count = item_seeds.count()
     seeds = _document_seeds(documents, rule, SeedFilter(item_seeds, seed_count))
     # Seeds take far more room than Spark estimates from their texts, so its estimates must not decide.
-    if seed_count * (_SEED_BYTES + 8 * len(rule.context)) <= broadcast_threshold(documents.sparkSession):
+    seed_bytes = seed_count * (_SEED_BYTES + 8 * len(rule.context))
+    if seed_bytes <= _MOST_BROADCAST_BYTES and broadcast_threshold(documents.sparkSession) >= 0:
         hits = seeds.join(F.broadcast(item_seeds), "seed")
     else:
-        sides = without_estimate(stored(seeds.distinct())), without_estimate(item_seeds)
+        sides = without_estimate(stored(seeds)), without_estimate(item_seeds)
         hits = balanced_join(*sides, ["seed"], right_repeats=True)
     return hits.where(rule.is_met()).select("digest", "item_id", "start", "end")
 
