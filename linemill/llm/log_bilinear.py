@@ -29,6 +29,8 @@ _LOG_NOISE = math.log(_NOISE)
 _RATE = 0.15
 _LEAST_STEPS, _LARGEST_BATCH = 200, 4096
 _SCORED_AT_ONCE = 1024
+# Where each row's pairs of components lie in a table of vectors.
+_PAIR_PLACES = np.arange((SYMBOLS + CLASSES) * _WIDTH // 2).reshape(-1, _WIDTH // 2)
 
 
 def histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -56,34 +58,42 @@ class LogBilinear:
 
     def __init__(self, masses: np.ndarray, state: np.ndarray):
         # An unpickled array has a type object of its own, which would keep np.add.at off its fast path.
-        self.state = state.view(np.float32).copy()
-        self._context, self._mixing, self._targets = np.split(self.state[:, :-1], _ROWS[1:-1])
+        state = state.view(np.float32)
+        self._vectors, self._squares = state[:, :-1].copy(), state[:, -1].copy()
+        self._context, self._mixing, self._targets = np.split(self._vectors, _ROWS[1:-1])
         by_class = masses.reshape(CLASSES, PER_CLASS) / masses.sum()
         self._class_shares = by_class.sum(axis=1)
         self._shares_in_class = by_class / self._class_shares[:, None]
         self._cumulative = np.cumulative_sum(by_class.ravel(), include_initial=True)
 
+    @property
+    def state(self) -> np.ndarray:
+        """What the model has learned so far, laid out like :func:`initial_state`."""
+        return np.column_stack([self._vectors, self._squares])
+
     def log_probabilities(self, before: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after its history. They sum to 1 over all symbols."""
-        classes, places = np.divmod(symbols, PER_CLASS)
-        order, result = np.argsort(classes, kind="stable"), np.empty(len(symbols))
-        context = np.ascontiguousarray(self._context)
-        for chosen, (start, stop) in enumerate(pairwise(bounds_of(np.bincount(classes, minlength=CLASSES)))):
-            members = self._targets[chosen * PER_CLASS : (chosen + 1) * PER_CLASS]
+        order, result = np.argsort(symbols, kind="stable"), np.empty(len(symbols))
+        before, symbols = before.take(order, axis=0), symbols.take(order)
+        for chosen, (start, stop) in enumerate(pairwise(np.searchsorted(symbols, range(0, SYMBOLS + 1, PER_CLASS)))):
+            members, shares = self._targets[chosen * PER_CLASS :][:PER_CLASS], self._shares_in_class[chosen]
             for first in range(start, stop, _SCORED_AT_ONCE):
-                some = order[first : min(stop, first + _SCORED_AT_ONCE)]
-                predicted = self._predict(context.take(before[some], axis=0)).T
-                of_class = _log_softmax(self._targets[SYMBOLS:] @ predicted, self._class_shares, classes[some])
-                result[some] = of_class + _log_softmax(members @ predicted, self._shares_in_class[chosen], places[some])
+                some = slice(first, min(stop, first + _SCORED_AT_ONCE))
+                predicted = self._predict(self._context.take(before[some], axis=0)).T
+                of_class = _log_softmax(self._targets[SYMBOLS:] @ predicted, self._class_shares, chosen)
+                result[order[some]] = of_class + _log_softmax(members @ predicted, shares, symbols[some] % PER_CLASS)
         return result
 
     def train(self, before: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
         """Learn from every symbol once, in random order, with AdaGrad."""
         steps = max(min(_LEAST_STEPS, len(symbols) // 64), -(-len(symbols) // _LARGEST_BATCH))
+        examples = np.column_stack([before, symbols])
         for batch in np.array_split(random.permutation(len(symbols)), steps):
-            gradient = self._gradient(before.take(batch, axis=0), symbols[batch], random)
-            self.state[:, -1] += np.einsum("ij,ij->i", gradient, gradient) / _WIDTH
-            self.state[:, :-1] += gradient * (_RATE / np.sqrt(self.state[:, -1:]))
+            some = examples.take(batch, axis=0)
+            gradient = self._gradient(some[:, :-1], some[:, -1], random)
+            self._squares += np.einsum("ij,ij->i", gradient, gradient) / _WIDTH
+            gradient *= (_RATE / np.sqrt(self._squares))[:, None]
+            self._vectors += gradient
 
     def _predict(self, vectors: np.ndarray) -> np.ndarray:
         """The last component is 1, so that the last one of a target's vector is its bias."""
@@ -94,13 +104,13 @@ class LogBilinear:
     def _gradient(self, before: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The gradient of the likelihood of telling true classes and symbols from ones drawn by frequency."""
         members, is_member, group_class = _group_by_class(symbols // PER_CLASS)
-        before, symbols, targets = before.take(members, axis=0), symbols[members], self._targets.copy()
+        before, symbols, targets = before.take(members, axis=0), symbols.take(members), self._targets
         vectors = self._context.take(before, axis=0)
         predicted = self._predict(vectors).reshape(*members.shape, _WIDTH)
         gradient, d_predicted = np.zeros((len(self.state), _WIDTH), np.float32), np.zeros_like(predicted)
         d_context, d_mixing, d_targets = np.split(gradient, _ROWS[1:-1])
 
-        any_class = SYMBOLS + self._draw(np.zeros_like(group_class), SYMBOLS, random) // PER_CLASS
+        any_class = SYMBOLS + self._draw(np.zeros_like(group_class), SYMBOLS, random, step=PER_CLASS)
         same_class = self._draw(group_class * PER_CLASS, PER_CLASS, random)
         for true, noise in (SYMBOLS + symbols // PER_CLASS, any_class), (symbols, same_class):
             true_vectors, noise_vectors = targets.take(true, axis=0), targets.take(noise, axis=0)
@@ -116,11 +126,11 @@ class LogBilinear:
         _add_rows(d_context, before, d_predicted @ self._mixing.T)
         return gradient
 
-    def _draw(self, firsts: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-        """Noise symbols by their frequency among the ``count`` from each of ``firsts`` on."""
+    def _draw(self, firsts: np.ndarray, count: int, random: np.random.Generator, step: int = 1) -> np.ndarray:
+        """Noise symbols, divided by ``step``, by their frequency among the ``count`` from each of ``firsts`` on."""
         low, high = self._cumulative[firsts, None], self._cumulative[firsts + count, None]
         spots = low + (high - low) * random.random((len(firsts), _NOISE))
-        return np.searchsorted(self._cumulative[1:-1], spots, side="right")
+        return np.searchsorted(self._cumulative[step:-1:step], spots, side="right")
 
 
 def _group_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,19 +138,18 @@ def _group_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     counts = np.bincount(classes)
     groups = -(-counts // _GROUP)
     members = np.full((groups.sum(), _GROUP), -1)
-    members.ravel()[ranges(bounds_of(groups)[:-1] * _GROUP, counts)] = np.argsort(classes, kind="stable")
+    members.ravel()[ranges(bounds_of(groups)[:-1] * _GROUP, counts)] = np.argsort(np.uint8(classes), kind="stable")
     return members, members >= 0, np.repeat(np.arange(len(groups)), groups)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add vectors to rows that may repeat. Viewed as complex numbers, they are added two components at a time."""
-    pairs = table.view(np.complex64)
-    places = np.arange(pairs.size).reshape(pairs.shape).take(rows.ravel(), axis=0)
-    np.add.at(pairs.ravel(), places.ravel(), values.ravel().view(np.complex64))
+    places = _PAIR_PLACES.take(rows.ravel(), axis=0)
+    np.add.at(table.view(np.complex64).ravel(), places.ravel(), values.ravel().view(np.complex64))
 
 
-def _log_softmax(scores: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _log_softmax(scores: np.ndarray, shares: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
     """For each column of scores, the log probability of the chosen row when a row weighs ``share * exp(score)``."""
     scores -= scores.max(axis=0)
-    own = scores[chosen, np.arange(len(chosen))] + np.log(shares)[chosen]
+    own = scores[chosen, np.arange(scores.shape[1])] + np.log(shares)[chosen]
     return own - np.log(shares.astype(np.float32) @ np.exp(scores, out=scores))
