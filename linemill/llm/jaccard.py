@@ -85,7 +85,8 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Per document: ``doc_id`` and ``class_id``, the smallest ``doc_id`` that has the same text."""
-        return self._rows.join(self._texts, "digest").selectExpr("doc_id", "first_id AS class_id")
+        # Spark splits the copies of a frequent text over tasks only if the other side is not aggregated there.
+        return self._rows.join(stored(self._texts), "digest").selectExpr("doc_id", "first_id AS class_id")
 
     def links(self) -> DataFrame:
         """Every link between different texts: ``class_id``, the larger ``other_class_id``, and ``similarity``.
