@@ -34,10 +34,15 @@ def balanced_join(
         return left.join(F.broadcast(right), list(on), how)
     if how in ("semi", "anti"):
         right = right.select(*on).distinct()
+    return salted_join(left, right, on, how)
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """The shuffle of :func:`balanced_join`, for a caller that knows the right side to be too large to broadcast."""
     # Stating the number of tasks keeps Spark from merging the parts of a hot key again.
     tasks = useful_partitions(left)
     left, right = _split(left, right, on, _hot_keys(left, on), "_salt")
-    return left.repartition(tasks, *on, "_salt").join(right, [*on, "_salt"], how).drop("_salt")
+    return left.repartition(tasks, *on, "_salt").join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_light(few_rows: DataFrame) -> DataFrame:
