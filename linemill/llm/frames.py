@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import SLICE_BYTES, text_slices
+from linemill.operators.joins import salted_join
+from linemill.operators.plan_facts import broadcast_threshold
 from linemill.session import temporary_settings
 from linemill.sources.workspace import checkpoint
 
 # A key filter has at most this many 64-bit words, however many keys it holds.
 _FILTER_WORDS = 1 << 19
+# The room that a number or a digest takes in a broadcast row at most, and a text beyond its bytes.
+_FIELD_BYTES = 32
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -61,3 +65,16 @@ def sparse_left_join(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> Da
     """A left join that shuffles only the rows that may have a match. It reads both sides more than once."""
     possible, unmatched = split_by_keys(rows, facts, on)
     return possible.join(facts, list(on), "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def spread_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which very many may have one key, with stored ``facts``. Both sides are read more than once.
+
+    The facts are measured, as Spark cannot estimate what tasks have made. They are broadcast if they are within the
+    session's threshold. Otherwise both sides are shuffled, and frequent keys are split over tasks.
+    """
+    texts = (f"+ nvl(octet_length({name}), 0)" for name, kind in facts.dtypes if kind in ("string", "binary"))
+    (byte_count,) = facts.selectExpr(f"nvl(sum({_FIELD_BYTES * len(facts.columns)}L {' '.join(texts)}), 0)").first()
+    if byte_count <= broadcast_threshold(rows.sparkSession):
+        return rows.join(F.broadcast(facts), list(on), how)
+    return salted_join(rows, facts, on, how)
