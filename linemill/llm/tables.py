@@ -10,6 +10,7 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     # Test items that must not leak into training data.
     "benchmark": "item_id BIGINT, text STRING",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
     # A vec_id and an embedding, which keeps the precision that it is stored in.
     "embeddings": None,
 }
