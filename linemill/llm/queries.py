@@ -6,22 +6,31 @@ Where SQL can express that result, a constant beside the query states it for Duc
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm import secret_scan, toxicity
+from linemill.llm.conversation_trie import ConversationTrie
 from linemill.llm.decontamination import flag_contaminated
+from linemill.llm.frames import stored
 from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.language_id import fit_languages, identify_languages
 from linemill.llm.line_dedup import drop_repeated_lines
 from linemill.llm.lm_scoring import fit_language_model, score_documents
 from linemill.llm.neighbours import HilbertIndex
 from linemill.llm.packing import pack_pieces
+from linemill.llm.passage_dedup import remove_repeated_passages
 from linemill.llm.sharding import ShardTree, assign_shards
+from linemill.llm.source_audit import SourceAudit
 from linemill.llm.tables import table
 from linemill.llm.tokenizing import token_pieces
+from linemill.operators.sorting import sort_rows
 
 SEQUENCE_TOKENS = 2048
 
@@ -148,3 +157,88 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         count_of(secret_scan.NOVEL),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it lies in 400-byte strings that occur twice, and a hash of the rest."""
+    return remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (bytes, run) -> bytes + run.end - run.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def trie_report(trie: ConversationTrie) -> DataFrame:
+    """The counts of every node, and as ``ends_sha256`` a hash of the ids of the conversations that end there."""
+    counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    hashed = trie.nodes().join(_hash_members(trie.endings()).hint("merge"), ["conv_id", "depth"], "left")
+    return hashed.selectExpr(*counts, "coalesce(sha256, sha2('', 256)) AS ends_sha256")
+
+
+def _hash_members(endings: DataFrame) -> DataFrame:
+    """The SHA-256 of each node's ascending, comma-joined members.
+
+    All tasks sort and spell the ids, in pieces of bounded length. Only the hash itself, which cannot be worked out
+    in parts, takes a node's pieces one after the other.
+    """
+
+    def hash_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def hashes() -> Iterator[dict]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for (conv_id, depth), pieces in groupby(rows, lambda row: (row["conv_id"], row["depth"])):
+                digest = hashlib.sha256(next(pieces)["ids"].encode())
+                for piece in pieces:
+                    digest.update(f",{piece['ids']}".encode())
+                yield {"conv_id": conv_id, "depth": depth, "sha256": digest.hexdigest()}
+
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(hashes(), 10_000))
+
+    ordered = sort_rows(stored(endings), ["conv_id", "depth", "member_id"])
+    cut = ordered.selectExpr("*", "monotonically_increasing_id() >> 12 AS piece")
+    ids = F.expr("array_join(CAST(sort_array(collect_list(member_id)) AS ARRAY<STRING>), ',') AS ids")
+    spelled = cut.groupBy("conv_id", "depth", "piece").agg(ids)
+    by_node = spelled.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "piece")
+    return by_node.mapInArrow(hash_pieces, "conv_id BIGINT, depth BIGINT, sha256 STRING")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language, how far it is from each other (``pair``), and its 200 marked terms (``term``)."""
+    audit = SourceAudit(table(spark, data_dir, "documents"))
+    pairs, terms = (
+        report.selectExpr("lang", "source", f"'{part}' AS part", "item", "value", "rank")
+        for part, report in {"pair": audit.divergences(), "term": audit.marked_terms()}.items()
+    )
+    return pairs.union(terms)
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+    WITH texts AS (
+        SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+        FROM documents),
+    uses AS MATERIALIZED (
+        SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts),
+    kept AS (SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 3),
+    sources AS (SELECT DISTINCT lang, source FROM texts),
+    shares AS MATERIALIZED (
+        SELECT lang, source, term, used,
+            1 + 1000000000::HUGEINT * (coalesce(used, 0) + 1) // sum(coalesce(used, 0) + 1) OVER own AS p,
+            1 + 1000000000::HUGEINT * (in_lang + 1) // sum(in_lang + 1) OVER own AS q
+        FROM sources JOIN kept USING (lang)
+        LEFT JOIN (SELECT lang, source, term, count(*) AS used FROM uses GROUP BY ALL) USING (lang, source, term)
+        WINDOW own AS (PARTITION BY lang, source)),
+    sums AS (
+        SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+        FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+    items AS (
+        SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+        FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN sums USING (lang, source, item) WHERE source != item
+        UNION ALL
+        SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE used > 0 AND p > q)
+    SELECT * REPLACE (value::BIGINT AS value),
+        (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, encode(item)))::INT AS rank
+    FROM items QUALIFY part = 'pair' OR rank <= 200"""

@@ -16,6 +16,7 @@ from tests.expected import assert_same
 from tests.llm.corpus import sql_result, words_of
 from tests.llm.test_neighbours import recall_of
 from tests.llm.test_packing import definition
+from tests.llm.test_passage_dedup import without_repeats
 from tests.llm.test_secret_scan import pattern_spans
 from tests.model import table_rows
 
@@ -126,3 +127,15 @@ def test_secret_spans(per_document):
         listed, kinds = ",".join("{}:{}:{}".format(*span) for span in spans), Counter(span[0] for span in spans)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row[4:6] == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_repeated_passages(per_document):
+    rows = per_document(queries.repeated_passages)
+    for (row, text), (runs, kept) in zip(rows, without_repeats([text for _, text in rows], 400)):
+        size = len(text.encode())
+        assert row[1:] == (size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+
+
+def test_source_divergence(spark, medium_tables):
+    found = queries.source_divergence(spark, medium_tables).toArrow()
+    assert_same(found, sql_result(queries.SOURCE_DIVERGENCE_SQL, medium_tables))
