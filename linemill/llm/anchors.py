@@ -18,9 +18,10 @@ _POSITION_BITS = np.uint64((1 << 32) - 1)
 
 
 class Segments(NamedTuple):
-    """A ragged array with the ``bounds`` of each text. ``uses`` counts the places of the anchor that windows chose."""
+    """A ragged array with the ``bounds`` of each text. The windows chose the anchor at ``uses`` different places."""
 
     anchor: np.ndarray
+    anchor_start: np.ndarray
     start: np.ndarray
     length: np.ndarray
     uses: np.ndarray
@@ -29,7 +30,7 @@ class Segments(NamedTuple):
 
 def cut_segments(data: np.ndarray, bounds: np.ndarray, width: int, choices: int) -> Segments:
     """The segments of a ragged array of bytes. Each has under ``2 * choices`` windows, and depends only on its text."""
-    firsts, anchors = _anchor_changes(data, width, choices)
+    firsts, places, anchors = _anchor_changes(data, width, choices)
     window_ends = bounds[1:] - width + 1
     first_runs = np.searchsorted(firsts, bounds[:-1], side="right") - 1
     run_counts = np.where(window_ends > bounds[:-1], np.searchsorted(firsts, window_ends) - first_runs, 0)
@@ -41,11 +42,12 @@ def cut_segments(data: np.ndarray, bounds: np.ndarray, width: int, choices: int)
     joined = run_bounds(text, anchors[run], starts // choices)
     first, last = joined[:-1], joined[1:] - 1
     per_text = np.bincount(text[first], minlength=len(run_counts))
-    return Segments(anchors[run[first]], starts[first], ends[last] - starts[first], np.diff(joined), bounds_of(per_text))
+    anchor = anchors[run[first]], places[run[first]] - bounds[text[first]]
+    return Segments(*anchor, starts[first], ends[last] - starts[first], np.diff(joined), bounds_of(per_text))
 
 
-def _anchor_changes(data: np.ndarray, width: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor lies elsewhere than that of the window before, and the hashes of those anchors."""
+def _anchor_changes(data: np.ndarray, width: int, choices: int) -> np.ndarray:
+    """The windows whose anchor lies elsewhere than that of the window before, with its place and its hash."""
     size = min(len(data), _WINDOWS_AT_ONCE + width - 1)
     bases = GOLDEN, np.uint64(pow(int(GOLDEN), -1, 1 << 64))
     powers, inverse_powers = (np.cumprod(np.full(size, base)) for base in bases)
@@ -62,9 +64,8 @@ def _anchor_changes(data: np.ndarray, width: int, choices: int) -> tuple[np.ndar
         windows = run_bounds(least)[:-1]
         places = (least[windows] & _POSITION_BITS).view(np.int64)
         found.append(np.stack([offset + windows, offset + places, hashes[places].view(np.int64)]))
-    windows, places, anchors = np.concatenate(found, axis=1)
-    changes = run_bounds(places)[:-1]
-    return windows[changes], anchors[changes]
+    changes = np.concatenate(found, axis=1)
+    return changes[:, run_bounds(changes[1])[:-1]]
 
 
 def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:

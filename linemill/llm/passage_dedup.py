@@ -4,7 +4,8 @@ A string of ``width`` bytes is repeated if the suffix that begins with it shares
 the suffix array. One array over the whole corpus is not needed for that. Texts are cut into segments, such that
 equal strings lie in segments with the same anchor (:mod:`~linemill.llm.anchors`), and only those segments move whose
 anchor is used twice. Tasks gather them into *collections* of bounded size, and build each collection's
-Burrows-Wheeler transform and common prefixes column by column (:mod:`~linemill.llm.burrows_wheeler`).
+Burrows-Wheeler transform and common prefixes column by column (:mod:`~linemill.llm.burrows_wheeler`). That takes time
+by the square of a string's length, so the long anchor within each segment is first spelled as a short name.
 
 Copies of a text or segment take part once, with their number. Where very many different segments have one anchor,
 as at the edge of a much quoted passage, they are treated as a corpus of their own and cut again at longer anchors.
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import require_positive
 from linemill.llm.anchors import cut_segments
-from linemill.llm.arrays import from_blobs, reduce_rows, run_bounds, to_lists
+from linemill.llm.arrays import bounds_of, from_blobs, ranges, reduce_rows, run_bounds, to_blobs, to_lists
 from linemill.llm.burrows_wheeler import longest_repeats, transform
 from linemill.llm.frames import boxed, sparse_left_join, split_by_keys, spread_join, stored, text_digest, text_function
 from linemill.session import parts_for
-from linemill.sources.blobs import TaskFolder
+from linemill.sources.listing import TaskFolder
 from linemill.sources.workspace import scratch_folder
 
 WIDTH = 400
@@ -35,10 +36,13 @@ _SEGMENTS_TYPE = "ARRAY<STRUCT<anchor: BIGINT, start: INT, length: INT, uses: IN
 _SEGMENTS_PER_TASK = 1 << 15
 # Crowded segments are cut again into pieces with so many times fewer windows.
 _FINER = 16
+# The name of an anchor is a byte that UTF-8 does not use, and a number.
+_NAME = np.dtype([("mark", np.uint8), ("number", np.uint32)])
+_MARK = 0xFF
 
 
 def remove_repeated_passages(
-    documents: DataFrame, width: int = WIDTH, collection_segments: int = 4096, crowd_segments: int = 512
+    documents: DataFrame, width: int = WIDTH, collection_segments: int = 8192, crowd_segments: int = 512
 ) -> DataFrame:
     """Cut out of each ``text`` all bytes covered by a string of ``width`` UTF-8 bytes that also begins elsewhere.
 
@@ -55,7 +59,7 @@ def remove_repeated_passages(
     """
     require_positive(width=width, collection_segments=collection_segments, crowd_segments=crowd_segments)
     texts = documents.select(text_digest(), F.col("text").cast("binary"), F.lit(1).cast("long").alias("copies"))
-    spans = _Search(width, collection_segments, crowd_segments).repeats(texts, choices=width // 2 + 1)
+    spans = _Search(width, collection_segments, crowd_segments).repeats(texts, choices=width // 4 + 1)
     joined = sparse_left_join(boxed(documents), stored(_maximal_runs(spans)), ["digest"]).selectExpr(
         "row", "coalesce(removed, array()) AS removed", "binary(coalesce(row.text, '')) AS bytes"
     )
@@ -87,21 +91,22 @@ class _Search:
         cut = stored(self._cut(strings, choices))
         copied = cut.where("copies > 1").selectExpr("digest", "0 AS start", "size AS end")
         segments = self._contested(strings, cut)
-        distinct = segments.groupBy("anchor", "text").agg(F.sum("copies").alias("copies"))
-        distinct = stored(distinct).select("*", _digest())
+        places = stored(segments.select("*", _digest(), F.length("text").alias("size")).drop("text"))
+        distinct = stored(places.groupBy("anchor", "digest", "size").agg(F.sum("copies").alias("copies")))
         sizes = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.min("copies").alias("least"))
         undecided = stored(sizes.where("least = 1"))
 
         # With one choice the anchor is the window itself, so different segments share it only by chance.
         is_crowded = (F.col("segments") > self.crowd_segments) & F.lit(choices > 1)
         counts = dict(undecided.groupBy(is_crowded).sum("segments").collect())
-        found = distinct.where("copies > 1").selectExpr("digest", "0 AS start", "length(text) AS end")
+        found = distinct.where("copies > 1").selectExpr("digest", "0 AS start", "size AS end")
         for crowded, count in counts.items():
-            own = spread_join(distinct, undecided.where(is_crowded == crowded).select("anchor"), ["anchor"], "semi")
-            more = self.repeats(stored(own), -(-choices // _FINER)) if crowded else self._compare(own, count)
+            anchors = undecided.where(is_crowded == crowded).select("anchor")
+            own = _with_anchors(segments, anchors).groupBy("anchor", "text").agg(F.sum("copies").alias("copies"))
+            own = own.select("*", _digest())
+            more = self.repeats(stored(own), -(-choices // _FINER)) if crowded else self._compare(own, count, choices)
             found = found.union(more)
-        places = segments.select(_digest(), "owner", "offset")
-        placed = spread_join(places, stored(found), ["digest"])
+        placed = spread_join(places.select("digest", "owner", "offset"), stored(found), ["digest"])
         return copied.union(placed.selectExpr("owner", "offset + start", "offset + end"))
 
     def _cut(self, strings: DataFrame, choices: int) -> DataFrame:
@@ -122,8 +127,7 @@ class _Search:
         """The segments whose anchor is used twice: ``anchor``, ``text``, ``copies``, ``owner`` and ``offset``."""
         places = cut.selectExpr("digest", "copies", "inline(segments)")
         uses = places.groupBy("anchor").agg(F.expr("sum(uses) > 1 AND min(copies) = 1 AS is_contested"))
-        anchors = stored(uses.where("is_contested").select("anchor"))
-        contested = spread_join(split_by_keys(places, anchors, ["anchor"])[0], anchors, ["anchor"], "semi")
+        contested = _with_anchors(places, stored(uses.where("is_contested").select("anchor")))
         listed = F.collect_list(F.struct("anchor", "start", "length")).alias("segments")
         wanted = stored(contested.groupBy("digest", "copies").agg(listed))
         texts = split_by_keys(strings.select("digest", "text"), wanted, ["digest"])[0].dropDuplicates(["digest"])
@@ -132,7 +136,7 @@ class _Search:
         ))"""
         return stored(texts.join(wanted.hint("merge"), "digest")).selectExpr("digest AS owner", "copies", segments)
 
-    def _compare(self, segments: DataFrame, count: int) -> DataFrame:
+    def _compare(self, segments: DataFrame, count: int, choices: int) -> DataFrame:
         """The spans of the windows that are repeated among ``count`` different segments."""
         spark, width, size = segments.sparkSession, self.width, self.collection_segments
         by_anchor = segments.repartition(parts_for(spark, count, _SEGMENTS_PER_TASK), "anchor")
@@ -141,11 +145,16 @@ class _Search:
             folder = TaskFolder.at(scratch)
 
             def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                return (_repeated_spans(collection, width, folder) for collection in _collections(batches, size))
+                for collection in _collections(batches, size):
+                    yield from _search_collection(collection, width, choices, folder)
 
             return stored(by_anchor.sortWithinPartitions("anchor").mapInArrow(compare, schema))
 
 
+def _with_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    return spread_join(split_by_keys(rows, anchors, ["anchor"])[0], anchors, ["anchor"], "semi")
+
+
 def _digest() -> Column:
     return text_digest(F.col("text").cast("string"))
 
@@ -162,11 +171,44 @@ def _collections(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield held
 
 
-def _repeated_spans(collection: pa.RecordBatch, width: int, folder: TaskFolder) -> pa.RecordBatch:
+def _search_collection(
+    collection: pa.RecordBatch, width: int, choices: int, folder: TaskFolder
+) -> Iterator[pa.RecordBatch]:
+    """Spans of repeated windows. An anchor is named if that is shorter, and all its segments have it in one place."""
     data, bounds = from_blobs(collection["text"])
+    cut, groups = cut_segments(data, bounds, width, choices), run_bounds(np.asarray(collection["anchor"]))
+    anchor_bytes = width - choices + 1
+    is_fit = (reduce_rows(np.add, cut.uses, cut.bounds) == 1) & (reduce_rows(np.maximum, data, bounds) < _MARK)
+    is_named = np.repeat(reduce_rows(np.logical_and, is_fit, groups), np.diff(groups)) & (anchor_bytes > _NAME.itemsize)
+
+    named, spelled = collection.filter(is_named), collection.filter(~is_named)
+    if len(named):
+        short = _with_names(*from_blobs(named["text"]), cut.anchor_start[cut.bounds[:-1]][is_named], anchor_bytes)
+        yield _spans(named, *_repeated_windows(*short, width - anchor_bytes + _NAME.itemsize, folder), width)
+    if len(spelled):
+        yield _spans(spelled, *_repeated_windows(*from_blobs(spelled["text"]), width, folder), width)
+
+
+def _with_names(data: np.ndarray, bounds: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings with ``size`` bytes at one place each replaced by a name, which is equal just if the bytes are."""
+    starts, sizes = bounds[:-1] + places, np.full(len(places), size)
+    names = np.empty(len(places), _NAME)
+    names["mark"] = _MARK
+    names["number"] = to_blobs(data[ranges(starts, sizes)], bounds_of(sizes)).dictionary_encode().indices
+    named = data.copy()
+    named[ranges(starts, np.full(len(places), _NAME.itemsize))] = names.view(np.uint8)
+    saved = sizes - _NAME.itemsize
+    return np.delete(named, ranges(starts + _NAME.itemsize, saved)), bounds - bounds_of(saved)
+
+
+def _repeated_windows(data: np.ndarray, bounds: np.ndarray, width: int, folder: TaskFolder) -> tuple[np.ndarray, ...]:
+    """The string and the offset of every window that also begins elsewhere."""
     windows = np.flatnonzero(longest_repeats(transform(data, bounds, *folder.open()), bounds) >= width)
-    segment = np.searchsorted(bounds, windows, side="right") - 1
-    runs = run_bounds(segment, windows - np.arange(len(windows)))
-    offsets = (windows - bounds[segment]).astype(np.int32)
+    string = np.searchsorted(bounds, windows, side="right") - 1
+    return string, (windows - bounds[string]).astype(np.int32)
+
+
+def _spans(segments: pa.RecordBatch, segment: np.ndarray, offsets: np.ndarray, width: int) -> pa.RecordBatch:
+    runs = run_bounds(segment, offsets - np.arange(len(offsets)))
     spans = {"start": offsets[runs[:-1]], "end": reduce_rows(np.maximum, offsets, runs) + width}
-    return pa.record_batch({"digest": collection["digest"].take(segment[runs[:-1]]), **spans})
+    return pa.record_batch({"digest": segments["digest"].take(segment[runs[:-1]]), **spans})
