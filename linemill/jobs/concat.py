@@ -1,4 +1,8 @@
-"""Concatenating text files in a given order. Nothing is parsed, so blank and malformed lines stay."""
+"""Concatenating text files in a given order. Nothing is parsed, so blank and malformed lines stay.
+
+The order is known from the lists and the places of the splits. So the jobs read each input once and shuffle no line
+(:mod:`linemill.sources.splicing`), however long a list is and however many lists name a file.
+"""
 
 from __future__ import annotations
 
@@ -7,73 +11,99 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.arguments import PathLike
+from linemill.arguments import PathLike, require_positive
 from linemill.operators.generation import expand_counts
 from linemill.operators.joins import balanced_join
-from linemill.operators.positions import with_earlier
+from linemill.operators.plan_facts import broadcast_threshold
+from linemill.operators.positions import SortedRows, with_earlier_sums
 from linemill.operators.sorting import sort_rows
-from linemill.sources.filesystem import Location, output_location
+from linemill.session import shuffle_partitions
+from linemill.sources.commit import replacing, staging_in, swap_entries
+from linemill.sources.filesystem import OWN_PART_PREFIX, Location, output_location
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import (
-    TextFolder,
-    read_output,
-    replace_with_lines,
-    scan_numbered,
-    write_empty_groups,
-    write_lines,
-)
-from linemill.sources.workspace import scratch_folder
-
-_ENTRY_SCHEMA = "list_id BIGINT, list_pos BIGINT, file STRING, line_count BIGINT"
-_BLOCK_LINES = 256
+from linemill.sources.splicing import PART_BYTES, splice, spool
+from linemill.sources.text import TextFolder, TextList, read_output, require_line_sep
+from linemill.sources.workspace import checkpoint
 
 SOURCES = "_sources"
-SOURCES_SCHEMA = f"{_ENTRY_SCHEMA}, lines_before BIGINT"
+SOURCES_SCHEMA = "list_id BIGINT, list_pos BIGINT, file STRING, line_count BIGINT, lines_before BIGINT"
 FAILED_LISTS = "_failed"
 FAILED_LISTS_SCHEMA = "list_id BIGINT, file STRING"
 
+_BLOCK_LINES = 256
+# The room that a block's origin takes in a broadcast, apart from the name of its file.
+_ORIGIN_BYTES = 64
+
 
 def concat_files(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
-    """The lines of all ``paths`` in list order, then line order: ``source_idx``, ``line_no`` and ``value``."""
-    return sort_rows(scan_numbered(spark, paths), ["source_idx", "line_no"])
+    """The lines of all ``paths`` in list order, then line order: ``source_idx``, ``line_no`` and ``value``.
+
+    To put a table in that order, each split is sent to the partition where it belongs; nothing is sampled. Where
+    the two numbers are enough, :func:`~linemill.sources.text.scan_numbered` gives them without a shuffle.
+    """
+    return TextList(spark, paths).in_order(shuffle_partitions(spark))
 
 
 def concat_to_file(
-    spark: SparkSession, input_paths: Sequence[PathLike], output_path: PathLike, line_sep: str = "\n"
+    spark: SparkSession,
+    input_paths: Sequence[PathLike],
+    output_path: PathLike,
+    line_sep: str = "\n",
+    part_bytes: int = PART_BYTES,
 ) -> None:
-    """Write the concatenation as one dataset. A missing input is named before earlier output is touched."""
-    output = output_location(spark, output_path, input_paths)
-    write_lines(concat_files(spark, input_paths), output, line_sep)
+    """Write the concatenation as one dataset. A missing input is named before earlier output is touched.
+
+    Splits and files below ``part_bytes`` are packed into parts of about that size.
+    """
+    require_positive(part_bytes=part_bytes)
+    require_line_sep(line_sep)
+    output, inputs = output_location(spark, output_path, input_paths), TextList(spark, input_paths)
+    with replacing(output) as folder:
+        write_in_list_order(inputs, inputs.split_lines(), folder, line_sep, part_bytes)
 
 
-def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike) -> None:
+def write_in_list_order(
+    inputs: TextList, lines: DataFrame, folder: Location, line_sep: str = "\n", part_bytes: int = PART_BYTES
+) -> None:
+    """Write a dataset into a folder without data, from lines that still lie as the splits of ``inputs`` gave them."""
+    with staging_in(folder) as spools:
+        pieces = inputs.with_sources(spool(lines, ["_file", "_start"], spools, line_sep, part_bytes))
+        used = pieces.selectExpr("*", "count(*) OVER (PARTITION BY _file, _start) AS uses", "'' AS folder")
+        in_order = SortedRows(sort_rows(used, ["source_idx", "_path", "_start"]), offset="byte_count")
+        splice(in_order.with_totals_before(), spools, folder, part_bytes)
+    if not in_order.count:
+        (folder / f"{OWN_PART_PREFIX}-0.txt").touch()
+    folder.mark_complete()
+
+
+def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike, part_bytes: int = PART_BYTES) -> None:
     """Concatenate many lists of files at once, each to the folder ``list_id=<id>``.
 
     ``lists`` has ``list_id``, ``list_pos`` and ``file``, a path within the input folder. A list that
     names a missing file is left as it was, and the table ``_failed`` gives its first missing file.
-    Every other list gets an output, even an empty one. The table ``_sources`` tells which of its lines
-    came from which file.
+    Every other list gets an output, even an empty one, which takes the place of its earlier one once all
+    are written. The table ``_sources`` tells which stretch of a list's lines came from which file.
     """
-    spark = lists.sparkSession
-    output = output_location(spark, output_path, [input_path])
-    folder = TextFolder(spark, input_path)
-    lines = folder.reusable_lines()
-    with scratch_folder(spark, "list-entries") as scratch:
-        named = lists.select("list_id", "list_pos", "file")
-        write_table(balanced_join(named, folder.count_by_file(lines), ["file"], "left"), scratch)
-        entries = read_table(spark, scratch, _ENTRY_SCHEMA)
-        failed = entries.where("line_count IS NULL").groupBy("list_id").agg(F.expr("min_by(file, list_pos) AS file"))
-        sound = balanced_join(entries, failed, ["list_id"], "anti")
-
-        copied = balanced_join(lines, sound.drop("line_count"), ["file"], right_repeats=True).drop("file")
-        in_line_order = sort_rows(copied, ["list_id", "list_pos", "place"])
-        replace_with_lines(in_line_order, output, by=["list_id"], keep_other_groups=True)
-        sizes = sound.groupBy("list_id").agg(F.expr("sum(line_count) AS lines"))
-        write_empty_groups(sizes.where("lines = 0").select("list_id"), output)
-
-        in_list_order = sort_rows(sound, ["list_id", "list_pos"])
-        write_table(with_earlier(in_list_order, "lines_before", "sum", "line_count", ["list_id"]), output / SOURCES)
-        write_table(failed, output / FAILED_LISTS)
+    require_positive(part_bytes=part_bytes)
+    spark, lists = lists.sparkSession, lists.select("list_id", "list_pos", "file")
+    output, folder = output_location(spark, output_path, [input_path]), TextFolder(spark, input_path)
+    with staging_in(output) as staging:
+        pieces = spool(folder.narrowed(lists).split_lines(), ["file", "start"], staging, "\n", part_bytes)
+        used = folder.files().join(lists.groupBy("file").agg(F.count("*").alias("uses")), "file")
+        entries = checkpoint(balanced_join(lists, used.join(pieces, "file", "left"), ["file"], "left"))
+        failed = entries.where("uses IS NULL").groupBy("list_id").agg(F.expr("min_by(file, list_pos) AS file"))
+        write_table(failed, staging / FAILED_LISTS)
+        failed = read_table(spark, staging / FAILED_LISTS, FAILED_LISTS_SCHEMA)
+
+        in_order = sort_rows(balanced_join(entries, failed, ["list_id"], "anti"), ["list_id", "list_pos", "start"])
+        placed = checkpoint(with_earlier_sums(in_order, ["list_id"], offset="byte_count", lines_before="line_count"))
+        splice(placed.selectExpr("*", "concat('list_id=', list_id, '/') AS folder"), staging, staging, part_bytes)
+        sources = placed.where("line_count > 0").select("list_id", "list_pos", "file", "line_count", "lines_before")
+        write_table(sources, staging / SOURCES)
+
+        made = placed.selectExpr("concat('list_id=', list_id) AS entry").distinct()
+        made = made.union(spark.sql(f"VALUES '{SOURCES}', '{FAILED_LISTS}'"))
+        swap_entries(made.selectExpr("entry", f"concat('{staging.name}/', entry) AS successor"), output)
     output.mark_complete()
 
 
@@ -83,19 +113,23 @@ def read_concatenated(spark: SparkSession, output_path: PathLike) -> DataFrame:
     A failed list has one row, with line number 0, its first missing file and no value.
     """
     output = Location(spark, output_path)
-    sources = read_table(spark, output / SOURCES, SOURCES_SCHEMA)
-    first_block, last_block = (f"(lines_before + {line}) DIV {_BLOCK_LINES}" for line in ("1", "line_count"))
-    spanning = sources.where("line_count > 0").selectExpr("*", f"{last_block} - {first_block} + 1 AS blocks")
-    origins = expand_counts(spanning, ["list_id", "list_pos"], "blocks").selectExpr(
-        "list_id", f"{first_block} + position AS block", "lines_before", "line_count", "file"
-    )
     lines = read_output(spark, output, {"list_id": "BIGINT"}, line_sep="\n")
     failed = read_table(spark, output / FAILED_LISTS, FAILED_LISTS_SCHEMA)
-    # Spark cannot see that the sources were expanded, and would take them for small enough to broadcast.
     written = (
         lines.selectExpr("*", f"line_no DIV {_BLOCK_LINES} AS block")
-        .join(origins.hint("shuffle_hash"), ["list_id", "block"])
+        .join(_origins(read_table(spark, output / SOURCES, SOURCES_SCHEMA)), ["list_id", "block"])
         .where("line_no - lines_before BETWEEN 1 AND line_count")
         .select("list_id", "line_no", "file", "value")
     )
     return written.unionByName(failed.selectExpr("list_id", "0L AS line_no", "file", "string(NULL) AS value"))
+
+
+def _origins(sources: DataFrame) -> DataFrame:
+    """The sources, once for each ``block`` of lines that they reach into. Spark cannot estimate that, so it is told."""
+    first, last = (f"(lines_before + {line}) DIV {_BLOCK_LINES}" for line in ("1", "line_count"))
+    spanning = sources.selectExpr("*", f"{last} - {first} + 1 AS blocks")
+    (byte_count,) = spanning.selectExpr(f"nvl(sum(blocks * (octet_length(file) + {_ORIGIN_BYTES})), 0)").first()
+    if byte_count <= broadcast_threshold(sources.sparkSession):
+        return F.broadcast(spanning.selectExpr("*", f"explode(sequence({first}, {last})) AS block"))
+    expanded = expand_counts(spanning, ["list_id", "lines_before"], "blocks")
+    return expanded.selectExpr("*", f"{first} + position AS block").hint("shuffle_hash")

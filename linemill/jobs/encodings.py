@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from linemill.arguments import PathLike
 from linemill.functions.lines import canonical_line, checksum
 from linemill.jobs.sort import sort_tasks, write_sorted
-from linemill.operators.records import drop_malformed, parse_records
-from linemill.sources.blobs import list_files
-from linemill.sources.encoded import SPLIT_BYTES, inspect_files, read_files
+from linemill.operators.records import parse_records, valid_records
+from linemill.sources.commit import replacing
+from linemill.sources.encoded import SPLIT_BYTES, decoded_lines, inspect_files
 from linemill.sources.filesystem import input_location, output_location
+from linemill.sources.listing import list_files
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.workspace import checkpoint
 
 _REPORT = "_files"
 
@@ -21,22 +21,20 @@ _REPORT = "_files"
 def sort_mixed_encodings(
     spark: SparkSession, input_path: PathLike, output_path: PathLike, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
-    """Sort like ``sort_file``, but tell UTF-8, UTF-16 and UTF-32 files apart by their byte-order marks.
+    """Sort UTF-8, UTF-16 and UTF-32 files like ``sort_file``, and report on each of them.
 
-    A file without a mark is UTF-8. Returns the report that is written beside the output. For each ``file``
+    That takes a further pass. Returns the report that is written beside the output. For each ``file``
     it has the ``encoding``, ``byte_count``, ``kept_count`` and ``dropped_count``, and as ``checksum`` the sum
     of the CRC-32 of its lines as written.
     """
     source, output = input_location(spark, input_path), output_location(spark, output_path, [input_path])
-    folder = source.parent if source.is_file() else source
-    named = list_files(source).select("file", F.monotonically_increasing_id().alias("file_no"))
-    files = checkpoint(inspect_files(named, folder))
-    parsed = checkpoint(parse_records(read_files(files, folder, split_bytes)))
-    write_sorted(drop_malformed(parsed), output, sort_tasks(spark, source.extent().byte_count))
-
+    files = inspect_files(list_files(source).select("file"), source)
+    lines = decoded_lines(source, files, split_bytes)
     counts = "count_if(ok) AS kept_count", "count_if(NOT ok) AS dropped_count"
     measures = *counts, f"{checksum(canonical_line())} AS checksum"
-    counted = files.join(parsed.groupBy("file_no").agg(*map(F.expr, measures)), "file_no", "left").fillna(0)
+    counted = files.join(parse_records(lines).groupBy("file").agg(*map(F.expr, measures)), "file", "left").fillna(0)
     report = counted.select("file", "encoding", "byte_count", "kept_count", "dropped_count", "checksum")
-    write_table(report, output / _REPORT)
+    with replacing(output) as folder:
+        write_sorted(valid_records(lines), folder, sort_tasks(spark, source.extent().byte_count))
+        write_table(report, folder / _REPORT)
     return read_table(spark, output / _REPORT, report.schema.toDDL())

@@ -2,50 +2,54 @@
 
 from __future__ import annotations
 
-import re
-from itertools import islice
-
 from pyspark.sql import SparkSession
 
 from linemill.arguments import PathLike, require_path
-from linemill.jobs.sort import sort_file
+from linemill.jobs.sort import SortReport, sort_into
 from linemill.operators.comparison import diff_datasets
 from linemill.operators.records import valid_records
-from linemill.sources.filesystem import Location, input_location, is_output_file
-from linemill.sources.text import copy_parts, scan_lines
+from linemill.sources.encoded import scan_decoded
+from linemill.sources.filesystem import MARKER, PART_PREFIX, Location, input_location, output_location
+from linemill.sources.listing import SKIPPED_STEP
+from linemill.sources.text import copy_parts
 from linemill.sources.workspace import OwnFolder
 
 _PUBLISHING_MARKER = "_PUBLISHING"
-_HIDDEN = re.compile(r"(^|/)[._]")
+_READ_OR_NO_DATA = f"(?!.*(?:{SKIPPED_STEP})).*|{MARKER}"
+_LEFT_BY_PUBLISHING = f"_temporary/.*/{PART_PREFIX}-[^/]*"
 _NAMED_AT_MOST = 10
 
 
-def sort_in_place(spark: SparkSession, input_path: PathLike) -> None:
+def sort_in_place(spark: SparkSession, input_path: PathLike) -> SortReport:
     """Sort a dataset and write the result to the same path.
 
     The old files stay until the sorted data is complete in ``.<name>.linemill-sorted`` beside them, and
     that copy stays until the path has been written from it. If a run stops in between, the next one first
     restores the path from the copy. It then sorts as usual, over whatever the stopped run left there.
 
-    A folder with files that a scan skips, such as ``_notes.txt``, raises ``ValueError``: they would be lost.
+    Nothing is replaced that was not read. A folder with any file that a scan skips, such as ``_notes.txt`` or a
+    whole output under ``_backup``, raises ``ValueError``; only markers and checksum files may go. If a file lands or
+    changes while the sort runs, that raises ``RuntimeError``. Either way the folder stays as it is.
     """
     target = Location(spark, require_path(input_path, "input path"))
     work = target.parent / f".{target.name}.linemill-sorted"
-    _require_all_read(target)
-    if (work / _PUBLISHING_MARKER).exists():
+    was_stopped = (work / _PUBLISHING_MARKER).exists()
+    harmless = f"{_READ_OR_NO_DATA}|{_LEFT_BY_PUBLISHING}" if was_stopped else _READ_OR_NO_DATA
+    if unread := target.files_unlike(harmless, _NAMED_AT_MOST):
+        raise ValueError(f"sorting {target} in place would lose files that are not read: {', '.join(unread)}")
+    if was_stopped:
         _restore(work, target)
-    input_location(spark, input_path)
-    copy = OwnFolder.written(spark, work, lambda folder: sort_file(spark, target, folder))
+
+    output_location(spark, work, [target])
+    state, reports = input_location(spark, input_path).fingerprint(), []
+    copy = OwnFolder.written(spark, work, lambda folder: reports.append(sort_into(spark, [target], folder)))
+    if target.fingerprint() != state:
+        copy.remove()
+        raise RuntimeError(f"{target} changed while it was being sorted, and was left as it is")
     (copy / _PUBLISHING_MARKER).touch()
     _publish(copy, target)
     copy.remove()
-
-
-def _require_all_read(target: Location) -> None:
-    hidden = (file.name for file in target.walk() if _HIDDEN.search(file.name))
-    unread = list(islice((name for name in hidden if not is_output_file(name)), _NAMED_AT_MOST))
-    if unread:
-        raise ValueError(f"sorting {target} in place would lose files that are not read: {', '.join(unread)}")
+    return reports[0]
 
 
 def _publish(copy: Location, target: Location) -> None:
@@ -55,7 +59,7 @@ def _publish(copy: Location, target: Location) -> None:
 
 def _restore(copy: Location, target: Location) -> None:
     if target.exists():
-        present, saved = (valid_records(scan_lines(copy.spark, location)) for location in (target, copy))
+        present, saved = (valid_records(scan_decoded(copy.spark, [location])) for location in (target, copy))
         if not diff_datasets(present, saved).where("left_count > right_count").isEmpty():
             raise RuntimeError(f"{target} has gained records since a stopped sort left {copy}; reconcile them first")
     _publish(copy, target)

@@ -14,9 +14,9 @@ from linemill.operators.positions import SortedRows
 from linemill.operators.records import format_records, valid_records
 from linemill.operators.selection import records_between
 from linemill.operators.sorting import sort_records
-from linemill.sources.blobs import list_files
 from linemill.sources.files import finished_output
 from linemill.sources.filesystem import Location, output_location
+from linemill.sources.listing import list_files
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.text import read_outputs, replace_with_lines, scan_lines, write_lines
 from linemill.sources.workspace import checkpoint

@@ -16,14 +16,16 @@ from pyspark.sql import SparkSession
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.draws import DEFAULT_SEED
 from linemill.functions.shards import DEFAULT_SHARDS, shard_span
-from linemill.jobs.sort import TYPICAL_LINE_BYTES, sort_tasks
-from linemill.operators.bisection import key_bounds, with_key_range
+from linemill.jobs.sort import sort_tasks
+from linemill.operators.bisection import RECORD_BYTES, key_bounds, with_key_range
 from linemill.operators.generation import random_lines, row_ids
 from linemill.operators.records import format_records, valid_records
 from linemill.operators.sorting import sort_records
+from linemill.sources.encoded import scan_decoded
 from linemill.sources.files import replacing_writer, secured
+from linemill.sources.encoded import scan_decoded
 from linemill.sources.filesystem import Location, input_location, output_location, require_apart
-from linemill.sources.text import replace_with_lines, scan_lines, scan_many, write_lines
+from linemill.sources.text import replace_with_lines, scan_many, write_lines
 
 DEFAULT_RANGES = 16
 
@@ -118,11 +120,11 @@ def sort_file_resumable(
     output = output_location(spark, output_path, [input_path])
     source = input_location(spark, input_path)
     partial = require_apart(spark, f"{output}.partial", [source])
-    records = valid_records(scan_lines(spark, source))
+    records = valid_records(scan_decoded(spark, [source]))
     byte_count = source.extent().byte_count
 
     def set_ranges_apart() -> dict[str, list]:
-        bounds = key_bounds(records, ranges, byte_count // TYPICAL_LINE_BYTES)
+        bounds = key_bounds(records, ranges, byte_count, RECORD_BYTES)
         lines = format_records(with_key_range(records, bounds))
         ranged = lines.selectExpr("lpad(key_range, 10, '0') AS range", "value")
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}

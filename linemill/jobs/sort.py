@@ -5,23 +5,22 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_positive
-from linemill.operators.records import format_records, valid_records
+from linemill.operators.records import format_records, parse_records, valid_records
 from linemill.operators.selection import count_copies, rank_records
 from linemill.operators.sorting import sort_records
 from linemill.session import parts_for, temporary_settings
-from linemill.sources.blobs import list_files
-from linemill.sources.files import folder_columns
+from linemill.sources.commit import replacing
+from linemill.sources.encoded import scan_decoded
+from linemill.sources.files import file_sizes, folder_columns
 from linemill.sources.filesystem import Location, input_locations, output_location
 from linemill.sources.parquet import read_table, write_table
-from linemill.sources.text import TextFolder, scan_many, write_empty_groups, write_lines
-
-# For guessing how many lines a file has, where that only sizes a sample.
-TYPICAL_LINE_BYTES = 30
+from linemill.sources.text import TextFolder, replace_with_lines, write_empty_groups, write_lines
 
 _MIN_PART_BYTES = 64 << 20
 _MIN_SHUFFLE_BLOCK_BYTES = 64 << 10
@@ -33,6 +32,13 @@ DONE_FILES_SCHEMA = "file STRING, byte_count BIGINT"
 _log = logging.getLogger(__name__)
 
 
+class SortReport(NamedTuple):
+    """How many lines a sort wrote, and how many it dropped as malformed."""
+
+    kept_count: int
+    dropped_count: int
+
+
 def part_bytes_for(byte_count: int) -> int:
     """How much of a text dataset one task should sort, and so about how large a part file gets.
 
@@ -81,26 +87,51 @@ def merge_sorted(
     A merge with one reader per file runs on one core. A range shuffle runs on all of them, and
     also gives the right order where an input turns out not to be sorted.
     """
+    lines, tasks = _open_inputs(spark, paths, part_bytes)
+    return sort_records(valid_records(lines), order, partitions=tasks)
+
+
+def _open_inputs(spark: SparkSession, paths: Sequence[PathLike], part_bytes: int | None) -> tuple[DataFrame, int]:
+    """The lines of all paths, and how many tasks should sort them."""
     for location in input_locations(spark, paths):
         _warn_of_skipped(location)
-    tasks = sort_tasks(spark, _byte_count(spark, paths), part_bytes)
-    return sort_records(valid_records(scan_many(spark, paths)), order, partitions=tasks)
+    return scan_decoded(spark, paths), sort_tasks(spark, _byte_count(spark, paths), part_bytes)
 
 
-def merge_files(
+def sort_into(
     spark: SparkSession,
     input_paths: Sequence[PathLike],
-    output_path: PathLike,
+    folder: Location,
     order: str = "utf16",
     line_sep: str = "\n",
     part_bytes: int | None = None,
-) -> None:
-    """Merge text datasets into one, replacing earlier output. All paths are checked before any write."""
-    output = output_location(spark, output_path, input_paths)
+) -> SortReport:
+    """:func:`merge_files` for a caller that has checked the folder itself, and can bear to lose what is in it.
+
+    A malformed line crosses the shuffle as two nulls, and is counted behind it. Before it, Spark would count every
+    line a second time while it samples the keys.
+    """
     split_bytes = part_bytes_for(_byte_count(spark, input_paths))
     larger_splits = {"spark.sql.files.maxPartitionBytes": split_bytes} if split_bytes > _USUAL_SPLIT_BYTES else {}
     with temporary_settings(spark, larger_splits):
-        write_lines(format_records(merge_sorted(spark, input_paths, order, part_bytes)), output, line_sep)
+        lines, tasks = _open_inputs(spark, input_paths, part_bytes)
+        ordered, counts = sort_records(parse_records(lines).drop("ok"), order, partitions=tasks), Observation()
+        counted = ordered.observe(counts, F.count("number").alias("kept"), F.count("*").alias("read"))
+        replace_with_lines(format_records(counted.where("number IS NOT NULL")), folder, line_sep)
+    return SortReport(counts.get["kept"], counts.get["read"] - counts.get["kept"])
+
+
+def merge_files(
+    spark: SparkSession,
+    input_paths: Sequence[PathLike],
+    output_path: PathLike,
+    order: str = "utf16",
+    line_sep: str = "\n",
+    part_bytes: int | None = None,
+) -> SortReport:
+    """Merge text datasets into one, replacing earlier output. All paths are checked before any write."""
+    with replacing(output_location(spark, output_path, input_locations(spark, input_paths))) as folder:
+        return sort_into(spark, input_paths, folder, order, line_sep, part_bytes)
 
 
 def sort_file(
@@ -110,14 +141,16 @@ def sort_file(
     order: str = "utf16",
     line_sep: str = "\n",
     part_bytes: int | None = None,
-) -> None:
-    """Sort a text file, or a folder of them, by text and then number.
+) -> SortReport:
+    """Sort a text file, or a folder of them, by text and then number, and say how many lines were kept and dropped.
+
+    A file is UTF-8 unless its byte-order mark says UTF-16 or UTF-32. The output is always UTF-8.
 
     Blank or overlapping paths raise ``ValueError`` and a missing input ``FileNotFoundError``,
     before earlier output is touched. The number of tasks follows the size of the input, unless
     ``part_bytes`` says how much each should sort.
     """
-    merge_files(spark, [input_path], output_path, order, line_sep, part_bytes)
+    return merge_files(spark, [input_path], output_path, order, line_sep, part_bytes)
 
 
 def sort_each_file(spark: SparkSession, input_path: PathLike, output_path: PathLike) -> None:
@@ -142,13 +175,13 @@ def merge_each_folder(spark: SparkSession, input_path: PathLike, output_path: Pa
 def _sort_file_groups(folder: TextFolder, group: str, group_of_file: str, output: Location) -> None:
     """Sort together the files for which the expression ``group_of_file`` is the same."""
     named = f"{group_of_file} AS {group}"
-    write_sorted_groups(valid_records(folder.reusable_lines().selectExpr(named, "value")), output, group)
-    parts = list_files(output).selectExpr("concat('/', file) AS _path", "byte_count")
-    written = parts.selectExpr(*folder_columns({group: "STRING"}), "byte_count")
-    tally = written.union(folder.files().selectExpr(named, "0L AS byte_count"))
-    write_table(tally.groupBy(group).agg(F.expr("sum(byte_count) AS byte_count")), output / DONE_FILES)
-    done = read_table(output.spark, output / DONE_FILES, f"{group} STRING, byte_count BIGINT")
-    write_empty_groups(done.where("byte_count = 0").select(group), output)
+    with replacing(output) as new:
+        write_sorted_groups(valid_records(folder.reusable_lines().selectExpr(named, "value")), new, group)
+        written = file_sizes(new).selectExpr(*folder_columns({group: "STRING"}), "byte_count")
+        tally = written.union(folder.files().selectExpr(named, "0L AS byte_count"))
+        write_table(tally.groupBy(group).agg(F.expr("sum(byte_count) AS byte_count")), new / DONE_FILES)
+        done = read_table(output.spark, new / DONE_FILES, f"{group} STRING, byte_count BIGINT")
+        write_empty_groups(done.where("byte_count = 0").select(group), new)
 
 
 def write_ranked(records: DataFrame, output_path: PathLike, ties: Sequence[str] = ()) -> DataFrame:

@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.literals import sql_array
-from linemill.functions.ordering import record_key, record_key_array, record_order
+from linemill.functions.ordering import record_key, record_key_array, record_order, text_key
 
-_BOUND_CHARACTERS = 48
+LEAST_NUMBER = -(2**63)
+
+# SQL for about how many bytes a record takes in a text file.
+RECORD_BYTES = "octet_length(text) + 12"
+
+# Bounds become a constant of the plan, so all of them together may take only about so much.
+_MOST_BOUND_BYTES = 8 << 20
 
 
 def among_numbers(df: DataFrame, column: str, bounds: Sequence[int], name: str) -> DataFrame:
@@ -23,18 +29,32 @@ def among_records(df: DataFrame, column: str, bounds: Sequence[tuple[int, str]],
     return _bisect(df, column, record_key_array(bounds), len(bounds), name)
 
 
-def key_bounds(records: DataFrame, ranges: int, row_count: int, draws_per_range: int = 100) -> list[tuple[int, str]]:
-    """Fewer than ``ranges`` ascending keys that divide about ``row_count`` records into ranges of similar size.
+def key_bounds(
+    records: DataFrame, ranges: int, total: int, weight: str = "1", draws_per_range: int = 100
+) -> list[tuple[int, str]]:
+    """Fewer than ``ranges`` ascending keys that divide records evenly by a ``weight`` that adds up to about ``total``.
 
-    They only share out work, and no result depends on where they fall. Their texts are cut short, so
-    they need not be records.
+    They only share out work, and no result depends on where they fall. A bound has little more of its text than tells
+    it from the sampled record before it, however long a beginning the two share, so it need not be a record. If the
+    bounds still take too much room, they are thinned out evenly.
     """
     if ranges < 2:
         return []
-    fraction = min(1.0, ranges * draws_per_range / max(1, row_count))
-    drawn = records.sample(fraction, seed=0).selectExpr("number", f"left(text, {_BOUND_CHARACTERS})").collect()
-    keys = sorted(map(tuple, drawn), key=record_order)
-    return list(dict.fromkeys(keys[cut * len(keys) // ranges] for cut in range(1, ranges))) if keys else []
+    drawn = records.where(f"rand(0) * {max(1, total)} < {ranges * draws_per_range}D * ({weight})")
+    in_order = f"OVER (ORDER BY {text_key()}, number)"
+    ranked = drawn.selectExpr(
+        "number", "text", f"lag(text) {in_order} AS before", f"ntile({ranges}) {in_order} AS key_range"
+    )
+    cuts = ranked.selectExpr("*", f"key_range > lag(key_range) {in_order} AS is_cut").where("is_cut")
+    lengths = "transform(sequence(0, 30), bit -> shiftleft(1, bit))"
+    short = cuts.selectExpr(
+        "key_range",
+        f"IF(text = before, number, {LEAST_NUMBER}) AS number",
+        f"nvl(left(text, array_min(filter({lengths}, size -> left(text, size) != left(before, size)))), text) AS text",
+    )
+    steps = short.selectExpr("*", f"sum(octet_length(text)) OVER () DIV {_MOST_BOUND_BYTES} + 1 AS step")
+    kept = steps.where("key_range % step = 0").select("number", "text").collect()
+    return sorted(set(map(tuple, kept)), key=record_order)
 
 
 def with_key_range(records: DataFrame, bounds: Sequence[tuple[int, str]]) -> DataFrame:

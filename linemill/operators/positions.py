@@ -7,7 +7,7 @@ carried over to the chunks after it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -117,23 +117,28 @@ def with_earlier(sorted_rows: DataFrame, name: str, aggregate: str, value: str,
     most one group reaches into a chunk from the one before, so what is carried over has at most one
     row per partition of the sort.
     """
-    rows = freeze(sorted_rows)
-    group = ", ".join(by)
-    carried = (
-        rows.groupBy(*by, "_chunk")
-        .agg(F.expr(f"{aggregate}({value}) AS _own"))
-        .selectExpr(
-            *by, "_chunk", f"{aggregate}(_own) OVER (PARTITION BY {group} ORDER BY _chunk {EARLIER_ROWS}) AS _carried"
-        )
-        .where("_carried IS NOT NULL")
-    )
-    in_chunk = f"{aggregate}({value}) OVER (PARTITION BY _chunk, {group} ORDER BY _row {EARLIER_ROWS})"
+    return _with_earlier(sorted_rows, aggregate, {name: value}, by)
+
+
+def with_earlier_sums(sorted_rows: DataFrame, by: Sequence[str], **values: str) -> DataFrame:
+    """:func:`with_earlier` for several sums at once. Each keyword names one, and gives what it adds up."""
+    return _with_earlier(sorted_rows, "sum", values, by)
+
+
+def _with_earlier(sorted_rows: DataFrame, aggregate: str, values: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    rows, group = freeze(sorted_rows), ", ".join(by)
+    own = rows.groupBy(*by, "_chunk").agg(*(F.expr(f"{aggregate}({each}) AS {name}") for name, each in values.items()))
+    over_chunks = f"OVER (PARTITION BY {group} ORDER BY _chunk {EARLIER_ROWS})"
+    over_rows = f"OVER (PARTITION BY _chunk, {group} ORDER BY _row {EARLIER_ROWS})"
+    carried = own.selectExpr(*by, "_chunk", *(f"{aggregate}({name}) {over_chunks} AS _far_{name}" for name in values))
+    carried = carried.dropna("all", subset=[f"_far_{name}" for name in values])
+    helpers = ", ".join(f"_far_{name}, _near_{name}" for name in values)
     return (
         rows.join(broadcast_if_light(carried), [*by, "_chunk"], "left")
         .repartitionById(max(1, rows.rdd.getNumPartitions()), "_chunk")
-        .selectExpr("*", f"{in_chunk} AS _in_chunk")
+        .selectExpr("*", *(f"{aggregate}({value}) {over_rows} AS _near_{name}" for name, value in values.items()))
         .selectExpr(
-            "* EXCEPT (_chunk, _row, _in_chunk, _carried)",
-            f"{_COMBINE[aggregate].format('_carried', '_in_chunk')} AS {name}",
+            f"* EXCEPT (_chunk, _row, {helpers})",
+            *(f"{_COMBINE[aggregate].format(f'_far_{name}', f'_near_{name}')} AS {name}" for name in values),
         )
     )

@@ -27,8 +27,8 @@ WITHDRAWN_DAY = "2025-03-03"
 def merge_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the text files of each set of runs into one sorted file, keeping repeats."""
     output = fresh_path(spark, "merge_sorted")
-    runs = table(spark, data_dir, "run_lines").selectExpr("*", "concat(merge_id, '/run', run_no, '.txt') AS name")
-    with as_named_files(runs) as folder:
+    runs = table(spark, data_dir, "run_lines").selectExpr("*", "concat(merge_id, '/run', run_no) AS name")
+    with as_named_files(runs, joint=".") as folder:
         merge_each_folder(spark, folder, output)
     return read_output(spark, output, {"merge_id": "BIGINT"})
 

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from linemill.functions.lines import BYTE_ORDER_MARK
 from linemill.functions.literals import sql_string
 from linemill.operators.plan_facts import useful_partitions
+from linemill.operators.sorting import sort_rows
 from linemill.session import temporary_settings
 from linemill.sources.blobs import write_blobs
-from linemill.sources.filesystem import Location
+from linemill.sources.filesystem import OWN_PART_PREFIX, Location
 from linemill.sources.parquet import write_table
 from linemill.sources.text import write_lines
 from linemill.sources.workspace import scratch_folder
@@ -54,15 +55,18 @@ def as_files(blobs: DataFrame) -> Iterator[Location]:
 
 
 @contextmanager
-def as_named_files(lines: DataFrame) -> Iterator[Location]:
-    """A file for each ``name``, with its lines by ``line_no``, in a folder that lasts for the block.
+def as_named_files(lines: DataFrame, joint: str = f"/{OWN_PART_PREFIX}-") -> Iterator[Location]:
+    """A text dataset for each ``name``, with its lines by ``line_no``, in a folder that lasts for the block.
 
-    A row without a line number adds nothing, and so can stand for an empty file.
+    Every task writes an equal share of all lines, so a long file is written in parts by many. The name of a part
+    is that of its file, the ``joint`` and a number. A row without a line number stands for an empty file.
     """
-    is_first = "line_no = first(line_no) OVER (PARTITION BY name ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    content = f"binary(IF(line_no IS NULL, '', concat(IF({is_first}, {_MARK}, ''), {_AS_LINE}, char(10)))) AS content"
+    parts = sort_rows(lines.select("name", "line_no", "value"), ["name", "line_no"]).selectExpr(
+        f"concat(name, '{joint}', lpad(spark_partition_id(), 5, '0'), '.txt') AS name",
+        f"binary(IF(line_no IS NULL, '', concat({_AS_LINE}, char(10)))) AS content",
+    )
     with scratch_folder(lines.sparkSession, "files") as folder:
-        write_blobs(lines.selectExpr("name", content), folder, hidden_too=True)
+        write_blobs(parts, folder, hidden_too=True, head=BYTE_ORDER_MARK.encode())
         yield folder
 
 

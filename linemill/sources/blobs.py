@@ -1,54 +1,67 @@
-"""Whole files that tasks list, write and join through Arrow's file systems, where Spark has no way to."""
+"""Files under chosen names, which Spark's writers cannot make. Tasks write Arrow's buffers as they are."""
 
 from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from linemill.arguments import PathLike, require_path
 from linemill.sources.filesystem import Location
+from linemill.sources.listing import TaskFolder
 
-# This code travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Hadoop's names for file systems that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+class Stretch(NamedTuple):
+    """Neighbouring rows with the same ``key``, and the bytes of their ``content`` one after the other."""
 
-class TaskFolder(NamedTuple):
-    """A folder as a task sees it."""
+    key: dict
+    row_count: int
+    content: pa.Buffer
 
-    uri: str
 
-    @classmethod
-    def at(cls, location: Location) -> TaskFolder:
-        scheme, _, rest = location.hadoop_path.toUri().toASCIIString().partition(":")
-        return cls(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+def stretches(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[Stretch]:
+    """Cut batches where the key changes, without a look at single rows. A key may go on in the next stretch."""
+    for batch in filter(len, batches):
+        content = batch["content"].cast(pa.large_binary())
+        _, offsets, data = content.buffers()
+        changes = np.logical_or.reduce([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key])
+        bounds = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+        places = np.frombuffer(offsets, np.int64)[content.offset + bounds].tolist()
+        keys = batch.select(key).take(bounds[:-1]).to_pylist()
+        for own, row_count, start, end in zip(keys, np.diff(bounds).tolist(), places, places[1:]):
+            yield Stretch(own, row_count, data[start:end])
 
-    def open(self) -> tuple[FileSystem, str]:
-        """The file system, and the folder's path in it."""
-        return FileSystem.from_uri(self.uri)
 
+def run_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], None]) -> None:
+    """Have a task do ``work`` on each partition. Doing it twice must do no harm."""
 
-def leaves_folder(name: str) -> str:
-    """SQL for whether a path is absolute or has an empty, ``.`` or ``..`` step, and so is no plain name in a folder."""
-    return rf"({name} RLIKE r'(\A|/)\.{{0,2}}(/|\z)|\x00')"
+    def without_result(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work(batches)
+        return iter(())
+
+    rows.mapInArrow(without_result, "nothing INT").write.format("noop").mode("append").save()
 
 
 @contextmanager
-def replacing_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """A stream whose bytes take the place of a file once they are complete, so that none shows half written."""
+def replacing_file(file_system: FileSystem, path: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes take the place of a file once they are complete, so that none shows half written.
+
+    Until then they lie in the folder ``drafts``, or else beside the file. That is where a killed task leaves them.
+    """
     folder = path.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{drafts or folder}/.draft-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
     stream = file_system.open_output_stream(draft, compression=None)
     try:
@@ -60,53 +73,24 @@ def replacing_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile
         raise
 
 
-def write_blobs(blobs: DataFrame, folder: PathLike, hidden_too: bool = False) -> None:
+def write_blobs(blobs: DataFrame, folder: PathLike, hidden_too: bool = False, head: bytes = b"") -> None:
     """Write each row's ``content``, byte for byte, to the relative path ``name`` in a shared folder.
 
-    Spark has no writer for this: its text writer ends every row with a separator. Neighbouring rows of
-    a partition that have the same name make one file. Names that Spark's readers would skip are refused
-    unless ``hidden_too`` is set.
+    Neighbouring rows of a partition that have the same name make one file, and every file begins with ``head``.
+    Names that Spark's readers would skip are refused unless ``hidden_too`` is set.
     """
     target = Location(blobs.sparkSession, require_path(folder, "output path"))
     target.make_folder()
-    shared = TaskFolder.at(target)
+    shared, hiding = TaskFolder.at(target), () if hidden_too else (".", "_")
 
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(batches: Iterable[pa.RecordBatch]) -> None:
         file_system, root = shared.open()
-        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"]))
-        for name, parts in groupby(rows, key=lambda row: row[0]):
+        for name, own in groupby(stretches(batches, ["name"]), lambda stretch: stretch.key["name"]):
+            if "\0" in name or any(step in ("", ".", "..") or step.startswith(hiding) for step in name.split("/")):
+                raise ValueError(f"not a plain relative path: {name}")
             with replacing_file(file_system, f"{root}/{name}") as stream:
-                for _, content in parts:
-                    stream.write(content.as_buffer())
-        return iter(())
-
-    is_refused = leaves_folder("name") + ("" if hidden_too else " OR name RLIKE '(^|/)[._]'")
-    name = f"IF({is_refused}, raise_error(concat('not a plain relative path: ', name)), name) AS name"
-    blobs.selectExpr(name, "content").mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
-
-
-def list_files(location: Location) -> DataFrame:
-    """Each ``file`` that a scan of the location takes in, by its path there, and its ``byte_count``. Tasks list."""
-    spark, shared = location.spark, TaskFolder.at(location)
-    if location.is_file():
-        return spark.createDataFrame(pa.table({"file": [location.name], "byte_count": [location.extent().byte_count]}))
-
-    def opening(recursive: bool):
-        """Replace each folder, which has no size, by its entries."""
-
-        def open_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = shared.open()
-            for batch in batches:
-                yield batch.drop_null()
-                for folder in (row["file"] for row in batch.to_pylist() if row["byte_count"] is None):
-                    found = file_system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
-                    names = [entry.path.removeprefix(root).lstrip("/") for entry in found]
-                    yield pa.record_batch([names, [entry.size for entry in found]], batch.schema)
-
-        return open_folders
+                stream.write(head)
+                for stretch in own:
+                    stream.write(stretch.content)
 
-    schema, is_visible = "file STRING, byte_count BIGINT", r"file NOT RLIKE r'(\A|/)(\.|_[^/=]*(/|\z))'"
-    whole = spark.range(0, 1, 1, 1).selectExpr("'' AS file", "bigint(NULL) AS byte_count")
-    top = whole.mapInArrow(opening(False), schema).where(is_visible)
-    spread = top.repartition(spark.sparkContext.defaultParallelism, "file")
-    return spread.mapInArrow(opening(True), schema).where(f"byte_count IS NOT NULL AND {is_visible}")
+    run_tasks(blobs.selectExpr("coalesce(name, '') AS name", "content"), write_files)

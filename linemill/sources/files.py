@@ -14,9 +14,10 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.arguments import PathLike
+from linemill.arguments import PathLike, require_path
 from linemill.session import set_defaults, temporary_settings
-from linemill.sources.filesystem import PART_PREFIX, Location, input_location, output_location
+from linemill.sources.commit import waiting_successor
+from linemill.sources.filesystem import OWN_PART_PREFIX, Location, input_location, output_location
 from linemill.sources.workspace import checkpoint
 
 # The offsets of the splits are broadcast up to this size of dataset: with Spark's 128 MB splits,
@@ -33,7 +34,7 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 def unescaped(path: str) -> str:
     """SQL that decodes the ``%20`` escapes of a path, in which a plus sign is just a plus sign."""
-    return f"IF(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})"
+    return f"IF(contains({path}, '%'), nvl(try_url_decode(replace({path}, '+', '%2B')), {path}), {path})"
 
 
 def folder_columns(by: Mapping[str, str]) -> list[str]:
@@ -54,6 +55,22 @@ def load(reader: DataFrameReader, locations: Sequence[Location]) -> DataFrame:
         return reader.option("recursiveFileLookup", True).load([location.pattern for location in locations])
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``_path`` of every file of a scan, the empty ones too, from the listing that Spark has already made."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    path = f"regexp_replace({unescaped('value')}, '^([^/]*:)///', '$1/') AS _path"
+    return DataFrame(listed.toDF(), spark).selectExpr(path)
+
+
+def file_sizes(location: Location) -> DataFrame:
+    """The ``_path`` and ``byte_count`` of the visible files at a location that are not empty. None is opened."""
+    files = load(location.spark.read.format("binaryFile"), [location])
+    sizes = files.selectExpr(f"{unescaped('_metadata.file_path')} AS _path", "length AS byte_count")
+    return sizes.coalesce(location.spark.sparkContext.defaultParallelism)
+
+
 def files_within(df: DataFrame, folder: Location) -> list[str]:
     """The files that ``df`` reads at or below a location, each as what follows the location's own path."""
     own = urlsplit(folder.hadoop_path.toUri().toString())
@@ -63,7 +80,7 @@ def files_within(df: DataFrame, folder: Location) -> list[str]:
 
 
 def output_for(df: DataFrame, path: PathLike) -> Location:
-    """Check that ``df`` may replace what is at a path. Spark would remove it even if ``df`` has yet to read it."""
+    """Check that ``df`` may replace what is at a path: an earlier output, and none that ``df`` itself comes from."""
     location = output_location(df.sparkSession, path)
     if location.exists() and files_within(df, location):
         raise ValueError(f"output path {location} overlaps the input of what is to be written there")
@@ -78,17 +95,12 @@ def secured(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return numbered.sortWithinPartitions(*by, "_place").drop("_place")
 
 
-def safe_to_replace(df: DataFrame, target: Location, by: Sequence[str] = ()) -> DataFrame:
-    """Spark clears a folder before it writes there. So ``df`` is :func:`secured` if the target has files to lose."""
-    return secured(df, by) if any(target.walk()) else df
-
-
 def replacing_writer(df: DataFrame, by: Sequence[str] = (), keep_other_groups: bool = False) -> DataFrameWriter:
     """A writer that replaces earlier output: all of it, or only that of the groups which ``df`` has rows for."""
     options = {
         "partitionOverwriteMode": "dynamic" if keep_other_groups else "static",
         "maxRecordsPerFile": 0,
-        "mapreduce.output.basename": PART_PREFIX,
+        "mapreduce.output.basename": OWN_PART_PREFIX,
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     }
     writer = df.write.mode("overwrite").options(**options)
@@ -97,7 +109,8 @@ def replacing_writer(df: DataFrame, by: Sequence[str] = (), keep_other_groups: b
 
 def finished_output(spark: SparkSession, path: PathLike) -> Location:
     """The location of a written dataset, or of a group in one. What a stopped job left unfinished is an error."""
-    location = whole = input_location(spark, path)
+    successor = waiting_successor(Location(spark, require_path(path, "input path")))
+    location = whole = successor or input_location(spark, path)
     while not whole.is_complete():
         if "=" not in whole.name:
             raise ValueError(f"{location} is not a finished output")
@@ -135,7 +148,7 @@ class PlacedRows:
         partition = f"PARTITION BY {', '.join(restart_on)}" if restart_on else ""
         earlier = f"sum(_count) OVER ({partition} ORDER BY {files_by}, _start) - _count"
         offsets = splits.selectExpr(*_SPLIT, "_first", "_count", f"{earlier} AS _earlier", *carry)
-        if self._has_few_splits():
+        if self.has_few_splits():
             offsets = F.broadcast(offsets)
         line_no = """IF(_row >= _first AND _row < _first + _count, _earlier + _row - _first + 1,
             raise_error(concat('file changed while it was being read: ', _file)))"""
@@ -145,7 +158,7 @@ class PlacedRows:
         """Read the columns ``by`` from ``name=value`` folders, and number the rows of each such group on their own."""
         return self.numbered(splits.selectExpr("*", *folder_columns(by)), list(by), [*by, *carry])
 
-    def _has_few_splits(self) -> bool:
+    def has_few_splits(self) -> bool:
         extents = [location.extent() for location in self.locations]
         return (
             sum(extent.file_count for extent in extents) <= MAX_BROADCAST_FILES

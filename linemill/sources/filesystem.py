@@ -6,27 +6,42 @@ import hashlib
 import json
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from linemill.arguments import PathLike, require_path, require_paths
+from linemill.sources.listing import TaskFolder, list_files
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# Every data file that the library writes has a name that begins like this.
+# Every data file that the library writes has a name that begins like this. A mark of the running process follows.
 PART_PREFIX = "part-linemill"
+OWN_PART_PREFIX = f"{PART_PREFIX}-{uuid.uuid4().hex[:12]}"
 
-# An output and its groups and tables consist of such parts, the library's notes, and what a stopped write leaves.
-_OUTPUT_FILE = re.compile(
-    rf"""(?: (?: _\w+ | _ledger/\w+ | \w+=[^/]* ) / )*
-    (?: {PART_PREFIX}-[^/]* | \.[^/]*\.crc | (?: _temporary | \.spark-staging[^/]* ) / .*
-      | _(?: SUCCESS | VERIFIED | PUBLISHING | PUBLISHED | ATTEMPT_\d+ )
-      | _(?: job | parts | report ) \.json (?: \.draft )? )""",
-    re.DOTALL | re.VERBOSE,
+# In hidden names, these mark an output that is still being written, and one that has been replaced.
+NEW, REPLACED = "linemill-new-", "linemill-replaced-"
+
+# The following patterns match whole paths within a folder, alike in Python and in Java.
+
+# Markers and checksum files, which hold no data.
+MARKER = r"(?:.*/)?(?:_(?:SUCCESS|VERIFIED|PUBLISHING|PUBLISHED|ATTEMPT_\d+)|\.[^/]*\.crc)"
+# What a stopped write leaves.
+UNFINISHED = rf"(?:.*/)?(?:_temporary|\.spark-staging[^/]*|\.[^/]*{NEW}[^/]*)/.*"
+
+_NOTE = r"_(?:job|parts|report|patch)\.json(?:\.draft)?"
+# An output and its groups and tables consist of the above, the library's parts and notes, and what those replaced.
+OUTPUT_FILE = (
+    rf"(?:(?:_\w+|_ledger/\w+|\w+=[^/]*)/)*(?:{PART_PREFIX}-[^/]*|{_NOTE}|\.[^/]*{REPLACED}[^/]*/.*)"
+    rf"|{MARKER}|{UNFINISHED}"
 )
-_TEXT_PART = re.compile(r"part-\d[^/]*\.txt")
+_TEXT_PART = r"part-\d[^/]*\.txt"
+
+# Asking Hadoop for an entry takes half a millisecond. Tasks list more files than this sooner.
+_MOST_FILES_WALKED = 500
 
 
 class Extent(NamedTuple):
@@ -111,8 +126,23 @@ class Location:
             else:
                 yield StoredFile(name, entry.getLen(), entry.getModificationTime())
 
+    def _is_for_tasks(self) -> bool:
+        return self.exists() and self.extent().file_count > _MOST_FILES_WALKED and TaskFolder.at(self).is_reachable()
+
+    def files_unlike(self, pattern: str, most: int = 1) -> list[str]:
+        """The first few files below this location, hidden ones too, whose path from here does not match a pattern."""
+        if self._is_for_tasks():
+            files = list_files(self, hidden_too=True).select("file")
+            unlike = files.where(~files["file"].rlike(rf"(?s)\A(?:{pattern})\z"))
+            return [name for (name,) in unlike.orderBy("file").take(most)]
+        names = (file.name for file in self.walk())
+        return list(islice((name for name in names if not re.fullmatch(pattern, name, re.DOTALL)), most))
+
     def fingerprint(self) -> str:
         """A hash that changes when any file here is added, removed, renamed or written."""
+        if self._is_for_tasks():
+            hashes = (f"bit_xor(xxhash64({seed}, *))" for seed in (0, 1))
+            return str(tuple(list_files(self, hidden_too=True).selectExpr("count(*)", *hashes).first()))
         digest = hashlib.sha256()
         for file in self.walk():
             digest.update(json.dumps(file).encode())
@@ -162,6 +192,14 @@ class Location:
             stream.close()
         draft.rename_to(self)
 
+    def head(self, byte_count: int) -> bytes:
+        """The first few bytes of a file."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readNBytes(byte_count))
+        finally:
+            stream.close()
+
     def read_json(self) -> Any:
         stream = self.file_system.open(self.hadoop_path)
         try:
@@ -194,20 +232,25 @@ def require_apart(spark: SparkSession, path: PathLike, inputs: Iterable[PathLike
     return location
 
 
-def is_output_file(name: str) -> bool:
-    """Whether the library writes files of this path within an output."""
-    return _OUTPUT_FILE.fullmatch(name) is not None
+def holds_data(location: Location) -> bool:
+    """Whether there is anything at a location but markers and what a stopped write left."""
+    return bool(location.files_unlike(f"{MARKER}|{UNFINISHED}"))
+
+
+def is_of_this_run(location: Location) -> bool:
+    """Whether there is data at a location, and this process wrote all of it."""
+    own = f"(?:.*/)?(?:{OWN_PART_PREFIX}-[^/]*|{_NOTE})|{MARKER}"
+    return not location.files_unlike(own) and holds_data(location)
 
 
 def output_location(spark: SparkSession, path: PathLike, inputs: Iterable[PathLike] = ()) -> Location:
     """Check that writing to a path would replace nothing but an earlier output.
 
-    Spark replaces the whole folder. So this refuses a path that overlaps one of the job's ``inputs``,
+    A write replaces the whole folder. So this refuses a path that overlaps one of the job's ``inputs``,
     and a folder that holds, at any depth, a file that the library did not write. The one exception is a
     plain text dataset of ``part-*.txt`` files.
     """
     location = require_apart(spark, path, inputs)
-    for file in () if location.is_file() else location.walk():
-        if not is_output_file(file.name) and not _TEXT_PART.fullmatch(file.name):
-            raise ValueError(f"output path {os.fspath(path)} holds {file.name}, which is not an earlier output")
+    for name in () if location.is_file() else location.files_unlike(f"{OUTPUT_FILE}|{_TEXT_PART}"):
+        raise ValueError(f"output path {os.fspath(path)} holds {name}, which is not an earlier output")
     return location

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.arguments import PathLike
 from linemill.functions.literals import quoted
-from linemill.sources.files import PlacedRows, finished_output, load, output_for, replacing_writer, safe_to_replace
+from linemill.sources.commit import replacing
+from linemill.sources.files import PlacedRows, finished_output, load, output_for, replacing_writer
 
 
 def write_table(df: DataFrame, path: PathLike, by: Sequence[str] = ()) -> None:
     """Write rows in their present order, replacing earlier output. With ``by``, each group gets a folder."""
-    target = output_for(df, path)
-    replacing_writer(safe_to_replace(df, target, by), by).parquet(target.path)
+    with replacing(output_for(df, path)) as folder:
+        replacing_writer(df, by).parquet(folder.path)
 
 
 def read_table(spark: SparkSession, path: PathLike, schema: str) -> DataFrame:

@@ -7,6 +7,7 @@ folder, names that begin with ``_`` or ``.`` are notes about the data and are no
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike
 from linemill.functions.lines import BYTE_ORDER_MARK, has_line_break
-from linemill.functions.literals import sql_string
+from linemill.functions.literals import sql_array, sql_string
 from linemill.session import parts_for
-from linemill.sources.blobs import list_files
+from linemill.sources.commit import replacing
 from linemill.sources.files import (
     PlacedRows,
     finished_output,
@@ -26,10 +27,10 @@ from linemill.sources.files import (
     load,
     output_for,
     replacing_writer,
-    safe_to_replace,
+    scanned_files,
     unescaped,
 )
-from linemill.sources.filesystem import PART_PREFIX, Location, input_location, input_locations
+from linemill.sources.filesystem import OWN_PART_PREFIX, PART_PREFIX, Location, input_location, input_locations
 from linemill.sources.workspace import checkpoint
 
 LINE_SEPARATORS = ("\n", "\r\n", "\r")
@@ -39,6 +40,8 @@ DECODED_VALUE = "make_valid_utf8(value) AS value"
 _MANY_FILES = 100
 _SMALL_FILE_BYTES = 64 << 10
 _FILES_PER_TASK = 2_000
+# The filter that tells wanted files from others has 32 bits for each file of the folder, but at most so many words.
+_MOST_FILTER_WORDS = 1 << 17
 
 
 def _open(locations: Sequence[Location]) -> DataFrame:
@@ -81,38 +84,95 @@ def scan_numbered(spark: SparkSession, paths: Sequence[PathLike], through: bool
     With ``through``, the numbers go on from one path to the next. All paths share one scan, so the
     plan stays small however long the list is.
     """
-    locations = input_locations(spark, paths)
-    if not locations:
-        return spark.range(0).selectExpr("0 AS source_idx", "id AS line_no", "'' AS value")
-    placed = _placed(_open(locations), locations)
-    sources = pa.table(
-        {
-            "_source": [location.path for location in locations],
-            "source_idx": pa.array(range(len(locations)), pa.int32()),
-        }
-    )
-    file_and_folders = "transform(sequence(1, size(split(_path, '/'))), depth -> substring_index(_path, '/', depth))"
-    splits = placed.splits().selectExpr("*", f"explode({file_and_folders}) AS _source")
-    splits = splits.join(spark.createDataFrame(sources), "_source")
-    numbered = placed.numbered(splits, [] if through else ["source_idx"], ["source_idx"], "source_idx, _path")
-    return numbered.select("source_idx", "line_no", "value")
+    return TextList(spark, paths).numbered(through).select("source_idx", "line_no", "value")
+
+
+class TextList:
+    """An ordered list of files and folders. All are checked at once, and a missing one raises ``FileNotFoundError``."""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[PathLike]):
+        locations = input_locations(spark, paths)
+        nothing = spark.range(0).selectExpr("'' AS value", "'' AS _file", "id AS _start", "id AS _row")
+        self._placed = _placed(_open(locations), locations) if locations else PlacedRows(nothing, [])
+        names = pa.array([location.path for location in locations], pa.string())
+        sources = pa.table({"_source": names, "source_idx": pa.array(range(len(locations)), pa.int32())})
+        self._sources = spark.createDataFrame(sources)
+
+    def split_lines(self) -> DataFrame:
+        """Each ``value`` with the ``_file`` and ``_start`` of its split, as read: once, even if named twice."""
+        return self._placed.rows.select("_file", "_start", "value")
+
+    def with_sources(self, splits: DataFrame) -> DataFrame:
+        """Rows with a ``_file``, once for each ``source_idx`` whose path is or holds it, with its decoded ``_path``."""
+        holders = "transform(sequence(1, size(split(_path, '/'))), depth -> substring_index(_path, '/', depth))"
+        decoded = splits.withColumn("_path", F.expr(unescaped("_file")))
+        return decoded.selectExpr("*", f"explode({holders}) AS _source").join(self._sources, "_source")
+
+    def numbered(self, through: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+        """The lines of :func:`scan_numbered`, each with its split and the expressions ``carry`` over that."""
+        splits, restart_on = self.with_sources(self._placed.splits()), [] if through else ["source_idx"]
+        return self._placed.numbered(splits, restart_on, ["source_idx", *carry], "source_idx, _path")
+
+    def is_numbered_in_place(self) -> bool:
+        """Whether :meth:`numbered` leaves the lines as they were read. Those of very many splits it shuffles."""
+        return self._placed.has_few_splits()
+
+    def in_order(self, partitions: int) -> DataFrame:
+        """The numbered lines in their order. The counts of the splits say in which partition each belongs."""
+        earlier = "sum(_count) OVER (ORDER BY source_idx, _path, _start) - _count"
+        lines = self.numbered(carry=[f"int(({earlier}) / sum(_count) OVER () * {partitions}) AS _part"])
+        dealt = lines.repartitionById(partitions, "_part").select("source_idx", "line_no", "value")
+        return dealt.sortWithinPartitions("source_idx", "line_no")
+
+
+def whole_of(file: str) -> str:
+    """SQL for the folder of one of the library's part files, and for any other file its own path."""
+    return f"regexp_replace({file}, '/{PART_PREFIX}-[^/]*$', '')"
 
 
 class TextFolder:
-    """A folder of text files that are told apart by ``file``, their path within the folder."""
+    """A folder of text files that are told apart by ``file``, their path within the folder.
 
-    def __init__(self, spark: SparkSession, path: PathLike):
+    With ``join_parts``, a subfolder of the library's part files counts as one file.
+    """
+
+    def __init__(self, spark: SparkSession, path: PathLike, join_parts: bool = False):
+        self._join_parts = join_parts
         self._location = input_location(spark, path)
         self._scan = _open([self._location])
         self._placed = _placed(self._scan, [self._location])
         self._folder = self._location.parent if self._location.is_file() else self._location
 
     def _relative(self, path: str) -> str:
-        return f"substr({path}, {len(self._folder.path.rstrip('/')) + 2})"
+        file = f"substr({path}, {len(self._folder.path.rstrip('/')) + 2})"
+        return whole_of(file) if self._join_parts else file
 
     def files(self) -> DataFrame:
         """Every ``file``, the empty ones too."""
-        return list_files(self._location).select("file")
+        files = scanned_files(self._scan).selectExpr(f"{self._relative('_path')} AS file")
+        return files.distinct() if self._join_parts else files
+
+    def narrowed(self, wanted: DataFrame) -> TextFolder:
+        """This folder without the lines of nearly all files that ``wanted`` has no ``file`` for. Those are not opened.
+
+        They are told apart by a filter of bounded size. It lets a few pass, so the caller still has to pick.
+        """
+        word_count = min(_MOST_FILTER_WORDS, len(self._scan._jdf.inputFiles()) // 2 + 1)
+
+        def place_of(file: str) -> tuple[str, str]:
+            return f"pmod(xxhash64({file}) >> 6, {word_count})", f"shiftleft(1L, int(xxhash64({file}) & 63))"
+
+        word, bit = place_of("file")
+        filled = dict(wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit})")).collect())
+        words = sql_array((filled.get(index, 0) for index in range(word_count)), "BIGINT")
+        word, bit = place_of(self._relative(unescaped("_metadata.file_path")))
+        narrowed = copy.copy(self)
+        narrowed._placed = _placed(self._scan.where(f"{words}[{word}] & {bit} != 0"), [self._location])
+        return narrowed
+
+    def split_lines(self) -> DataFrame:
+        """Each ``value`` with the ``file`` and ``start`` of its split, as read."""
+        return self.lines().selectExpr("file", "place._start AS start", "value")
 
     def lines(self) -> DataFrame:
         """``file``, ``value`` and a ``place`` that orders the lines of a file, in one pass."""
@@ -130,14 +190,10 @@ class TextFolder:
             return self.lines()
         return checkpoint(self.lines().coalesce(parts_for(self._location.spark, extent.file_count, _FILES_PER_TASK)))
 
-    def count_by_file(self, rows: DataFrame) -> DataFrame:
-        """Every ``file`` with the ``line_count`` that it has among ``rows``, which may be 0."""
-        tally = rows.selectExpr("file", "1 AS lines").unionByName(self.files().selectExpr("file", "0 AS lines"))
-        return tally.groupBy("file").agg(F.expr("sum(lines) AS line_count"))
-
     def numbered_lines(self) -> DataFrame:
         """``file``, ``line_no`` from 1 in each file, and ``value``."""
-        numbered = self._placed.numbered(self._placed.splits(), ["_file"], [f"{self._relative('_path')} AS file"])
+        splits = self._placed.splits().selectExpr("*", f"{self._relative('_path')} AS file")
+        numbered = self._placed.numbered(splits, ["file"], ["file"])
         return numbered.select("file", "line_no", "value")
 
 
@@ -146,11 +202,12 @@ def write_lines(df: DataFrame, path: PathLike, line_sep: str = "\n", by: Sequenc
 
     With ``by``, every group gets its own ``name=value`` folder; the rows must then be sorted by
     those columns first. The output is created even without rows. A null value, or one holding CR
-    or LF, fails the job, because it could not be read back as the same line. Earlier output is
-    touched only once all lines have been computed.
+    or LF, fails the job, because it could not be read back as the same line. The lines are written
+    once, and earlier output stays readable until they are complete (:mod:`linemill.sources.commit`).
     """
-    target = output_for(df, path)
-    _write_text(safe_to_replace(_checked_lines(df, line_sep, by), target, by), target, line_sep, by)
+    lines = _checked_lines(df, line_sep, by)
+    with replacing(output_for(df, path)) as folder:
+        _write_text(lines, folder, line_sep, by)
 
 
 def replace_with_lines(
@@ -163,9 +220,13 @@ def replace_with_lines(
     _write_text(_checked_lines(df, line_sep, by), target, line_sep, by, keep_other_groups)
 
 
-def _checked_lines(df: DataFrame, line_sep: str, by: Sequence[str]) -> DataFrame:
+def require_line_sep(line_sep: str) -> None:
     if line_sep not in LINE_SEPARATORS:
         raise ValueError(f"line_sep must be one of {LINE_SEPARATORS}, not {line_sep!r}")
+
+
+def _checked_lines(df: DataFrame, line_sep: str, by: Sequence[str]) -> DataFrame:
+    require_line_sep(line_sep)
     checked = f"""IF(value IS NULL OR {has_line_break("value")},
         raise_error('a line must not be null or hold CR or LF'), value) AS value"""
     return df.selectExpr(*by, checked)
@@ -195,7 +256,7 @@ def copy_parts(source: Location, target: Location) -> None:
     replace_with_lines(lines.sortWithinPartitions("split", "row"), target, by=["split"])
     for number, path in enumerate(target.glob("/split=*/part-*")):
         part = Location(target.spark, path)
-        part.rename_to(target / f"{PART_PREFIX}-{number:09d}.txt")
+        part.rename_to(target / f"{OWN_PART_PREFIX}-{number:09d}.txt")
         target.file_system.delete(part.parent.hadoop_path, False)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linemill.arguments import PathLike, require_positive
 from linemill.functions.ordering import record_order
-from linemill.jobs.sort import TYPICAL_LINE_BYTES, sort_tasks, write_sorted_groups
-from linemill.operators.bisection import key_bounds, with_key_range
+from linemill.jobs.sort import sort_tasks, write_sorted_groups
+from linemill.operators.bisection import LEAST_NUMBER, RECORD_BYTES, key_bounds, with_key_range
 from linemill.operators.records import format_records, valid_records
 from linemill.sources.filesystem import Location
 from linemill.sources.text import scan_many, scan_numbered, write_lines
@@ -21,7 +21,7 @@ from linemill.streaming.inbox import DEFAULT_BATCH_BYTES
 from linemill.streaming.job import StreamingJob
 
 _MANIFEST = "lines/_parts.json"
-_LEAST_KEY = (-(2**63), "")
+_LEAST_KEY = (LEAST_NUMBER, "")
 _MOST_NEW_PARTS = 4096
 
 
@@ -119,7 +119,7 @@ class FolderSorter(StreamingJob):
         part_count = min(_MOST_NEW_PARTS, byte_count // self._part_bytes + 1)
 
         old_bounds = [record_order(part.start) for part in parts[1:]]
-        cuts = [_LEAST_KEY, *key_bounds(records, part_count, byte_count // TYPICAL_LINE_BYTES)]
+        cuts = [_LEAST_KEY, *key_bounds(records, part_count, byte_count, RECORD_BYTES)]
         starts = {cut for cut in cuts if not parts or parts[bisect_right(old_bounds, record_order(cut))] in touched}
         starts |= {part.start for before, part in pairwise(parts) if part in touched and before not in touched}
         in_order = sorted(starts, key=record_order)

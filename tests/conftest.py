@@ -25,9 +25,10 @@ SETTINGS = {
 def spark() -> SparkSession:
     """A session that never merges small partitions, so that even tiny data is spread over tasks and files.
 
-    As on a cluster, a task that fails is tried again. Tests share the session until one stops it.
+    It has eight task slots on any machine. As on a cluster, a task that fails is tried again. Tests share the
+    session until one stops it.
     """
-    return SparkSession.getActiveSession() or build_session("local[*,2]", SETTINGS)
+    return SparkSession.getActiveSession() or build_session("local[8,2]", SETTINGS)
 
 
 @pytest.fixture

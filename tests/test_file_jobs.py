@@ -9,6 +9,7 @@ import pytest
 
 from linemill import VerificationError, run_jobs_on_paths, sort_mixed_encodings
 from linemill.jobs.repair import repair_pieces, write_pieces
+from linemill.operators.places import alias_of
 from linemill.plans import auditing, sorting
 from linemill.sources.tables import SCHEMAS
 from tests.awkward import BOM, awkward_lines
@@ -44,13 +45,24 @@ def test_encodings_and_splits_do_not_change_the_output(spark, tmp_path, split_by
     assert stored_lines(tmp_path / "out") == sorted_lines(all_lines)
 
 
-def test_requests_take_effect_one_after_the_other(spark, tmp_path):
-    def sort(source, target):
-        return "2", source, target, None, None, "1", "1"
+def sort(source, target):
+    return "2", source, target, None, None, "1", "1"
+
+
+def generate(target, count):
+    return "1", None, target, count, "2", None, None
+
+
+def outcomes_of(spark, folder, requests, **options):
+    settings = frame(spark, [(job_id, *request) for job_id, request in enumerate(requests)], SCHEMAS["job_settings"])
+    return [row[1:] for row in sorted(tuples(run_jobs_on_paths(settings, folder, **options)))]
 
-    def generate(target, count):
-        return "1", None, target, count, "2", None, None
 
+def files_in(folder):
+    return {str(path.relative_to(folder)): path.read_text().splitlines() for path in folder.rglob("*") if path.is_file()}
+
+
+def test_requests_take_effect_one_after_the_other(spark, tmp_path):
     for name, lines in {"in/_a[1]": ["2. b", "junk", "1. a"], "in/other": ["9. z", "8. y"], "empty": []}.items():
         write_file(tmp_path / name, lines)
     checksum = weighted_checksum(["1. a", "2. b"])
@@ -65,19 +77,39 @@ def test_requests_take_effect_one_after_the_other(spark, tmp_path):
         (sort("empty", "out/e"), ("ok", 0, 0, True, 0)),
         (generate("in/other", "0"), ("bad_total_lines", None, None, None, None)),
         (sort("in/*", "in/other"), ("input_missing", None, None, None, None)),
-        (generate("../outside", "1"), ("bad_output", None, None, None, None)),
+        (generate("../outside", "1"), ("ok", 1, 0, True, None)),
     ]
-    numbered = [(job_id, *request) for job_id, (request, _) in enumerate(requests)]
-    settings = frame(spark, numbered, SCHEMAS["job_settings"])
-    assert [row[1:] for row in sorted(tuples(run_jobs_on_paths(settings, tmp_path)))] == [row for _, row in requests]
+    assert outcomes_of(spark, tmp_path, [request for request, _ in requests]) == [row for _, row in requests]
 
-    paths = (path for path in tmp_path.rglob("*") if path.is_file())
-    files = {str(path.relative_to(tmp_path)): path.read_text().splitlines() for path in paths}
+    files = files_in(tmp_path)
+    assert len(files.pop(alias_of("../outside"))) == 1 and not (tmp_path.parent / "outside").exists()
     assert files.pop("out/d") == sorted_lines(files.pop("b"))
     assert files.pop("in/_a[1]") == files.pop("out/c") == ["1. a", "2. b"]
     assert files == {"in/other": ["9. z", "8. y"], "empty": [], "out/e": []}
 
 
+def test_names_that_clash_as_paths_are_all_files_of_their_own_also_in_a_later_call(spark, tmp_path):
+    for name in ("in/a", "leaf"):
+        write_file(tmp_path / name, ["1. a"])
+    plain, aliased = ["out/a.txt", "x.txt"], ["out", "./x.txt", "in", "leaf/x", "/root", "a//b", "c:d", "é" * 200]
+    counts = {name: count for count, name in enumerate([*plain, *aliased, alias_of("out"), "e/_SUCCESS"], 1)}
+    made = outcomes_of(spark, tmp_path, [generate(name, str(count)) for name, count in counts.items()])
+    assert made == [("ok", count, 0, True, None) for count in counts.values()]
+    again = outcomes_of(spark, tmp_path, [sort(name, name) for name in counts])
+    assert [row[:2] for row in again] == [row[:2] for row in made]
+    stored = {name if name in plain else alias_of(name): count for name, count in counts.items()}
+    assert {name: len(lines) for name, lines in files_in(tmp_path).items()} == {"in/a": 1, "leaf": 1, **stored}
+
+
+def test_a_large_result_stays_in_the_parts_that_the_tasks_wrote(spark, tmp_path):
+    lines = [f"{number}. text" for number in range(4000, 0, -1)]
+    write_file(tmp_path / "in", lines)
+    outcomes = outcomes_of(spark, tmp_path, [sort("in", "out"), sort("out", "out")], single_file_bytes=1000)
+    assert outcomes == [("ok", 4000, 0, is_final, weighted_checksum(lines[::-1])) for is_final in (False, True)]
+    assert stored_lines(tmp_path / "out") == lines[::-1] and len(part_files(tmp_path / "out")) == 8
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "out"]
+
+
 def test_all_requests_of_a_table_give_what_running_them_in_turn_gives(spark, tables):
     paths = {file["file_id"]: file["path"] for file in table_rows(tables, "input_files")}
     files, is_random, last_writer, expected = {path: [] for path in paths.values()}, {}, {}, {}

@@ -18,9 +18,12 @@ from linemill import (
 )
 from linemill.jobs import in_place, resumable
 from linemill.jobs.sort import DONE_FILES, DONE_FILES_SCHEMA, merge_each_folder, sort_tasks
+from linemill.plans.staging import as_named_files
 from linemill.sources.parquet import read_table
-from tests.awkward import awkward_lines
+from tests.awkward import BOM, awkward_lines
 from tests.model import (
+    frame,
+    local,
     part_files,
     plans_run,
     rows_shuffled,
@@ -55,7 +58,8 @@ def names_in(folder):
     ids=["shuffled", "text first", "malformed", "equal texts", "nothing valid", "empty"],
 )
 def test_sorting_a_file(spark, tmp_path, lines, expected):
-    sort_file(spark, write_file(tmp_path / "in.txt", lines), tmp_path / "out")
+    report = sort_file(spark, write_file(tmp_path / "in.txt", lines), tmp_path / "out")
+    assert report == (len(expected), len(lines) - len(expected))
     assert (tmp_path / "out/_SUCCESS").exists() and stored_lines(tmp_path / "out") == expected
 
 
@@ -68,6 +72,30 @@ def test_order_holds_across_part_files_and_sorting_again_changes_nothing(spark,
     assert names_in(tmp_path) == ["in.txt", "once", "twice"]
 
 
+@pytest.mark.parametrize("plain_files", [1, 70])
+def test_files_in_wider_encodings_are_sorted_with_the_others(spark, tmp_path, plain_files):
+    for number in range(plain_files):
+        write_file(tmp_path / f"in 100%/{number}", DIRTY[:9])
+    for encoding in ("UTF-16LE", "UTF-32BE"):
+        (tmp_path / f"in 100%/[{encoding}]").write_bytes((BOM + "\r\n".join([*DIRTY[:200], ""])).encode(encoding))
+    lines = DIRTY[:9] * plain_files + DIRTY[:200] * 3
+    report = merge_files(spark, [tmp_path / "in 100%", tmp_path / "in 100%/[UTF-16LE]"], tmp_path / "out")
+    assert stored_lines(tmp_path / "out") == sorted_lines(lines) and sum(report) == len(lines)
+
+
+def test_a_run_with_half_of_all_lines_is_staged_and_merged_by_many_tasks(spark, tmp_path):
+    rows = [("1/long" if at % 2 else f"{at % 3}/{at % 40}", -at, line) for at, line in enumerate(DIRTY)]
+    lines = frame(spark, rows, "name STRING, line_no BIGINT, value STRING")
+    with plans_run(spark) as plans, as_named_files(lines) as runs:
+        parts = [part.read_bytes().decode("utf-8-sig").split("\n")[:-1] for part in part_files(local(runs) / "1/long")]
+        merge_each_folder(spark, runs, tmp_path / "out")
+    assert sum(parts, []) == DIRTY[1::2][::-1] and max(map(len, parts)) < len(DIRTY) / 5
+    assert not any("Window" in plan or "EvalPython" in plan for plan in plans)
+    merged = [part.read_bytes().decode().split("\n")[:-1] for part in part_files(tmp_path / "out/merge_id=1")]
+    assert sum(merged, []) == sorted_lines(line for name, _, line in rows if name.startswith("1/"))
+    assert max(map(len, merged)) < len(DIRTY) / 5
+
+
 def test_a_skipped_file_is_reported(spark, tmp_path, caplog):
     sort_file(spark, write_file(tmp_path / "in/_hidden.txt", ["1. a"]).parent, tmp_path / "out")
     assert "_hidden.txt is not read" in caplog.text
@@ -166,7 +194,7 @@ def test_sorting_in_place_leaves_only_the_sorted_data(spark, tmp_path):
     for _ in range(2):
         with rows_shuffled(spark) as shuffled:
             sort_in_place(spark, old.parent)
-        assert stored_lines(old.parent) == sorted_lines(DIRTY) and sum(shuffled) == len(sorted_lines(DIRTY))
+        assert stored_lines(old.parent) == sorted_lines(DIRTY) and sum(shuffled) == len(DIRTY)
         assert names_in(tmp_path) == ["data"] and not old.exists()
         assert all(path.is_file() for path in old.parent.iterdir())
 
@@ -178,6 +206,24 @@ def test_sorting_in_place_refuses_a_folder_with_files_that_it_would_not_read(spa
     assert all(file.exists() for file in files) and names_in(tmp_path) == ["data"]
 
 
+@pytest.mark.parametrize("name", ["_backup", "_temporary", ".old", "sub/_index", "b.txt._COPYING_"])
+def test_sorting_in_place_refuses_unread_data_that_the_library_wrote_itself(spark, tmp_path, name):
+    folder = write_file(tmp_path / "data/a.txt", ["2. b", "1. a"]).parent
+    sort_file(spark, folder / "a.txt", folder / name)
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match=f"not read: {name}/part-linemill"):
+        sort_in_place(spark, folder)
+    assert sorted(tmp_path.rglob("*")) == before and (folder / "a.txt").read_text() == "2. b\n1. a\n"
+
+
+def test_sorting_in_place_spares_a_file_that_lands_meanwhile(spark, tmp_path, monkeypatch):
+    folder, sort_into = write_file(tmp_path / "data/a.txt", ["2. b", "1. a"]).parent, in_place.sort_into
+    monkeypatch.setattr(in_place, "sort_into", lambda *given: (sort_into(*given), write_file(folder / "late", ["3. c"])))
+    with pytest.raises(RuntimeError, match="changed while"):
+        sort_in_place(spark, folder)
+    assert names_in(folder) == ["a.txt", "late"] and names_in(tmp_path) == ["data"]
+
+
 def test_sorting_in_place_writes_over_what_a_killed_sort_left(spark, tmp_path, small_splits):
     write_file(tmp_path / ".data.txt.linemill-sorted/_temporary/0/part-linemill-00000.txt", ["1. left by a crash"])
     sort_in_place(spark, write_file(tmp_path / "data.txt", DIRTY[:400]))
@@ -189,7 +235,7 @@ def test_sorting_in_place_keeps_the_old_data_if_the_sort_fails(spark, tmp_path,
         raise Stopped
 
     old = write_file(tmp_path / "data/old.txt", ["2. b", "1. a"])
-    monkeypatch.setattr(in_place, "sort_file", stop)
+    monkeypatch.setattr(in_place, "sort_into", stop)
     with pytest.raises(Stopped):
         sort_in_place(spark, old.parent)
     assert names_in(tmp_path) == ["data"] and old.read_text() == "2. b\n1. a\n"
@@ -263,6 +309,13 @@ def test_after_a_crash_the_input_is_not_read_again_and_must_be_unchanged(spark,
         sort_file_resumable(spark, source.parent, output, ranges=3)
 
 
+def test_texts_with_a_long_common_beginning_give_even_ranges_to_resume_from(spark, tmp_path):
+    lines = [f"{number}. https://example.org/{'folder/' * 60}{number * 7919 % 4000}" for number in range(4000)]
+    sort_file_resumable(spark, write_file(tmp_path / "in", lines), tmp_path / "out", ranges=4, stop_after=1)
+    sizes = [len(stored_lines(tmp_path / f"out.partial/range={number:010d}")) for number in range(4)]
+    assert sum(sizes) == 4000 and max(sizes) < 1400
+
+
 def test_a_resumable_sort_of_nothing_gives_an_empty_output(spark, tmp_path):
     assert sort_file_resumable(spark, write_file(tmp_path / "in", ["junk"]), tmp_path / "out", ranges=2)
     assert stored_lines(tmp_path / "out") == []

@@ -9,12 +9,12 @@ import re
 import pytest
 
 from linemill import concat_files, concat_to_file, read_output, scan_lines, write_lines
-from linemill.jobs.concat import concat_lists
+from linemill.jobs.concat import concat_lists, read_concatenated
 from linemill.sources import files
 from linemill.sources.blobs import write_blobs
 from linemill.sources.text import TextFolder
 from tests.awkward import BOM
-from tests.model import frame, part_files, plan_of, stored_bytes, stored_lines, tuples, write_file
+from tests.model import frame, part_files, plan_of, rows_shuffled, stored_bytes, stored_lines, tuples, write_file
 
 
 def lines_of(content: bytes) -> list[str]:
@@ -143,11 +143,43 @@ def test_concatenation_goes_by_list_order_and_keeps_every_line(spark, tmp_path,
     short = tmp_path / "z"
     short.write_bytes(b"no final line end")
     paths = [short, write_file(tmp_path / "folder/a", long).parent, write_file(tmp_path / "empty", []), short]
-    concat_to_file(spark, paths, tmp_path / "out")
+    concat_to_file(spark, paths, tmp_path / "out", part_bytes=500)
     assert len(part_files(tmp_path / "out")) > 1
     assert stored_lines(tmp_path / "out") == ["no final line end", *long, "no final line end"]
     assert tuples(concat_files(spark, paths))[-2:] == [(1, 602, "1"), (3, 1, "no final line end")]
-    assert tuples(concat_files(spark, [])) == []
+    assert tuples(concat_files(spark, [])) == [] and "rangepartitioning" not in plan_of(concat_files(spark, paths))
+    concat_to_file(spark, [], tmp_path / "out")
+    assert part_files(tmp_path / "out") and tuples(read_output(spark, tmp_path / "out")) == []
+
+
+@pytest.mark.parametrize("part_bytes", [1, 900, 1 << 20], ids=["renamed", "mixed", "packed"])
+def test_concatenation_shuffles_no_lines_however_parts_are_made(spark, tmp_path, small_splits, part_bytes):
+    contents = {"once": [f"{BOM}{index}" for index in range(2000)], "twice": list(map(str, range(900))), "s": ["s"]}
+    order = ["s", "twice", "once", "s", "twice"]
+    paths = [write_file(tmp_path / name, ["first", *contents[name]]) for name in order]
+    with rows_shuffled(spark) as shuffled:
+        concat_to_file(spark, paths, tmp_path / "out", "\r\n", part_bytes)
+    expected = [line for name in order for line in ["first", *contents[name]]]
+    assert sorted(tuples(read_output(spark, tmp_path / "out", line_sep="\r\n"))) == list(enumerate(expected, 1))
+    assert max(shuffled) < len(expected) / 100 and all(path.is_file() for path in (tmp_path / "out").iterdir())
+    assert (len(part_files(tmp_path / "out")) == 1) == (part_bytes > 900)
+
+
+def test_a_long_list_and_a_much_named_file_shuffle_no_lines(spark, tmp_path, small_splits, no_broadcast):
+    contents = {"hot": list(map(str, range(1500))), "own": list(map(str, range(-900, 0))), "s": ["s"], "empty": []}
+    for name, lines in {**contents, "unlisted": ["x"]}.items():
+        write_file(tmp_path / "in" / name, lines)
+    lists = {0: ["empty", "own", "empty", *["hot", "s"] * 10, "empty"], **dict.fromkeys(range(1, 9), ["hot"])}
+    entries = [(list_id, *entry) for list_id, names in lists.items() for entry in enumerate(names)]
+    with rows_shuffled(spark) as shuffled:
+        table = frame(spark, entries, "list_id BIGINT, list_pos BIGINT, file STRING")
+        concat_lists(table, tmp_path / "in", tmp_path / "out", part_bytes=900)
+    assert sorted(tuples(read_concatenated(spark, tmp_path / "out"))) == [
+        (list_id, line_no, *line)
+        for list_id, names in lists.items()
+        for line_no, line in enumerate(((name, value) for name in names for value in contents[name]), 1)
+    ]
+    assert max(shuffled) < 200 and len(part_files(tmp_path / "out/list_id=0")) > 50
 
 
 def test_concatenation_names_the_first_missing_input_and_keeps_earlier_output(spark, tmp_path):
