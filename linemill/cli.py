@@ -17,9 +17,11 @@ from linemill.jobs.concat import concat_to_file
 from linemill.jobs.encodings import sort_mixed_encodings
 from linemill.jobs.generate import generate_file, generate_shards, generate_then_sort
 from linemill.jobs.in_place import sort_in_place
+from linemill.jobs.patch import apply_patch, make_patch
 from linemill.jobs.repair import repair_pieces, write_pieces
 from linemill.jobs.resumable import DEFAULT_RANGES, generate_file_resumable, sort_file_resumable
-from linemill.jobs.sort import merge_files, sort_each_file, sort_file
+from linemill.jobs.sort import SortReport, merge_files, sort_each_file, sort_file
+from linemill.jobs.sync import sync_sorted_folder
 from linemill.jobs.verification import VerificationError, verify_sorted
 from linemill.session import build_session
 from linemill.sources.filesystem import require_apart
@@ -36,6 +38,10 @@ _ARGUMENTS = {
     "dataset_path": {"help": "the folder of the pieces"},
     "generated_path": {"help": "the folder of the generated lines"},
     "sorted_path": {"help": "the folder of the sorted lines"},
+    "old_path": {"help": "the sorted dataset as it was"},
+    "new_path": {"help": "the sorted dataset as it is now"},
+    "patch_path": {"help": "the folder of the patch"},
+    "copy_path": {"help": "a copy of the old dataset"},
     "line_counts": {"nargs": "*", "type": int, "default": STANDARD_WORKLOADS, "help": "default: %(default)s"},
     "--lines": {"dest": "total", "type": int, "required": True, "help": "how many lines to make"},
     "--shards": {"type": int, "default": DEFAULT_SHARDS, "help": "default: %(default)s"},
@@ -46,6 +52,7 @@ _ARGUMENTS = {
     "--part-bytes": {"type": int, "help": "input per task; by default it follows the size of the input"},
     "--ranges": {"type": int, "default": DEFAULT_RANGES, "help": "steps to work in; default: %(default)s"},
     "--pieces": {"type": int, "default": 64, "help": "default: %(default)s"},
+    "--trust-times": {"action": "store_true", "help": "do not read files of unchanged size and time"},
     "--pause": {"type": float, "help": "seconds between looks; without it, take in what has landed and stop"},
 }
 
@@ -75,6 +82,9 @@ _COMMANDS = {
     "repair": (repair_pieces, "make lost or damaged pieces again", ("input_path", "dataset_path")),
     "merge": (merge_files, "merge datasets into one sorted dataset", ("input_paths", *_SORTING)),
     "concat": (concat_to_file, "join datasets in the given order", ("input_paths", "output_path", "--crlf")),
+    "sync": (sync_sorted_folder, "sort each new or changed file", ("input_path", "output_path", "--trust-times")),
+    "make-patch": (make_patch, "store how two sorted datasets differ", ("old_path", "new_path", "patch_path")),
+    "apply-patch": (apply_patch, "bring a copy up to date", ("patch_path", "copy_path")),
     "verify": (verify_sorted, "check that an output is the sorted input", ("input_path", "output_path")),
     "watch": (_watch, "keep all files that land in a folder sorted", ("input_path", "output_path", "--pause")),
     "benchmark": (benchmark_sort, "time generating and sorting", ("line_counts",)),
@@ -104,4 +114,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(report, DataFrame):
         report.show(_SHOWN_ROWS, truncate=False)
+    elif isinstance(report, SortReport):
+        print(f"kept {report.kept_count} lines, dropped {report.dropped_count} malformed ones")
     return 0

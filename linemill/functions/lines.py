@@ -13,6 +13,9 @@ WHITE_SPACE = (
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# The digest of an empty sequence of lines.
+NO_LINES = "0"
+
 # How an integer is spelled: ASCII digits with an optional sign, ASCII white space around, then any NULs.
 # A cast alone would also accept other control characters as padding.
 INTEGER_PATTERN = r"[\x09-\x0D ]*+[+-]?+[0-9]++[\x09-\x0D ]*+\x00*+"
@@ -84,6 +87,12 @@ def checksum(line: str, weight: str = "1") -> str:
     return f"CAST(coalesce(sum(CAST({weight} AS DECIMAL(19, 0)) * crc32(binary({line}))), 0) AS DECIMAL(38, 0))"
 
 
+def sequence_digest(where: str = "true") -> str:
+    """An aggregate over ``line_no`` and ``value``: their count and 128 bits that stand for the sequence of lines."""
+    measures = "count(*)", *(f"bit_xor(xxhash64({seed}, line_no, value))" for seed in (0, 1))
+    return f"concat_ws('-', {', '.join(f'hex({measure} FILTER (WHERE {where}))' for measure in measures)})"
+
+
 def canonical_line(number: str = "number", text: str = "text") -> str:
     """A record as a line. An empty text leaves the trailing space that keeps the line valid."""
     return f"concat(CAST({number} AS STRING), '. ', {text})"

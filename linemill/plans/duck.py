@@ -5,6 +5,8 @@ None of it shares code with the Spark side, so that one mistake cannot hide in b
 
 from __future__ import annotations
 
+import zlib
+
 SPACE = r"[\x09-\x0D \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 INTEGER = r"[\x09-\x0D ]*[+-]?[0-9]+[\x09-\x0D ]*\x00*"
 
@@ -17,6 +19,15 @@ _START_OF_FOUR = f"(?:F0[9AB][0-9A-F]|F48[0-9A-F]|F[1-3]{_MORE})"
 UTF8_CHARACTER = f"[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F]){_MORE}|{_START_OF_THREE}{_MORE}|{_START_OF_FOUR}{_MORE}{_MORE}"
 _CUT_OFF_CHARACTER = f"{_START_OF_THREE}|{_START_OF_FOUR}(?:{_MORE})?|.."
 
+# DuckDB has no CRC-32. This is what each value of a byte adds to the checksum's register.
+_CRC_TABLE = [zlib.crc32(bytes([byte]), 0xFFFFFFFF) ^ 0xFFFFFFFF for byte in range(256)]
+
+
+def crc32(text: str) -> str:
+    return f"""xor(4294967295, list_reduce(
+        [('0x' || byte)::BIGINT FOR byte IN regexp_extract_all(hex(encode({text})), '..')],
+        lambda crc, byte: xor(crc >> 8, {_CRC_TABLE}[(xor(crc, byte) & 255) + 1]), 4294967295))"""
+
 
 def utf16(text: str = "text") -> str:
     """A string that sorts like the text's UTF-16: U+E000..U+FFFF are put behind an escaped U+10FFFF."""

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from linemill.plans import auditing, delivery, generating, lines, merging, searching, sorting, streams
+from linemill.plans import auditing, delivery, generating, lines, merging, searching, sorting, streams, syncing
 from linemill.session import temporary_settings
 from tests.expected import assert_same, expected_result
 from tests.model import plan_of
@@ -32,6 +32,8 @@ QUERIES = [
     (merging.merge_new_files, merging.OLD_AND_NEW_LINES_SQL),
     (merging.withdraw_files, merging.REMAINING_LINES_SQL),
     (merging.upsert_line_edits, merging.SORTED_EDITED_LINES_SQL),
+    (syncing.sync_sorted_folder, syncing.SYNCED_FILES_SQL),
+    (syncing.patch_sorted_copy, syncing.PATCHED_LINES_SQL),
     (merging.compact_runs, merging.COMPACTED_FILES_SQL),
     (merging.run_overlap_groups, merging.OVERLAPPING_RUNS_SQL),
     (lines.scan_lines, lines.FILE_LINES_SQL),
