@@ -12,6 +12,7 @@ from linemill.sources.workspace import checkpoint
 BLOCK_KEY = ["upload_id", "block"]
 
 _KEY_SCHEMA = "upload_id BIGINT, block BIGINT, version BIGINT"
+_BATCHES_PER_SWEEP = 4
 
 
 class BlockTable:
@@ -19,7 +20,8 @@ class BlockTable:
 
     Each batch stores the whole new content of its blocks as a version. A directory has one row per block,
     which names the block's newest version and may carry a summary with the columns of ``summary_schema``.
-    Versions in which no touched block lies are not opened.
+    Versions in which no touched block lies are not opened, and those that this object wrote are removed
+    soon after all their blocks are superseded.
     """
 
     def __init__(self, spark: SparkSession, root: Location, schema: str, summary_schema: str = ""):
@@ -44,6 +46,10 @@ class BlockTable:
         self._contents.write(rows.selectExpr("*", version), batch_id)
         written = self._contents.read(self._schema, [batch_id]).drop("version")
         self.directory.upsert(entries(written).selectExpr("*", version), batch_id)
+        if (batch_id + 1) % _BATCHES_PER_SWEEP == 0:
+            # This batch may be repeated, so what the directory named before it has to stay.
+            named = self.directory.read(before=batch_id).select("version").distinct().collect()
+            self._contents.forget(set(self._contents.numbers()) - {batch_id, *(version for (version,) in named)})
 
 
 def only_keys_of(wanted: DataFrame, key: list[str]) -> Transform:
