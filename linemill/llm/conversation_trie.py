@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.frames import spread_join, stored
 from linemill.llm.list_ranking import rank_lists
-from linemill.operators.positions import SortedRows, with_earlier
+from linemill.operators.positions import SortedRows
 from linemill.operators.sorting import sort_rows
 
 # A beginning is known by two 64-bit hashes. Each is the exclusive or of one hash per turn, of its content and depth.
@@ -32,7 +32,10 @@ def ordered_turns(turns: DataFrame) -> DataFrame:
 
 def with_depth(ordered: DataFrame) -> DataFrame:
     """Add each turn's ``depth`` in its conversation, from 1. A long conversation is shared among tasks."""
-    return with_earlier(ordered, "depth", "sum", "1", ["conv_id"]).withColumn("depth", F.col("depth") + 1)
+    numbered = SortedRows(ordered).numbered("position")
+    firsts = stored(numbered.groupBy("conv_id").agg(F.min("position").alias("first")))
+    joined = spread_join(numbered, firsts, ["conv_id"])
+    return joined.selectExpr("* EXCEPT (position, first)", "position - first + 1 AS depth")
 
 
 class ConversationTrie:
@@ -56,7 +59,7 @@ class ConversationTrie:
         described = ["min(conv_id) AS conv_id", "count(*) AS n_convs", "count_if(is_end) AS n_ends"]
         nodes = self._steps.groupBy("depth", *_PARENT, *_NODE, "tokens").agg(*map(F.expr, described))
         # Siblings get consecutive numbers, so a node's next sibling is known without a look at all of them.
-        self._nodes = SortedRows(sort_rows(stored(nodes), ["depth", *_PARENT, "conv_id"])).numbered("node")
+        self._nodes = SortedRows(sort_rows(nodes, ["depth", *_PARENT, "conv_id"])).numbered("node")
 
     def nodes(self) -> DataFrame:
         """One row per node, whose *members* are the conversations that begin with it.

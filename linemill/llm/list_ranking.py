@@ -26,9 +26,9 @@ def rank_lists(elements: DataFrame, weights: Sequence[str], elements_per_task: i
     ``BIGINT``. Lists must not run in a circle.
 
     Every task contracts the stretches of list that it holds into single elements. Those then go to the task named by
-    a hash of one of their two links, where a third of them meet a neighbour, and so on until every list is one element.
-    The sums are handed back down. All rounds together move three times the elements that the first one leaves, so it
-    pays to pass neighbours in the same partition.
+    a hash of one of their two links, which joins a third of all links, and so on. Once fewer than
+    ``elements_per_task`` are left, one task finishes. The sums are then handed back down. All rounds together move
+    three times the elements that the first one leaves, so it pays to pass neighbours in the same partition.
     """
     require_positive(elements_per_task=elements_per_task)
     sums = "".join(f", {name} BIGINT, through_{name} BIGINT" for name in weights)
@@ -47,7 +47,8 @@ def rank_lists(elements: DataFrame, weights: Sequence[str], elements_per_task: i
             break
         meeting = elements.selectExpr("*", f"least(xxhash64({level}, element), xxhash64({level}, next)) AS link")
         tasks = min(MAX_PARTS, remaining // elements_per_task + 1)
-        elements = meeting.repartition(tasks, "link").sortWithinPartitions("link", "element")
+        dealt = meeting.repartition(tasks, "link") if tasks > 1 else meeting.coalesce(1)
+        elements = dealt.sortWithinPartitions("link", "element")
 
     ranks = levels.pop().select("element", *weights)
     for stretches in reversed(levels):
