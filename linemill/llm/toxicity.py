@@ -44,9 +44,12 @@ def fit_toxicity(
     """Learn from the ``text`` of the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     The network is fitted on whole texts, at most ``sample_texts`` of them and ``sample_bytes`` in total.
-    They are chosen by their hash, so the model depends on neither ids nor partitioning. Copies of a
-    text count once, as toxic if any is so labelled. Null labels, ids and texts teach nothing. If only
-    toxic texts remain every text scores 0.5, and if none remains, 0.
+    They are chosen by their hash, so the model depends on neither ids nor partitioning. Toxic texts get a
+    quarter of both bounds, and no text is chosen that would take more than a sixteenth of its label's bytes.
+
+    Copies of a text count once, as toxic if any is so labelled. Of chosen texts with the same label and least
+    5-word shingle, which near copies mostly share, one is used. Null labels, ids and texts teach nothing. If
+    only toxic texts remain every text scores 0.5, and if none remains, 0.
     """
     require_positive(sample_texts=sample_texts, sample_bytes=sample_bytes)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
@@ -87,6 +90,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's :meth:`~ToxicityModel.score` as ``toxicity``, replacing a column of that name.
 
     Only the text counts, so repeated rows score alike, and no rows give no rows. Nothing is shuffled.
+    All windows of a text are scored, however long it is.
     """
     return documents.withColumn("toxicity", model.score())
 

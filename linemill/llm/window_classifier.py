@@ -1,9 +1,11 @@
 """A recurrent classifier that scores a text by its worst window of words.
 
-A word enters the network twice: as itself, and as its character n-grams, which carry over to
-spellings never seen. Either input is a learned vector and a measure of *evidence*, which says how
-exclusively the training texts that hold the word or n-gram are positive. The evidence lets a few
-dozen labelled texts suffice.
+The network's only inputs are learned vectors: that of each word, and the sum of those of its character n-grams,
+which carry over to spellings never seen.
+
+A label speaks for a whole text, and does not say which window earned it. So training has two phases. First the vectors
+alone are fitted to the labels, under a pooling over the whole text that is cheap to optimise. They then show where
+to look, and vectors and network are trained together on the worst window of each text.
 """
 
 from __future__ import annotations
@@ -23,19 +25,20 @@ WINDOW, STRIDE = 32, 24
 
 # N-grams of the first lengths are taken all along a word, and the longer ones only from its beginning.
 _GRAM_LENGTHS, _PREFIX_LENGTHS = (4, 5), (6, 7, 8)
-_VECTOR, _HIDDEN = 5, 10
+_VECTOR, _HIDDEN = 4, 10
 _WINDOWS_AT_ONCE = 1024
 
+_POOLED_STEPS, _SCALE = 20, 4.0
+# In the pooled phase a negative text counts so many times, and every feature as if one more of them held it.
+_NEGATIVE_WEIGHT = 4
+# About this share of texts is labelled positive for no reason that their words show.
+_UNEXPLAINED = 0.01
 _ROUNDS, _STEPS_PER_ROUND, _BATCH = 2, 150, 64
-_RATE, _VECTOR_RATE = 0.005, 0.01
+_RATE, _VECTOR_RATE = 0.01, 0.05
 # Batches hold both labels equally often, but scores assume these odds of a positive text.
 _PRIOR_ODDS = 1 / 3
-# A word or n-gram is known if so many training texts hold it.
+# A word or n-gram has a vector if so many training texts hold it.
 _LEAST_TEXTS = 2
-# Evidence weighs "negative texts have only this much of their usual share of its uses" against "they have all of it".
-_TELLING_SHARE = 0.17
-# A text counts for an n-gram once per different word that holds it, up to so many times.
-_MOST_USES = 3
 
 
 @dataclass
@@ -106,13 +109,10 @@ class Lexed:
         return windows, bounds_of(counts)
 
 
-def _word_inputs(vectors: np.ndarray, evidence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per word: its own evidence, the strongest of its n-grams, its own vector, and the sum of theirs."""
-    own = bounds[:-1]
-    own_evidence, own_vectors = evidence[own], vectors[own]
-    evidence[own], vectors[own] = 0, 0
-    of_grams = reduce_rows(np.maximum, evidence, bounds), reduce_rows(np.add, vectors, bounds)
-    return np.column_stack([own_evidence, of_grams[0], own_vectors, of_grams[1]])
+def _word_inputs(vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per word: its own vector, and the sum of those of its n-grams."""
+    own = vectors[bounds[:-1]]
+    return np.column_stack([own, reduce_rows(np.add, vectors, bounds) - own])
 
 
 def _window_logits(weights: gru.Weights, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -125,11 +125,10 @@ def _window_logits(weights: gru.Weights, inputs: np.ndarray, windows: np.ndarray
 
 @dataclass
 class WindowClassifier:
-    """``vectors`` and ``evidence`` have a row for each ``known`` feature, and a last one of zeros for the rest."""
+    """``vectors`` has a row for each ``known`` feature, and a last one of zeros for the rest."""
 
     known: pd.Index
     vectors: np.ndarray
-    evidence: np.ndarray
     weights: gru.Weights
 
     @classmethod
@@ -141,47 +140,57 @@ class WindowClassifier:
         """The highest probability of label 1 among all windows of each text, or 0 if it has no words."""
         lexed = Lexed.of(texts)
         rows = self.known.get_indexer(lexed.features)
-        inputs = _word_inputs(self.vectors.take(rows, axis=0), self.evidence[rows], lexed.feature_bounds)
+        inputs = _word_inputs(self.vectors.take(rows, axis=0), lexed.feature_bounds)
         windows, bounds = lexed.windows()
         logits = _window_logits(self.weights, inputs, windows)
         return reduce_rows(np.maximum, gru.sigmoid(logits.astype(np.float64)), bounds)
 
 
 class _Training:
-    """A label speaks for a whole text, so the network learns from the window of each text that now looks worst."""
-
     def __init__(self, lexed: Lexed, labels: np.ndarray, random: np.random.Generator):
         self._lexed, self._labels, self._random = lexed, labels, random
         numbers, features = pd.factorize(lexed.features)
         numbers = numbers.astype(np.int32)
         self._windows, self._window_bounds = lexed.windows()
-        holders, uses = np.zeros((2, 2, len(features)), np.int32)
-        for label, tokens in zip(labels, np.split(lexed.tokens, lexed.token_bounds[1:-1])):
-            held, words = np.unique(numbers[lexed.feature_places(pd.unique(tokens))[0]], return_counts=True)
-            holders[label, held] += 1
-            uses[label, held] += np.minimum(words, _MOST_USES)
-        is_known = holders.sum(axis=0) >= _LEAST_TEXTS
-        self._rows = np.where(is_known, np.cumsum(is_known) - 1, -1).astype(np.int32)[numbers]
-
-        negative_share = uses[0].sum() / uses.sum()
-        per_use = np.log([_TELLING_SHARE, (1 - _TELLING_SHARE * negative_share) / (1 - negative_share)])
-        by_label = per_use[:, None] * uses[:, is_known]
-        log_odds = by_label.sum(axis=0)
-        # In training a text's own part is left out of the evidence, as it will be for new texts.
-        own_parts = by_label / np.maximum(holders[:, is_known], 1)
-        self._evidence_without = np.stack([self._evidence(log_odds - own) for own in own_parts])
-        self._model = WindowClassifier(
-            pd.Index(features[is_known]),
-            np.zeros((is_known.sum() + 1, _VECTOR), np.float32),
-            self._evidence(log_odds),
-            gru.initial_weights(2 + 2 * _VECTOR, _HIDDEN, random),
-        )
-
-    @staticmethod
-    def _evidence(log_odds: np.ndarray) -> np.ndarray:
-        return np.append(np.log1p((np.maximum(log_odds, 0) / 8) ** 2), 0).astype(np.float32)
+        self._words = [pd.unique(tokens) for tokens in np.split(lexed.tokens, lexed.token_bounds[1:-1])]
+        holders = np.zeros(len(features), np.int32)
+        for words in self._words:
+            holders[numbers[lexed.feature_places(words)[0]]] += 1
+        is_known = holders >= _LEAST_TEXTS
+        self._rows = np.where(is_known, np.cumsum(is_known) - 1, is_known.sum()).astype(np.int32)[numbers]
+        vectors = np.zeros((is_known.sum() + 1, _VECTOR), np.float32)
+        weights = gru.initial_weights(2 * _VECTOR, _HIDDEN, random)
+        self._model = WindowClassifier(pd.Index(features[is_known]), vectors, weights)
+
+    def _fit_pooled(self) -> None:
+        """Fit the vectors along one direction, by expectation maximisation of a noisy-or over each text's words.
+
+        A text is negative with probability ``exp(-z)``, where ``z`` adds up the lengths of the vectors of its distinct
+        words. Features compete to explain a positive text, so those that only keep a telling one company fade away.
+        """
+        lexed, row_count = self._lexed, len(self._model.vectors)
+        positives = [words for words, label in zip(self._words, self._labels) if label]
+        text = row_of(np.array(list(map(len, positives))))
+        word, distinct = pd.factorize(np.concatenate(positives))
+        places, bounds = lexed.feature_places(distinct)
+        rows, owner = self._rows[places], row_of(np.diff(bounds))
+        holders = np.zeros(len(lexed.feature_bounds) - 1, np.float32)
+        for words, label in zip(self._words, self._labels):
+            holders[words] += 1 if label else _NEGATIVE_WEIGHT
+        uses = np.bincount(self._rows, np.repeat(holders, np.diff(lexed.feature_bounds)), row_count)
+
+        lengths = np.append(np.full(row_count - 1, 1e-3), 0)
+        for _ in range(_POOLED_STEPS):
+            of_words = np.bincount(owner, lengths[rows], len(distinct))
+            pull = -1 / np.expm1(-np.bincount(text, of_words[word]) - _UNEXPLAINED)
+            explained = lengths * np.bincount(rows, np.bincount(word, pull[text])[owner], row_count)
+            lengths = explained / (uses + _NEGATIVE_WEIGHT)
+            is_alive = lengths[rows] > 1e-9
+            rows, owner = rows[is_alive], owner[is_alive]
+        self._model.vectors[:] = _SCALE * lengths[:, None]
 
     def run(self) -> WindowClassifier:
+        self._fit_pooled()
         optimiser = gru.Adam(self._model.weights)
         by_label = [np.flatnonzero(self._labels == label) for label in (0, 1)]
         slowing = np.linspace(1, 0.1, _ROUNDS * _STEPS_PER_ROUND).reshape(_ROUNDS, -1)
@@ -200,36 +209,35 @@ class _Training:
         places = (np.arange(WINDOW) + self._random.integers(lengths)) % lengths
         return np.where(windows < 0, -1, np.take_along_axis(windows, places, axis=1))
 
-    def _inputs(self, windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs of the distinct words per label, the windows as numbers of those, and the words' feature rows."""
-        numbers, words = pd.factorize((np.maximum(windows, 0) * 2 + labels[:, None]).ravel())
-        places, bounds = self._lexed.feature_places(words // 2)
+    def _inputs(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The inputs of the distinct words, the windows as numbers of those, and the words' feature rows."""
+        numbers, words = pd.factorize(np.maximum(windows, 0).ravel())
+        places, bounds = self._lexed.feature_places(words)
         rows = self._rows[places]
-        evidence = self._evidence_without[np.repeat(words % 2, np.diff(bounds)), rows]
-        inputs = _word_inputs(self._model.vectors.take(rows, axis=0), evidence, bounds)
+        inputs = _word_inputs(self._model.vectors.take(rows, axis=0), bounds)
         return inputs, np.where(windows < 0, -1, numbers.reshape(windows.shape)), rows, bounds
 
     def _worst_windows(self, by_network: bool) -> np.ndarray:
-        """The window of each text that the network, or else the evidence, ranks highest."""
+        """The window of each text that the network ranks highest, or else that with the longest vectors."""
         text, badness = row_of(np.diff(self._window_bounds)), []
-        for some in np.array_split(np.arange(len(text)), -(-len(text) // _WINDOWS_AT_ONCE)):
-            inputs, windows, _, _ = self._inputs(self._windows[some], self._labels[text[some]])
+        for some in np.array_split(self._windows, -(-len(text) // (8 * _WINDOWS_AT_ONCE))):
+            inputs, windows, _, _ = self._inputs(some)
             if by_network:
                 badness.append(_window_logits(self._model.weights, inputs, windows))
             else:
-                badness.append(np.where(windows < 0, 0, inputs[:, :2].max(axis=1)[windows]).max(axis=1))
+                badness.append(np.where(windows < 0, 0, inputs.sum(axis=1)[windows]).sum(axis=1))
         return np.lexsort((np.concatenate(badness), text))[self._window_bounds[1:] - 1]
 
     def _step(self, windows: np.ndarray, labels: np.ndarray, speed: float) -> gru.Weights:
         """Move the vectors of a batch's words against the cross-entropy, and return the network's gradients."""
-        inputs, windows, rows, bounds = self._inputs(windows, labels)
+        inputs, windows, rows, bounds = self._inputs(windows)
         logits, backward = gru.forward(self._model.weights, inputs[windows.T].mT, windows.T >= 0)
         gradients, d_inputs = backward((gru.sigmoid(logits) - labels.astype(np.float32)) / len(labels))
         d_words = np.zeros_like(inputs)
         np.add.at(d_words, windows.T, d_inputs.mT)
         counts = np.diff(bounds)
-        d_vectors = np.repeat(d_words[:, -_VECTOR:] / counts[:, None], counts, axis=0)
-        d_vectors[bounds[:-1]] = d_words[:, 2:-_VECTOR]
+        d_vectors = np.repeat(d_words[:, _VECTOR:] / counts[:, None], counts, axis=0)
+        d_vectors[bounds[:-1]] = d_words[:, :_VECTOR]
         np.subtract.at(self._model.vectors, rows, (_VECTOR_RATE * speed * d_vectors).astype(np.float32))
         self._model.vectors[-1] = 0
         return gradients

@@ -19,6 +19,9 @@ VOCABULARY = ["".join(parts) for parts in product("bdfgklmnprst", "aeiouéü", (
 
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "Ünï cödé \U0001f9ed x\x00y", "x" * 70_000, "ab " * 30_000]
 
+# About four megabytes in lines of twelve words, no two of which are equal.
+HUGE_TEXT = "\n".join(" ".join(f"w{line}x{word}" for word in range(12)) for line in range(40_000))
+
 # Names that the operators use for columns of their own.
 CLASHING = "row digest rank key id version size length shard _word _bits _chunk component gone lines own a.b".split()
 

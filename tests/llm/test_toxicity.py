@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,8 @@ import pytest
 
 from linemill.llm import gru
 from linemill.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
-from linemill.llm.window_classifier import Lexed
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents_of, prose, with_clashing_columns
+from linemill.llm.window_classifier import Lexed, WindowClassifier
+from tests.llm.corpus import CLASHING, HUGE_TEXT, ODD_TEXTS, documents_of, prose, with_clashing_columns
 
 
 def labels_of(spark, rows):
@@ -48,6 +49,41 @@ def test_windows_overlap_and_cover_every_word():
     assert [len(set(each[each >= 0])) for each in np.split(windows, bounds[1:-1])] == counts
 
 
+def plain_score(model, text):
+    """The highest score of a text's windows, worked out a word at a time."""
+    weights, words, scores = model.weights, text.replace("!", "").split(), []
+
+    def input_of(word):
+        own, *grams = model.vectors[model.known.get_indexer(Lexed.of(pa.array([word])).features)]
+        return np.concatenate([own, sum(grams, np.zeros_like(own))])
+
+    def states(inputs, way):
+        state = np.zeros(weights["recurrent"].shape[2])
+        for each in inputs:
+            fed = np.split(weights["input"][way] @ each + weights["bias"][way, :, 0], 3)
+            carried = np.split(weights["recurrent"][way] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-fed[gate] - carried[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * carried[2])
+            yield state
+
+    for start in range(0, max(1, len(words) - 8), 24):
+        inputs = list(map(input_of, words[start : start + 32]))
+        outputs = np.hstack([list(states(inputs, 0)), list(states(inputs[::-1], 1))[::-1]])
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+        scores.append(1 / (1 + np.exp(-pooled @ weights["output"] - weights["output_bias"][0])))
+    return max(scores)
+
+
+def test_scores_equal_a_plain_loop_and_need_both_the_vectors_and_the_network():
+    texts, labels = labelled_texts(0, 200)
+    model, unseen = WindowClassifier.fit(pa.array(texts), np.array(labels)), labelled_texts(1, 11)[0]
+    scores = model.scores(pa.array(unseen))
+    assert scores == pytest.approx([plain_score(model, text) for text in unseen], rel=1e-3)
+    untrained = gru.initial_weights(*model.weights["input"].shape[2:], 10, np.random.default_rng(0))
+    for crippled in (replace(model, vectors=0 * model.vectors), replace(model, weights=untrained)):
+        assert np.ptp(crippled.scores(pa.array(unseen))) < 0.1 < 0.9 < np.ptp(scores)
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     texts, labels = labelled_texts(0, 400)
     documents = documents_of(spark, [*enumerate(texts + ODD_TEXTS), (None, "x"), (0, texts[0])])
@@ -57,7 +93,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert np.array_equal(model.classifier.weights["output"], again.classifier.weights["output"])
 
     texts, labels = labelled_texts(1, 300)
-    texts += [" ".join(prose(random.Random(0), 50_000)) + " zorghunseen", *ODD_TEXTS]
+    texts += [" ".join([HUGE_TEXT, *prose(random.Random(0), 50_000), "zorghunseen"]), *ODD_TEXTS]
     labels += [1] + [0] * len(ODD_TEXTS)
     unseen = with_clashing_columns(documents_of(spark, enumerate(texts)))
     scores = [row["toxicity"] for row in sorted(score_toxicity(unseen, model).collect())]
