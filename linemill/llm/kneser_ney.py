@@ -1,13 +1,17 @@
 """Interpolated Kneser-Ney character models of several languages (Chen and Goodman, 1998).
 
 The models see letters in lower case, with their combining marks. Any run of other characters is one space.
+
+No gram is ever left out. The models are a table of *entries*. The most frequent ones, up to a bound, are *resident*:
+every task has them as sorted hash arrays. If there are more, grams that are not resident are joined with the table.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +19,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import GOLDEN, bounds_of, ranges, reduce_rows, sliced
+from linemill.llm.arrays import GOLDEN, bounds_of, ranges, reduce_rows, row_of, sliced, to_lists
+from linemill.llm.frames import sparse_left_join, spread_join, stored, text_digest, text_function
 
 SLICE_BYTES = 2 << 20
 
 _DISCOUNT = 0.75
 # Below the single characters lies a uniform choice among so many.
 _ALPHABET = 1 << 16
-# A gram rarer than one in so many is not kept, which bounds what one task has to rank.
-_MOST_RANKED = 4_000_000
 _SPACE = ord(" ")
 
 
@@ -48,6 +51,10 @@ class CharacterGrams:
         example[self.numbers] = places
         self.distinct = windows[example]
 
+    def strings(self) -> pa.Array:
+        """The ``distinct`` grams."""
+        return pa.array(self.distinct.view(f"U{self.distinct.shape[1]}").ravel(), pa.string())
+
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points that the models see, as a ragged array. Every word is followed by a space."""
@@ -81,8 +88,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
         parts = []
         for some in sliced([group], SLICE_BYTES):
             grams = CharacterGrams(some["text"], order)
-            strings = pa.array(grams.distinct.view(f"U{order}").ravel(), pa.string())
-            parts.append(pa.table({"gram": strings, "count": np.bincount(grams.numbers)}))
+            parts.append(pa.table({"gram": grams.strings(), "count": np.bincount(grams.numbers)}))
         sums = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("count", "sum")])
         keys = {name: pa.repeat(group[name][0], len(sums)) for name in by}
         return pa.table({**keys, "gram": sums["gram"], "count": sums["count_sum"]})
@@ -103,54 +109,64 @@ class SortedTable(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of_sums(cls, keys: np.ndarray, values: np.ndarray) -> SortedTable:
-        keys, places = np.unique(keys, return_inverse=True)
-        return cls(keys, np.bincount(places, values))
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> SortedTable:
+        """A last key above all others ends every search."""
+        order = np.argsort(keys)
+        return cls(np.append(keys[order], ~np.uint64(0)), np.append(values[order], 0))
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The number under each key, or 0."""
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        places = np.searchsorted(self.keys, keys)
         return np.where(self.keys[places] == keys, self.values[places], 0)
 
 
 @dataclass(frozen=True)
-class CharacterModels:
-    """Per language: the discounted probability of each gram, and the sum of those for each context."""
+class ResidentModels:
+    """Per language: the discounted probability of each resident gram, and the sum of all those after each context.
+
+    A string is resident in all languages or in none, and its suffixes and their contexts are resident with it.
+    """
 
     languages: tuple[str, ...]
+    order: int
     grams: tuple[SortedTable, ...]
     contexts: tuple[SortedTable, ...]
+    is_whole: bool
 
     @classmethod
-    def estimate(cls, counts: DataFrame, order: int, most_grams: int) -> CharacterModels:
-        """Estimate from the ``count`` of each ``gram`` in each ``lang``.
-
-        Spark works out the probabilities from all counts. Of each length a language then keeps up to
-        ``most_grams``, the most frequent; the probability of the others passes to the shorter context.
-        """
-        suffixes = counts.selectExpr("*", f"explode(sequence(1, {order})) AS length")
-        by_suffix = suffixes.groupBy("lang", "length", F.expr("right(gram, length) AS suffix")).agg(
-            F.sum("count").alias("count"),
-            F.expr("size(collect_set(left(right(gram, length + 1), 1))) AS continued"),
+    def of(cls, entries: pa.Table, languages: Sequence[str], order: int, is_whole: bool) -> ResidentModels:
+        codes = np.array(entries["string"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
+        lengths, keys = np.asarray(pc.utf8_length(entries["string"])), np.empty(len(entries), np.uint64)
+        for length in range(order + 1):
+            keys[lengths == length] = _hash_rows(codes[lengths == length, :length])
+        masks = [np.asarray(pc.equal(entries["lang"], language)) for language in languages]
+        grams, contexts = (
+            tuple(SortedTable.of(keys[mask], np.asarray(entries[name])[mask]) for mask in masks)
+            for name in ("own", "given_away")
         )
-        weight = F.expr(f"IF(length = {order}, count, continued)")
-        in_context = F.sum(weight).over(Window.partitionBy("lang", F.expr("left(suffix, length - 1)")))
-        rank = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("count"), "suffix"))
-        estimates = by_suffix.withColumn("probability", (weight - _DISCOUNT) / in_context)
-        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-        frequent = estimates.join(F.broadcast(totals), "lang").where(f"count >= total / {_MOST_RANKED}")
-        ranked = frequent.withColumn("rank", rank)
-        kept = ranked.where(F.col("rank") <= most_grams).select("lang", "length", "suffix", "probability").toArrow()
-        kept = kept.sort_by([("length", "ascending"), ("suffix", "ascending")])
-        languages = sorted(kept["lang"].unique().to_pylist())
-        tables = [_sorted_tables(kept.filter(pc.equal(kept["lang"], language)), order) for language in languages]
-        return cls(tuple(languages), tuple(grams for grams, _ in tables), tuple(contexts for _, contexts in tables))
-
-    def cross_entropies(self, grams: CharacterGrams) -> np.ndarray:
-        """Bits per character, as (text, language)."""
-        bits = -np.log2(self.probabilities(grams.distinct))
+        return cls(tuple(languages), order, grams, contexts, is_whole)
+
+    def measure(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's number of ``characters``, and per language the ``bits`` of those that can be settled here."""
+        grams = CharacterGrams(texts, self.order)
+        bits = -np.log2(self.probabilities(grams.distinct)) * self._are_settled(grams)
         totals = np.column_stack([reduce_rows(np.add, each[grams.numbers], grams.bounds) for each in bits])
-        return totals / np.maximum(np.diff(grams.bounds), 1)[:, None]
+        per_text = to_lists(totals.ravel(), np.arange(len(texts) + 1) * len(self.languages))
+        return pa.record_batch({"characters": np.diff(grams.bounds), "bits": per_text}).to_struct_array()
+
+    def unsettled(self, texts: pa.Array) -> pa.Array:
+        """For each text, every other ``gram`` and its ``count``."""
+        grams = CharacterGrams(texts, self.order)
+        pairs = row_of(np.diff(grams.bounds)) << 32 | grams.numbers
+        pairs, counts = np.unique(pairs[~self._are_settled(grams)[grams.numbers]], return_counts=True)
+        listed = pa.record_batch({"gram": grams.strings().take(pairs & 0xFFFFFFFF), "count": counts})
+        return to_lists(listed.to_struct_array(), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
+
+    def _are_settled(self, grams: CharacterGrams) -> np.ndarray:
+        if self.is_whole:
+            return np.ones(len(grams.distinct), bool)
+        keys = _hash_rows(grams.distinct)
+        return np.logical_or.reduce([table.get(keys) > 0 for table in self.grams])
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each gram's last character after those before it, as (language, gram)."""
@@ -163,11 +179,78 @@ class CharacterModels:
         return (own + (1 - given_away) * self.probabilities(grams[first, 1:]))[:, key_of]
 
 
-def _sorted_tables(estimates: pa.Table, order: int) -> tuple[SortedTable, SortedTable]:
-    """One language's tables, from its estimates in the order of their length."""
-    codes = np.array(estimates["suffix"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
-    by_length = [codes[np.asarray(estimates["length"]) == length, :length] for length in range(1, order + 1)]
-    grams = np.concatenate([_hash_rows(each) for each in by_length])
-    contexts = np.concatenate([_hash_rows(each[:, :-1]) for each in by_length])
-    probabilities = np.asarray(estimates["probability"])
-    return SortedTable.of_sums(grams, probabilities), SortedTable.of_sums(contexts, probabilities)
+@dataclass(frozen=True)
+class CharacterModels:
+    """Each stored entry has a ``lang``, a ``string``, its ``own`` probability, and what it has ``given_away``."""
+
+    entries: DataFrame
+    resident: ResidentModels
+
+    @classmethod
+    def estimate(cls, counts: DataFrame, order: int, most_resident: int) -> CharacterModels:
+        """Estimate from the ``count`` of each ``gram`` in each ``lang``, and collect at most so many entries."""
+        suffixes = counts.selectExpr("*", f"explode(sequence(1, {order})) AS length")
+        by_suffix = suffixes.groupBy("lang", "length", F.expr("right(gram, length) AS suffix")).agg(
+            F.sum("count").alias("count"),
+            F.expr("size(collect_set(left(right(gram, length + 1), 1))) AS continued"),
+        )
+        weight = F.expr(f"IF(length = {order}, count, continued)")
+        siblings = Window.partitionBy("lang", F.expr("left(suffix, length - 1)"))
+        estimates = by_suffix.select(
+            "*",
+            ((weight - _DISCOUNT) / F.sum(weight).over(siblings)).alias("own"),
+            (1 - _DISCOUNT * F.count("*").over(siblings) / F.sum(weight).over(siblings)).alias("given_away"),
+            F.sum("count").over(siblings).alias("context_count"),
+        )
+        both = "stack(2, suffix, own, 0D, count, left(suffix, length - 1), 0D, given_away, context_count)"
+        roles = estimates.selectExpr("lang", f"{both} AS (string, own, given_away, count)")
+        merged = roles.groupBy("lang", "string").agg(*(F.max(name).alias(name) for name in roles.columns[2:]))
+        entries = stored(merged.selectExpr("*", "int(4 * log2(max(count) OVER (PARTITION BY string))) AS tier"))
+
+        sizes = entries.groupBy("lang", "tier").count().toArrow()
+        from_the_top = np.cumsum(np.bincount(sizes["tier"], sizes["count"])[::-1])
+        least_tier = int((from_the_top > most_resident).sum())
+        languages, frequent = sorted(sizes["lang"].unique().to_pylist()), entries.where(F.col("tier") >= least_tier)
+        return cls(entries, ResidentModels.of(frequent.toArrow(), languages, order, is_whole=least_tier == 0))
+
+    def with_entropies(self, documents: DataFrame) -> DataFrame:
+        """Each ``row`` with the ``characters`` of its ``text``, and its ``entropies`` per character in each language.
+
+        Only rows with a gram that is not resident are shuffled, and none if all entries are.
+        """
+        measured = text_function(self.resident.measure, "STRUCT<characters: BIGINT, bits: ARRAY<DOUBLE>>", SLICE_BYTES)
+        rows = documents.select(F.struct("*").alias("row"), text_digest(), measured.alias("measured"))
+        bits = "measured.bits"
+        if not self.resident.is_whole:
+            rows = sparse_left_join(rows, self._unsettled_bits(documents), ["digest"])
+            bits = f"nvl(zip_with({bits}, more_bits, (some, more) -> some + more), {bits})"
+        entropies = f"transform({bits}, bits -> bits / greatest(measured.characters, 1)) AS entropies"
+        return rows.selectExpr("row", "measured.characters", entropies)
+
+    def _unsettled_bits(self, documents: DataFrame) -> DataFrame:
+        """Per ``digest`` of a text, the ``more_bits`` of its grams that are not resident."""
+        order, languages = self.resident.order, self.resident.languages
+        listed = text_function(self.resident.unsettled, "ARRAY<STRUCT<gram: STRING, count: BIGINT>>", SLICE_BYTES)
+        uses = stored(documents.select(text_digest(), F.inline_outer(listed)).where("gram IS NOT NULL").distinct())
+
+        suffix = "right(gram, step DIV 2 + 1)"
+        steps = uses.select("gram").distinct().selectExpr("gram", f"explode(sequence(0, {2 * order - 1})) AS step")
+        needs = stored(steps.selectExpr("*", f"IF(step % 2 = 0, {suffix}, left({suffix}, step DIV 2)) AS string"))
+        value = "struct(struct(lang, step), IF(step % 2 = 0, own, given_away))"
+        found = spread_join(needs, self.entries, ["string"], "left").groupBy("gram")
+        found = found.agg(F.expr(f"map_from_entries(collect_list({value})) AS values"))
+
+        def bits_in(lang: Column) -> Column:
+            probability = F.lit(1 / _ALPHABET)
+            for own, given_away in batched(range(2 * order), 2):
+                probability = _value(lang, own) + (1 - _value(lang, given_away)) * probability
+            return -F.log2(probability)
+
+        names = [f"bits_{number}" for number in range(len(languages))]
+        grams = found.select("gram", *map(bits_in, map(F.lit, languages))).toDF("gram", *names)
+        sums = F.array(*(F.sum(F.col("count") * F.col(name)) for name in names)).alias("more_bits")
+        return stored(spread_join(uses, stored(grams), ["gram"]).groupBy("digest").agg(sums))
+
+
+def _value(lang: Column, step: int) -> Column:
+    return F.coalesce(F.col("values")[F.struct(lang.alias("lang"), F.lit(step).alias("step"))], F.lit(0.0))

@@ -6,14 +6,13 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.arguments import require_positive
-from linemill.llm.arrays import to_lists
-from linemill.llm.frames import stored, text_function
-from linemill.llm.kneser_ney import SLICE_BYTES, CharacterGrams, CharacterModels, count_grams
+from linemill.functions.literals import sql_array
+from linemill.llm.frames import stored
+from linemill.llm.kneser_ney import CharacterModels, count_grams
 
 UNDETERMINED = "und"
 
@@ -31,73 +30,51 @@ class LanguageIdentifier:
     """Character models, the cross-entropy above which each rejects a text, and how much a lead counts."""
 
     models: CharacterModels
-    order: int
-    limits: np.ndarray
+    limits: tuple[float, ...]
     sharpness: float
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The fields that :func:`identify_languages` adds."""
-        grams = CharacterGrams(texts, self.order)
-        entropies, lengths = self.models.cross_entropies(grams), np.diff(grams.bounds)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        fields = {
-            "lang_pred": pa.array(np.where(lengths > 0, np.take(self.models.languages, best), UNDETERMINED)),
-            "score": np.exp(_log_shares(entropies, lengths, self.sharpness).max(axis=1)) * (lengths > 0),
-            "cross_entropy": pa.array(lowest, mask=lengths == 0),
-            "rejected": (lowest > self.limits[best]) | (lengths == 0),
-        }
-        return pa.record_batch(fields).to_struct_array()
 
+def _loss(entropy: str, sharpness: float) -> str:
+    """SQL for minus the log probability of the language that gives a text this one of its ``entropies``.
 
-def _log_shares(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    """The log probability of each language. Characters are not independent, so a lead grows with the length's root."""
-    leads = sharpness * np.sqrt(lengths)[:, None] * (entropies.min(axis=1, keepdims=True) - entropies)
-    return leads - np.log(np.exp(leads).sum(axis=1, keepdims=True))
+    Characters are not independent, so a lead grows with the root of their number.
+    """
+    weight, lowest = f"{sharpness}D * sqrt(characters)", "array_min(entropies)"
+    shares = f"aggregate(entropies, 0D, (sum, other) -> sum + exp({weight} * ({lowest} - other)))"
+    return f"({weight} * ({entropy} - {lowest}) + ln({shares}))"
 
 
 def fit_languages(
-    documents: DataFrame, order: int = 5, most_grams: int = 50_000, rejection_rate: float = 0.01
+    documents: DataFrame, order: int = 5, most_resident: int = 1 << 20, rejection_rate: float = 0.01
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter. Repeated rows count each.
 
-    A language's model holds at most ``order * most_grams`` grams. The score, and the limit that rejects
-    ``rejection_rate`` of a language's own texts, are calibrated on an eighth of the texts against models
-    of the rest. The final models count all texts.
+    The models keep every gram. ``most_resident`` bounds how much of them is sent to every task, and does not
+    change a result. The score, and the limit that rejects ``rejection_rate`` of a language's own texts, are
+    calibrated on an eighth of the texts against models of the rest. The final models count all texts.
     """
-    require_positive(order=order, most_grams=most_grams)
+    require_positive(order=order, most_resident=most_resident)
     if not 0 < rejection_rate < 1:
         raise ValueError(f"rejection_rate must lie between 0 and 1, not {rejection_rate!r}")
     is_set_aside = F.pmod(F.xxhash64("text"), _CALIBRATION_PART) == 0
     labelled = documents.where(F.col("lang").isNotNull()).select("text", "lang", is_set_aside.alias("set_aside"))
     counts = stored(count_grams(labelled, order))
-    trial = CharacterModels.estimate(counts.where("NOT set_aside"), order, most_grams)
-    limits, sharpness = _calibrate(trial, labelled.where("set_aside"), order, rejection_rate)
-    models = CharacterModels.estimate(counts, order, most_grams)
-    in_order = np.array([limits.get(language, _UNCALIBRATED_LIMIT) for language in models.languages])
-    return LanguageIdentifier(models, order, in_order, sharpness)
+    trial = CharacterModels.estimate(counts.where("NOT set_aside"), order, most_resident)
+    limits, sharpness = _calibrate(trial, labelled.where("set_aside"), rejection_rate)
+    models = CharacterModels.estimate(counts, order, most_resident)
+    in_order = tuple(limits.get(language, _UNCALIBRATED_LIMIT) for language in models.resident.languages)
+    return LanguageIdentifier(models, in_order, sharpness)
 
 
-def _calibrate(
-    models: CharacterModels, unseen: DataFrame, order: int, rejection_rate: float
-) -> tuple[dict[str, float], float]:
+def _calibrate(models: CharacterModels, unseen: DataFrame, rejection_rate: float) -> tuple[dict[str, float], float]:
     """Each language's limit, and the sharpness of least log loss. Only a histogram per language is collected."""
-    if not models.languages:
+    if not models.resident.languages:
         return {}, 1.0
-
-    def measure(texts: pa.Array) -> pa.Array:
-        """For each text and language: the cross-entropy, then the loss at each sharpness if that language is right."""
-        grams = CharacterGrams(texts, order)
-        lengths = np.diff(grams.bounds)
-        entropies = models.cross_entropies(grams)
-        figures = np.stack([entropies, *(-_log_shares(entropies, lengths, each) for each in _SHARPNESSES)], axis=2)
-        per_language = to_lists(figures.ravel(), np.arange(0, figures.size + 1, figures.shape[2]))
-        per_text = to_lists(per_language, np.arange(0, len(per_language) + 1, figures.shape[1]))
-        return per_text.take(pa.array(np.arange(len(texts)), mask=lengths == 0))
-
-    language = F.array_position(F.lit(list(models.languages)), F.col("lang")).cast("int") - 1
-    own = F.get(text_function(measure, "ARRAY<ARRAY<DOUBLE>>", SLICE_BYTES), language)
-    losses = F.array(*(F.sum(F.col("own")[1 + index]) for index in range(len(_SHARPNESSES))))
-    steps = unseen.select("lang", own.alias("own")).groupBy("lang", F.expr(f"ceil(own[0] / {_ENTROPY_STEP}) AS step"))
+    language = f"int(array_position({sql_array(models.resident.languages, 'STRING')}, row.lang)) - 1"
+    own = f"IF(characters > 0, get(entropies, {language}), NULL) AS own"
+    losses = F.array(*(F.expr(f"sum({_loss('own', sharpness)})") for sharpness in _SHARPNESSES))
+    measured = models.with_entropies(unseen).selectExpr("*", "row.lang", own)
+    steps = measured.groupBy("lang", F.expr(f"ceil(own / {_ENTROPY_STEP}) AS step"))
     histogram = steps.agg(F.count("*").alias("texts"), losses.alias("losses")).toArrow().drop_null().to_pandas()
 
     limits = {}
@@ -110,7 +87,7 @@ def _calibrate(
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected`` for each whole ``text``, without a shuffle.
+    """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected`` for each whole ``text``, however long.
 
     ``lang_pred`` has the lowest ``cross_entropy``, in bits per character; ties go to the first name.
     ``score`` is its probability among the learned languages. ``rejected`` says that the text fits even
@@ -120,8 +97,17 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     every text if no language was learned. Repeated rows get the same answer, columns of the four names
     are replaced, and no rows give no rows.
     """
-    if identifier.models.languages:
-        result = text_function(identifier.identify, _RESULT_TYPE, SLICE_BYTES)
+    undetermined = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, True))).cast(_RESULT_TYPE)
+    if languages := identifier.models.resident.languages:
+        lowest = "array_min(entropies)"
+        best = f"int(array_position(entropies, {lowest})) - 1"
+        found = f"""struct({sql_array(languages, "STRING")}[{best}], exp(-{_loss(lowest, identifier.sharpness)}),
+            {lowest}, {lowest} > {sql_array(identifier.limits, "DOUBLE")}[{best}])"""
+        result = F.when(F.col("characters") > 0, F.expr(found).cast(_RESULT_TYPE)).otherwise(undetermined)
+        rows = identifier.models.with_entropies(documents).select("row", result.alias("result"))
     else:
-        result = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, True))).cast(_RESULT_TYPE)
-    return documents.withColumns({name: result[name] for name in ("lang_pred", "score", "cross_entropy", "rejected")})
+        rows = documents.select(F.struct("*").alias("row"), undetermined.alias("result"))
+    row = F.col("row")
+    for name in rows.schema["result"].dataType.names:
+        row = row.withField(name, F.col("result")[name])
+    return rows.select(row.alias("row")).select("row.*")

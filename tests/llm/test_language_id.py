@@ -2,14 +2,14 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
 
 from linemill.llm.language_id import fit_languages, identify_languages
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import HUGE_TEXT, ODD_TEXTS, documents_of, prose, with_clashing_columns
 
 # Made-up languages. The first two have the same letters.
 LANGUAGES = {
@@ -25,35 +25,53 @@ def texts_in_languages(seed, count):
     return list(zip(range(count), texts, languages))
 
 
-def trigrams(text):
-    padded = f"  {text} "
-    return [padded[at : at + 3] for at in range(len(text) + 1)]
+def grams_of(text, order):
+    padded = f"{' ' * (order - 1)}{text} "
+    return [padded[at : at + order] for at in range(len(text) + 1)]
 
 
-def kneser_ney(counts, gram):
-    if not gram:
-        return 1 / 65536
-    lower = kneser_ney(Counter(seen[1:] for seen in counts), gram[1:])
-    following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
-    return (max(counts[gram] - 0.75, 0) + 0.75 * len(following) * lower) / sum(following) if following else lower
+def kneser_ney(counts):
+    """The textbook's recursion, as a function from a gram to the probability of its last character."""
+    if "" in counts:
+        return lambda gram: 1 / 65536
+    lower, following = kneser_ney(Counter(seen[1:] for seen in counts)), defaultdict(list)
+    for seen, count in counts.items():
+        following[seen[:-1]].append(count)
 
+    def probability(gram):
+        others, below = following[gram[:-1]], lower(gram[1:])
+        return (max(counts[gram] - 0.75, 0) + 0.75 * len(others) * below) / sum(others) if others else below
 
-def test_cross_entropy_equals_the_textbook_formula(spark):
-    rows = texts_in_languages(0, 12)
-    identifier = fit_languages(documents_of(spark, rows, ", lang STRING"), order=3)
-    found = identify_languages(documents_of(spark, [(1, "1. KAto,  akot жа xyz")]), identifier).first()
-    grams, entropies = trigrams("kato akot жа xyz"), {}
-    for language in LANGUAGES:
-        counts = Counter(gram for _, text, lang in rows if lang == language for gram in trigrams(text))
-        entropies[language] = -sum(math.log2(kneser_ney(counts, gram)) for gram in grams) / len(grams)
-    assert found["lang_pred"] == min(entropies, key=entropies.get)
-    assert found["cross_entropy"] == pytest.approx(min(entropies.values()))
+    return probability
 
 
-def test_probabilities_sum_to_one_when_rare_grams_are_left_out(spark):
-    models = fit_languages(documents_of(spark, texts_in_languages(0, 30), ", lang STRING"), 3, most_grams=9).models
+@pytest.mark.parametrize("most_resident", [3000, 1 << 20], ids=["joined", "resident"])
+def test_cross_entropy_equals_the_textbook_formula_down_to_the_rarest_gram(spark, most_resident):
+    source = random.Random(0)
+    varied = " ".join("".join(source.choices("abcdefghijklmnop", k=9)) for _ in range(9000))
+    rows = [*texts_in_languages(0, 12), (12, varied, "bb"), (13, "ne " * 1_500_000 + "quiz", "aa")]
+    counts = {language: Counter() for language in LANGUAGES}
+    for _, text, language in rows:
+        counts[language].update(grams_of(text, 5))
+    assert counts["aa"].total() > 4_000_000 and len(counts["bb"]) > 60_000
+
+    identifier = fit_languages(documents_of(spark, rows, ", lang STRING"), most_resident=most_resident)
+    assert identifier.models.resident.is_whole == (most_resident > 3000)
+    texts = {"1. KAto,  akot жа xyz": "kato akot жа xyz", "Quiz!": "quiz", varied[:499]: varied[:499], "ne ne": "ne ne"}
+    found = sorted(identify_languages(documents_of(spark, enumerate([*texts, *texts, None])), identifier).collect())
+    models = {language: kneser_ney(own) for language, own in counts.items()}
+    for row, seen in zip(found, [*texts.values()] * 2):
+        bits = {name: -np.mean([math.log2(own(gram)) for gram in grams_of(seen, 5)]) for name, own in models.items()}
+        assert (row["lang_pred"], row["cross_entropy"]) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
+    assert found[-1]["lang_pred"] == "und"
+
+
+def test_probabilities_sum_to_one_and_tied_languages_go_by_name(spark):
+    identifier = fit_languages(documents_of(spark, [(0, "kato kami", name) for name in "cab"], ", lang STRING"), 3)
     grams = np.array([[ord("k"), ord("a"), code] for code in range(65536)], np.uint32)
-    assert models.probabilities(grams).sum(axis=1) == pytest.approx([1, 1, 1])
+    assert identifier.models.resident.probabilities(grams).sum(axis=1) == pytest.approx([1, 1, 1])
+    found = identify_languages(documents_of(spark, [(1, "mika"), (2, HUGE_TEXT)]), identifier).collect()
+    assert [(row["lang_pred"], row["score"]) for row in found] == [("a", pytest.approx(1 / 3))] * 2
 
 
 def test_held_out_accuracy_rejection_and_odd_rows(spark):
