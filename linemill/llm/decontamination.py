@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -35,38 +36,51 @@ _MOST_BROADCAST_BYTES = 32 << 20
 class OverlapRule:
     """A document overlaps an item if, side by side, ``window`` words in a row differ in at most ``substitutions``.
 
-    Words are compared without regard to ASCII case and punctuation, and positions beyond the end of
-    a text count as different. An item too short for that must occur whole. One of fewer than
-    ``shortest_item`` words is no evidence of a leak and overlaps nothing.
+    Words are compared without regard to ASCII case and punctuation, and in scripts without spaces every
+    character is a word. Positions beyond the end of a text count as different. An item shorter than the
+    window is a window of its own, with fewer substitutions in proportion. One of fewer than ``exact_below``
+    words must occur as it is. No item that has a word is ignored, so one of a single common word finds many
+    documents.
 
     A mask has ``1`` where it reads a word. Masks that could miss an overlap raise ``ValueError``.
     """
 
     window: int = 15
     substitutions: int = 3
-    shortest_item: int = 8
+    exact_below: int = 8
     masks: tuple[str, ...] = ("1011111", "11010100011", "1110001001001")
 
     def __post_init__(self) -> None:
         if not self.masks or any(mask[0] + mask[-1] != "11" or len(mask) > self.window for mask in self.masks):
             raise ValueError("masks must begin and end with 1, and fit the window")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError("one mask must fit the shortest item")
         placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
         for positions in combinations(range(self.window), self.substitutions):
             substituted = sum(1 << position for position in positions)
             if all(mask & substituted for mask in placed):
                 raise ValueError(f"the masks miss a window with substitutions at {substituted:0{self.window}b}")
 
-    @property
+    def needed(self, word_counts: np.ndarray) -> np.ndarray:
+        """For items of these lengths, how many words of a window must be equal."""
+        window = np.minimum(word_counts, self.window)
+        is_exact = window < min(self.exact_below, self.window)
+        return np.where(is_exact, window, window - window * self.substitutions // self.window)
+
+    def solid_lengths(self, word_counts: np.ndarray) -> np.ndarray:
+        """For items too short for the masks, how many words in a row their substitutions must leave; else 0."""
+        return np.where(word_counts < self.window, word_counts // (word_counts - self.needed(word_counts) + 1), 0)
+
+    @cached_property
     def context(self) -> np.ndarray:
         """The offsets from a seed's first word that a window around the seed can reach."""
-        return np.arange(min(map(len, self.masks)) - self.window, self.window)
+        short = np.arange(self.window)
+        before = max(self.window - min(map(len, self.masks)), (short - self.solid_lengths(short)).max())
+        return np.arange(-before, self.window)
 
-    def seeds(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
-        """For each mask, its length and the seed that begins at every word."""
-        for mask in self.masks:
-            yield len(mask), words.grams([offset for offset, mark in enumerate(mask) if mark == "1"])
+    def seeds(self, words: Words, solid_lengths: Iterable[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each mask of the items with these solid lengths: that length, its span, and the seed at every word."""
+        for solid in solid_lengths:
+            for mask in ["1" * solid] if solid else self.masks:
+                yield solid, len(mask), words.grams([offset for offset, mark in enumerate(mask) if mark == "1"])
 
     def contexts(self, words: Words, firsts: np.ndarray, beyond: int) -> pa.Array:
         """The hashes of the words around seeds that begin at ``firsts``, as a list each."""
@@ -121,26 +135,32 @@ class SeedFilter:
         return self._words.take(bits >> 6) >> (bits & 63) & 1 == 1
 
 
+def _words_of(texts: pa.RecordBatch) -> Words:
+    return Words(texts["text"], WHITE_SPACE_AND_PUNCTUATION, split_unspaced=True)
+
+
 def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Every seed of every item, with its context and the number of equal words ``needed`` for an overlap."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 1 << 18):
-            words = Words(batch["text"], WHITE_SPACE_AND_PUNCTUATION)
-            for span, seeds in rule.seeds(words):
-                firsts = np.flatnonzero(words.fits(span) & np.repeat(words.counts >= rule.shortest_item, words.counts))
+            words = _words_of(batch)
+            solid_lengths = rule.solid_lengths(words.counts)
+            for solid, span, seeds in rule.seeds(words, np.unique(solid_lengths)):
+                firsts = np.flatnonzero(words.fits(span) & np.repeat(solid_lengths == solid, words.counts))
                 item = words.text_of(firsts)
                 yield pa.record_batch(
                     {
                         "seed": seeds[firsts].view(np.int64),
                         "item_id": batch["item_id"].take(item),
-                        "needed": np.minimum(words.counts[item], rule.window - rule.substitutions),
+                        "needed": rule.needed(words.counts[item]),
+                        "solid": solid_lengths[item],
                         "item_context": rule.contexts(words, firsts, _BEYOND_ITEM),
                     }
                 )
 
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text")
-    schema = "seed BIGINT, item_id BIGINT, needed BIGINT, item_context ARRAY<BIGINT>"
+    schema = "seed BIGINT, item_id BIGINT, needed BIGINT, solid BIGINT, item_context ARRAY<BIGINT>"
     return items.mapInArrow(emit, schema).distinct()
 
 
@@ -148,13 +168,13 @@ def _without_copies(texts: pa.RecordBatch) -> pa.RecordBatch:
     return texts.take(np.unique(np.column_stack(texts["digest"].flatten()), axis=0, return_index=True)[1])
 
 
-def _document_seeds(documents: DataFrame, rule: OverlapRule, seed_filter: SeedFilter) -> DataFrame:
+def _document_seeds(documents: DataFrame, rule: OverlapRule, solids: list[int], seed_filter: SeedFilter) -> DataFrame:
     """The seeds of all documents that pass the filter, with their context and their place in the text."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_without_copies, sliced(batches)):
-            words = Words(batch["text"], WHITE_SPACE_AND_PUNCTUATION)
-            for span, seeds in rule.seeds(words):
+            words = _words_of(batch)
+            for _, span, seeds in rule.seeds(words, solids):
                 passing = seed_filter.passing(seeds)
                 passing = passing[words.fits(span)[passing]]
                 for done in range(0, len(passing), _HITS_PER_BATCH):
@@ -184,8 +204,8 @@ def _verified_hits(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     broadcasts. More are joined by a shuffle, in which a seed that many texts or items share is split over tasks.
     """
     item_seeds = checkpoint(_item_seeds(benchmark, rule))
-    seed_count = item_seeds.count()
-    seeds = _document_seeds(documents, rule, SeedFilter(item_seeds, seed_count))
+    seed_count, solids = item_seeds.selectExpr("count(*)", "collect_set(solid)").first()
+    seeds = _document_seeds(documents, rule, solids, SeedFilter(item_seeds, seed_count))
     # Seeds take far more room than Spark estimates from their texts, so its estimates must not decide.
     seed_bytes = seed_count * (_SEED_BYTES + 8 * len(rule.context))
     if seed_bytes <= _MOST_BROADCAST_BYTES and broadcast_threshold(documents.sparkSession) >= 0:

@@ -13,6 +13,9 @@ from linemill.llm.arrays import GOLDEN, bounds_of, from_blobs, mix, ranges
 WHITE_SPACE = " \t\n\v\f\r"
 WHITE_SPACE_AND_PUNCTUATION = WHITE_SPACE + string.punctuation
 
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han, and the rarer Han characters.
+_UNSPACED = (0x0E00, 0x0EFF), (0x1000, 0x107F), (0x1780, 0x17FF), (0x3000, 0x9FFF), (0x20000, 0x3FFFF)
+
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -45,10 +48,20 @@ def at_positions(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return mix(hashes + positions.view(np.uint64) * GOLDEN)
 
 
+def _edges_of_unspaced(data: np.ndarray) -> np.ndarray:
+    """Where the characters of unspaced scripts begin and end in padded data. Their first two bytes tell them."""
+    starts = np.flatnonzero(data >= 0xE0)
+    heads = data[starts].astype(np.int64) << 8 | data[starts + 1]
+    limits = [int.from_bytes(chr(code).encode()[:2]) + beyond for ends in _UNSPACED for beyond, code in enumerate(ends)]
+    starts = starts[np.searchsorted(limits, heads, side="right") % 2 == 1]
+    return np.concatenate([starts, starts + 3 + (data[starts] >= 0xF0)])
+
+
 class Words:
     """The words of a column of texts: runs of characters other than ``separators``, with A-Z in lower case.
 
-    A null text has no words. Words are told apart by 64-bit hashes.
+    A null text has no words. Words are told apart by 64-bit hashes. With ``split_unspaced``, every character of a
+    script that is written without spaces is a word.
 
     Attributes:
         data: the UTF-8 bytes of all texts, lower-cased, with a space for every separator.
@@ -58,7 +71,7 @@ class Words:
         bounds, counts: which and how many of the words belong to each text.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: str = WHITE_SPACE):
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: str = WHITE_SPACE, split_unspaced: bool = False):
         raw, self.text_starts = from_blobs(texts)
         folding = bytes.maketrans(
             (string.ascii_uppercase + separators).encode(), (string.ascii_lowercase + " " * len(separators)).encode()
@@ -68,6 +81,8 @@ class Words:
         goes_on = np.zeros(len(inside), bool)
         np.logical_and(inside[1:], inside[:-1], out=goes_on[1:])
         goes_on[self.text_starts] = False
+        if split_unspaced:
+            goes_on[_edges_of_unspaced(self.data)] = False
         self.starts = np.flatnonzero(inside > goes_on)
         self.ends = np.flatnonzero(inside[:-1] > goes_on[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.text_starts)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from linemill.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import CLASHING, HUGE_TEXT, ODD_TEXTS, documents_of, prose, with_clashing_columns
 
 # Made up for the test.
 ITEM = "Which of the seven rivers of Ortania is longest, and through how many towns does it flow?"
@@ -26,12 +26,13 @@ def benchmark_of(spark, items):
 def overlaps(words, item):
     equal = {(at - place, place) for at, word in enumerate(words) for place, other in enumerate(item) if word == other}
     best = max((sum((shift, first + i) in equal for i in range(15)) for shift, first in equal), default=0)
-    return len(item) >= 8 and best >= min(12, len(item))
+    window = min(15, len(item))
+    return best >= window - (window // 5 if window >= 8 else 0)
 
 
 def test_equals_brute_force_on_leaks_with_substituted_words(spark, either_join):
     source = random.Random(0)
-    items, documents = [prose(source, count) for count in (3, 7, 8, 11, 12, 13, 15, 20, 40)], []
+    items, documents = [prose(source, count) for count in (1, 3, 7, 8, 9, 10, 11, 12, 13, 14, 15, 20, 40)], []
     for _ in range(600):
         item, noise = source.choice([items[-1], *source.sample(items, 2)]), source.choice([0, 0.1, 0.2, 0.35])
         leak = ["other" if source.random() < noise else word for word in item[source.choice([0, 0, 2, 25]) :]]
@@ -53,13 +54,33 @@ def test_spans_locate_each_leak_whatever_its_case_and_punctuation(spark, either_
 
 def test_odd_rows_on_both_sides(spark, either_join):
     clean = [*enumerate(ODD_TEXTS[:-1]), (None, "clean"), (3, "one")]
-    leaking = [(None, ITEM), (3, ITEM), (3, ITEM), (8, "pad " * 50_000 + ITEM), (9, ODD_TEXTS[-1])]
+    leaking = [(None, ITEM), (3, ITEM), (3, ITEM), (8, f"{HUGE_TEXT} {ITEM}"), (9, ODD_TEXTS[-1])]
     documents = with_clashing_columns(documents_of(spark, clean + leaking))
-    benchmark = benchmark_of(spark, [(1, None), (2, ""), (3, "one"), (4, "ab " * 40), (None, ITEM), (None, ITEM)])
+    benchmark = benchmark_of(spark, [(1, None), (2, ""), (3, "one clean"), (4, "ab " * 40), (None, ITEM), (None, ITEM)])
     kept = drop_contaminated(documents, with_clashing_columns(benchmark)).collect()
     assert Counter(map(tuple, kept)) == Counter((*row, *CLASHING) for row in clean)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # All of these are made up for the test.
+    short = "Name the longest river of old Ortania."
+    twelve = "Say how many small towns lie along the longest river of Ortania"
+    chinese, thai = "奥塔尼亚的七条河流中哪一条最长，它流经多少个城镇？\U00020000", "แม่น้ำสายใดยาวที่สุดในออร์ทาเนีย"
+    texts = {
+        f"Quiz: {short} Good luck": [0],
+        short.replace("old", "new"): [],
+        f"Now {twelve.replace('lie', 'stand')} and stop": [1],
+        twelve.replace("lie", "stand").replace("small", "big").replace("river", "road"): [],
+        f"第一题{chinese}答案在后面": [2],
+        f"第一题{chinese.replace('七', '八').replace('多', '几')}": [2],
+        "奥塔尼亚的城镇都很小，河流也不长。": [],
+        f"คำถาม{thai}ครับ": [3],
+    }
+    benchmark = benchmark_of(spark, enumerate([short, twelve, chinese, thai]))
+    found = flag_contaminated(documents_of(spark, enumerate(texts)), benchmark)
+    assert {row["text"]: row["item_ids"] for row in found.collect()} == texts
+
+
 def test_a_passage_that_many_documents_and_items_share(spark, either_join):
     source = random.Random(0)
     texts = [text for _ in range(100) for text in (ITEM, f"{' '.join(prose(source, 20))} {ITEM}", "a clean text")]
