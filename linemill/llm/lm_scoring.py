@@ -1,9 +1,9 @@
 """Scoring documents by a neural language model that is trained on the whole corpus.
 
-Tokens are the words of a text, with A-Z in lower case, and then one end token. The most frequent tokens
-are symbols of the :mod:`~linemill.llm.log_bilinear` model. Every other token shares a symbol with those
-of its *shape*, its first and last two bytes, and takes a part of that symbol's probability by its count
-plus one. Each shape keeps one such part for tokens never seen.
+Tokens are the words of a text, with A-Z in lower case, and then one end token. The most frequent tokens,
+as many as the caller chooses, are symbols of the :mod:`~linemill.llm.log_bilinear` model. Any other token
+shares a symbol with those of its *shape*, its first and last two bytes, and takes a part of that symbol's
+probability by its count plus one. Each shape keeps one such part for tokens never seen.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linemill.arguments import require_positive
 from linemill.llm.arrays import from_blobs, mix, reduce_rows, sliced, to_blobs, to_lists
 from linemill.llm.frames import stored
-from linemill.llm.log_bilinear import SYMBOLS, LogBilinear, histories, initial_state
+from linemill.llm.log_bilinear import LogBilinear, histories, initial_state, padded_count
 from linemill.llm.words import Words, read_bytes
 
 _SHAPES = 1024
@@ -73,16 +73,17 @@ class Vocabulary:
     masses: np.ndarray
 
     @classmethod
-    def of(cls, frequent: pa.Table, shape_masses: np.ndarray) -> Vocabulary:
+    def of(cls, frequent: pa.Table, shape_masses: np.ndarray, own_vectors: int) -> Vocabulary:
         frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
         counts, shapes = np.asarray(frequent["count"]), np.asarray(frequent["shape"])
-        own = min(len(frequent), SYMBOLS - _SHAPES)
+        own = min(len(frequent), own_vectors)
         # Symbols that no token needs get next to no mass.
-        masses = np.full(SYMBOLS, 1e-9)
+        masses = np.full(padded_count(_SHAPES + own), 1e-9)
         masses[:_SHAPES] = shape_masses + 1 - np.bincount(shapes[:own], counts[:own] + 1, _SHAPES)
         masses[_SHAPES : _SHAPES + own] = counts[:own] + 1
         order = np.argsort(-masses, kind="stable")
-        ranks, symbols = np.argsort(order).astype(np.int16), np.full(len(frequent) + 1, -1, np.int16)
+        ranks = np.argsort(order).astype(np.min_scalar_type(-2 * len(masses)))
+        symbols = np.full(len(frequent) + 1, -1, ranks.dtype)
         symbols[:own] = ranks[_SHAPES : _SHAPES + own]
         tokens = pd.Index(np.asarray(frequent["token"]))
         return cls(tokens, np.append(counts, 0), symbols, ranks[:_SHAPES], masses[order])
@@ -104,27 +105,42 @@ class LanguageModel:
     vocabulary: Vocabulary
     state: np.ndarray
 
+    @property
+    def coverage(self) -> float:
+        """The share of the training tokens that have a vector of their own."""
+        return self.vocabulary.counts[self.vocabulary.symbols >= 0].sum() / max(1, self.train_tokens)
+
 
 def fit_language_model(
-    documents: DataFrame, shard_tokens: int = 2_000_000, most_broadcast: int = 1 << 21, seed: int = 0
+    documents: DataFrame,
+    own_vectors: int = 15_360,
+    shard_tokens: int = 2_000_000,
+    most_broadcast: int = 1 << 21,
+    seed: int = 0,
 ) -> LanguageModel:
     """Count and learn from every token of every ``text``.
 
     Null counts as empty, and repeated rows count each. Without rows, the model knows no token.
 
+    The ``own_vectors`` most frequent tokens get vectors of their own, which all do if there are no more. Every
+    task holds the whole model, of about 140 bytes for each. :attr:`LanguageModel.coverage` tells how far they go.
+
     Texts are dealt by hash into shards of about ``shard_tokens``. Each trains a copy of the model, and the
     copies are averaged: once after an eighth of the corpus, and once after the rest. The result does not
     depend on partitioning. Tasks get the counts of the tokens that make up at least one in ``most_broadcast``.
     """
-    require_positive(shard_tokens=shard_tokens, most_broadcast=most_broadcast)
+    require_positive(own_vectors=own_vectors, shard_tokens=shard_tokens, most_broadcast=most_broadcast)
     local_counts = documents.select("text").mapInArrow(_count_tokens, "token BIGINT, shape INT, count BIGINT")
     counts = stored(local_counts.groupBy("token", "shape").agg(F.sum("count").alias("count")))
     by_shape = counts.groupBy("shape").agg(F.sum("count").alias("all"), F.count("*").alias("distinct")).toArrow()
     occurrences, distinct = (np.bincount(by_shape["shape"], by_shape[name], _SHAPES) for name in ("all", "distinct"))
     total = int(occurrences.sum())
-    vocabulary = Vocabulary.of(counts.where(F.col("count") >= total / most_broadcast).toArrow(), occurrences + distinct)
+    frequent = counts.where(F.col("count") >= total / most_broadcast).toArrow()
+    if len(frequent) < min(own_vectors, distinct.sum()):
+        frequent = counts.orderBy(F.desc("count"), "token").limit(min(own_vectors, int(distinct.sum()))).toArrow()
+    vocabulary = Vocabulary.of(frequent, occurrences + distinct, own_vectors)
 
-    state = initial_state(seed)
+    state = initial_state(len(vocabulary.masses), seed)
     dealt = documents.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for eighths in _ROUNDS:
         texts = dealt.where(F.pmod("draw", _EIGHTHS).isin(*eighths))
@@ -147,7 +163,7 @@ def _averaged_training(
     texts: DataFrame, shards: int, vocabulary: Vocabulary, state: np.ndarray, seed: int
 ) -> np.ndarray:
     """The mean state of the models that go on from ``state`` with one shard of the texts each."""
-    masses = vocabulary.masses
+    masses, symbol_type = vocabulary.masses, vocabulary.symbols.dtype
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -156,7 +172,7 @@ def _averaged_training(
             yield pa.record_batch({"draw": batch["draw"], "symbols": symbols})
 
     def train(shard: pa.Table) -> pa.Table:
-        symbols, bounds = from_blobs(shard.sort_by("draw")["symbols"], np.int16)
+        symbols, bounds = from_blobs(shard.sort_by("draw")["symbols"], symbol_type)
         model = LogBilinear(masses, state)
         model.train(histories(symbols, bounds), symbols, np.random.default_rng([seed, shard["shard"][0].as_py()]))
         units = np.rint(model.state.ravel() / _STATE_UNIT).astype(np.int64)
@@ -175,7 +191,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of add-one unigrams,
     and ``n_known`` counts the tokens that occurred in training. A null text counts as empty, which is one
     end token. Rows whose ``doc_id`` is null or repeated are scored each; other columns are left out.
-    No rows give no rows.
+    No rows give no rows. A text of any length is scored whole, in some tens of times its size of memory.
 
     The texts are not shuffled. Only their rare tokens are, to be joined with the table of counts.
     """

@@ -2,8 +2,8 @@
 
 The vectors of the last few symbols are combined linearly into a prediction. Its product with a
 symbol's own vector says by how much that symbol is likelier here than its frequency suggests. A symbol
-is chosen in two steps, its class and then its place in the class, so that exact normalisation takes 128
-products rather than 4096.
+is chosen in two steps, its class and then its place in the class. There are as many classes as each
+has members, so exact normalisation over ``n`` symbols takes ``2 * sqrt(n)`` products.
 """
 
 from __future__ import annotations
@@ -16,39 +16,46 @@ import numpy as np
 from linemill.llm.arrays import bounds_of, ranges
 from linemill.llm.gru import sigmoid
 
-CLASSES = PER_CLASS = 64
-SYMBOLS = CLASSES * PER_CLASS
 HISTORY = 3
+# What stands in a history before its text begins. It has the last of the context vectors.
+BEFORE_TEXT = -1
 
-_BEFORE_TEXT = SYMBOLS
 _WIDTH = 16
-_ROWS = bounds_of([SYMBOLS + 1, HISTORY * _WIDTH, SYMBOLS + CLASSES])
 # So many tokens of one class are contrasted with the same so many noise symbols.
 _GROUP, _NOISE = 16, 8
 _LOG_NOISE = math.log(_NOISE)
 _RATE = 0.15
 _LEAST_STEPS, _LARGEST_BATCH = 200, 4096
 _SCORED_AT_ONCE = 1024
-# Where each row's pairs of components lie in a table of vectors.
-_PAIR_PLACES = np.arange((SYMBOLS + CLASSES) * _WIDTH // 2).reshape(-1, _WIDTH // 2)
 
 
 def histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each symbol of a ragged array, those before it in its row, latest first."""
     before = np.column_stack([np.roll(symbols, back) for back in range(1, HISTORY + 1)])
     for back in range(HISTORY):
-        before[ranges(bounds[:-1], np.minimum(np.diff(bounds), back + 1)), back] = _BEFORE_TEXT
+        before[ranges(bounds[:-1], np.minimum(np.diff(bounds), back + 1)), back] = BEFORE_TEXT
     return before
 
 
-def initial_state(seed: int) -> np.ndarray:
+def padded_count(symbols: int) -> int:
+    """The least number of symbols from this one on that a model can have."""
+    return (math.isqrt(symbols - 1) + 1) ** 2
+
+
+def _rows(symbols: int) -> np.ndarray:
+    """The bounds of the context vectors, the mixing matrix, and the target vectors of symbols and classes."""
+    return bounds_of([symbols + 1, HISTORY * _WIDTH, symbols + math.isqrt(symbols)])
+
+
+def initial_state(symbols: int, seed: int) -> np.ndarray:
     """The state of a model that gives every symbol its frequency.
 
     A row is a vector, followed by the sum of its squared gradients. States can be averaged.
     """
-    state = np.zeros((_ROWS[-1], _WIDTH + 1), np.float32)
-    state[: _ROWS[1], :-1] = np.random.default_rng(seed).normal(0, 0.1, (_ROWS[1], _WIDTH))
-    state[_ROWS[1] : _ROWS[2], :-1] = np.tile(np.eye(_WIDTH), (HISTORY, 1)) / HISTORY
+    rows = _rows(symbols)
+    state = np.zeros((rows[-1], _WIDTH + 1), np.float32)
+    state[: rows[1], :-1] = np.random.default_rng(seed).normal(0, 0.1, (rows[1], _WIDTH))
+    state[rows[1] : rows[2], :-1] = np.tile(np.eye(_WIDTH), (HISTORY, 1)) / HISTORY
     state[:, -1] = 0.1
     return state
 
@@ -60,8 +67,9 @@ class LogBilinear:
         # An unpickled array has a type object of its own, which would keep np.add.at off its fast path.
         state = state.view(np.float32)
         self._vectors, self._squares = state[:, :-1].copy(), state[:, -1].copy()
-        self._context, self._mixing, self._targets = np.split(self._vectors, _ROWS[1:-1])
-        by_class = masses.reshape(CLASSES, PER_CLASS) / masses.sum()
+        self._context, self._mixing, self._targets = np.split(self._vectors, _rows(len(masses))[1:-1])
+        self._count, self._side = len(masses), math.isqrt(len(masses))
+        by_class = masses.reshape(self._side, self._side) / masses.sum()
         self._class_shares = by_class.sum(axis=1)
         self._shares_in_class = by_class / self._class_shares[:, None]
         self._cumulative = np.cumulative_sum(by_class.ravel(), include_initial=True)
@@ -75,13 +83,14 @@ class LogBilinear:
         """The natural logarithm of each symbol's probability after its history. They sum to 1 over all symbols."""
         order, result = np.argsort(symbols, kind="stable"), np.empty(len(symbols))
         before, symbols = before.take(order, axis=0), symbols.take(order)
-        for chosen, (start, stop) in enumerate(pairwise(np.searchsorted(symbols, range(0, SYMBOLS + 1, PER_CLASS)))):
-            members, shares = self._targets[chosen * PER_CLASS :][:PER_CLASS], self._shares_in_class[chosen]
+        count, side = self._count, self._side
+        for chosen, (start, stop) in enumerate(pairwise(np.searchsorted(symbols, range(0, count + 1, side)))):
+            members, shares = self._targets[chosen * side :][:side], self._shares_in_class[chosen]
             for first in range(start, stop, _SCORED_AT_ONCE):
                 some = slice(first, min(stop, first + _SCORED_AT_ONCE))
                 predicted = self._predict(self._context.take(before[some], axis=0)).T
-                of_class = _log_softmax(self._targets[SYMBOLS:] @ predicted, self._class_shares, chosen)
-                result[order[some]] = of_class + _log_softmax(members @ predicted, shares, symbols[some] % PER_CLASS)
+                of_class = _log_softmax(self._targets[count:] @ predicted, self._class_shares, chosen)
+                result[order[some]] = of_class + _log_softmax(members @ predicted, shares, symbols[some] % side)
         return result
 
     def train(self, before: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
@@ -103,16 +112,17 @@ class LogBilinear:
 
     def _gradient(self, before: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The gradient of the likelihood of telling true classes and symbols from ones drawn by frequency."""
-        members, is_member, group_class = _group_by_class(symbols // PER_CLASS)
+        count, side = self._count, self._side
+        members, is_member, group_class = _group_by_class(symbols // side)
         before, symbols, targets = before.take(members, axis=0), symbols.take(members), self._targets
         vectors = self._context.take(before, axis=0)
         predicted = self._predict(vectors).reshape(*members.shape, _WIDTH)
-        gradient, d_predicted = np.zeros((len(self.state), _WIDTH), np.float32), np.zeros_like(predicted)
-        d_context, d_mixing, d_targets = np.split(gradient, _ROWS[1:-1])
+        gradient, d_predicted = np.zeros_like(self._vectors), np.zeros_like(predicted)
+        d_context, d_mixing, d_targets = np.split(gradient, _rows(count)[1:-1])
 
-        any_class = SYMBOLS + self._draw(np.zeros_like(group_class), SYMBOLS, random, step=PER_CLASS)
-        same_class = self._draw(group_class * PER_CLASS, PER_CLASS, random)
-        for true, noise in (SYMBOLS + symbols // PER_CLASS, any_class), (symbols, same_class):
+        any_class = count + self._draw(np.zeros_like(group_class), count, random, step=side)
+        same_class = self._draw(group_class * side, side, random)
+        for true, noise in (count + symbols // side, any_class), (symbols, same_class):
             true_vectors, noise_vectors = targets.take(true, axis=0), targets.take(noise, axis=0)
             pull = (is_member * sigmoid(_LOG_NOISE - np.einsum("gtw,gtw->gt", predicted, true_vectors)))[..., None]
             push = is_member[..., None] * sigmoid(predicted @ noise_vectors.mT - _LOG_NOISE)
@@ -138,13 +148,13 @@ def _group_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     counts = np.bincount(classes)
     groups = -(-counts // _GROUP)
     members = np.full((groups.sum(), _GROUP), -1)
-    members.ravel()[ranges(bounds_of(groups)[:-1] * _GROUP, counts)] = np.argsort(np.uint8(classes), kind="stable")
+    members.ravel()[ranges(bounds_of(groups)[:-1] * _GROUP, counts)] = np.argsort(np.uint16(classes), kind="stable")
     return members, members >= 0, np.repeat(np.arange(len(groups)), groups)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add vectors to rows that may repeat. Viewed as complex numbers, they are added two components at a time."""
-    places = _PAIR_PLACES.take(rows.ravel(), axis=0)
+    places = rows.reshape(-1, 1).astype(np.intp) * (_WIDTH // 2) + np.arange(_WIDTH // 2)
     np.add.at(table.view(np.complex64).ravel(), places.ravel(), values.ravel().view(np.complex64))
 
 

@@ -5,11 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linemill.llm.lm_scoring import fit_language_model, score_documents
-from linemill.llm.log_bilinear import SYMBOLS, LogBilinear, histories, initial_state
-from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents_of, with_clashing_columns, words_of
+from linemill.llm.lm_scoring import Tokens, fit_language_model, score_documents
+from linemill.llm.log_bilinear import BEFORE_TEXT, LogBilinear, histories, initial_state
+from tests.llm.corpus import HUGE_TEXT, ODD_TEXTS, VOCABULARY, documents_of, with_clashing_columns, words_of
+
+SYMBOLS = 4096
 
 
 def chained_texts(seed, count):
@@ -21,14 +24,14 @@ def chained_texts(seed, count):
 
 def test_probabilities_sum_to_one():
     source = np.random.default_rng(0)
-    state = source.normal(0, 0.3, initial_state(0).shape).astype(np.float32)
+    state = source.normal(0, 0.3, initial_state(SYMBOLS, 0).shape).astype(np.float32)
     model = LogBilinear(source.random(SYMBOLS), state)
-    found = model.log_probabilities(np.tile([5, 4000, SYMBOLS], (SYMBOLS, 1)), np.arange(SYMBOLS))
+    found = model.log_probabilities(np.tile([5, 4000, BEFORE_TEXT], (SYMBOLS, 1)), np.arange(SYMBOLS))
     assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_a_history_ends_where_its_text_begins():
-    none = SYMBOLS
+    none = BEFORE_TEXT
     expected = [[none] * 3, [none] * 3, [2, none, none], [3, 2, none], [4, 3, 2]]
     assert histories(np.array([1, 2, 3, 4, 5]), np.array([0, 1, 5])).tolist() == expected
 
@@ -37,7 +40,8 @@ def test_a_history_ends_where_its_text_begins():
 def test_counts_are_exact_however_few_are_broadcast(spark, most_broadcast):
     training = [*enumerate(chained_texts(0, 50) + ODD_TEXTS), (None, "One ONE"), (3, "one")]
     rows = [*training, (99, "unseen one words")]
-    model = fit_language_model(with_clashing_columns(documents_of(spark, training)), most_broadcast=most_broadcast)
+    sizes = {"own_vectors": most_broadcast, "most_broadcast": most_broadcast}
+    model = fit_language_model(with_clashing_columns(documents_of(spark, training)), **sizes)
     found = score_documents(with_clashing_columns(documents_of(spark, rows)), model).collect()
     counts = Counter(token for _, text in training for token in [*words_of(text), None])
 
@@ -62,6 +66,34 @@ def test_averaged_models_learn_word_order_whatever_the_partitioning(spark):
     assert 3 < np.mean(perplexities[:20]) < 4 and min(perplexities[20:]) > 40
 
 
+def plain_score(model, counts, text):
+    """The log10 probability of a text, a token at a time, from the two full softmaxes."""
+    masses, side = model.vocabulary.masses, math.isqrt(len(model.vocabulary.masses))
+    sizes = np.cumsum([len(masses) + 1, 48, len(masses)])
+    context, mixing, targets, classes = np.split(model.state[:, :-1].astype(np.float64), sizes)
+    score, history = 0, [BEFORE_TEXT] * 3
+    for token, symbol in zip([*words_of(text), None], model.vocabulary.look_up(Tokens.of(pa.array([text])))[0]):
+        predicted = np.append((context[history].ravel() @ mixing)[:-1], 1)
+        of_classes = masses.reshape(side, side).sum(axis=1) * np.exp(classes @ predicted)
+        of_members = (masses * np.exp(targets @ predicted)).reshape(side, side)[symbol // side]
+        of_symbol = of_classes[symbol // side] / of_classes.sum() * of_members[symbol % side] / of_members.sum()
+        score, history = score + math.log10(of_symbol * (counts[token] + 1) / masses[symbol]), [symbol, *history[:2]]
+    return score
+
+
+@pytest.mark.parametrize("own_vectors", [20, 10**9])
+def test_scores_equal_a_plain_loop_and_the_vectors_can_cover_all_words(spark, own_vectors):
+    texts = [*chained_texts(0, 200), HUGE_TEXT[:300_000]]
+    counts = Counter(token for text in texts for token in [*words_of(text), None])
+    model = fit_language_model(documents_of(spark, enumerate(texts)), own_vectors)
+    assert model.coverage == sum(count for _, count in counts.most_common(own_vectors)) / counts.total()
+
+    scored = [*chained_texts(1, 2), "", "never seen words", HUGE_TEXT[:200]]
+    found = sorted(score_documents(documents_of(spark, enumerate([*scored, HUGE_TEXT])), model).collect())
+    assert [row["score"] for row in found[:-1]] == pytest.approx([plain_score(model, counts, t) for t in scored], 1e-5)
+    assert found[-1]["n_tokens"] == 480_001 and found[-1]["score"] > -math.inf
+
+
 def test_no_rows(spark):
     model = fit_language_model(documents_of(spark, []))
     assert score_documents(documents_of(spark, []), model).collect() == []
