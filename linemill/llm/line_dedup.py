@@ -35,14 +35,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
     Returns ``doc_id``, ``line_no`` (from 0), and ``earlier_doc_id``, ``earlier_line_no`` and ``edits`` for
     the first equal line or, if there is none, the first one within the bound.
     """
-    repeats = _repeats(documents, max_edits, min_words).distinct()
-    return repeats.selectExpr(
-        f"nullif(id, {_NO_ID}) AS doc_id",
-        "line_no",
-        f"nullif(earlier.id, {_NO_ID}) AS earlier_doc_id",
-        "earlier.line_no AS earlier_line_no",
-        "edits",
-    )
+    return _reported(_repeats(documents, max_edits, min_words).distinct())
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
@@ -70,6 +63,52 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int
     return split.select(F.inline(F.array(row)))
 
 
+def spared_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+    """The lines that are within the bound of an earlier one, but do not repeat it since one of the two is too short.
+
+    Has the columns of :func:`repeated_lines`, and lists only the first of equal lines. A line of up to
+    ``max_edits`` words could be edited into any other such line, and is near none.
+    """
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_short_lines(batch, max_edits + 1, min_words + max_edits - 1) for batch in sliced(batches))
+
+    texts = documents.select(*_document_key(), "text")
+    short = texts.mapInArrow(pick, "id BIGINT, version BIGINT, line_no INT, line STRING, words BIGINT")
+    firsts = short.groupBy("line", "words").agg(F.min(F.struct(_PLACE)).alias("place"))
+    ranked = _ranked(stored(firsts).selectExpr("place.*", "line", f"words < {min_words} AS is_marked"))
+    return _reported(_near_repeats(ranked, max_edits))
+
+
+def _short_lines(texts: pa.RecordBatch, least: int, most: int) -> pa.RecordBatch:
+    """The place and number of ``words`` of the lines that have so many, and the ``line`` with single spaces."""
+    places, words = _split_lines(texts)
+    is_short = (words.counts >= least) & (words.counts <= most)
+    chosen = ranges(words.bounds[:-1][is_short], words.counts[is_short])
+    lengths = (words.ends - words.starts)[chosen]
+    spelled = to_blobs(words.data[ranges(words.starts[chosen], lengths)], bounds_of(lengths)).view(pa.string())
+    lines = pc.binary_join(to_lists(spelled, bounds_of(words.counts[is_short])), " ")
+    return places.filter(is_short).append_column("line", lines).append_column("words", pa.array(words.counts[is_short]))
+
+
+def _split_lines(texts: pa.RecordBatch) -> tuple[pa.RecordBatch, Words]:
+    """The place and the words of every line."""
+    split = pc.split_pattern(texts["text"].fill_null(""), "\n")
+    counts = np.asarray(pc.list_value_length(split))
+    places = texts.select(_DOCUMENT).take(row_of(counts))
+    return places.append_column("line_no", pa.array(ranges(0, counts), pa.int32())), Words(split.flatten())
+
+
+def _reported(repeats: DataFrame) -> DataFrame:
+    return repeats.selectExpr(
+        f"nullif(id, {_NO_ID}) AS doc_id",
+        "line_no",
+        f"nullif(earlier.id, {_NO_ID}) AS earlier_doc_id",
+        "earlier.line_no AS earlier_line_no",
+        "edits",
+    )
+
+
 def _document_key() -> tuple[Column, Column]:
     return F.expr(f"coalesce(bigint(doc_id), {_NO_ID}) AS id"), F.xxhash64("text").alias("version")
 
@@ -98,14 +137,10 @@ def _repeats(documents: DataFrame, max_edits: int, min_words: int) -> DataFrame:
 
 def _describe_lines(texts: pa.RecordBatch, max_edits: int, min_words: int) -> pa.RecordBatch:
     """The place, 128-bit hash and anchors of every line that has words."""
-    split = pc.split_pattern(texts["text"].fill_null(""), "\n")
-    line_counts = np.asarray(pc.list_value_length(split))
-    words = Words(split.flatten())
+    places, words = _split_lines(texts)
     placed = at_positions(words.hashes, ranges(0, words.counts))
     lines = {
-        "id": texts["id"].take(row_of(line_counts)),
-        "version": texts["version"].take(row_of(line_counts)),
-        "line_no": ranges(0, line_counts).astype(np.int32),
+        **{name: places[name] for name in _PLACE},
         "high": reduce_rows(np.add, placed, words.bounds).view(np.int64),
         "low": reduce_rows(np.add, mix(placed), words.bounds).view(np.int64),
         "anchors": _anchors(words, max_edits, min_words),
@@ -147,11 +182,17 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         .selectExpr(*_DOCUMENT, picked)
         .distinct()
     )
+    return _ranked(lines.withColumn("is_marked", F.lit(True)))
+
+
+def _ranked(lines: DataFrame) -> DataFrame:
     ranked = SortedRows(lines.repartitionByRange(*_PLACE).sortWithinPartitions(_PLACE)).numbered("rank")
-    return ranked.select("rank", F.struct(_PLACE).alias("place"), "line")
+    return ranked.select(F.expr("2 * rank + int(is_marked) AS rank"), F.struct(_PLACE).alias("place"), "line")
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Each line's earliest partner within the bound. One of the two must be *marked*, which an odd rank says."""
+
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             for line, hashes, gaps in deletion_variants(Words(batch["text"]), max_edits):
@@ -179,14 +220,15 @@ def _candidates(variants: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of a line's ``rank`` and the ``other_rank`` of an earlier line that its variants put within the bound.
 
     Lines are joined on a variant together with any subset of its gaps, which they then have in common.
-    Each row meets at most ``max_edits + 1`` others, however many lines or deletions give that variant.
+    Each row meets at most ``2 * (max_edits + 1)`` others, however many lines or deletions give that variant.
     """
     subsets = variants.selectExpr("*", "explode(sequence(0, shiftleft(1, size(gaps)) - 1)) AS subset")
     key = "xxhash64(variant, filter(gaps, (gap, i) -> bit_get(subset, i) = 1)) AS key"
     keyed = stored(subsets.selectExpr("rank", key, "size(gaps) AS deleted", "bit_count(subset) AS common"))
-    earliest = keyed.groupBy("key", F.col("deleted").alias("other_deleted")).agg(F.min("rank").alias("other_rank"))
+    kind = F.col("deleted").alias("other_deleted"), F.expr("rank % 2 AS other_mark")
+    earliest = keyed.groupBy("key", *kind).agg(F.min("rank").alias("other_rank"))
     close = keyed.join(stored(earliest), "key").where(f"deleted + other_deleted - common <= {max_edits}")
-    return close.where("other_rank < rank").select("rank", "other_rank").distinct()
+    return close.where("other_rank < rank AND rank % 2 + other_mark > 0").select("rank", "other_rank").distinct()
 
 
 def deletion_variants(words: Words, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

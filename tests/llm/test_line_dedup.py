@@ -7,8 +7,17 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linemill.llm.line_dedup import drop_repeated_lines, edit_distance, repeated_lines
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents_of, edited, prose, with_clashing_columns, words_of
+from linemill.llm.line_dedup import drop_repeated_lines, edit_distance, repeated_lines, spared_lines
+from tests.llm.corpus import (
+    CLASHING,
+    HUGE_TEXT,
+    ODD_TEXTS,
+    documents_of,
+    edited,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def levenshtein(first, second):
@@ -65,5 +74,24 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, found.collect())) == Counter((*row[:2], *CLASHING, row[2]) for row in expected)
 
 
+def test_spared_lines_equal_brute_force(spark):
+    source = random.Random(0)
+    originals = [prose(source, count % 11, "abcA") for count in range(40)]
+    lines = ["  ".join(edited(source, source.choice(originals), 1, "abcd")) for _ in range(300)]
+    seen, expected = {}, []
+    for doc_id, words in enumerate(tuple(words_of(line)) for line in lines):
+        if len(words) > 1 and words not in seen:
+            short = (other for other in seen if min(len(words), len(other)) < 8)
+            expected += [(doc_id, 0, seen[other], 0, 1) for other in short if levenshtein(words, other) == 1][:1]
+            seen[words] = doc_id
+    assert sorted(spared_lines(documents_of(spark, enumerate([*lines, *ODD_TEXTS]))).collect()) == expected
+
+
+def test_a_text_of_several_megabytes_is_read_to_its_end(spark):
+    rows = [(1, HUGE_TEXT), (2, f"own\n{HUGE_TEXT.rpartition(chr(10))[2]} more")]
+    assert sorted(drop_repeated_lines(documents_of(spark, rows)).collect()) == [(1, HUGE_TEXT, 0), (2, "own", 1)]
+
+
 def test_no_rows(spark):
+    assert spared_lines(documents_of(spark, [])).collect() == []
     assert drop_repeated_lines(documents_of(spark, [])).collect() == []
