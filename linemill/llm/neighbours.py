@@ -1,26 +1,32 @@
 """Approximate nearest neighbours by cosine, along shifted space-filling curves.
 
-Every vector has a position on each of several Hilbert curves. A query is compared with the vectors within
-a *window* of positions around its own, and the best from all curves are merged by their exact cosine.
+Every vector has a position on each of several Hilbert curves. A query's *candidates* are the vectors within a
+*window* of positions around its own on any curve. Only keys and ids are sorted along the curves. The vectors lie once,
+in *blocks* that follow the first curve. A query visits the blocks that hold candidates, where those of all curves are
+merged and each is reranked once by its exact cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.arguments import require_positive
 from linemill.llm.arrays import from_lists, keyed_runs, ranges, run_bounds, to_blobs
-from linemill.llm.frames import stored
+from linemill.llm.frames import spread_join, stored
 from linemill.llm.hilbert import Curves
 from linemill.operators.positions import SortedRows
+from linemill.session import MAX_PARTS
 
-# Vectors are compared so many with so many at a time.
-_BLOCK = 1024
+_BLOCK = 4096
+# Lengths rise along a curve, so adding the length gives each of them blocks of its own.
+_BLOCK_OF_POINT = f"(positions[0] DIV {_BLOCK} + size(embedding))"
 _TAKES_PART = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))
@@ -37,14 +43,20 @@ def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
-def _best_pairs(
-    probes: pa.Table, points: pa.Table, count: int, allowed: np.ndarray | bool = True
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row of the probe, the row of the point and the cosine, for each probe's ``count`` nearest allowed points."""
+def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, pa.Table | pa.RecordBatch]:
+    lengths = np.asarray(pc.list_value_length(rows["embedding"]))
+    return {length: rows.filter(lengths == length) for length in np.unique(lengths).tolist()}
+
+
+def _folded(units: np.ndarray, length: int) -> np.ndarray:
+    """Vectors padded or wrapped around to a length, so that one set of projections serves all."""
+    return np.pad(units, [(0, 0), (0, -units.shape[1] % length)]).reshape(len(units), -1, length).sum(axis=1)
+
+
+def _best_pairs(probes: pa.Table, points: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of the probe, the row of the point and the cosine, for each probe's ``count`` nearest of all points."""
     left, right = _units(probes["embedding"]), _units(points["embedding"])
-    rough = np.where(allowed, left @ right.T, -2)
-    cut = max(0, len(right) - count)
-    probe, point = np.nonzero(rough >= np.maximum(np.partition(rough, cut, axis=1)[:, cut, None], -1) - 1e-9)
+    probe, point = np.nonzero(_may_be_best(left @ right.T, count))
     # A matrix product rounds by where a row stands. This sum gives a pair the same score in every block.
     scores = (left[probe] * right[point]).sum(axis=1)
     ids, bounds = from_lists(points["ids"])
@@ -53,11 +65,45 @@ def _best_pairs(
     return probe[best], point[best], scores[best]
 
 
+def _may_be_best(rough: np.ndarray, count: int) -> np.ndarray:
+    cut = max(0, rough.shape[-1] - count)
+    return rough >= np.partition(rough, cut)[..., cut, None] - 1e-9
+
+
+class _Block:
+    """The points of a block, in the order of every curve."""
+
+    def __init__(self, points: pa.RecordBatch, curve_size: int):
+        self._ids, self._units = points["ids"], _units(points["embedding"])
+        self._least_ids = np.asarray(pc.list_element(self._ids, 0))
+        # Curves are laid end to end, so far apart that no window reaches from one into the next.
+        self._curve_starts = np.arange(len(points["positions"][0])) * 2 * curve_size
+        spots = _matrix(points["positions"]) + self._curve_starts
+        self._spots, self._rows = np.sort(spots, axis=None), np.argsort(spots, axis=None) // spots.shape[1]
+
+    def search(self, probes: pa.RecordBatch, window: int, count: int) -> pa.RecordBatch:
+        """Each probe's ``count`` best candidates, the first of which also tells how many were ``compared``."""
+        spots = _matrix(probes["positions"]) + self._curve_starts
+        starts, ends = np.searchsorted(self._spots, [spots - window, spots + window + 1])
+        found = []
+        for probe, (unit, start, end) in enumerate(zip(_units(probes["embedding"]), starts, ends)):
+            candidates = np.flatnonzero(np.bincount(self._rows[ranges(start, end - start)]))
+            if len(candidates):
+                close = candidates[_may_be_best(self._units.take(candidates, axis=0) @ unit, count)]
+                scores = (unit * self._units[close]).sum(axis=1)
+                best = np.lexsort((self._least_ids[close], -scores))[:count]
+                found += zip(repeat(probe), close[best], scores[best], [len(candidates), *[0] * count])
+        found = np.array(found, [("probe", int), ("point", int), ("score", float), ("compared", int)])
+        named = {"point": probes["point"].take(found["probe"]), "ids": self._ids.take(found["point"])}
+        return pa.record_batch({**named, "score": found["score"], "compared": found["compared"]})
+
+
 class HilbertIndex:
     """An index of every row of ``embeddings``, which has ``vec_id`` and ``embedding``, for the ``k`` nearest.
 
-    Rows take no part if their id is null, or if their vector is null, zero, holds a null or non-finite
-    component, or lacks the most common length. Repeated rows count once, and other columns are ignored.
+    Rows take no part if their id is null, or if their vector is null, zero or holds a null or non-finite
+    component. Vectors of different lengths have no cosine, so each length is searched on its own.
+    Repeated rows count once, and other columns are ignored.
     Equal vectors are one *point* with their ``k + 1`` smallest ids, so any number of copies costs nothing.
 
     The projections are scaled on at most ``sample_rows`` points. Positions come from a range-partitioned
@@ -68,15 +114,14 @@ class HilbertIndex:
         require_positive(k=k, curves=curves, sample_rows=sample_rows)
         self._k = k
         usable = embeddings.select("vec_id", "embedding").where(_TAKES_PART)
-        (length,) = usable.select(F.mode(F.size("embedding"), deterministic=True)).first()
         point = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("point")
-        self._rows = usable.where(F.size("embedding") == F.lit(length)).select("*", point)
+        self._rows = usable.select("*", point)
 
         rank = F.dense_rank().over(Window.partitionBy("point").orderBy("vec_id"))
         smallest = self._rows.withColumn("rank", rank).where(F.col("rank") <= k + 1).groupBy("point", "embedding")
         points = stored(smallest.agg(F.expr("sort_array(collect_set(bigint(vec_id))) AS ids")))
-        self.size = points.count()
-        self._points = self._positioned(points, curves, sample_rows, seed) if self.size else None
+        self.size, length = points.select(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
+        self._points = self._positioned(points, length, curves, sample_rows, seed) if self.size else None
 
     def nearest(self, queries: Column, window: int | None = None) -> DataFrame:
         """For each row whose ``vec_id`` meets ``queries``, the nearest rows with other ids.
@@ -92,6 +137,13 @@ class HilbertIndex:
         best = _ranked(found.selectExpr("point", "explode(ids) AS vec_id", "score"), "point", self._k + 1)
         return _ranked(asking.join(stored(best), "point").where("vec_id != query_id"), "query_id", self._k)
 
+    def comparisons(self, queries: Column, window: int) -> float:
+        """With how many points a search compares a query on average, its own included."""
+        if not self.size:
+            return 0.0
+        found = self._search(self._probes(queries), max(self._k, window))
+        return found.selectExpr("nvl(try_divide(sum(compared), count(DISTINCT point)), 0)").first()[0]
+
     def window_for(self, queries: Column, recall: float = 0.97, trial_queries: int = 256) -> int:
         """The narrowest window that finds ``recall`` of the true neighbours of up to ``trial_queries`` queries.
 
@@ -101,31 +153,37 @@ class HilbertIndex:
         trial, count = self._probes(queries).orderBy("point").limit(trial_queries).toArrow(), self._k + 1
         if not len(trial) or self.size <= count:
             return self._k
+        trials = _by_length(trial)
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (batch[first : first + _BLOCK] for batch in batches for first in range(0, len(batch), _BLOCK)):
-                probe, point, scores = _best_pairs(trial, block, count)
-                apart = np.abs(_matrix(trial["positions"])[probe] - _matrix(block["positions"])[point]).min(axis=1)
-                ids = block["ids"].take(point)
-                yield pa.record_batch({"probe": probe, "ids": ids, "score": scores, "apart": apart})
-
-        compared = self._points.mapInArrow(compare, "probe BIGINT, ids ARRAY<BIGINT>, score DOUBLE, apart BIGINT")
+                for length, points in _by_length(block).items():
+                    if probes := trials.get(length):
+                        probe, point, scores = _best_pairs(probes, points, count)
+                        apart = np.abs(_matrix(probes["positions"])[probe] - _matrix(points["positions"])[point])
+                        pairs = {"probe": probes["point"].take(probe), "ids": points["ids"].take(point)}
+                        yield from pa.table({**pairs, "score": scores, "apart": apart.min(axis=1)}).to_batches()
+
+        schema = self._points.selectExpr("point AS probe", "ids", "0D AS score", "0L AS apart").schema
+        compared = self._points.mapInArrow(compare, schema)
         rank = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "ids"))
         neighbours = compared.withColumn("rank", rank).where(f"rank <= {count} AND apart > 0").select("apart")
-        return int(np.quantile(neighbours.toArrow()["apart"], recall, method="inverted_cdf"))
+        apart = neighbours.toArrow()["apart"]
+        return int(np.quantile(apart, recall, method="inverted_cdf")) if len(apart) else self._k
 
-    def _positioned(self, points: DataFrame, curve_count: int, sample_rows: int, seed: int) -> DataFrame:
-        """The points with their ``positions`` on each curve, from 0."""
-        thinned = points.where(F.pmod(F.xxhash64("point"), self.size) < 2 * sample_rows)
-        sample = thinned.orderBy("point").limit(sample_rows).toArrow()
+    def _positioned(self, points: DataFrame, usual: int, curve_count: int, sample_rows: int, seed: int) -> DataFrame:
+        """The points with their ``positions`` on each curve, from 0. Those of one length stand together."""
+        first = points.where(F.size("embedding") == usual).select("point").orderBy("point").limit(sample_rows)
+        sample = points.join(F.broadcast(first), "point").orderBy("point").limit(sample_rows).toArrow()
         curves = Curves.fit(_units(sample["embedding"]), curve_count, seed)
 
         def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = curves.keys(_units(batch["embedding"]))
-                curve, row = np.divmod(np.arange(len(keys)), len(batch))
+            for length, rows in (group for batch in batches for group in _by_length(batch).items()):
+                keys = curves.keys(_folded(_units(rows["embedding"]), usual))
+                keys = np.column_stack([np.tile(np.frombuffer(length.to_bytes(4), np.uint8), (len(keys), 1)), keys])
+                curve, row = np.divmod(np.arange(len(keys)), len(rows))
                 blobs = to_blobs(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-                yield pa.record_batch({"curve": curve, "key": blobs, "point": batch["point"].take(row)})
+                yield pa.record_batch({"curve": curve, "key": blobs, "point": rows["point"].take(row)})
 
         keyed = points.mapInArrow(locate, points.selectExpr("0L AS curve", "X'' AS key", "point").schema)
         numbered = SortedRows(keyed.repartitionByRange(*keyed.columns).sortWithinPartitions(keyed.columns)).numbered()
@@ -135,33 +193,35 @@ class HilbertIndex:
     def _probes(self, queries: Column) -> DataFrame:
         return self._points.join(self._rows.where(queries).select("point").distinct(), "point")
 
-    def _search(self, probes: DataFrame, window: int) -> DataFrame:
-        """Each probe's ``point``, with the ``ids`` and ``score`` of the best points in each block of its windows."""
-        count, blocks = self._k + 1, -(-self.size // _BLOCK)
+    def _visits(self, probes: DataFrame, window: int) -> DataFrame:
+        """Each probe's ``point`` with every ``block`` that may hold a candidate, found from the positions alone.
+
+        Curves are cut into stretches as long as the window, so a window reaches into three of them at most.
+        """
+        on_curves = f"posexplode(transform(positions, position -> position DIV {window})) AS (curve, stretch)"
+        directory = stored(self._points.selectExpr(f"{_BLOCK_OF_POINT} AS block", on_curves).distinct())
+        reached = probes.selectExpr("point", on_curves)
+        reached = reached.selectExpr("point", "curve", "explode(sequence(stretch - 1, stretch + 1)) AS stretch")
+        return spread_join(reached, directory, ["curve", "stretch"]).select("point", "block").distinct()
 
-        def dealt(rows: DataFrame, reach: int, is_probe: bool) -> DataFrame:
-            first, last = f"greatest(position - {reach}, 0)", f"least(position + {reach}, {self.size - 1})"
-            on_curves = rows.selectExpr("point", "ids", "embedding", "posexplode(positions) AS (curve, position)")
-            met = on_curves.selectExpr("*", f"explode(sequence({first} DIV {_BLOCK}, {last} DIV {_BLOCK})) AS met")
-            return met.selectExpr("* EXCEPT (curve, met)", f"(curve * {blocks}L + met) * 2 + {int(is_probe)} AS side")
+    def _search(self, probes: DataFrame, window: int) -> DataFrame:
+        """Each probe's ``point``, with the ``ids`` and ``score`` of its best candidates in each block."""
+        count, size, window, probes = self._k + 1, self.size, min(window, self.size), stored(probes)
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """A block's points come first and are held. Its probes, however many, then stream past them."""
-            held_side, held = None, []
-            for side, rows in keyed_runs(batches, "side"):
+            for side, runs in groupby(keyed_runs(batches, "side"), lambda run: run[0]):
                 if side % 2 == 0:
-                    held_side, held = side, [*held, rows] if side == held_side else [rows]
-                    continue
-                points = pa.concat_batches(held)
-                for some in (rows[first : first + _BLOCK] for first in range(0, len(rows), _BLOCK)):
-                    within = np.abs(np.subtract.outer(some["position"], points["position"])) <= window
-                    probe, point, scores = _best_pairs(some, points, count, within)
-                    ids = points["ids"].take(point)
-                    yield pa.record_batch({"point": some["point"].take(probe), "ids": ids, "score": scores})
-
-        sides = dealt(self._points, 0, is_probe=False).union(dealt(probes, window, is_probe=True))
-        by_block = sides.repartition(F.expr("side DIV 2")).sortWithinPartitions("side")
-        return by_block.mapInArrow(compare, sides.selectExpr("point", "ids", "0D AS score").schema)
+                    block = _Block(pa.concat_batches([rows for _, rows in runs]), size)
+                else:
+                    yield from (block.search(rows, window, count) for _, rows in runs)
+
+        points = self._points.selectExpr("*", f"{_BLOCK_OF_POINT} * 2 AS side")
+        visitors = probes.join(self._visits(probes, window), "point").selectExpr("*", "block * 2 + 1 AS side")
+        sides = points.unionByName(visitors.drop("block"))
+        tasks = min(MAX_PARTS, size // _BLOCK + 1)
+        by_block = sides.repartitionById(tasks, F.expr(f"int(side DIV 2 % {tasks})")).sortWithinPartitions("side")
+        return by_block.mapInArrow(compare, sides.selectExpr("point", "ids", "0D AS score", "0L AS compared").schema)
 
 
 def _ranked(found: DataFrame, owner: str, count: int) -> DataFrame:

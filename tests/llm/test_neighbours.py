@@ -36,14 +36,15 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
     assert len(set(keys)) == len(cells) and set(np.abs(np.diff(path, axis=0)).sum(axis=1)) == {1}
 
 
-@pytest.mark.parametrize(("spanned", "widest"), [(4, 25), (48, 300)])
-def test_recall_against_brute_force(spark, spanned, widest):
+@pytest.mark.parametrize(("spanned", "widest", "share"), [(4, 25, 0.05), (48, 300, 0.8)])
+def test_recall_against_brute_force(spark, spanned, widest, share):
     source = np.random.default_rng(0)
     vectors = (source.normal(size=(5000, spanned)) @ source.normal(size=(spanned, 48))).astype(np.float32)
     index = HilbertIndex(embeddings_of(spark, enumerate(vectors.tolist())), sample_rows=500)
     window = index.window_for(F.col("vec_id") % 50 == 1)
     assert window < widest
     assert recall_of(index.nearest(F.col("vec_id") % 50 == 0, window).collect(), vectors) >= 0.9
+    assert index.comparisons(F.col("vec_id") % 50 == 0, window) < share * len(vectors)
 
 
 def test_ties_go_to_the_smallest_ids_when_a_third_of_the_vectors_are_equal(spark):
@@ -54,12 +55,18 @@ def test_ties_go_to_the_smallest_ids_when_a_third_of_the_vectors_are_equal(spark
 
 
 def test_odd_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [-3e38, 0.0]), *[(12, [0.0, 1e-40])] * 2]
     found = HilbertIndex(with_clashing_columns(embeddings_of(spark, rows))).nearest(F.col("vec_id") != 11)
     assert sorted(found.collect()) == [(10, 1, 12, 0), (10, 2, 11, -1), (12, 1, 10, 0), (12, 2, 11, 0)]
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [0.0, 2.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [-1.0, 0.0]), (5, [1.0])]
+    found = HilbertIndex(embeddings_of(spark, rows)).nearest(F.col("vec_id").isin(0, 2, 5))
+    assert sorted(found.collect()) == [(0, 1, 1, 0), (2, 1, 3, 0), (2, 2, 4, -1)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_query_or_no_candidate(spark, rows):
     found = HilbertIndex(embeddings_of(spark, rows)).nearest(F.col("vec_id") == 0)
