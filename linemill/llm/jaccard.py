@@ -15,6 +15,7 @@ from linemill.llm.components import connected_components
 from linemill.llm.frames import boxed, split_by_keys, stored, text_digest
 from linemill.llm.prefixes import LINK_SCHEMA, SET_SCHEMA, PrefixScheme, Tile
 from linemill.llm.shingles import SET_ID_BITS, map_counted_sets
+from linemill.session import shuffle_partitions
 
 # Copies of one text that take more room than this are merged before they are dealt to their block.
 _COPY_BYTES = 1 << 16
@@ -28,7 +29,8 @@ class JaccardJoin:
     ``documents`` has ``doc_id`` and ``text``. Words are separated by ASCII white space, and A-Z is
     lower-cased. A text of fewer words is one shingle. A null text or one without words has none, and
     is similar to nothing. Every row counts as a document, also a repeated one or one without a
-    ``doc_id``; other columns are ignored, and no rows give no rows.
+    ``doc_id``; other columns are ignored, and no rows give no rows. A text of any length is compared whole,
+    in some tens of times its size of memory.
 
     Equal texts are handled as one set. Sets that share a signature (:mod:`~linemill.llm.prefixes`)
     form *neighbourhoods*. A large one is cut into *slices* of about ``slice_sets``, and a task compares a
@@ -173,9 +175,13 @@ class JaccardJoin:
             " pmod(xxhash64(set_id), guest_slices)) AS own",
             "guest_slices + IF(component = home, 0, home_slices) AS met_slices",
         )
-        contents = split_by_keys(self._linkable, members, ["set_id"])[0]
+        # A set may be a guest of very many homes. It is copied once per salt here, and for each home behind the join.
+        salt = f"pmod(xxhash64(home), {shuffle_partitions(sets.sparkSession)}) AS salt"
+        salts = members.selectExpr("set_id", salt).groupBy("set_id").agg(F.collect_set("salt").alias("salts"))
+        contents = split_by_keys(self._linkable, members, ["set_id"])[0].join(salts.hint("merge"), "set_id")
         return (
-            contents.join(placed, "set_id")
+            contents.selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")
+            .join(placed.selectExpr("*", salt).hint("merge"), ["set_id", "salt"])
             .selectExpr("*", "explode(array_remove(sequence(0L, met_slices - 1), own)) AS met")
             .selectExpr("*", "least(own, met) AS slice", "greatest(own, met) AS other_slice")
         )

@@ -13,7 +13,16 @@ from linemill.llm.components import connected_components
 from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.prefixes import PrefixScheme, Tile
 from linemill.llm.shingles import CountedSets, shingle_sets
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents_of, edited, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    CLASHING,
+    HUGE_TEXT,
+    ODD_TEXTS,
+    documents_of,
+    edited,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.test_failures import failing_at_first
 
 
@@ -106,3 +115,9 @@ def test_components_of_long_chains_and_a_large_star(spark):
     found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"), links_per_task=50)
     expected = [(node, root) for node, root in enumerate(smallest_reachable(1000, links)) if node != root]
     assert sorted(found.collect()) == expected
+
+
+def test_texts_of_several_megabytes_are_compared_whole(spark):
+    texts = [HUGE_TEXT, HUGE_TEXT[len(HUGE_TEXT) // 5 :], HUGE_TEXT[: len(HUGE_TEXT) * 7 // 10]]
+    found = sorted(JaccardJoin(documents_of(spark, enumerate(texts))).groups().collect())
+    assert [row[1:3] for row in found] == [(len(text.split()) - 4, group) for text, group in zip(texts, [0, 0, 2])]
