@@ -93,7 +93,8 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 
     Slots run from 0 without gaps, in the order of a hash of the key, so every shard is a repeatable
     shuffle of its rows. Rows with equal keys, null included, share a shard and get neighbouring
-    slots. No rows give no rows.
+    slots, in the order of their input partitions and in no set order within one. Only the key is read,
+    so texts of any length just pass through. No rows give no rows.
 
     A shard is numbered by many tasks: the rows are range-partitioned across and within shards, and
     even within one frequent key. Only a count per partition and a start per shard are gathered.

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from linemill.llm import tokenizing
 from linemill.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_pieces
 from linemill.llm.tokenizing import TOKEN_ID, CachingEncoder, token_pieces
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import HUGE_TEXT, ODD_TEXTS, documents_of, prose, with_clashing_columns
 
 PARTS = [*"ab Z1.,'s\n\t\r\x00\x1c\x85\u00a0\u2003\u3000àÅ中\U0001f9ed", " ", " the", "'re", "<|endoftext|>"]
 
@@ -90,6 +90,13 @@ def test_sequences_give_back_every_document_and_waste_little(spark):
     assert max(lengths) == 128 and len(lengths) <= 1.02 * sum(lengths) / 128
 
 
+def test_a_text_of_several_megabytes_is_cut_into_pieces_of_all_its_ids(spark):
+    text = HUGE_TEXT[:2_100_000]
+    pieces = sorted(token_pieces(documents_of(spark, [(1, text)])).collect(), key=lambda row: row["piece"])
+    ids = np.frombuffer(b"".join(row["ids"] for row in pieces), TOKEN_ID)
+    assert ids.tolist() == [*Tokenizer.from_str(definition()).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_no_rows(spark):
     assert pack_pieces(token_pieces(documents_of(spark, []))).collect() == []
 

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from linemill.llm.sharding import ShardTree, assign_shards, write_shards
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents_of, with_clashing_columns
+from tests.llm.corpus import CLASHING, HUGE_TEXT, ODD_TEXTS, documents_of, with_clashing_columns
 
 TREE = ShardTree.regular(2, 2, 4)
 KEYS = 60_000
@@ -17,6 +19,31 @@ def shards_under(spark, *trees):
     return [np.asarray(column) for column in found.toArrow().columns]
 
 
+def descend(tree, key):
+    def winner(weights):
+        def draw(name):
+            bits = xxh64_intdigest(name.encode(), xxh64_intdigest(key.to_bytes(8, "little"), 42))
+            return math.log(((bits >> 11) + 1) / 2**53) / weights[name]
+
+        return max(filter(weights.get, weights), key=draw)
+
+    region = winner({name: sum(sum(rack.values()) for rack in racks.values()) for name, racks in tree.regions.items()})
+    racks = {f"{region}/{name}": rack for name, rack in tree.regions[region].items()}
+    rack = racks[winner({name: sum(rack.values()) for name, rack in racks.items()})]
+    return int(winner({f"#{shard}": weight for shard, weight in rack.items()})[1:])
+
+
+def test_shards_equal_a_plain_descent_of_the_tree(spark):
+    tree = TREE.with_shard("region-0", "rack-1", 5, 3.5).with_shard("region-1", "rack-0", 9, 0).with_shard("x", "y", 20)
+    assert shards_under(spark, tree)[0].tolist() == [descend(tree, key) for key in range(KEYS)]
+
+
+def test_equal_keys_get_their_slots_in_the_order_of_their_partitions(spark):
+    texts = ["c", HUGE_TEXT, "b", "a"]
+    rows = spark.createDataFrame([(7, text) for text in texts], "doc_id BIGINT, text STRING")
+    assert sorted((row["slot"], row["text"]) for row in assign_shards(rows, TREE).collect()) == list(enumerate(texts))
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     tree = ShardTree({"north": {"a": {0: 1, 1: 4}, "b": {2: 2, 3: 0}}, "south": {"a": {4: 3}, "idle": {}}, "west": {}})
     (shards,) = shards_under(spark, tree)
