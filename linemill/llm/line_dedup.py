@@ -60,7 +60,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int
         .withField("text", F.expr(f"IF(gone IS NULL, row.text, {kept})"))
         .withField("lines_removed", F.expr("bigint(coalesce(array_size(gone), 0))"))
     )
-    return split.select(F.inline(F.array(row)))
+    return split.select(row.alias("row")).select("row.*")
 
 
 def spared_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
