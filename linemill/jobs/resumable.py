@@ -25,7 +25,7 @@ from linemill.sources.encoded import scan_decoded
 from linemill.sources.files import replacing_writer, secured
 from linemill.sources.encoded import scan_decoded
 from linemill.sources.filesystem import Location, input_location, output_location, require_apart
-from linemill.sources.text import replace_with_lines, scan_many, write_lines
+from linemill.sources.text import replace_with_lines, scan_many
 
 DEFAULT_RANGES = 16
 
@@ -97,7 +97,7 @@ def generate_file_resumable(
     attempt = _Attempt(output_location(spark, output_path), "shard", arguments, lambda: min(total, shards))
     for shard in attempt.missing(attempt.plan)[:stop_after]:
         positions = row_ids(spark, shard_span(shard, total, shards), "position")
-        write_lines(random_lines(positions, total, shards, seed), attempt.folder(shard))
+        replace_with_lines(random_lines(positions, total, shards, seed), output_location(spark, attempt.folder(shard)))
         attempt.mark_finished(shard)
     return attempt.publish_if_whole(attempt.plan)
 

@@ -19,7 +19,7 @@ SETTINGS = {
     # Tiny jobs never repay the JVM's optimising compiler. Hadoop starts a process for every file that it writes.
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn1g"
-        " -Djdk.lang.Process.launchMechanism=VFORK"
+        " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
     ),
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
