@@ -18,6 +18,7 @@ from linemill.operators.sorting import sort_rows
 
 # A beginning is known by two 64-bit hashes. Each is the exclusive or of one hash per turn, of its content and depth.
 _NODE = ["high", "low"]
+_BEGINNING = "struct(high, low) AS beginning"
 _PARENT = ["parent_high", "parent_low"]
 # One task accumulates at most so many turns of a conversation.
 _BLOCK_TURNS = 4096
@@ -67,7 +68,7 @@ class ConversationTrie:
         ``conv_id`` (the smallest member) and ``depth`` name it, and ``parent_conv_id`` its parent. It has ``n_convs``
         members, of which ``n_ends`` end here, and ``n_children``. Its subtree has ``n_leaves``, and ``saved_tokens``
         if every node there is paid for once instead of once per member. The subtree's nodes are those whose
-        ``enter_position`` on the tour lies from its own to its ``exit_position``.
+        ``enter_position`` on the tour lies from its own to its ``exit_position``. ``beginning`` is a hash of its turns.
         """
         linked = self._linked()
         ranks = rank_lists(_tour(linked), ["position", "leaves", "saved"])
@@ -78,13 +79,13 @@ class ConversationTrie:
             F.min("position").alias("enter_position"),
             F.max("position").alias("exit_position"),
         )
-        own = linked.select("node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_ends", "n_children")
+        counts = "n_convs", "n_ends", "n_children"
+        own = linked.selectExpr("node", _BEGINNING, "conv_id", "depth", "parent_conv_id", *counts)
         return own.join(subtrees.hint("merge"), "node").drop("node")
 
     def endings(self) -> DataFrame:
-        """Each conversation as ``member_id``, with ``conv_id`` and ``depth`` of the node at which it ends."""
-        ends = self._steps.where("is_end").selectExpr("conv_id AS member_id", *_NODE)
-        return spread_join(ends, self._nodes.select(*_NODE, "conv_id", "depth"), _NODE).drop(*_NODE)
+        """Each ``conv_id`` with the ``beginning`` of the node at which that conversation ends."""
+        return self._steps.where("is_end").selectExpr("conv_id", _BEGINNING)
 
     def _linked(self) -> DataFrame:
         """The nodes with ``n_children``, ``first_child``, ``parent``, ``parent_conv_id`` and ``last_sibling``."""

@@ -178,7 +178,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def trie_report(trie: ConversationTrie) -> DataFrame:
     """The counts of every node, and as ``ends_sha256`` a hash of the ids of the conversations that end there."""
     counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
-    hashed = trie.nodes().join(_hash_members(trie.endings()).hint("merge"), ["conv_id", "depth"], "left")
+    hashed = trie.nodes().join(_hash_members(trie.endings()).hint("merge"), "beginning", "left")
     return hashed.selectExpr(*counts, "coalesce(sha256, sha2('', 256)) AS ends_sha256")
 
 
@@ -192,20 +192,20 @@ def _hash_members(endings: DataFrame) -> DataFrame:
     def hash_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hashes() -> Iterator[dict]:
             rows = (row for batch in batches for row in batch.to_pylist())
-            for (conv_id, depth), pieces in groupby(rows, lambda row: (row["conv_id"], row["depth"])):
+            for beginning, pieces in groupby(rows, lambda row: row["beginning"]):
                 digest = hashlib.sha256(next(pieces)["ids"].encode())
                 for piece in pieces:
                     digest.update(f",{piece['ids']}".encode())
-                yield {"conv_id": conv_id, "depth": depth, "sha256": digest.hexdigest()}
+                yield {"beginning": beginning, "sha256": digest.hexdigest()}
 
         return (pa.RecordBatch.from_pylist(list(some)) for some in batched(hashes(), 10_000))
 
-    ordered = sort_rows(stored(endings), ["conv_id", "depth", "member_id"])
+    ordered = sort_rows(endings, ["beginning", "conv_id"])
     cut = ordered.selectExpr("*", "monotonically_increasing_id() >> 12 AS piece")
-    ids = F.expr("array_join(CAST(sort_array(collect_list(member_id)) AS ARRAY<STRING>), ',') AS ids")
-    spelled = cut.groupBy("conv_id", "depth", "piece").agg(ids)
-    by_node = spelled.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "piece")
-    return by_node.mapInArrow(hash_pieces, "conv_id BIGINT, depth BIGINT, sha256 STRING")
+    ids = F.expr("array_join(CAST(sort_array(collect_list(conv_id)) AS ARRAY<STRING>), ',') AS ids")
+    spelled = cut.groupBy("beginning", "piece").agg(ids)
+    by_node = spelled.repartition("beginning").sortWithinPartitions("beginning", "piece")
+    return by_node.mapInArrow(hash_pieces, "beginning STRUCT<high: BIGINT, low: BIGINT>, sha256 STRING")
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
