@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import bounds_of, even_slices, mix, ranges, reduce_rows, row_of, sliced, to_lists
+from linemill.llm.arrays import bounds_of, even_slices, mix, ranges, reduce_rows, row_of, sliced, to_blobs, to_lists
 from linemill.llm.frames import sparse_left_join, split_by_keys, stored
 from linemill.llm.words import Words, at_positions
 from linemill.operators.positions import SortedRows

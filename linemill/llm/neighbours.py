@@ -198,11 +198,12 @@ class HilbertIndex:
 
         Curves are cut into stretches as long as the window, so a window reaches into three of them at most.
         """
-        on_curves = f"posexplode(transform(positions, position -> position DIV {window})) AS (curve, stretch)"
-        directory = stored(self._points.selectExpr(f"{_BLOCK_OF_POINT} AS block", on_curves).distinct())
-        reached = probes.selectExpr("point", on_curves)
-        reached = reached.selectExpr("point", "curve", "explode(sequence(stretch - 1, stretch + 1)) AS stretch")
-        return spread_join(reached, directory, ["curve", "stretch"]).select("point", "block").distinct()
+        stretches = f"posexplode(transform(positions, position -> position DIV {window})) AS (curve, stretch)"
+        on_curves, key = ["size(embedding) AS length", stretches], ["length", "curve", "stretch"]
+        directory = stored(self._points.selectExpr(f"{_BLOCK_OF_POINT} AS block", *on_curves).distinct())
+        around = F.expr("explode(sequence(stretch - 1, stretch + 1))")
+        reached = probes.selectExpr("point", *on_curves).withColumn("stretch", around)
+        return spread_join(reached, directory, key).select("point", "block").distinct()
 
     def _search(self, probes: DataFrame, window: int) -> DataFrame:
         """Each probe's ``point``, with the ``ids`` and ``score`` of its best candidates in each block."""

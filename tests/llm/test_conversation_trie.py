@@ -14,7 +14,7 @@ from linemill.llm.conversation_trie import ConversationTrie
 from linemill.llm.list_ranking import rank_lists
 from linemill.llm.queries import trie_report
 from linemill.llm.tables import SCHEMAS
-from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tests.llm.corpus import HUGE_TEXT, ODD_TEXTS, with_clashing_columns
 from tests.model import frame, tuples
 
 
@@ -81,7 +81,8 @@ def test_a_deep_and_skewed_trie_equals_the_plain_one(spark, no_broadcast, monkey
 
 
 def test_odd_rows(spark):
-    rows = [(conv_id, turn, None, text) for conv_id in (1, 2) for turn, text in enumerate([*ODD_TEXTS, "x" * 4_000_000])]
+    texts = [*ODD_TEXTS, HUGE_TEXT]
+    rows = [(conv_id, turn, None, text) for conv_id in (1, 2) for turn, text in enumerate(texts)]
     rows += [(3, None, "", ""), (3, 5, "b", "x"), (3, 5, "a", "y"), (3, 5, "a", "y"), (None, 0, "a", "y")]
     rows += [(4, 0, "ab", "c"), (5, 0, "a", "bc")]
     turns = with_clashing_columns(turns_of(spark, rows)).selectExpr("*", "1 AS depth", "2 AS node", "3 AS high")
@@ -91,7 +92,8 @@ def test_odd_rows(spark):
 
 
 def test_a_subtree_lies_between_the_arcs_of_its_top_and_turns_may_cost_anything(spark):
-    rows = [(conv_id, turn, "user", text) for conv_id, texts in enumerate(["ab", "ac", "d"]) for turn, text in enumerate(texts)]
+    conversations = enumerate(["ab", "ac", "d"])
+    rows = [(conv_id, turn, "user", text) for conv_id, texts in conversations for turn, text in enumerate(texts)]
     nodes = ConversationTrie(turns_of(spark, rows), tokens="10").nodes()
     assert sorted(tuples(nodes.select("enter_position", "exit_position", "conv_id", "depth", "saved_tokens"))) == [
         (0, 9, 0, 0, 10),

@@ -79,7 +79,8 @@ def test_copies_near_copies_and_quotations_equal_brute_force(spark):
     source = random.Random(0)
     originals = [prose(source, source.randint(20, 600)) for _ in range(30)]
     quoted = " ".join(prose(source, 200)).encode()
-    texts = [" ".join(words) for words in [*originals, *originals[:3], *(edited(source, o, 4) for o in originals[2:12])]]
+    near_copies = [edited(source, words, 4) for words in originals[2:12]]
+    texts = [" ".join(words) for words in [*originals, *originals[:3], *near_copies]]
     texts += [f"{number}{quoted[:size].decode(errors='ignore')}{number}" for number, size in enumerate(range(396, 404))]
     texts.append(" ".join(2 * prose(source, 90)))
     assert_exact(spark, texts, 400)

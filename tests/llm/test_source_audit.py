@@ -79,4 +79,5 @@ def test_terms_with_a_rare_beginning_are_dropped_before_they_are_shuffled(spark)
 @pytest.mark.parametrize("count", [0, 9_223_372_034, 9_223_372_035, 9_223_372_036, 10**15])
 def test_shares_are_exact_for_any_count(spark, count):
     counts = spark.range(1).selectExpr(f"{count}L AS count", f"{3 * count + 1}L AS total", "7L AS n_terms")
-    assert counts.selectExpr(source_audit._share("count", "total")).first()[0] == 1 + 10**9 * (count + 1) // (3 * count + 8)
+    (share,) = counts.selectExpr(source_audit._share("count", "total")).first()
+    assert share == 1 + 10**9 * (count + 1) // (3 * count + 8)
