@@ -59,7 +59,8 @@ def outcomes_of(spark, folder, requests, **options):
 
 
 def files_in(folder):
-    return {str(path.relative_to(folder)): path.read_text().splitlines() for path in folder.rglob("*") if path.is_file()}
+    paths = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_text().splitlines() for path in paths}
 
 
 def test_requests_take_effect_one_after_the_other(spark, tmp_path):

@@ -82,12 +82,12 @@ def test_bisection_counts_the_bounds_up_to_a_record(spark, bounds):
     assert tuples(reached) == [(sum(order_key(bound) <= order_key(record) for bound in bounds),) for record in IN_ORDER]
 
 
-@pytest.mark.parametrize(("shared", "room", "least_ranges"), [(52, 1 << 20, 16), (5000, 1 << 20, 16), (5000, 30_000, 4)])
-def test_bounds_divide_texts_evenly_however_long_a_beginning_they_share(spark, monkeypatch, shared, room, least_ranges):
+@pytest.mark.parametrize(("shared", "room", "ranges"), [(52, 1 << 20, 16), (5000, 1 << 20, 16), (5000, 30_000, 4)])
+def test_bounds_divide_texts_evenly_however_long_a_beginning_they_share(spark, monkeypatch, shared, room, ranges):
     monkeypatch.setattr(bisection, "_MOST_BOUND_BYTES", room)
     text = f"concat(repeat('u', {shared}), IF(id % 3 = 0, '', concat(md5(string(id)), repeat('z', 300)))) AS text"
     records = spark.range(6000).selectExpr("id AS number", text)
     bounds = key_bounds(records, 16, 6000)
     sizes = [count for _, count in tuples(with_key_range(records, bounds).groupBy("key_range").count())]
-    assert len(sizes) >= least_ranges and max(sizes) < 1.5 * 6000 / least_ranges
+    assert len(sizes) >= ranges and max(sizes) < 1.5 * 6000 / ranges
     assert sum(len(text) for _, text in bounds) <= min(room, 15 * 2 * shared)

@@ -22,7 +22,8 @@ def write_dataset(folder, lines, parts=3):
 
 
 def patch_between(spark, folder, old, new):
-    return make_patch(spark, write_dataset(folder / "old", old), write_dataset(folder / "new", new, 2), folder / "patch")
+    versions = write_dataset(folder / "old", old), write_dataset(folder / "new", new, 2)
+    return make_patch(spark, *versions, folder / "patch")
 
 
 @pytest.mark.parametrize("threshold", ["10MB", -1], ids=["where read", "by sorting"])

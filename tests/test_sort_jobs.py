@@ -218,7 +218,7 @@ def test_sorting_in_place_refuses_unread_data_that_the_library_wrote_itself(spar
 
 def test_sorting_in_place_spares_a_file_that_lands_meanwhile(spark, tmp_path, monkeypatch):
     folder, sort_into = write_file(tmp_path / "data/a.txt", ["2. b", "1. a"]).parent, in_place.sort_into
-    monkeypatch.setattr(in_place, "sort_into", lambda *given: (sort_into(*given), write_file(folder / "late", ["3. c"])))
+    monkeypatch.setattr(in_place, "sort_into", lambda *args: (sort_into(*args), write_file(folder / "late", ["3. c"])))
     with pytest.raises(RuntimeError, match="changed while"):
         sort_in_place(spark, folder)
     assert names_in(folder) == ["a.txt", "late"] and names_in(tmp_path) == ["data"]

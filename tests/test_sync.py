@@ -32,12 +32,12 @@ def run(spark, tmp_path):
 
 def test_only_new_and_changed_files_are_sorted_and_gone_ones_removed(spark, run, tmp_path):
     output, odd = tmp_path / "out", "a/50% [é]+"
-    first = {"same": DIRTY, odd: ["2. b"], "turned": ["2. b", "1. a"], "emptied": ["1. a"], "x=gone": ["1. a"], "nil": []}
+    first = {"same": DIRTY, odd: ["2. b"], "turned": ["2. b", "1. a"], "void": ["1. a"], "x=gone": ["1. a"], "nil": []}
     assert run(first) == dict.fromkeys(first, "added")
     untouched = part_files(output / "file=same") + part_files(output / "file=nil")
 
-    second = {"same": DIRTY, odd: ["2. b", ""], "turned": ["1. a", "2. b"], "emptied": ["junk"], "nil": [], "new": DIRTY}
-    changed = dict.fromkeys([odd, "turned", "emptied"], "changed")
+    second = {"same": DIRTY, odd: ["2. b", ""], "turned": ["1. a", "2. b"], "void": ["junk"], "nil": [], "new": DIRTY}
+    changed = dict.fromkeys([odd, "turned", "void"], "changed")
     assert run(second) == {"same": "unchanged", "nil": "unchanged", "new": "added", "x=gone": "removed", **changed}
     assert part_files(output / "file=same") + part_files(output / "file=nil") == untouched
     assert sorted(tuples(read_output(spark, output, {"file": "STRING"}))) == sorted(
@@ -79,7 +79,8 @@ def test_a_stopped_run_is_made_good_even_if_the_input_changes_back(run, tmp_path
 
 def test_size_and_time_are_trusted_only_on_request(spark, tmp_path):
     def findings(trust_times):
-        return dict(row[:2] for row in tuples(sync_sorted_folder(spark, tmp_path / "in", tmp_path / "out", trust_times)))
+        report = sync_sorted_folder(spark, tmp_path / "in", tmp_path / "out", trust_times)
+        return dict(row[:2] for row in tuples(report))
 
     quiet, touched, grown = (write_file(tmp_path / "in" / name, ["1. a"]) for name in ("quiet", "touched", "grown"))
     findings(True)
