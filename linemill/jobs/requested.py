@@ -17,13 +17,16 @@ from linemill.operators.generation import expand_counts, random_lines
 from linemill.operators.joins import balanced_join
 from linemill.operators.records import valid_records
 from linemill.operators.settings import check_generate_requests, check_sort_requests
+from linemill.sources.commit import staged
 from linemill.sources.filesystem import Location, output_location
 from linemill.sources.parquet import read_table, write_table
+from linemill.sources.small_groups import are_many_and_small, write_small_groups
 from linemill.sources.text import write_lines
 from linemill.sources.workspace import scratch_folder
 
 _LEDGER = "_ledger"
 _LEDGER_SCHEMA = "job_id BIGINT, output_path STRING, status STRING, line_count BIGINT"
+_RANDOM_LINE_BYTES = 27
 
 
 def read_ledger(spark: SparkSession, output_path: PathLike) -> DataFrame:
@@ -46,7 +49,13 @@ def run_generate_jobs(
     positions = expand_counts(accepted, ["job_id"], "total_lines")
     lines = random_lines(positions, "total_lines", "chunk_count", seed, by=["job_id"])
     folders = ["job_id", "shard"] if separate_shards else ["job_id"]
-    write_lines(lines.sortWithinPartitions(*folders, "position"), output, by=folders)
+    in_order = lines.sortWithinPartitions(*folders, "position")
+    sizes = "least(total_lines, chunk_count)" if separate_shards else "1", f"total_lines * {_RANDOM_LINE_BYTES}D"
+    if are_many_and_small(*accepted.selectExpr(*(f"nvl(sum({size}), 0)" for size in sizes)).first(), output):
+        with staged(output) as folder:
+            write_small_groups(in_order, folder, folders)
+    else:
+        write_lines(in_order, output, by=folders)
     _write_ledger(requests, "total_lines", output)
 
 

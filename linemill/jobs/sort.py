@@ -15,11 +15,12 @@ from linemill.operators.records import format_records, parse_records, valid_reco
 from linemill.operators.selection import count_copies, rank_records
 from linemill.operators.sorting import sort_records
 from linemill.session import parts_for, temporary_settings
-from linemill.sources.commit import replacing
+from linemill.sources.commit import replacing, staged
 from linemill.sources.encoded import scan_decoded
 from linemill.sources.files import file_sizes, folder_columns
 from linemill.sources.filesystem import Location, input_locations, output_location
 from linemill.sources.parquet import read_table, write_table
+from linemill.sources.small_groups import are_many_and_small, write_small_groups
 from linemill.sources.text import TextFolder, replace_with_lines, write_empty_groups, write_lines
 
 _MIN_PART_BYTES = 64 << 20
@@ -174,16 +175,27 @@ def merge_each_folder(spark: SparkSession, input_path: PathLike, output_path: Pa
 
 def _sort_file_groups(folder: TextFolder, group: str, group_of_file: str, output: Location) -> None:
     """Sort together the files for which the expression ``group_of_file`` is the same."""
-    named = f"{group_of_file} AS {group}"
+    named, extent = f"{group_of_file} AS {group}", folder.extent
+    records = valid_records(folder.reusable_lines().selectExpr(named, "value"))
+    groups = folder.files().selectExpr(named)
+    if are_many_and_small(extent.file_count, extent.byte_count, output):
+        # A row without a record stands for each input file, so that a group without valid lines is written too.
+        ordered = sort_records(records.unionByName(groups, allowMissingColumns=True), by=[group])
+        with staged(output) as new:
+            _write_done(write_small_groups(format_records(ordered), new, [group]), group, new)
+        return
     with replacing(output) as new:
-        write_sorted_groups(valid_records(folder.reusable_lines().selectExpr(named, "value")), new, group)
+        write_sorted_groups(records, new, group)
         written = file_sizes(new).selectExpr(*folder_columns({group: "STRING"}), "byte_count")
-        tally = written.union(folder.files().selectExpr(named, "0L AS byte_count"))
-        write_table(tally.groupBy(group).agg(F.expr("sum(byte_count) AS byte_count")), new / DONE_FILES)
+        _write_done(written.union(groups.selectExpr("*", "0L")), group, new)
         done = read_table(output.spark, new / DONE_FILES, f"{group} STRING, byte_count BIGINT")
         write_empty_groups(done.where("byte_count = 0").select(group), new)
 
 
+def _write_done(parts: DataFrame, group: str, output: Location) -> None:
+    write_table(parts.groupBy(group).agg(F.expr("sum(byte_count) AS byte_count")), output / DONE_FILES)
+
+
 def write_ranked(records: DataFrame, output_path: PathLike, ties: Sequence[str] = ()) -> DataFrame:
     """Write sorted text, and return each line's ``line_no`` and ``value`` with its record's other columns.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ from linemill.sources.files import (
     scanned_files,
     unescaped,
 )
-from linemill.sources.filesystem import OWN_PART_PREFIX, PART_PREFIX, Location, input_location, input_locations
+from linemill.sources.filesystem import OWN_PART_PREFIX, PART_PREFIX, Extent, Location, input_location, input_locations
 from linemill.sources.workspace import checkpoint
 
 LINE_SEPARATORS = ("\n", "\r\n", "\r")
@@ -143,6 +144,10 @@ class TextFolder:
         self._placed = _placed(self._scan, [self._location])
         self._folder = self._location.parent if self._location.is_file() else self._location
 
+    @cached_property
+    def extent(self) -> Extent:
+        return self._location.extent()
+
     def _relative(self, path: str) -> str:
         file = f"substr({path}, {len(self._folder.path.rstrip('/')) + 2})"
         return whole_of(file) if self._join_parts else file
@@ -185,7 +190,7 @@ class TextFolder:
         Opening a small file costs far more than reading it, so a folder of many small files is
         read once, into a checkpoint of a few large ones.
         """
-        extent = self._location.extent()
+        extent = self.extent
         if extent.file_count < _MANY_FILES or extent.byte_count > extent.file_count * _SMALL_FILE_BYTES:
             return self.lines()
         return checkpoint(self.lines().coalesce(parts_for(self._location.spark, extent.file_count, _FILES_PER_TASK)))

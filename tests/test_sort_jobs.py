@@ -19,6 +19,7 @@ from linemill import (
 from linemill.jobs import in_place, resumable
 from linemill.jobs.sort import DONE_FILES, DONE_FILES_SCHEMA, merge_each_folder, sort_tasks
 from linemill.plans.staging import as_named_files
+from linemill.sources import small_groups
 from linemill.sources.parquet import read_table
 from tests.awkward import BOM, awkward_lines
 from tests.model import (
@@ -41,6 +42,11 @@ class Stopped(Exception):
     """Stands in for a crash."""
 
 
+@pytest.fixture(params=[1, 10**9], ids=["as small groups", "through the committer"])
+def either_writer(request, monkeypatch):
+    monkeypatch.setattr(small_groups, "MANY_GROUPS", request.param)
+
+
 def names_in(folder):
     return sorted(path.name for path in folder.iterdir())
 
@@ -139,7 +145,7 @@ def test_a_missing_input_keeps_earlier_output_and_no_inputs_empty_it(spark, tmp_
     assert (tmp_path / "out/_SUCCESS").exists() and stored_lines(tmp_path / "out") == []
 
 
-def test_each_file_is_sorted_alone_and_empty_results_are_recorded(spark, tmp_path):
+def test_each_file_is_sorted_alone_and_empty_results_are_recorded(spark, tmp_path, either_writer):
     for name, lines in {"large": DIRTY, "small one": ["2. b", "1. a"], "junk": ["x"], "empty": []}.items():
         write_file(tmp_path / "in" / name, lines)
     sort_each_file(spark, tmp_path / "in", tmp_path / "out")
@@ -150,16 +156,17 @@ def test_each_file_is_sorted_alone_and_empty_results_are_recorded(spark, tmp_pat
     assert done == {"large": len(stored_bytes(tmp_path / "out/file=large")), "small one": 10, "junk": 0, "empty": 0}
 
 
-def test_a_file_with_an_odd_name_is_not_taken_for_empty(spark, tmp_path):
+def test_a_file_with_an_odd_name_is_not_taken_for_empty(spark, tmp_path, either_writer):
     names = ["a/file=b", "50% +1", "\u00e9 [x] %41"]
     for name in names:
         write_file(tmp_path / "in" / name, ["1. a"])
     sort_each_file(spark, tmp_path / "in", tmp_path / "out")
     found = read_output(spark, tmp_path / "out", {"file": "STRING"})
     assert sorted(tuples(found)) == [(name, 1, "1. a") for name in sorted(names)]
+    assert names_in(tmp_path / "out")[-3:] == ["file=50%25 +1", "file=a%2Ffile%3Db", "file=\u00e9 %5Bx%5D %2541"]
 
 
-def test_every_merge_gets_an_output_even_an_empty_one(spark, tmp_path):
+def test_every_merge_gets_an_output_even_an_empty_one(spark, tmp_path, either_writer):
     for name, lines in {"1/a": ["2. b"], "1/b": ["1. a"], "2/a": ["junk"], "3/a": []}.items():
         write_file(tmp_path / "in" / name, lines)
     merge_each_folder(spark, tmp_path / "in", tmp_path / "out")
