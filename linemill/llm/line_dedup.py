@@ -38,28 +38,38 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
     return _reported(_repeats(documents, max_edits, min_words).distinct())
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, max_edits: int = 1, min_words: int = 8, count_spared: bool = False
+) -> DataFrame:
     """Remove from each ``text`` the lines that repeat an earlier line, and count them in ``lines_removed``.
 
     Lines end at LF and are ordered by ``doc_id``, then by position. They are compared as sequences of
     words, without regard to ASCII case and white space. A line goes if any earlier line, kept or not,
     is equal to it, or if both have ``min_words`` and differ by at most ``max_edits`` inserted, deleted or
     substituted words. A line of ``n`` words has about ``n ** max_edits`` variants. Blank lines stay.
+    With ``count_spared``, ``lines_spared`` tells how many more would go but for ``min_words``.
 
     Every row comes back once, with its other columns unchanged; a column ``lines_removed`` is replaced.
     A null text stays null, and a text that loses all lines becomes empty. Rows without a ``doc_id`` come
     last. Rows with the same id and text are one document, and are treated alike. No rows give no rows.
     """
-    removed = _repeats(documents, max_edits, min_words).groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("gone"))
+    found = _repeats(documents, max_edits, min_words).withColumn("goes", F.lit(True))
+    if count_spared:
+        found = found.union(_spared(documents, max_edits, min_words).withColumn("goes", F.lit(False)))
+    gone = "collect_set(line_no) FILTER (WHERE goes)"
+    spared = f"size(collect_set(line_no)) - size({gone}) AS spared"
+    removed = found.groupBy(_DOCUMENT).agg(F.expr(f"{gone} AS gone"), F.expr(spared))
     rows = documents.select(*_document_key(), F.struct("*").alias("row"))
     joined = sparse_left_join(rows, stored(removed), _DOCUMENT)
-    split = joined.selectExpr("row", "gone", r"IF(gone IS NULL, NULL, split(row.text, '\n')) AS lines")
+    split = joined.selectExpr("row", "gone", "spared", r"IF(gone IS NULL, NULL, split(row.text, '\n')) AS lines")
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\n')"
     row = (
         F.col("row")
         .withField("text", F.expr(f"IF(gone IS NULL, row.text, {kept})"))
         .withField("lines_removed", F.expr("bigint(coalesce(array_size(gone), 0))"))
     )
+    if count_spared:
+        row = row.withField("lines_spared", F.expr("bigint(coalesce(spared, 0))"))
     return split.select(row.alias("row")).select("row.*")
 
 
@@ -69,7 +79,10 @@ def spared_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) -
     Has the columns of :func:`repeated_lines`, and lists only the first of equal lines. A line of up to
     ``max_edits`` words could be edited into any other such line, and is near none.
     """
+    return _reported(_spared(documents, max_edits, min_words))
 
+
+def _spared(documents: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_short_lines(batch, max_edits + 1, min_words + max_edits - 1) for batch in sliced(batches))
 
@@ -77,7 +90,7 @@ def spared_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) -
     short = texts.mapInArrow(pick, "id BIGINT, version BIGINT, line_no INT, line STRING, words BIGINT")
     firsts = short.groupBy("line", "words").agg(F.min(F.struct(_PLACE)).alias("place"))
     ranked = _ranked(stored(firsts).selectExpr("place.*", "line", f"words < {min_words} AS is_marked"))
-    return _reported(_near_repeats(ranked, max_edits))
+    return _near_repeats(ranked, max_edits)
 
 
 def _short_lines(texts: pa.RecordBatch, least: int, most: int) -> pa.RecordBatch:

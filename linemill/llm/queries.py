@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from linemill.llm import secret_scan, toxicity
 from linemill.llm.conversation_trie import ConversationTrie
 from linemill.llm.decontamination import flag_contaminated
-from linemill.llm.frames import spread_join, stored
 from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.language_id import fit_languages, identify_languages
-from linemill.llm.line_dedup import drop_repeated_lines, spared_lines
+from linemill.llm.line_dedup import drop_repeated_lines
 from linemill.llm.lm_scoring import fit_language_model, score_documents
 from linemill.llm.neighbours import HilbertIndex
 from linemill.llm.packing import pack_pieces
@@ -93,9 +92,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines of under eight words must be equal to go. ``lines_spared`` counts the near repeats that this excuses.
     """
-    documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    spared = stored(spared_lines(documents).groupBy("doc_id").agg(F.count("*").alias("lines_spared")))
-    return spread_join(drop_repeated_lines(documents), spared, ["doc_id"], "left").fillna({"lines_spared": 0})
+    return drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"), count_spared=True)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

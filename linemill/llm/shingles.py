@@ -4,10 +4,14 @@ Texts are dealt into *blocks* by their hash. Each block reports every shingle on
 count, to the *bucket* that owns the shingle. The bucket adds the counts up and answers for those
 shingles that occur more than once. So a shingle that a third of the corpus holds costs its bucket
 one entry per block, and nothing is broadcast.
+
+A report is one row per block and bucket. With very many blocks those rows would shrink to a shingle each. Reports
+and answers then pass through *relays*, each of which serves the square root of all blocks and of all buckets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,6 +31,7 @@ SET_ID_BITS = 56
 _BLOCK_BYTES = 8 << 20
 _LEAST_TASK_BYTES = 1 << 18
 _ROW_BITS = 25
+_MOST_DIRECT_BLOCKS = 1024
 _COUNTS_SCHEMA = "block INT, bucket INT, tags BINARY, counts BINARY"
 
 
@@ -66,7 +71,9 @@ def map_counted_sets(
     frequency can be too high, but it is never too low and is the same for every text.
     """
     tasks = max(1, min(shuffle_partitions(texts.sparkSession), text_bytes // _LEAST_TASK_BYTES))
-    counter = _Counter(width, tasks * max(1, -(-text_bytes // (tasks * _BLOCK_BYTES))))
+    block_count = tasks * max(1, -(-text_bytes // (tasks * _BLOCK_BYTES)))
+    fan = 1 if block_count <= _MOST_DIRECT_BLOCKS else math.isqrt(block_count) + 1
+    counter = _Counter(width, block_count, fan)
 
     def describe_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.Table.from_batches(
@@ -78,35 +85,39 @@ def map_counted_sets(
 
     blocks = grouped(texts.withColumn("block", F.pmod(F.hash("digest"), counter.buckets)), "block")
     reports = blocks.applyInArrow(lambda block: counter.report(block), _COUNTS_SCHEMA)
-    answers = grouped(reports, "bucket").applyInArrow(_answer, _COUNTS_SCHEMA)
+    if fan == 1:
+        answers = grouped(reports, "bucket").applyInArrow(_answer, _COUNTS_SCHEMA)
+    else:
+        relays = grouped(reports.selectExpr("*", f"int(block DIV {fan} * {fan} + bucket) AS relay"), "relay")
+        merged = relays.applyInArrow(lambda own: counter.relay_reports(own), _COUNTS_SCHEMA)
+        totals = grouped(merged, "bucket").applyInArrow(_answer, _COUNTS_SCHEMA)
+        totals = grouped(totals.selectExpr("*", f"int(block * {fan} + bucket DIV {fan}) AS relay"), "relay")
+        answers = relays.cogroup(totals).applyInArrow(_relay_answers, _COUNTS_SCHEMA)
     result_schema = f"digest STRUCT<high: BIGINT NOT NULL, low: BIGINT NOT NULL>, set_id BIGINT, {schema}"
     return blocks.cogroup(grouped(answers, "block")).applyInArrow(describe_block, result_schema)
 
 
 class _Counter(NamedTuple):
-    """A block's side of the exchange."""
+    """A block's side of the exchange. With a ``fan`` above 1, a row is for so many buckets and holds whole keys."""
 
     width: int
     buckets: int
+    fan: int
 
     def report(self, block: pa.Table) -> pa.Table:
         keys = np.concatenate([self._keys(shingle_sets(rows["text"], self.width)[0]) for _, rows in _distinct(block)])
         keys.sort()
         runs = run_bounds(keys)
-        keys, counts = keys[runs[:-1]], np.diff(runs)
-        bounds = run_bounds(keys >> 32)
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "bucket": (keys[bounds[:-1]] >> 32).astype(np.int32),
-                "tags": to_blobs(keys.astype(np.uint32), bounds),
-                "counts": to_blobs(counts.astype(np.uint32), bounds),
-            }
-        )
+        return _reports(block["block"][0].as_py(), keys[runs[:-1]], np.diff(runs), self.fan)
+
+    def relay_reports(self, reports: pa.Table) -> pa.Table:
+        """The reports of a relay's blocks, added up as those of one large block."""
+        keys, numbers = np.unique(from_blobs(reports["tags"], np.uint64)[0], return_inverse=True)
+        counts = np.bincount(numbers, from_blobs(reports["counts"], np.uint32)[0])
+        return _reports(reports["block"][0].as_py() // self.fan, keys, counts, fan=1)
 
     def counted_sets(self, block: pa.Table, answers: pa.Table) -> Iterator[tuple[dict, CountedSets]]:
-        tags, bounds = from_blobs(answers["tags"], np.uint32)
-        repeated = pd.Index(np.repeat(np.asarray(answers["bucket"], np.uint64) << 32, np.diff(bounds)) | tags)
+        repeated = pd.Index(_keys_in(answers) if self.fan == 1 else from_blobs(answers["tags"], np.uint64)[0])
         # A shingle without an answer is looked up at -1.
         frequencies = np.append(from_blobs(answers["counts"], np.int64)[0], 1)
         for numbers, rows in _distinct(block):
@@ -120,6 +131,25 @@ class _Counter(NamedTuple):
         return (shingles >> 32) * self.buckets & 0xFFFFFFFF00000000 | shingles & 0xFFFFFFFF
 
 
+def _reports(block: int, keys: np.ndarray, counts: np.ndarray, fan: int) -> pa.Table:
+    """Ascending keys and their counts, in one row for every ``fan`` buckets."""
+    buckets = (keys >> 32) // fan
+    bounds = run_bounds(buckets)
+    return pa.table(
+        {
+            "block": np.full(len(bounds) - 1, block, np.int32),
+            "bucket": buckets[bounds[:-1]].astype(np.int32),
+            "tags": to_blobs(keys.astype(np.uint32) if fan == 1 else keys, bounds),
+            "counts": to_blobs(counts.astype(np.uint32), bounds),
+        }
+    )
+
+
+def _keys_in(answers: pa.Table) -> np.ndarray:
+    tags, bounds = from_blobs(answers["tags"], np.uint32)
+    return np.repeat(np.asarray(answers["bucket"], np.uint64) << 32, np.diff(bounds)) | tags
+
+
 def _distinct(block: pa.Table) -> Iterator[tuple[np.ndarray, pa.Table]]:
     """A block's distinct texts, a slice at a time, numbered in an order that a repeated task finds again."""
     digests = np.stack(block["digest"].flatten(), axis=1)
@@ -133,6 +163,17 @@ def _answer(reports: pa.Table) -> pa.Table:
     tags, bounds = from_blobs(reports["tags"], np.uint32)
     shingle = pd.factorize(tags)[0]
     totals = np.bincount(shingle, from_blobs(reports["counts"], np.uint32)[0]).astype(np.int64)[shingle]
+    return _only_repeated(reports, tags, bounds, totals)
+
+
+def _relay_answers(reports: pa.Table, answers: pa.Table) -> pa.Table:
+    """Hand the answers that a relay got back to the blocks that reported to it."""
+    keys, bounds = from_blobs(reports["tags"], np.uint64)
+    totals = np.append(from_blobs(answers["counts"], np.int64)[0], 1)
+    return _only_repeated(reports, keys, bounds, totals[pd.Index(_keys_in(answers)).get_indexer(keys)])
+
+
+def _only_repeated(reports: pa.Table, tags: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> pa.Table:
     repeated = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(repeated, bounds)
     answers = {"tags": to_blobs(tags[repeated], bounds), "counts": to_blobs(totals[repeated], bounds)}

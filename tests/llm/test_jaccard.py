@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linemill.llm.arrays import to_lists
 from linemill.llm.components import connected_components
+from linemill.llm.frames import text_digest
 from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.prefixes import PrefixScheme, Tile
-from linemill.llm.shingles import CountedSets, shingle_sets
+from linemill.llm.shingles import CountedSets, map_counted_sets, shingle_sets
 from tests.llm.corpus import (
     CLASHING,
     HUGE_TEXT,
@@ -121,3 +123,19 @@ def test_texts_of_several_megabytes_are_compared_whole(spark):
     texts = [HUGE_TEXT, HUGE_TEXT[len(HUGE_TEXT) // 5 :], HUGE_TEXT[: len(HUGE_TEXT) * 7 // 10]]
     found = sorted(JaccardJoin(documents_of(spark, enumerate(texts))).groups().collect())
     assert [row[1:3] for row in found] == [(len(text.split()) - 4, group) for text, group in zip(texts, [0, 0, 2])]
+
+
+@pytest.mark.parametrize("most_direct", [1, 1000], ids=["relayed", "direct"])
+def test_every_shingle_gets_its_count_in_the_whole_corpus(spark, monkeypatch, most_direct):
+    monkeypatch.setattr("linemill.llm.shingles._MOST_DIRECT_BLOCKS", most_direct)
+    source = random.Random(0)
+    texts = sorted({" ".join(prose(source, source.randrange(60), "abcde")) for _ in range(150)})
+    holders = Counter(shingle for text in texts for shingle in shingles_of(text))
+
+    def describe(sets):
+        return {"counts": to_lists(sets.frequencies, sets.bounds)}
+
+    digested = documents_of(spark, enumerate(texts)).select(text_digest(), "text")
+    found = map_counted_sets(digested, 200 << 20, 5, describe, "counts ARRAY<BIGINT>").collect()
+    expected = [sorted(holders[shingle] for shingle in shingles_of(text)) for text in texts]
+    assert sorted(sorted(row["counts"]) for row in found) == sorted(expected)

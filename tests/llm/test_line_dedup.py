@@ -87,6 +87,12 @@ def test_spared_lines_equal_brute_force(spark):
     assert sorted(spared_lines(documents_of(spark, enumerate([*lines, *ODD_TEXTS]))).collect()) == expected
 
 
+def test_spared_lines_stay_and_are_counted(spark):
+    rows = [(1, "page 1 of 9\nshare this"), (2, "page 2 of 9\nshare this\nown"), (3, "page 3 of 9")]
+    found = drop_repeated_lines(documents_of(spark, rows), count_spared=True)
+    assert sorted(found.collect()) == [(*rows[0], 0, 0), (2, "page 2 of 9\nown", 1, 1), (*rows[2], 0, 1)]
+
+
 def test_a_text_of_several_megabytes_is_read_to_its_end(spark):
     rows = [(1, HUGE_TEXT), (2, f"own\n{HUGE_TEXT.rpartition(chr(10))[2]} more")]
     assert sorted(drop_repeated_lines(documents_of(spark, rows)).collect()) == [(1, HUGE_TEXT, 0), (2, "own", 1)]
