@@ -19,7 +19,7 @@ from linemill.operators.plan_facts import broadcast_threshold
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import parse_records
 from linemill.operators.sorting import sort_records, sort_rows
-from linemill.sources.commit import finish_swap, staged
+from linemill.sources.commit import finish_swap, replacing, staged
 from linemill.sources.files import finished_output
 from linemill.sources.filesystem import Location, input_location, output_location
 from linemill.sources.parquet import read_table, write_table
@@ -61,7 +61,7 @@ def make_patch(spark: SparkSession, old_path: PathLike, new_path: PathLike, patc
     placed = changes.with_total_in_place("growth").selectExpr(
         "action", "position AS line_no", "value", "IF(action = 'add', position - 1 - growth, NULL) AS after"
     )
-    with staged(patch) as folder:
+    with replacing(patch) as folder:
         write_table(placed, folder)
         (folder / _NOTE).write_json(note)
     return read_patch(spark, patch)

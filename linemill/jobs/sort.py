@@ -15,7 +15,7 @@ from linemill.operators.records import format_records, parse_records, valid_reco
 from linemill.operators.selection import count_copies, rank_records
 from linemill.operators.sorting import sort_records
 from linemill.session import parts_for, temporary_settings
-from linemill.sources.commit import replacing, staged
+from linemill.sources.commit import replacing
 from linemill.sources.encoded import scan_decoded
 from linemill.sources.files import file_sizes, folder_columns
 from linemill.sources.filesystem import Location, input_locations, output_location
@@ -178,18 +178,17 @@ def _sort_file_groups(folder: TextFolder, group: str, group_of_file: str, output
     named, extent = f"{group_of_file} AS {group}", folder.extent
     records = valid_records(folder.reusable_lines().selectExpr(named, "value"))
     groups = folder.files().selectExpr(named)
-    if are_many_and_small(extent.file_count, extent.byte_count, output):
-        # A row without a record stands for each input file, so that a group without valid lines is written too.
-        ordered = sort_records(records.unionByName(groups, allowMissingColumns=True), by=[group])
-        with staged(output) as new:
-            _write_done(write_small_groups(format_records(ordered), new, [group]), group, new)
-        return
     with replacing(output) as new:
-        write_sorted_groups(records, new, group)
-        written = file_sizes(new).selectExpr(*folder_columns({group: "STRING"}), "byte_count")
-        _write_done(written.union(groups.selectExpr("*", "0L")), group, new)
-        done = read_table(output.spark, new / DONE_FILES, f"{group} STRING, byte_count BIGINT")
-        write_empty_groups(done.where("byte_count = 0").select(group), new)
+        if are_many_and_small(extent.file_count, extent.byte_count, new):
+            # A row without a record stands for each input file, so that a group without valid lines is written too.
+            ordered = sort_records(records.unionByName(groups, allowMissingColumns=True), by=[group])
+            _write_done(write_small_groups(format_records(ordered), new, [group]), group, new)
+        else:
+            write_sorted_groups(records, new, group)
+            written = file_sizes(new).selectExpr(*folder_columns({group: "STRING"}), "byte_count")
+            _write_done(written.union(groups.selectExpr("*", "0L")), group, new)
+            done = read_table(output.spark, new / DONE_FILES, f"{group} STRING, byte_count BIGINT")
+            write_empty_groups(done.where("byte_count = 0").select(group), new)
 
 
 def _write_done(parts: DataFrame, group: str, output: Location) -> None:

@@ -41,7 +41,7 @@ def stretches(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator
         places = np.frombuffer(offsets, np.int64)[content.offset + bounds].tolist()
         keys = batch.select(key).take(bounds[:-1]).to_pylist()
         for own, row_count, start, end in zip(keys, np.diff(bounds).tolist(), places, places[1:]):
-            yield Stretch(own, row_count, data[start:end])
+            yield Stretch(own, row_count, data[start:end] if end > start else pa.py_buffer(b""))
 
 
 def run_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], None]) -> None:

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import pytest
-
 from linemill.sources.append_table import AppendTable
 from linemill.sources.versions import Versions
 

@@ -60,6 +60,14 @@ def test_lines_are_numbered_through_a_folder_in_name_order(
     assert sorted(tuples(numbered)) == list(enumerate([*parts["a"], *parts["b"], *parts["c"]], 1))
 
 
+@pytest.mark.parametrize("join_parts", [False, True])
+def test_a_narrowed_folder_does_not_open_the_other_files(spark, tmp_path, join_parts):
+    wanted, other = (write_file(tmp_path / "in" / name, [name]) for name in ("50% \u00e9+[1]", "other"))
+    folder = TextFolder(spark, tmp_path / "in", join_parts).narrowed(frame(spark, [(wanted.name,)], "file STRING"))
+    other.rename(tmp_path / "gone")
+    assert tuples(folder.numbered_lines()) == [(wanted.name, 1, wanted.name)]
+
+
 def test_paths_are_not_patterns(spark, tmp_path):
     write_file(tmp_path / "g1.txt", ["wrong"])
     assert tuples(scan_lines(spark, write_file(tmp_path / "g[1].txt", ["right"]))) == [("right",)]
