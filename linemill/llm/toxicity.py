@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,12 +62,18 @@ def fit_toxicity(
         for label, share in _SAMPLE_SHARES.items()
     )
     sample = texts.join(F.broadcast(documents.sparkSession.createDataFrame(chosen)), "key")
-    sample = _without_near_copies(sample.select("key", "text", "toxic").distinct().toArrow().sort_by("key"))
-    toxic = np.asarray(sample["toxic"])
-    pa.default_memory_pool().release_unused()
-    if len(set(toxic)) < 2:
-        return ToxicityModel(None, 0.5 * bool(toxic.any()))
-    return ToxicityModel(WindowClassifier.fit(sample["text"].combine_chunks(), toxic, seed))
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            kept = _without_near_copies(pa.Table.from_batches(batches).sort_by("key"))
+            toxic = np.asarray(kept["toxic"])
+            saved = len(set(toxic)) == 2 and WindowClassifier.fit(kept["text"].combine_chunks(), toxic, seed).saved()
+            yield pa.record_batch({"saved": [saved or b""], "has_toxic": [toxic.any()]})
+
+    # The bounded sample is fitted in a task, since the driver of a long job has little memory to spare.
+    in_one_task = sample.select("key", "text", "toxic").distinct().repartition(1)
+    ((saved, has_toxic),) = in_one_task.mapInArrow(fit, "saved BINARY, has_toxic BOOLEAN").collect() or [(b"", False)]
+    return ToxicityModel(WindowClassifier.loaded(saved)) if saved else ToxicityModel(None, 0.5 * has_toxic)
 
 
 def _first_by_key(texts: DataFrame, most_texts: int, most_bytes: int) -> pa.Table:

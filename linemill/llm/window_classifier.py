@@ -10,6 +10,7 @@ to look, and vectors and network are trained together on the worst window of eac
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,7 @@ _POOLED_STEPS, _SCALE = 20, 4.0
 _NEGATIVE_WEIGHT = 4
 # About this share of texts is labelled positive for no reason that their words show.
 _UNEXPLAINED = 0.01
+_FADED = 1e-9
 _ROUNDS, _STEPS_PER_ROUND, _BATCH = 2, 150, 64
 _RATE, _VECTOR_RATE = 0.01, 0.05
 # Batches hold both labels equally often, but scores assume these odds of a positive text.
@@ -136,6 +138,17 @@ class WindowClassifier:
         """Learn from texts with words that are labelled 0 or 1 as a whole. Both labels must occur."""
         return _Training(Lexed.of_many(texts), labels, np.random.default_rng(seed)).run()
 
+    def saved(self) -> bytes:
+        """The model as a numpy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, known=self.known, vectors=self.vectors, **self.weights)
+        return archive.getvalue()
+
+    @classmethod
+    def loaded(cls, saved: bytes) -> WindowClassifier:
+        arrays = dict(np.load(io.BytesIO(saved)))
+        return cls(pd.Index(arrays.pop("known")), arrays.pop("vectors"), arrays)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest probability of label 1 among all windows of each text, or 0 if it has no words."""
         lexed = Lexed.of(texts)
@@ -185,9 +198,9 @@ class _Training:
             pull = -1 / np.expm1(-np.bincount(text, of_words[word]) - _UNEXPLAINED)
             explained = lengths * np.bincount(rows, np.bincount(word, pull[text])[owner], row_count)
             lengths = explained / (uses + _NEGATIVE_WEIGHT)
-            is_alive = lengths[rows] > 1e-9
+            is_alive = lengths[rows] > _FADED
             rows, owner = rows[is_alive], owner[is_alive]
-        self._model.vectors[:] = _SCALE * lengths[:, None]
+        self._model.vectors[:] = _SCALE * (lengths * (lengths > _FADED))[:, None]
 
     def run(self) -> WindowClassifier:
         self._fit_pooled()
