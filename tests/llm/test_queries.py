@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -122,11 +123,15 @@ def test_nearest_vectors(spark, medium_tables):
 
 
 def test_secret_spans(per_document):
+    novel = []
     for row, text in per_document(queries.secret_spans):
         spans = pattern_spans(text)
         listed, kinds = ",".join("{}:{}:{}".format(*span) for span in spans), Counter(span[0] for span in spans)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
-        assert row[4:6] == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+        base = ",".join(span for span in row["spans"].split(",") if not span.startswith("novel"))
+        assert (row["base_sha256"], base) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+        novel += [text[int(start) : int(end)] for start, end in re.findall(r"novel:(\d+):(\d+)", row["spans"])]
+    assert len(novel) < 5 and not any(re.search("[a-z]{5}", string) for string in novel)
 
 
 def test_repeated_passages(per_document):
