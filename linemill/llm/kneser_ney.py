@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import GOLDEN, bounds_of, ranges, reduce_rows, row_of, sliced, to_lists
+from linemill.llm.arrays import GOLDEN, bounds_of, from_blobs, ranges, reduce_rows, row_of, sliced, to_lists
 from linemill.llm.frames import sparse_left_join, spread_join, stored, text_digest, text_function
 
 SLICE_BYTES = 2 << 20
@@ -135,10 +135,11 @@ class ResidentModels:
 
     @classmethod
     def of(cls, entries: pa.Table, languages: Sequence[str], order: int, is_whole: bool) -> ResidentModels:
-        codes = np.array(entries["string"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
+        codes = np.frombuffer(from_blobs(entries["string"])[0].tobytes().decode().encode("utf-32-le"), np.uint32)
         lengths, keys = np.asarray(pc.utf8_length(entries["string"])), np.empty(len(entries), np.uint64)
         for length in range(order + 1):
-            keys[lengths == length] = _hash_rows(codes[lengths == length, :length])
+            starts = bounds_of(lengths)[:-1][lengths == length]
+            keys[lengths == length] = _hash_rows(codes[starts[:, None] + np.arange(length)])
         masks = [np.asarray(pc.equal(entries["lang"], language)) for language in languages]
         grams, contexts = (
             tuple(SortedTable.of(keys[mask], np.asarray(entries[name])[mask]) for mask in masks)
