@@ -198,10 +198,10 @@ def test_verification_catches_a_damaged_output(spark, tmp_path, parts, fault):
 
 def test_sorting_in_place_leaves_only_the_sorted_data(spark, tmp_path):
     old = write_file(tmp_path / "data/old.txt", DIRTY)
-    for _ in range(2):
+    for lines_read in (DIRTY, sorted_lines(DIRTY)):
         with rows_shuffled(spark) as shuffled:
             sort_in_place(spark, old.parent)
-        assert stored_lines(old.parent) == sorted_lines(DIRTY) and sum(shuffled) == len(DIRTY)
+        assert stored_lines(old.parent) == sorted_lines(DIRTY) and sum(shuffled) == len(lines_read)
         assert names_in(tmp_path) == ["data"] and not old.exists()
         assert all(path.is_file() for path in old.parent.iterdir())
 
