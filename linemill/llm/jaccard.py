@@ -130,7 +130,8 @@ class JaccardJoin:
         label = F.expr(f"shiftleft(ceil(log2(count + 1)), {SET_ID_BITS}) | component AS label")
         labels = stored(components.groupBy("component").count().select("component", label))
         labelled = members.join(labels, "component").selectExpr("node AS set_id", "label")
-        joined = self._linkable.join(labelled, "set_id", "left")
+        # Components come in the few partitions that contracted them.
+        joined = self._linkable.join(labelled.repartition("set_id"), "set_id", "left")
         return joined.selectExpr("* EXCEPT (label)", "coalesce(label, set_id) AS component")
 
     def _scouting_tiles(self) -> DataFrame:
