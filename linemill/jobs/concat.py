@@ -2,6 +2,8 @@
 
 The order is known from the lists and the places of the splits. So the jobs read each input once and shuffle no line
 (:mod:`linemill.sources.splicing`), however long a list is and however many lists name a file.
+
+In a list of paths, each file may be in any encoding that :mod:`linemill.sources.encoded` knows. The output is UTF-8.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from linemill.operators.positions import SortedRows, with_earlier_sums
 from linemill.operators.sorting import sort_rows
 from linemill.session import shuffle_partitions
 from linemill.sources.commit import replacing, staging_in, swap_entries
+from linemill.sources.encoded import decoded_list
 from linemill.sources.filesystem import OWN_PART_PREFIX, Location, output_location
 from linemill.sources.parquet import read_table, write_table
 from linemill.sources.splicing import PART_BYTES, splice, spool
@@ -41,7 +44,7 @@ def concat_files(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
     To put a table in that order, each split is sent to the partition where it belongs; nothing is sampled. Where
     the two numbers are enough, :func:`~linemill.sources.text.scan_numbered` gives them without a shuffle.
     """
-    return TextList(spark, paths).in_order(shuffle_partitions(spark))
+    return decoded_list(spark, paths).in_order(shuffle_partitions(spark))
 
 
 def concat_to_file(
@@ -57,7 +60,7 @@ def concat_to_file(
     """
     require_positive(part_bytes=part_bytes)
     require_line_sep(line_sep)
-    output, inputs = output_location(spark, output_path, input_paths), TextList(spark, input_paths)
+    output, inputs = output_location(spark, output_path, input_paths), decoded_list(spark, input_paths)
     with replacing(output) as folder:
         write_in_list_order(inputs, inputs.split_lines(), folder, line_sep, part_bytes)
 
@@ -77,7 +80,7 @@ def write_in_list_order(
 
 
 def concat_lists(lists: DataFrame, input_path: PathLike, output_path: PathLike, part_bytes: int = PART_BYTES) -> None:
-    """Concatenate many lists of files at once, each to the folder ``list_id=<id>``.
+    """Concatenate many lists of UTF-8 files at once, each to the folder ``list_id=<id>``.
 
     ``lists`` has ``list_id``, ``list_pos`` and ``file``, a path within the input folder. A list that
     names a missing file is left as it was, and the table ``_failed`` gives its first missing file.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.arguments import PathLike
 from linemill.jobs.sort import sort_file
 from linemill.operators.descents import measure_order
+from linemill.sources.encoded import decoded_list
 from linemill.sources.filesystem import Location
-from linemill.sources.text import scan_numbered
 
 VERIFIED_MARKER = "_VERIFIED"
 
@@ -27,9 +27,9 @@ def verify_sorted(spark: SparkSession, input_path: PathLike, output_path: PathLi
     """Measure both datasets, and return a row for each ``side``.
 
     Raises :class:`VerificationError` unless the output is in order, has no malformed line, and has
-    the input's count and checksum of records.
+    the input's count and checksum of records. Files are decoded as a sort decodes them.
     """
-    measured = measure_order(scan_numbered(spark, [input_path, output_path]), ["source_idx"], as_read=True)
+    measured = measure_order(decoded_list(spark, [input_path, output_path]).numbered(), ["source_idx"], as_read=True)
     found = {row["source_idx"]: row.asDict() for row in measured.collect()}
     before, after = ({name: found.get(side, {}).get(name, 0) for name in _MEASURES} for side in (0, 1))
     faults = {

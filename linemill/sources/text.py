@@ -43,6 +43,8 @@ _SMALL_FILE_BYTES = 64 << 10
 _FILES_PER_TASK = 2_000
 # The filter that tells wanted files from others has 32 bits for each file of the folder, but at most so many words.
 _MOST_FILTER_WORDS = 1 << 17
+# A plan names at most so many files that its scan is to leave out.
+_MOST_NAMED_FILES = 10_000
 
 
 def _open(locations: Sequence[Location]) -> DataFrame:
@@ -73,10 +75,14 @@ def scan_lines(spark: SparkSession, path: PathLike, line_numbers: bool = False)
 def scan_many(spark: SparkSession, paths: Sequence[PathLike]) -> DataFrame:
     """Read the ``value`` of all lines of all paths, in no order. A file named twice is read twice."""
     locations = input_locations(spark, paths)
+    if locations and _are_apart(locations):
+        return _open(locations).selectExpr(DECODED_VALUE)
+    return TextList(spark, locations).lines()
+
+
+def _are_apart(locations: Sequence[Location]) -> bool:
     prefixes = sorted(f"{location}/" for location in locations)
-    if not locations or any(later.startswith(earlier) for earlier, later in pairwise(prefixes)):
-        return scan_numbered(spark, paths).select("value")
-    return _open(locations).selectExpr(DECODED_VALUE)
+    return not any(later.startswith(earlier) for earlier, later in pairwise(prefixes))
 
 
 def scan_numbered(spark: SparkSession, paths: Sequence[PathLike], through: bool = False) -> DataFrame:
@@ -94,11 +100,38 @@ class TextList:
     def __init__(self, spark: SparkSession, paths: Sequence[PathLike]):
         locations = input_locations(spark, paths)
         nothing = spark.range(0).selectExpr("'' AS value", "'' AS _file", "id AS _start", "id AS _row")
-        self._placed = _placed(_open(locations), locations) if locations else PlacedRows(nothing, [])
+        self._scan = _open(locations) if locations else None
+        self._placed = _placed(self._scan, locations) if locations else PlacedRows(nothing, [])
         names = pa.array([location.path for location in locations], pa.string())
         sources = pa.table({"_source": names, "source_idx": pa.array(range(len(locations)), pa.int32())})
         self._sources = spark.createDataFrame(sources)
 
+    def with_substitutes(self, files: DataFrame, lines: DataFrame) -> TextList:
+        """This list, with ``lines`` in place of the content of each file whose ``_path`` is among ``files``.
+
+        The lines have ``value``, their ``_path``, the ``_start`` of their split and their ``_row`` in it, and must lie
+        split by split. Up to some thousands of such files are not opened. More are taken out by a shuffle.
+        """
+        place, locations = ["_file", "_start", "_row"], self._placed.locations
+        named = [sql_string(path) for (path,) in files.select("_path").take(_MOST_NAMED_FILES + 1)]
+        if not named:
+            return self
+        if len(named) <= _MOST_NAMED_FILES:
+            is_other = f"{unescaped('_metadata.file_path')} NOT IN ({', '.join(named)})"
+            others = _placed(self._scan.where(is_other), locations).rows
+        else:
+            scanned = self._placed.rows.withColumn("_path", F.expr(unescaped("_file")))
+            others = scanned.join(files.hint("merge"), "_path", "anti").repartition("_file", "_start")
+            others = others.sortWithinPartitions(place)
+        substitutes = lines.selectExpr("replace(_path, '%', '%25') AS _file", "_start", "_row", "value")
+        changed = copy.copy(self)
+        changed._placed = PlacedRows(others.select(*place, "value").union(substitutes), locations)
+        return changed
+
+    def lines(self) -> DataFrame:
+        """The ``value`` of all lines, in no order. A file named twice is read twice."""
+        return (self._placed.rows if _are_apart(self._placed.locations) else self.numbered()).select("value")
+
     def split_lines(self) -> DataFrame:
         """Each ``value`` with the ``_file`` and ``_start`` of its split, as read: once, even if named twice."""
         return self._placed.rows.select("_file", "_start", "value")
