@@ -4,39 +4,27 @@ A walk around the trie, its *Euler tour*, enters and leaves every node once, and
 arcs of its top (Tarjan and Vishkin, 1985). Each arc's successor follows from its node's parent and children alone.
 Ranking that list (:mod:`~linemill.llm.list_ranking`) gives running sums at every arc, and the sum over a subtree is
 the difference of two. So the number of rounds does not depend on how deep the trie is.
+
+A node is numbered by the position at which its smallest member reaches it (:mod:`~linemill.llm.beginnings`). Most
+nodes therefore directly *follow* their parent, and are linked by a look at their neighbours. Only the others, the
+*branches*, have to find their parent and siblings by a join. There is about one for each conversation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.frames import spread_join, stored
+from linemill.llm.beginnings import HASHES, PARENT_HASHES, Beginnings
+from linemill.llm.frames import split_by_keys, spread_join, stored
 from linemill.llm.list_ranking import rank_lists
 from linemill.operators.positions import SortedRows
 from linemill.operators.sorting import sort_rows
 
-# A beginning is known by two 64-bit hashes. Each is the exclusive or of one hash per turn, of its content and depth.
-_NODE = ["high", "low"]
 _BEGINNING = "struct(high, low) AS beginning"
-_PARENT = ["parent_high", "parent_low"]
-# One task accumulates at most so many turns of a conversation.
+# Neighbours are looked at within blocks of so many positions. A node that opens a block counts as a branch.
 _BLOCK_TURNS = 4096
-
-
-def ordered_turns(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``role`` and ``text`` of every turn, sorted as :class:`ConversationTrie` reads them."""
-    filled = ["bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"]
-    present = turns.where("conv_id IS NOT NULL").selectExpr(*filled)
-    return sort_rows(present, ["conv_id", "turn", "role", "text"]).drop("turn")
-
-
-def with_depth(ordered: DataFrame) -> DataFrame:
-    """Add each turn's ``depth`` in its conversation, from 1. A long conversation is shared among tasks."""
-    numbered = SortedRows(ordered).numbered("position")
-    firsts = stored(numbered.groupBy("conv_id").agg(F.min("position").alias("first")))
-    joined = spread_join(numbered, firsts, ["conv_id"])
-    return joined.selectExpr("* EXCEPT (position, first)", "position - first + 1 AS depth")
+_ALONG = "OVER (PARTITION BY block ORDER BY node)"
 
 
 class ConversationTrie:
@@ -51,16 +39,20 @@ class ConversationTrie:
     """
 
     def __init__(self, turns: DataFrame, conversations: DataFrame | None = None, tokens: str = "octet_length(text)"):
-        hashes = (f"xxhash64({seed}, length(role), role, text) AS {name}" for seed, name in enumerate(_NODE))
-        digests = ordered_turns(turns).selectExpr("conv_id", f"bigint({tokens}) AS tokens", *hashes)
-        ids = turns.select("conv_id").union((conversations or turns.limit(0)).select("conv_id"))
-        starts = ids.where("conv_id IS NOT NULL").selectExpr("bigint(conv_id) AS conv_id").distinct()
-        self._steps = stored(_steps(with_depth(digests), starts))
-
-        described = ["min(conv_id) AS conv_id", "count(*) AS n_convs", "count_if(is_end) AS n_ends"]
-        nodes = self._steps.groupBy("depth", *_PARENT, *_NODE, "tokens").agg(*map(F.expr, described))
-        # Siblings get consecutive numbers, so a node's next sibling is known without a look at all of them.
-        self._nodes = SortedRows(sort_rows(nodes, ["depth", *_PARENT, "conv_id"])).numbered("node")
+        self._beginnings = Beginnings(turns, conversations, tokens)
+        at_root = (f"0L AS {name}" for name in ("position", "depth", "tokens", *HASHES))
+        starts = self._beginnings.conversations().selectExpr("conv_id", "false AS is_end", *at_root)
+        steps = self._beginnings.steps().unionByName(starts, allowMissingColumns=True)
+        nodes = steps.groupBy("depth", *HASHES).agg(
+            F.min("position").alias("node"),
+            *(F.min(name).alias(name) for name in ("conv_id", "tokens", *PARENT_HASHES)),
+            F.expr("count_if(NOT is_end) AS n_convs"),
+            F.expr("count_if(is_end) AS n_ends"),
+        )
+        blocks = nodes.selectExpr("*", f"node DIV {_BLOCK_TURNS} AS block")
+        chained = blocks.selectExpr("*", f"lag(node) {_ALONG} <=> node - 1 AS follows")
+        of_branches = {name: F.expr(f"IF(follows, NULL, {name})") for name in PARENT_HASHES}
+        self._nodes = stored(chained.withColumns(of_branches))
 
     def nodes(self) -> DataFrame:
         """One row per node, whose *members* are the conversations that begin with it.
@@ -85,49 +77,55 @@ class ConversationTrie:
 
     def endings(self) -> DataFrame:
         """Each ``conv_id`` with the ``beginning`` of the node at which that conversation ends."""
-        return self._steps.where("is_end").selectExpr("conv_id", _BEGINNING)
+        return self._beginnings.steps().where("is_end").selectExpr("conv_id", _BEGINNING)
+
+    def _far_links(self) -> DataFrame:
+        """A row for each ``node`` that has branches, and one for each that is a branch.
+
+        The former has ``n_branches`` and ``first_branch``, the latter ``fork``, ``fork_conv_id`` and ``next_branch``.
+        """
+        branches = self._nodes.where("depth > 0 AND NOT follows").select(*PARENT_HASHES, "node")
+        # Siblings get consecutive ranks, so a branch finds the next one without a look at all of them.
+        branches = SortedRows(sort_rows(branches, [*PARENT_HASHES, "node"])).numbered("rank")
+        families = branches.groupBy(PARENT_HASHES).agg(F.count("*"), F.min("node"), F.max("rank"))
+        families = families.toDF(*HASHES, "n_branches", "first_branch", "last_rank")
+        possible, _ = split_by_keys(self._nodes.select(*HASHES, "node", "conv_id"), families, HASHES)
+        forks = stored(possible.join(families.hint("merge"), HASHES))
+
+        parents = forks.select(*HASHES, "node", "conv_id", "last_rank")
+        forked = spread_join(branches, parents.toDF(*PARENT_HASHES, "fork", "fork_conv_id", "last_rank"), PARENT_HASHES)
+        later = branches.selectExpr("rank - 1 AS rank", "node AS later").hint("merge")
+        siblings = forked.join(later, "rank", "left").selectExpr(
+            "node", "fork", "fork_conv_id", "IF(rank < last_rank, later, NULL) AS next_branch"
+        )
+        return siblings.unionByName(forks.select("node", "n_branches", "first_branch"), allowMissingColumns=True)
 
     def _linked(self) -> DataFrame:
-        """The nodes with ``n_children``, ``first_child``, ``parent``, ``parent_conv_id`` and ``last_sibling``."""
-        families = self._nodes.where("depth > 0").groupBy(_PARENT).agg(F.count("*"), F.min("node"))
-        families = families.toDF(*_NODE, "n_children", "first_child")
-        nodes = stored(self._nodes.join(families.hint("merge"), _NODE, "left").fillna({"n_children": 0}))
-        parents = nodes.where("n_children > 0").selectExpr(*_NODE, "node", "conv_id", "first_child + n_children - 1")
-        parents = parents.toDF(*_PARENT, "parent", "parent_conv_id", "last_sibling")
-        return stored(spread_join(nodes, parents, _PARENT, "left"))
-
-
-def _steps(turns: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each conversation's way from the root: at every ``depth`` its node, that one's parent, and if it ``is_end``."""
-    own = (f"xxhash64(depth, {name}) AS own_{name}" for name in _NODE)
-    steps = turns.selectExpr("conv_id", "depth", "tokens", *own).unionByName(starts, allowMissingColumns=True).fillna(0)
-    steps = stored(steps.selectExpr("*", f"depth DIV {_BLOCK_TURNS} AS block"))
-
-    blocks = steps.groupBy("conv_id", "block").agg(*(F.bit_xor(f"own_{name}").alias(name) for name in _NODE))
-    along = Window.partitionBy("conv_id").orderBy("block")
-    earlier = (F.bit_xor(name).over(along).bitwiseXOR(F.col(name)).alias(f"earlier_{name}") for name in _NODE)
-    carried = blocks.select("conv_id", "block", *earlier, F.lead("block").over(along).isNull().alias("is_last_block"))
-
-    within = "OVER (PARTITION BY conv_id, block ORDER BY depth)"
-    reached = steps.join(carried.hint("merge"), ["conv_id", "block"]).selectExpr(
-        "*",
-        *(f"earlier_{name} ^ bit_xor(own_{name}) {within} AS {name}" for name in _NODE),
-        f"is_last_block AND lead(depth) {within} IS NULL AS is_end",
-    )
-    parent = (f"IF(depth > 0, {name} ^ own_{name}, NULL) AS parent_{name}" for name in _NODE)
-    return reached.selectExpr("conv_id", "depth", "tokens", "is_end", *_NODE, *parent)
+        """The nodes, in order within their blocks, with their family and the arcs that come after their own two."""
+        far = self._far_links().selectExpr("*", f"node DIV {_BLOCK_TURNS} AS block")
+        facts = self._nodes.drop(*PARENT_HASHES).unionByName(far, allowMissingColumns=True).repartition("block")
+        merged = (F.max(name).alias(name) for name in facts.columns if name not in ("block", "node"))
+        neighbours = facts.groupBy("block", "node").agg(*merged).selectExpr(
+            "*",
+            f"lead(follows, 1, false) {_ALONG} AS is_followed",
+            f"IF(follows, lag(conv_id) {_ALONG}, fork_conv_id) AS parent_conv_id",
+            f"IF(follows, lag(first_branch) {_ALONG}, next_branch) AS next_sibling",
+        )
+        linked = neighbours.selectExpr(
+            *("node", *HASHES, "conv_id", "depth", "parent_conv_id", "n_convs", "n_ends"),
+            "(n_convs - 1) * tokens AS saved",
+            "bigint(is_followed) + coalesce(n_branches, 0) AS n_children",
+            "IF(is_followed, 2 * node + 2, coalesce(2 * first_branch, 2 * node + 1)) AS after_entering",
+            "coalesce(2 * next_sibling, 2 * IF(follows, node - 1, fork) + 1) AS after_leaving",
+        )
+        return stored(linked)
 
 
 def _tour(linked: DataFrame) -> DataFrame:
-    """The arcs ``2 * node``, which enters a node and bears its weights, and ``2 * node + 1``, which leaves it.
-
-    The nodes that have the same smallest member form a path, so sorting by it puts most neighbours side by side.
-    """
-    after_entering = "IF(n_children > 0, 2 * first_child, 2 * node + 1)"
-    after_leaving = "IF(node < last_sibling, 2 * node + 2, 2 * parent + 1)"
-    return sort_rows(linked, ["conv_id", "depth"]).selectExpr(
-        f"""stack(2,
-            2 * node, {after_entering}, bigint(n_children = 0), (n_convs - 1) * tokens,
-            2 * node + 1, {after_leaving}, 0L, 0L) AS (element, next, leaves, saved)""",
+    """The arcs ``2 * node``, which enters a node and bears its weights, and ``2 * node + 1``, which leaves it."""
+    return linked.selectExpr(
+        """stack(2,
+            2 * node, after_entering, bigint(n_children = 0), coalesce(saved, 0),
+            2 * node + 1, after_leaving, 0L, 0L) AS (element, next, leaves, saved)""",
         "1L AS position",
     )

@@ -52,13 +52,18 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[
     What is broadcast is a Bloom filter of bounded size. The more keys it holds, the more rows it
     counts among the first kind, which costs time but cannot change the result of a later join.
     """
+    marked = with_key_mark(rows, keys, on, "_is_possible")
+    return marked.where("_is_possible").drop("_is_possible"), marked.where("NOT _is_possible").drop("_is_possible")
+
+
+def with_key_mark(rows: DataFrame, keys: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true for the rows that :func:`split_by_keys` returns first, and false for the others."""
     hashed = f"xxhash64({', '.join(on)})"
     word = f"pmod({hashed} >> 12, {_FILTER_WORDS}) AS _word"
     bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int({hashed} >> 6 & 63)))"
     words = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
     probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
-    is_possible = F.expr(f"(coalesce(_bits, 0) & {bits}) = {bits}")
-    return probed.where(is_possible).drop("_word", "_bits"), probed.where(~is_possible).drop("_word", "_bits")
+    return probed.selectExpr("* EXCEPT (_word, _bits)", f"(coalesce(_bits, 0) & {bits}) = {bits} AS {name}")
 
 
 def sparse_left_join(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:

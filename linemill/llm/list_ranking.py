@@ -51,10 +51,12 @@ def rank_lists(elements: DataFrame, weights: Sequence[str], elements_per_task: i
         elements = dealt.sortWithinPartitions("link", "element")
 
     ranks = levels.pop().select("element", *weights)
-    for stretches in reversed(levels):
+    while levels:
         heads = without_estimate(ranks).toDF("head", *(f"before_{name}" for name in weights))
         added = (f"before_{name} + {name} AS {name}" for name in weights)
-        ranks = stored(spread_join(stretches, heads, ["head"]).selectExpr("element", *added))
+        stretches = levels.pop().select("element", "head", *weights)
+        ranks = spread_join(stretches, heads, ["head"]).selectExpr("element", *added)
+        ranks = stored(ranks) if levels else ranks
     return ranks
 
 

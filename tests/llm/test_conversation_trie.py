@@ -9,11 +9,12 @@ from itertools import accumulate
 
 import pytest
 
-from linemill.llm import conversation_trie
+from linemill.llm import beginnings, conversation_trie
 from linemill.llm.conversation_trie import ConversationTrie
 from linemill.llm.list_ranking import rank_lists
 from linemill.llm.queries import trie_report
 from linemill.llm.tables import SCHEMAS
+from linemill.session import temporary_settings
 from tests.llm.corpus import HUGE_TEXT, ODD_TEXTS, with_clashing_columns
 from tests.model import frame, tuples
 
@@ -80,6 +81,23 @@ def test_a_deep_and_skewed_trie_equals_the_plain_one(spark, no_broadcast, monkey
     assert sorted(tuples(trie_report(trie))) == plain_report(conversations_of(rows))
 
 
+def test_beginnings_carry_over_tasks_and_batches_and_only_tied_texts_are_sorted(spark, monkeypatch):
+    rows = [(conv_id, turn, "user", f"turn {turn % 3}") for conv_id in (1, 40) for turn in range(400)]
+    rows += [(conv_id, turn, "user", f"turn {turn % 2}") for conv_id in range(2, 30) for turn in range(conv_id % 5)]
+    rows += [(41, 0, "user", "turn 1"), (41, 0, "user", "turn 0")]
+    sorted_inputs, sort_rows = [], beginnings.sort_rows
+    monkeypatch.setattr(beginnings, "sort_rows", lambda df, by: sorted_inputs.append(df) or sort_rows(df, by))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        steps = beginnings.Beginnings(turns_of(spark, rows), None, "1").steps().collect()
+    assert sorted_inputs[0].where("tied_text IS NOT NULL").count() == 2
+
+    given = conversations_of(rows)
+    named = {(given[step.conv_id][: step.depth], (step.high, step.low)) for step in steps}
+    assert len(named) == len(dict(named)) == len({hashes for _, hashes in named})
+    assert {step.conv_id: step.depth for step in steps if step.is_end} == {c: len(own) for c, own in given.items()}
+    assert sorted(step.position for step in steps) == list(range(1, len(rows) + len(given) + 1))
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, HUGE_TEXT]
     rows = [(conv_id, turn, None, text) for conv_id in (1, 2) for turn, text in enumerate(texts)]
