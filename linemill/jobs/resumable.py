@@ -22,10 +22,10 @@ from linemill.operators.generation import random_lines, row_ids
 from linemill.operators.records import format_records, valid_records
 from linemill.operators.sorting import sort_records
 from linemill.sources.encoded import scan_decoded
-from linemill.sources.files import replacing_writer, secured
-from linemill.sources.encoded import scan_decoded
+from linemill.sources.files import replacing_writer
 from linemill.sources.filesystem import Location, input_location, output_location, require_apart
 from linemill.sources.text import replace_with_lines, scan_many
+from linemill.sources.workspace import checkpoint
 
 DEFAULT_RANGES = 16
 
@@ -111,10 +111,12 @@ def sort_file_resumable(
 ) -> bool:
     """Sort like ``sort_file``, one key range at a time, sorting only the ranges that are missing.
 
-    The first attempt reads the input once and sets the records of each range apart in that range's folder,
-    where their sorted lines later take their place. Input whose files have changed since raises
-    ``FileExistsError``. ``stop_after`` ends an attempt after so many ranges. Returns whether the output is
-    published.
+    The first attempt reads the input once and sets the records of each range apart, in the folder of the *next* range.
+    So a range is written straight to its own folder, over records that are no longer needed, while its own stay safe
+    until it is finished. Only the last range has no next one, and passes through a checkpoint.
+
+    Input whose files have changed since the first attempt raises ``FileExistsError``. ``stop_after`` ends an attempt
+    after so many ranges. Returns whether the output is published.
     """
     require_positive(ranges=ranges)
     output = output_location(spark, output_path, [input_path])
@@ -123,24 +125,28 @@ def sort_file_resumable(
     records = valid_records(scan_decoded(spark, [source]))
     byte_count = source.extent().byte_count
 
+    def bucket(key_range: int) -> Location:
+        return _piece(partial, "range", min(key_range + 1, ranges - 1)) / f"unsorted={key_range}"
+
     def set_ranges_apart() -> dict[str, list]:
         bounds = key_bounds(records, ranges, byte_count, RECORD_BYTES)
-        lines = format_records(with_key_range(records, bounds))
-        ranged = lines.selectExpr("lpad(key_range, 10, '0') AS range", "value")
+        host = f"lpad(least(key_range + 1, {ranges - 1}), 10, '0') AS range"
+        ranged = format_records(with_key_range(records, bounds)).selectExpr(host, "key_range AS unsorted", "value")
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-        replacing_writer(ranged, ["range"]).options(**unmarked).text(partial.path)
-        return {"bounds": bounds, "buckets": [_piece(partial, "range", each).fingerprint() for each in range(ranges)]}
+        replacing_writer(ranged, ["range", "unsorted"]).options(**unmarked).text(partial.path)
+        return {"bounds": bounds, "buckets": [bucket(each).fingerprint() for each in range(ranges)]}
 
     arguments = {"input": source.path, "files": source.fingerprint(), "ranges": ranges}
     attempt = _Attempt(output, "range", arguments, set_ranges_apart)
     for key_range in attempt.missing(ranges)[:stop_after]:
-        folder = attempt.folder(key_range)
-        if folder.fingerprint() == attempt.plan["buckets"][key_range]:
-            unsorted = valid_records(scan_many(spark, [folder] if folder.exists() else []))
+        waiting, folder = bucket(key_range), output_location(spark, attempt.folder(key_range))
+        if waiting.fingerprint() == attempt.plan["buckets"][key_range]:
+            unsorted = valid_records(scan_many(spark, [waiting] if waiting.exists() else []))
         else:
-            # An attempt was stopped while it replaced these records.
+            # These records were damaged, or an attempt was stopped while it replaced them.
             unsorted = with_key_range(records, attempt.plan["bounds"]).where(f"key_range = {key_range}")
         ordered = sort_records(unsorted.select("number", "text"), partitions=sort_tasks(spark, byte_count // ranges))
-        replace_with_lines(secured(format_records(ordered)), output_location(spark, folder))
+        lines = format_records(ordered)
+        replace_with_lines(checkpoint(lines) if waiting.overlaps(folder) else lines, folder)
         attempt.mark_finished(key_range)
     return attempt.publish_if_whole(ranges)

@@ -18,7 +18,6 @@ from linemill.arguments import PathLike, require_path
 from linemill.session import set_defaults, temporary_settings
 from linemill.sources.commit import waiting_successor
 from linemill.sources.filesystem import OWN_PART_PREFIX, Location, input_location, output_location
-from linemill.sources.workspace import checkpoint
 
 # The offsets of the splits are broadcast up to this size of dataset: with Spark's 128 MB splits,
 # some 500,000 rows of a path and three numbers. Beyond it they are joined through a shuffle.
@@ -87,14 +86,6 @@ def output_for(df: DataFrame, path: PathLike) -> Location:
     return location
 
 
-def secured(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``df`` computed in full and stored, in its order, so that a failure shows before anything is replaced."""
-    if not by:
-        return checkpoint(df)
-    numbered = checkpoint(df.selectExpr("*", "monotonically_increasing_id() AS _place"))
-    return numbered.sortWithinPartitions(*by, "_place").drop("_place")
-
-
 def replacing_writer(df: DataFrame, by: Sequence[str] = (), keep_other_groups: bool = False) -> DataFrameWriter:
     """A writer that replaces earlier output: all of it, or only that of the groups which ``df`` has rows for."""
     options = {

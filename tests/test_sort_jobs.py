@@ -319,8 +319,34 @@ def test_after_a_crash_the_input_is_not_read_again_and_must_be_unchanged(spark,
 def test_texts_with_a_long_common_beginning_give_even_ranges_to_resume_from(spark, tmp_path):
     lines = [f"{number}. https://example.org/{'folder/' * 60}{number * 7919 % 4000}" for number in range(4000)]
     sort_file_resumable(spark, write_file(tmp_path / "in", lines), tmp_path / "out", ranges=4, stop_after=1)
-    sizes = [len(stored_lines(tmp_path / f"out.partial/range={number:010d}")) for number in range(4)]
-    assert sum(sizes) == 4000 and max(sizes) < 1400
+    sizes = [len(stored_lines(bucket)) for bucket in tmp_path.glob("out.partial/range=*/unsorted=*")]
+    assert len(sizes) == 4 and sum(sizes) == 4000 and max(sizes) < 1400
+
+
+def test_only_the_last_range_of_a_resumable_sort_is_stored_twice(spark, tmp_path, monkeypatch):
+    stored, checkpoint = [], resumable.checkpoint
+    monkeypatch.setattr(resumable, "checkpoint", lambda lines: stored.append(checkpoint(lines)) or stored[-1])
+    assert sort_file_resumable(spark, write_file(tmp_path / "in", DIRTY), tmp_path / "out", ranges=4)
+    assert [lines.count() for lines in stored] == [len(stored_lines(tmp_path / "out/range=0000000003"))]
+    assert stored_lines(tmp_path / "out") == sorted_lines(DIRTY) and not list(tmp_path.rglob("unsorted=*"))
+
+
+@pytest.mark.parametrize("finished", [0, 1, 2])
+def test_a_sort_that_is_killed_halfway_through_writing_a_range_goes_on(spark, tmp_path, monkeypatch, finished):
+    source, output, write = write_file(tmp_path / "raw/a", DIRTY), tmp_path / "out", resumable.replace_with_lines
+
+    def write_some_and_stop(lines, folder):
+        write(lines.limit(5), folder)
+        raise Stopped
+
+    sort_file_resumable(spark, source, output, ranges=3, stop_after=finished)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(resumable, "replace_with_lines", write_some_and_stop)
+        sort_file_resumable(spark, source, output, ranges=3)
+    with plans_run(spark) as plans:
+        assert sort_file_resumable(spark, source, output, ranges=3)
+    assert any(str(source) in plan for plan in plans) == (finished == 2)
+    assert stored_lines(output) == sorted_lines(DIRTY) and names_in(tmp_path) == ["out", "raw"]
 
 
 def test_a_resumable_sort_of_nothing_gives_an_empty_output(spark, tmp_path):
