@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark pads the number in a part file's name to five digits. With more parts than this,
@@ -19,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The parameter types of MBeanServer.invoke.
+_INVOKE_PARAMETERS = ("javax.management.ObjectName", "java.lang.String", "[Ljava.lang.Object;", "[Ljava.lang.String;")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -53,6 +57,28 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, object]) -> None:
         spark.conf.set(name, str(value))
 
 
+def trim_native_memory(spark: SparkSession) -> bool:
+    """Have Spark's driver hand memory that it has freed outside its heap back to the operating system.
+
+    Compiling and running hundreds of plans leaves some hundred megabytes with the C allocator, which count against the
+    container's limit. Returns false, and does nothing, on a JVM that lacks the command ``System.trim_native_heap``.
+    """
+    java, gateway = spark._jvm.java, spark.sparkContext._gateway
+    arguments = gateway.new_array(java.lang.Object, 4)
+    arguments[0] = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # Py4J looks for methods in an object's own class, which here is not exported, so the interface has to be named.
+    types = gateway.new_array(java.lang.Class, 4)
+    for at, name in enumerate(_INVOKE_PARAMETERS):
+        types[at] = java.lang.Class.forName(name)
+    invoke = java.lang.Class.forName("javax.management.MBeanServer").getMethod("invoke", types)
+    try:
+        invoke.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
