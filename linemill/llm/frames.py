@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import SLICE_BYTES, text_slices
 from linemill.operators.joins import salted_join
 from linemill.operators.plan_facts import broadcast_threshold
-from linemill.session import temporary_settings
+from linemill.session import temporary_settings, trim_native_memory
 from linemill.sources.workspace import checkpoint
 
 # A key filter has at most this many 64-bit words, however many keys it holds.
@@ -21,7 +21,11 @@ _FIELD_BYTES = 32
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder, and free the shuffle files that led to it at once."""
+    """Checkpoint ``df`` to the shared folder, and free the shuffle files that led to it at once.
+
+    An operator has dozens of such steps, so each begins by giving back the memory that the earlier ones have freed.
+    """
+    trim_native_memory(df.sparkSession)
     with temporary_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
         return checkpoint(df.select("*"))
 
