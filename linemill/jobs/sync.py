@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from linemill.arguments import PathLike
 from linemill.functions.lines import NO_LINES, checksum, is_valid, sequence_digest
 from linemill.jobs.sort import sort_tasks
-from linemill.operators.joins import balanced_join
 from linemill.operators.records import format_records, valid_records
 from linemill.operators.sorting import sort_records
-from linemill.sources.commit import swap_entries
+from linemill.sources.commit import staging_in, swap_entries
 from linemill.sources.files import unescaped
 from linemill.sources.filesystem import OUTPUT_FILE, Location, input_location, require_apart
 from linemill.sources.listing import list_files
 from linemill.sources.parquet import read_table, write_table
+from linemill.sources.small_groups import are_many_and_small, write_small_groups
 from linemill.sources.text import TextFolder, replace_with_lines, whole_of, write_empty_groups
 from linemill.sources.versions import Versions
 from linemill.sources.workspace import checkpoint, scratch_folder
@@ -75,7 +75,7 @@ def sync_sorted_folder(
         if removed_count:
             _withdraw(output, findings.where(_IS_GONE))
         if due_count:
-            _sort(inputs, findings.where("is_due"), output, sort_tasks(spark, due_bytes))
+            _sort(inputs, findings.where("is_due"), output, due_count, due_bytes)
             measured = measured.union(_measure(output, findings.where("is_due").select("file")))
         found = findings.select("file", "finding", "new_stamp", "new_digest")
         report = checkpoint(found.join(measured, "file", "left"))
@@ -121,12 +121,20 @@ def _note(manifests: Versions, rows: DataFrame) -> None:
     manifests.forget_before(number)
 
 
-def _sort(inputs: TextFolder, due: DataFrame, output: Location, tasks: int) -> None:
-    """All due files share one shuffle. Spark puts each output in place of the old one once all are written."""
-    lines = balanced_join(inputs.narrowed(due).reusable_lines().drop("place"), due.select("file"), ["file"], "semi")
-    ordered = sort_records(valid_records(lines), by=["file"], partitions=tasks)
-    replace_with_lines(format_records(ordered), output, by=["file"], keep_other_groups=True)
-    write_empty_groups(due.where("coalesce(records, 0) = 0").select("file"), output)
+def _sort(inputs: TextFolder, due: DataFrame, output: Location, file_count: int, byte_count: int) -> None:
+    """All due files share one shuffle. Each output takes the place of the old one once all are written."""
+    records, tasks = valid_records(inputs.lines_of(due)), sort_tasks(output.spark, byte_count)
+    empty = due.where("coalesce(records, 0) = 0").select("file")
+    if are_many_and_small(file_count, byte_count, output):
+        ordered = sort_records(records.unionByName(empty, allowMissingColumns=True), by=["file"], partitions=tasks)
+        with staging_in(output) as staging:
+            written = write_small_groups(format_records(ordered), staging, ["file"]).select("subfolder").distinct()
+            successor = f"concat('{staging.name}/', subfolder) AS successor"
+            swap_entries(written.selectExpr("subfolder AS entry", successor), output)
+    else:
+        ordered = sort_records(records, by=["file"], partitions=tasks)
+        replace_with_lines(format_records(ordered), output, by=["file"], keep_other_groups=True)
+        write_empty_groups(empty, output)
 
 
 def _measure(output: Location, files: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linemill.session import build_session, temporary_settings
+from linemill.sources import filesystem, small_groups, text
 from tests.awkward import write_awkward_tables
 
 SETTINGS = {
@@ -75,3 +76,16 @@ def awkward_tables(tmp_path_factory) -> str:
 def tables(request) -> str:
     """The folder of ordinary input tables, then that of awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_files(monkeypatch):
+    """Let a few files count as very many, and fail if their text goes through Spark's file index or its committer."""
+
+    def refuse(*_):
+        raise AssertionError("many small files were handled one by one")
+
+    monkeypatch.setattr(filesystem, "_MOST_FILES_WALKED", 0)
+    monkeypatch.setattr(small_groups, "MANY_GROUPS", 0)
+    monkeypatch.setattr(text, "_open", refuse)
+    monkeypatch.setattr(text, "replacing_writer", refuse)

@@ -49,6 +49,20 @@ def test_only_new_and_changed_files_are_sorted_and_gone_ones_removed(spark, run,
     assert run(second) == dict.fromkeys(second, "unchanged") and part_files(output) == parts
 
 
+def test_many_small_files_are_read_written_and_swapped_by_tasks(spark, run, tmp_path, many_files):
+    output, odd = tmp_path / "out", "a/50% [é]+"
+    first = {"same": DIRTY, odd: ["2. b"], "void": ["1. a"], "x=gone": ["1. a"], "nil": []}
+    assert run(first) == dict.fromkeys(first, "added")
+    untouched = {part: part.stat().st_mtime_ns for part in part_files(output / "file=same")}
+
+    second = {"same": DIRTY, odd: ["2. b", "1. a"], "void": ["junk"], "nil": [], "new": DIRTY}
+    changed = dict.fromkeys([odd, "void"], "changed")
+    assert run(second) == {"same": "unchanged", "nil": "unchanged", "new": "added", "x=gone": "removed", **changed}
+    assert {part: part.stat().st_mtime_ns for part in part_files(output / "file=same")} == untouched
+    assert stored_lines(output / "file=a%2F50%25 %5Bé%5D+") == ["1. a", "2. b"]
+    assert len(names_in(output)) == len(second) + len(["_manifest", "_SUCCESS", "._SUCCESS.crc"])
+
+
 def test_files_of_others_stay_and_a_vanished_output_is_made_again(run, tmp_path):
     output = tmp_path / "out"
     run({"a": ["1. a"], "b": ["1. b"], "c": ["1. c"]})

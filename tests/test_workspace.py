@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from linemill.sources import workspace
 from linemill.sources.workspace import OwnFolder, scratch_folder, shared_root
-from tests.model import local
+from tests.model import local, write_file
 
 
 def session_like(master: str, checkpoint_dir: str | None):
@@ -38,3 +39,13 @@ def test_a_scratch_folder_is_removed_even_after_an_error(spark):
 def test_a_folder_that_already_exists_cannot_be_claimed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, tmp_path)
+
+
+@pytest.mark.parametrize("few_entries", [1, 99], ids=["by entries", "by their contents"])
+def test_tasks_empty_a_folder_of_many_files_and_nothing_else(spark, tmp_path, monkeypatch, few_entries):
+    monkeypatch.setattr(workspace, "_FEW_ENTRIES", few_entries)
+    own, other = OwnFolder(spark, tmp_path / "own"), write_file(tmp_path / "own too/a", ["only copy"])
+    for name in ("a", ".hidden", "b/c", "b/d/e"):
+        write_file(local(own) / name, ["1. a"])
+    workspace._empty_by_tasks(own)
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [other]
