@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_path
 from linemill.llm.decontamination import drop_contaminated, flag_contaminated
-from linemill.llm.frames import boxed, sparse_left_join, stored, text_digest
+from linemill.llm.frames import boxed, sparse_left_join, split_by_keys, stored, text_digest
 from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.line_dedup import drop_repeated_lines
 from linemill.llm.queries import packing_plan, toxicity_model
@@ -58,16 +58,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by 75% alike 5-word shingles, keep the one with the smallest ``doc_id``.
 
-    Groups are formed from the uncut texts. If any row has no uncut text of its own, the present texts are compared
-    as well. Of repeated rows that have a word, and of rows in a group that tie on ``doc_id``, one stays.
+    Only the given documents take part, so one that an earlier stage dropped links nothing. They are grouped by their
+    uncut texts first, and those that stay then by their present texts, which may have become alike by losing lines.
+    Of repeated rows that have a word, and of rows in a group that tie on ``doc_id``, one stays.
     """
     uncut = table(spark, sf_dir, "documents")
     remnants = stored(_remnants(uncut, docs))
-    members = stored(JaccardJoin(uncut).groups().where("component_size > 1").join(remnants, "doc_id"))
+    originals = _with_ids(uncut, remnants.select("doc_id"))
+    members = stored(JaccardJoin(originals).groups().where("component_size > 1").join(remnants, "doc_id"))
     leaders = members.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
-    kept = _without(docs, members.join(leaders, "doc_id", "anti"))
-    are_all_compared = remnants.select("doc_id").distinct().count() == docs.where("text IS NOT NULL").count()
-    return kept if are_all_compared else JaccardJoin(kept).deduplicated()
+    return JaccardJoin(_without(docs, members.join(leaders, "doc_id", "anti"))).deduplicated()
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,6 +88,13 @@ def _remnants(uncut: DataFrame, docs: DataFrame) -> DataFrame:
     return now.join(before, "doc_id").where("size(array_except(now, before)) = 0").select(_IDENTITY)
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have one of the ``ids``. Most do, so only those that may not are shuffled."""
+    absent = stored(docs.select("doc_id").join(ids, "doc_id", "anti"))
+    doubtful, present = split_by_keys(docs.where("doc_id IS NOT NULL"), absent, ["doc_id"])
+    return present.unionByName(doubtful.join(absent, "doc_id", "anti"))
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     marked = stored(gone.select(*_IDENTITY, F.lit(True).alias("is_gone")))
     return sparse_left_join(boxed(docs), marked, _IDENTITY).where("is_gone IS NULL").select("row.*")

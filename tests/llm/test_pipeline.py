@@ -80,6 +80,30 @@ def test_near_copies_and_leaks_that_lost_lines_still_go_and_repeated_rows_are_se
     assert corpus_pipeline.pack(spark, repeated, str(tmp_path)).count() == 2
 
 
+def stored_documents(spark, folder, texts):
+    rows = [(doc_id, text, None, None, len(text)) for doc_id, text in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMAS["documents"]).write.parquet(str(folder / "documents.parquet"))
+    return table(spark, str(folder), "documents")
+
+
+def test_documents_that_became_alike_by_losing_lines_are_near_copies(spark, tmp_path):
+    source = random.Random(0)
+    header, footer, body = (" ".join(prose(source, 100)) for _ in range(3))
+    texts = [f"{header}\n{footer}", f"{header}\n{body}", f"{body} and three more\n{footer}"]
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, stored_documents(spark, tmp_path, texts), str(tmp_path))
+    cleaned.write.parquet(str(tmp_path / "cleaned"))
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.read.parquet(str(tmp_path / "cleaned")), str(tmp_path))
+    assert pq.read_table(tmp_path / "cleaned").num_rows == 3
+    assert sorted(row[:2] for row in kept.collect()) == [(0, texts[0]), (1, body)]
+
+
+def test_a_document_that_was_dropped_earlier_links_no_others(spark, tmp_path):
+    words = prose(random.Random(0), 240)
+    docs = stored_documents(spark, tmp_path, [" ".join(words[start : start + 200]) for start in (0, 20, 40)])
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs.where("doc_id != 1"), str(tmp_path))
+    assert sorted(row["doc_id"] for row in kept.collect()) == [0, 2]
+
+
 def test_most_documents_reach_the_sequences(spark, medium_tables):
     assert 700 < corpus_pipeline.run(spark, medium_tables).where("piece = 0").count() < 900
 
