@@ -69,6 +69,6 @@ def run_sort_jobs(settings: DataFrame, files: DataFrame, lines: DataFrame, outpu
         accepted = requests.where("status = 'ok'").select("job_id", "file_id")
         inputs = valid_records(lines.select("file_id", "value"))
         records = balanced_join(inputs, accepted, ["file_id"], right_repeats=True)
-        write_sorted_groups(records, output, "job_id")
+        write_sorted_groups(records, output, "job_id", group_count=accepted.count())
         sizes = inputs.groupBy("file_id").agg(F.expr("count(*) AS records"))
         _write_ledger(balanced_join(requests, sizes, ["file_id"], "left"), "coalesce(records, 0)", output)

@@ -3,12 +3,16 @@ from __future__ import annotations
 import gzip
 import random
 
+import pytest
+
+from linemill.jobs.on_paths import run_jobs_on_paths
 from linemill.operators.plan_facts import is_broadcastable
 from linemill.sources import filesystem, small_files
 from linemill.sources.filesystem import PART_PREFIX, Location
 from linemill.sources.listing import list_files
-from linemill.sources.text import TextFolder
-from tests.model import tuples, write_file
+from linemill.sources.tables import SCHEMAS
+from linemill.sources.text import TextFolder, read_output, write_groups
+from tests.model import frame, tuples, weighted_checksum, write_file
 
 
 def test_tasks_read_the_same_lines_as_the_reader_of_spark(spark, tmp_path, monkeypatch):
@@ -39,3 +43,21 @@ def test_compressed_files_among_many_are_still_unpacked(spark, tmp_path, monkeyp
 
 def test_a_listing_is_not_taken_to_be_small(spark, tmp_path):
     assert not is_broadcastable(list_files(Location(spark, tmp_path)))
+
+
+def test_many_groups_are_read_back_as_written_and_line_breaks_are_refused(spark, tmp_path, many_files):
+    lines = frame(spark, [(1, "\ufeffmarked"), (1, ""), (2, "b")], "id INT, value STRING")
+    write_groups(lines, tmp_path / "out", "id", 2)
+    written = read_output(spark, tmp_path / "out", {"id": "INT"}, line_sep="\n")
+    assert sorted(tuples(written)) == [(1, 1, "\ufeffmarked"), (1, 2, ""), (2, 1, "b")]
+    with pytest.raises(Exception, match="CR or LF"):
+        write_groups(frame(spark, [(1, "a\nb")], "id INT, value STRING"), tmp_path / "broken", "id", 1)
+
+
+def test_many_requests_on_paths_are_read_and_written_by_tasks(spark, tmp_path, many_files):
+    write_file(tmp_path / "a", ["2. b", "junk", "1. a"])
+    rows = [(1, "2", "a", "a", None, None, "9", "1"), (2, "1", None, "b", "3", "2", None, None)]
+    outcomes = sorted(tuples(run_jobs_on_paths(frame(spark, rows, SCHEMAS["job_settings"]), tmp_path)))
+    assert outcomes == [(1, "ok", 2, 1, True, weighted_checksum(["1. a", "2. b"])), (2, "ok", 3, 0, True, None)]
+    assert (tmp_path / "a").read_text() == "1. a\n2. b\n"
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b"]
