@@ -6,6 +6,7 @@ import random
 import pytest
 
 from linemill.jobs.on_paths import run_jobs_on_paths
+from linemill.jobs.sort import sort_each_file
 from linemill.operators.plan_facts import is_broadcastable
 from linemill.sources import filesystem, small_files
 from linemill.sources.filesystem import PART_PREFIX, Location
@@ -61,3 +62,12 @@ def test_many_requests_on_paths_are_read_and_written_by_tasks(spark, tmp_path, m
     assert outcomes == [(1, "ok", 2, 1, True, weighted_checksum(["1. a", "2. b"])), (2, "ok", 3, 0, True, None)]
     assert (tmp_path / "a").read_text() == "1. a\n2. b\n"
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b"]
+
+
+def test_many_files_are_each_sorted_and_read_back_by_tasks(spark, tmp_path, many_files):
+    for name, lines in {"a": ["2. b", "1. a"], "deep/b": ["3.c"], "void": ["junk"], "nil": []}.items():
+        write_file(tmp_path / "in" / name, lines)
+    sort_each_file(spark, tmp_path / "in", tmp_path / "out")
+    written = read_output(spark, tmp_path / "out", {"file": "STRING"})
+    assert sorted(tuples(written)) == [("a", 1, "1. a"), ("a", 2, "2. b"), ("deep/b", 1, "3. c")]
+    assert (tmp_path / "out/file=void").is_dir() and (tmp_path / "out/file=nil").is_dir()
