@@ -98,7 +98,7 @@ class UploadSorter(UploadTracker):
             whole = balanced_join(lines, due, ["upload_id"]).where("line_no <= end_line")
             if not self._sorted.folder(batch_id).is_complete():
                 with self._sorted.publishing(batch_id) as folder:
-                    write_sorted_groups(valid_records(whole).distinct(), folder, "upload_id")
+                    write_sorted_groups(valid_records(whole).distinct(), folder, "upload_id", group_count=due.count())
         return [pile["pile"] for pile in piles if pile["is_spent"]]
 
     def sorted_lines(self) -> DataFrame:

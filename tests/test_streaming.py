@@ -116,6 +116,13 @@ def test_an_upload_is_published_as_soon_as_it_is_whole_and_never_again(spark, tm
     assert part_files(tmp_path / "job/sorted") == published
 
 
+def test_many_small_uploads_are_published_and_read_back_by_tasks(spark, tmp_path, many_files):
+    first = [feed_line(1, 2, "1. a", True), feed_line(1, 1, "2. b"), feed_line(2, 2, "3. c", True)]
+    deliver(spark, UploadSorter, tmp_path, "line_feed", first)
+    job = deliver(spark, UploadSorter, tmp_path, "line_feed", [first[0], feed_line(2, 1, "3. c")])
+    assert sorted(tuples(job.sorted_lines())) == [(1, 1, "1. a"), (1, 2, "2. b"), (2, 1, "3. c"), (2, 2, "3. c")]
+
+
 def test_a_batch_reads_only_the_state_of_its_own_uploads(spark, tmp_path):
     job = UploadSorter(spark, tmp_path / "job")
 
