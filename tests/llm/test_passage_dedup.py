@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem
 
-from linemill.llm import anchors
+from linemill.llm import anchors, passage_dedup
 from linemill.llm.arrays import from_blobs
 from linemill.llm.burrows_wheeler import END, suffix_rows, transform
 from linemill.llm.passage_dedup import remove_repeated_passages
@@ -98,6 +98,21 @@ def test_crowded_anchors_and_small_collections_change_nothing(spark, no_broadcas
     assert_exact(spark, [*texts, "z", "xy" * width], width, collection_segments=20, crowd_segments=3)
 
 
+def test_no_join_multiplies_the_places_of_a_much_quoted_passage(spark, monkeypatch):
+    source, spread_join, growths = random.Random(0), passage_dedup.spread_join, []
+
+    def counted_join(rows, *arguments):
+        joined = spread_join(rows, *arguments)
+        growths.append(joined.count() - rows.count())
+        return joined
+
+    monkeypatch.setattr(passage_dedup, "spread_join", counted_join)
+    passage = source.randbytes(60).hex()
+    texts = [f"{number}<{passage[max(0, number - 100) :]}>{number}" for number in range(160)]
+    assert_exact(spark, texts, 40, crowd_segments=3)
+    assert max(growths) <= 0
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "y" * 400), (0, "z" * 401), (9, "w" * 400), (9, "w" * 400), (8, "v" * 399)]
     documents = with_clashing_columns(documents_of(spark, rows)).selectExpr("*", "1 AS removed", "2 AS kept")
