@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_path
 from linemill.llm.decontamination import drop_contaminated, flag_contaminated
-from linemill.llm.frames import boxed, sparse_left_join, split_by_keys, stored, text_digest
+from linemill.llm.frames import boxed, sparse_left_join, stored, text_digest
 from linemill.llm.jaccard import JaccardJoin
 from linemill.llm.line_dedup import drop_repeated_lines
 from linemill.llm.queries import packing_plan, toxicity_model
 from linemill.llm.tables import table
 from linemill.llm.toxicity import drop_toxic
+from linemill.operators.joins import split_by_keys
 from linemill.sources.filesystem import Location, input_location
 from linemill.sources.parquet import write_table
 from linemill.sources.workspace import fresh_path

@@ -18,7 +18,7 @@ from linemill.operators.generation import expand_counts
 from linemill.operators.plan_facts import broadcast_threshold
 from linemill.operators.positions import SortedRows
 from linemill.operators.records import parse_records
-from linemill.operators.sorting import sort_records, sort_rows
+from linemill.operators.sorting import sort_records
 from linemill.sources.commit import finish_swap, replacing, staged
 from linemill.sources.files import finished_output
 from linemill.sources.filesystem import Location, input_location, output_location
@@ -146,8 +146,13 @@ def _patched_where_read(old: DataFrame, line_count: int, changes: DataFrame) ->
 
 
 def _patched_by_sorting(old: DataFrame, changes: DataFrame, tasks: int) -> DataFrame:
-    """The kept lines and the added ones, sorted by their place among the old lines."""
-    kept = old.join(changes.where("action = 'remove'").select("line_no"), "line_no", "anti")
+    """The kept lines and the added ones, sorted by their place among the old lines, in one shuffle.
+
+    A removal travels as a second row at the place of its line, and only the places with one row stay.
+    """
+    removals = changes.where("action = 'remove'").selectExpr("line_no AS after", "0L", "string(NULL)")
     added = changes.where("action = 'add'").select("after", "line_no", "value")
-    lines = kept.selectExpr("line_no AS after", "0L AS line_no", "value").union(added)
-    return sort_rows(lines, ["after", "line_no"], tasks)
+    rows = old.selectExpr("line_no AS after", "0L AS line_no", "value").union(removals).union(added)
+    places = rows.repartitionByRange(tasks, "after", "line_no").groupBy("after", "line_no")
+    lines = places.agg(F.count("*").alias("rows"), F.max("value").alias("value"))
+    return lines.where("rows = 1 AND value IS NOT NULL").sortWithinPartitions("after", "line_no")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.arguments import PathLike, require_path
+from linemill.operators.joins import split_by_keys
+from linemill.operators.plan_facts import is_broadcastable
 from linemill.sources.filesystem import Location
 from linemill.sources.versions import Versions
 
@@ -82,6 +84,13 @@ class KeyedTable:
             return settled
         if not snapshot:
             return self._combine(changed)
+        if is_broadcastable(changed.select(self._key)):
+            return self._with_changes(settled, changed)
+        # The joins will shuffle, so the rows that surely have no change go around them.
+        possible, untouched = split_by_keys(settled, changed, self._key)
+        return untouched.unionByName(self._with_changes(possible, changed))
+
+    def _with_changes(self, settled: DataFrame, changed: DataFrame) -> DataFrame:
         keys = changed.select(self._key)
         contested = settled.join(keys, self._key, "semi").unionByName(changed)
         return settled.join(keys, self._key, "anti").unionByName(self._combine(contested))

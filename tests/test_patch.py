@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linemill import VerificationError, apply_patch, make_patch
+from linemill.jobs.edits import LineTable
 from linemill.session import temporary_settings
 from tests.awkward import awkward_lines
 from tests.model import part_files, rows_shuffled, sorted_lines, stored_lines, tuples, write_file
@@ -59,6 +60,26 @@ def test_a_small_change_shuffles_few_lines(spark, tmp_path):
     assert sum(shuffled) < len(old) / 10
 
 
+def test_a_patch_that_is_not_broadcast_shuffles_the_copy_once(spark, tmp_path, no_broadcast):
+    old = [f"{number}. line" for number in range(20_000)]
+    new = [*old[:9], *old[10:], "1. more"]
+    patch_between(spark, tmp_path, old, new)
+    with rows_shuffled(spark) as shuffled:
+        apply_patch(spark, tmp_path / "patch", tmp_path / "old")
+    assert stored_lines(tmp_path / "old") == new and sum(shuffled) < 1.1 * len(old)
+
+
+def test_edits_that_are_not_broadcast_shuffle_few_stored_lines(spark, tmp_path, no_broadcast):
+    stored = LineTable(spark, tmp_path)
+    lines = spark.range(20_000).selectExpr("1L AS file_id", "id AS line_no", "'1. old' AS value")
+    edit = "line_no AS edit_id", "file_id", "line_no", "'put' AS edit_kind", "'2. new' AS value", "now() AS edited_at"
+    stored.create(lines)
+    stored.apply(lines.where("line_no < 10").selectExpr(*edit))
+    with rows_shuffled(spark) as shuffled:
+        counts = dict(tuples(stored.lines().groupBy("value").count()))
+    assert counts == {"1. old": 19_990, "2. new": 10} and sum(shuffled) < 1_000
+
+
 def test_another_copy_and_a_damaged_patch_change_nothing(spark, tmp_path):
     patch_between(spark, tmp_path, ["1. a", "2. b"], ["1. a", "3. c"])
     other = write_dataset(tmp_path / "copies/other", ["2. b", "1. a"])
